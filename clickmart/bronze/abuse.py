@@ -9,7 +9,7 @@ from clickmart.config import BlacklistRules
 from clickmart.functions.events import has_session
 from clickmart.functions.times import parse_event_time
 from clickmart.operators.graphs import connected_components
-from clickmart.operators.joins import lookup_join
+from clickmart.operators.joins import lookup_join, sparse_join
 from clickmart.silver.blacklists import activity, bots
 from clickmart.workspace import materialize
 
@@ -48,7 +48,7 @@ def account_rings(bronze: DataFrame, rules: BlacklistRules = BlacklistRules()) -
         .where(F.col("users") > 1)
         .drop("users")
     )
-    links = lookup_join(visits, shared, "user_session").select(F.col("user_id").alias("a"), "b")
+    links = sparse_join(visits, {"user_session": shared}).select(F.col("user_id").alias("a"), "b")
     bot_marks = bots(activity(bronze), rules).select("user_id", F.lit(True).alias("is_bot"))
     members = materialize(
         connected_components(links)

@@ -56,4 +56,4 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """The time from ``start`` to ``end`` in whole seconds, rounded down."""
-    return F.floor(seconds_between(start, end))
+    return F.unix_seconds(F.timestamp_micros(F.unix_micros(end) - F.unix_micros(start)))

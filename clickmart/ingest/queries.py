@@ -22,7 +22,7 @@ def csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(lake.folder("topic"))
     with temporary_folder(spark, "exports") as exports:
         write_exports(lines, exports)
-        jobs.publish_exports(spark, exports, topic, lake, backfill_limits(lines))
+        jobs.publish_exports(spark, exports, topic, lake, backfill_limits(spark))
     return decode_records(topic.table.read(spark)).select(
         F.col("msg_key").cast("string"), F.col("msg_value").cast("string"), "event.*"
     )
@@ -34,7 +34,7 @@ def csv_resumable_load(spark: SparkSession, data_dir: str, late_files_from: str
     Files whose names sort at or after ``late_files_from`` arrive for the second run; the third finds nothing.
     """
     lines, lake = archive.export_lines(spark, data_dir), Lakehouse.fresh(spark)
-    limits, is_late = backfill_limits(lines), F.col("file_name") >= late_files_from
+    limits, is_late = backfill_limits(spark), F.col("file_name") >= late_files_from
     with temporary_folder(spark, "exports") as exports:
         write_exports(lines.where(~is_late), exports)
         jobs.load_exports(spark, exports, lake, 1, limits)
@@ -55,7 +55,7 @@ def topic_to_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     records, lake = archive.topic_records(spark, data_dir), Lakehouse.fresh(spark)
     inbox = lake.folder("inbox")
     with restored_topic(records) as topic:
-        jobs.drain_topic_to_inbox(spark, topic, inbox, lake, backfill_limits(records))
+        jobs.drain_topic_to_inbox(spark, topic, inbox, lake, backfill_limits(spark))
     return decode_lines(inbox_table(inbox).read(spark)).select("event.*")
 
 

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.events import has_session, sum_or_zero
+from clickmart.functions.events import has_session, is_type, of_type, sum_or_zero
 from clickmart.functions.money import cents
 from clickmart.functions.times import month_label
 from clickmart.gold.facts import purchases
+from clickmart.schemas import CART, PURCHASE
 
 DRILL_PATH = ("year", "quarter", "month", "main_category", "brand")
 SHIPPING_THRESHOLDS_CENTS = (1000, 1500, 2000, 2500, 3000, 4000, 5000)
@@ -86,5 +87,28 @@ def shipping_thresholds(
     return orders(events).agg(F.array(*map(outlook, thresholds_cents)).alias("rows")).select(F.inline("rows"))
 
 
+def checkout_rates(events: DataFrame, thresholds_cents: Sequence[int] = SHIPPING_THRESHOLDS_CENTS) -> DataFrame:
+    """Sessions with a cart, grouped by the highest threshold that their cart reaches, and how many of them buy.
+
+    If shipping costs drive small carts away, the lowest bands convert worst. ``unbought_cents`` is the value
+    carted by the sessions that bought nothing.
+    """
+    value, bought = F.col("cart_cents"), F.col("bought")
+    band = F.greatest(F.lit(0), *(F.when(value >= threshold, threshold) for threshold in thresholds_cents))
+    return (
+        events.where(has_session() & F.col("event_type").isin(CART, PURCHASE))
+        .groupBy("user_session")
+        .agg(F.sum(cents(of_type(CART, "price"))).alias("cart_cents"), F.bool_or(is_type(PURCHASE)).alias("bought"))
+        .where(value.isNotNull())
+        .groupBy(band.alias("from_cents"))
+        .agg(
+            F.count("*").alias("cart_sessions"),
+            F.count_if(bought).alias("buying_sessions"),
+            (F.count_if(bought) / F.count("*")).alias("checkout_rate"),
+            sum_or_zero(F.when(~bought, value)).alias("unbought_cents"),
+        )
+    )
+
+
 def _summed_daily_totals() -> list[Column]:
     return [F.sum("total_gmv").alias("gmv"), F.sum("total_orders").alias("order_count")]

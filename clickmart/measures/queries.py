@@ -34,6 +34,11 @@ def free_shipping_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_value.shipping_thresholds(typed_events(spark, data_dir))
 
 
+def checkout_by_cart_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often carts of each value reach checkout, which tests whether shipping costs are behind the leak."""
+    return order_value.checkout_rates(typed_events(spark, data_dir))
+
+
 def funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, carts, purchases and the rates between them, by month and overall."""
     return funnel.monthly_rates(facts.funnel_steps(typed_events(spark, data_dir)))

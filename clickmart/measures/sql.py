@@ -32,6 +32,17 @@ SELECT threshold_cents, count(*) FILTER (worth >= threshold_cents) AS qualifying
        CAST(coalesce(sum(threshold_cents - worth) FILTER (is_near), 0) AS BIGINT) AS top_up_cents
 FROM outlook GROUP BY threshold_cents"""
 
+CHECKOUT_PER_CART_VALUE = f"""
+WITH {TYPED_EVENTS},
+cart AS (
+    SELECT sum(cents) FILTER (event_type = 'cart') AS worth, count(*) FILTER (event_type = 'purchase') > 0 AS bought
+    FROM event WHERE user_session <> '' GROUP BY user_session)
+SELECT list_max(list_filter([0, 1000, 1500, 2000, 2500, 3000, 4000, 5000], lambda t: t <= worth)) AS from_cents,
+       count(*) AS cart_sessions, count(*) FILTER (bought) AS buying_sessions,
+       buying_sessions / cart_sessions AS checkout_rate,
+       CAST(coalesce(sum(worth) FILTER (NOT bought), 0) AS BIGINT) AS unbought_cents
+FROM cart WHERE worth IS NOT NULL GROUP BY 1"""
+
 MONTHLY_FUNNEL_RATES = f"""
 WITH {TYPED_EVENTS}
 SELECT *, carts / nullif(views, 0) AS view_to_cart, purchases / nullif(carts, 0) AS cart_to_order,

@@ -16,6 +16,7 @@ from clickmart.operators.joins import lookup_join
 from clickmart.operators.ranking import global_rank, top_k
 from clickmart.operators.sequences import with_next
 from clickmart.schemas import CART, PURCHASE
+from clickmart.session import shuffle_partitions
 from clickmart.workspace import materialize
 
 # Popularity weighs as much as this many products of a user's own history.
@@ -43,22 +44,27 @@ def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataF
     # A null likeness marks a product that the user already has.
     offers = (
         lookup_join(owned, alike, "product_id")
-        .select("user_id", F.col("other").alias("product_id"), "likeness")
-        .union(_popular_offers(owned, catalogue, count).select("user_id", "product_id", F.lit(0.0)))
-        .union(owned.select("user_id", "product_id", F.lit(None)))
+        .select("user_id", F.col("other").alias("product_id"), "likeness", "users")
+        .union(_popular_offers(owned, catalogue, count).select("user_id", "product_id", F.lit(0.0), "users"))
+        .union(owned.select("user_id", "product_id", F.lit(None), F.lit(None)))
     )
-    candidates = (
+    prior = POPULARITY_WEIGHT * F.try_divide("users", catalogue.agg(F.sum("users")).scalar())
+    scored = (
         offers.groupBy("user_id", "product_id")
-        .agg(F.sum("likeness").alias("likeness"), F.every(F.isnotnull("likeness")).alias("is_new"))
+        .agg(
+            F.sum("likeness").alias("likeness"),
+            F.max("users").alias("users"),
+            F.every(F.isnotnull("likeness")).alias("is_new"),
+        )
         .where("is_new")
+        .select("user_id", "product_id", (F.col("likeness") + prior).alias("score"))
     )
-    prior = POPULARITY_WEIGHT * F.try_divide("users", owned.agg(F.count("*")).scalar())
-    scored = lookup_join(candidates, catalogue, "product_id", profile=offers).withColumn("score", F.col("likeness") + prior)
     best = top_k(scored, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
 def _likeness(owned: DataFrame, catalogue: DataFrame, neighbours: int) -> DataFrame:
+    """The model: (product_id, other, likeness), with the number of ``users`` who have the other product."""
     earlier, later = F.col("product_id"), F.col("next.product_id")
     both_ways = (F.struct(a.alias("product_id"), b.alias("other")) for a, b in ((earlier, later), (later, earlier)))
     successions = (
@@ -69,8 +75,9 @@ def _likeness(owned: DataFrame, catalogue: DataFrame, neighbours: int) -> DataFr
         .count()
     )
     likeness = (F.col("count") - DISCOUNT) / (2 * F.col("users") + PRIOR_EXPOSURE)
-    closest = top_k(successions, ["product_id"], [F.desc("count"), "other"], neighbours)
-    return closest.join(catalogue, "product_id").select("product_id", "other", likeness.alias("likeness"))
+    closest = top_k(successions, ["product_id"], [F.desc("count"), "other"], neighbours).join(catalogue, "product_id")
+    pairs = materialize(closest.select("product_id", "other", likeness.alias("likeness")))
+    return lookup_join(pairs, catalogue.select(F.col("product_id").alias("other"), "users"), "other")
 
 
 def _popular_offers(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
@@ -80,7 +87,7 @@ def _popular_offers(owned: DataFrame, catalogue: DataFrame, count: int) -> DataF
         owned.groupBy("user_id")
         .agg((F.count("*") + count).alias("depth"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
-        .repartition("user_id", "first")
+        .repartition(shuffle_partitions(owned.sparkSession), "user_id", "first")
         .withColumn("popularity_rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, depth))))
     )
     return lookup_join(ranks, catalogue, "popularity_rank")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators.joins import HotKeys, lookup_join
+from clickmart.operators.joins import HotKeys, fits_broadcast, lookup_join
 from clickmart.workspace import materialize, temporary_folder
 
 # How many steps are planned as one query before the lineage is cut.
@@ -25,8 +27,9 @@ def propagate(links: DataFrame, start: DataFrame, steps: int) -> DataFrame:
         for step in range(steps):
             if step % STEPS_PER_PLAN == 0:
                 values = materialize(values, folder)
+            # A hash join spares the links, whose shuffle the steps of one plan share, a sort in every step.
             values = (
-                hubs.join(links, values)
+                hubs.join(links, values.hint("shuffle_hash"))
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
             )
@@ -43,14 +46,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with temporary_folder(edges.sparkSession, "components") as folder:
         edges = materialize(_simple(edges), folder)
-        passes = []
+        passes, is_small = [], False
         while not passes or not edges.isEmpty():
             groups = materialize(_first_neighbours(edges, seed=len(passes)), folder)
-            passes.append(groups)
-            edges = materialize(_simple(_rename(_rename(edges, "a", groups, edges), "b", groups, edges)), folder)
-        components = passes.pop()
-        for groups in reversed(passes):
-            components = materialize(_rename(groups, "component", components, groups), folder)
+            is_small = is_small or fits_broadcast(groups)  # the graph only shrinks
+            passes.append((groups, is_small))
+            edges = materialize(_simple(_rename(edges, ["a", "b"], groups, is_small)), folder)
+        components, is_small = passes.pop()
+        for groups, groups_are_small in reversed(passes):
+            components, is_small = _rename(groups, ["component"], components, is_small), groups_are_small
         return materialize(components.select("node", "component"))
 
 
@@ -68,8 +72,11 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _rename(rows: DataFrame, column: str, groups: DataFrame, profile: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` with their group, where they have one."""
-    names = groups.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    renamed = lookup_join(rows, names, column, "left", profile)
-    return renamed.withColumn(column, F.coalesce("_name", column)).drop("_name")
+def _rename(rows: DataFrame, columns: Sequence[str], groups: DataFrame, is_small: bool) -> DataFrame:
+    """Replace the nodes in ``columns`` with their group, where they have one."""
+    renamed = rows
+    for column in columns:
+        names = groups.select(F.col("node").alias(column), F.col("component").alias("_name"))
+        renamed = lookup_join(renamed, names, column, "left", rows, is_small)
+        renamed = renamed.withColumn(column, F.coalesce("_name", column)).drop("_name")
+    return renamed

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,14 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 _ROW_BYTES = 48
 _FIELD_BYTES = 16
 
-# A key is hot from this share and this number of rows on. The share bounds the hot keys at a thousand.
-HOT_SHARE = 0.001
+# A key with fewer rows than this is never worth spreading.
 HOT_ROWS = 50_000
-_PROFILE_ROWS = 1_000_000
+_SAMPLED_PER_HOT_KEY = 100
+
+# A Bloom filter is a table of at most this many 64-bit words, whatever the number of keys. It stops nine in
+# ten strangers up to some 25 million keys, and fewer beyond that.
+FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -28,7 +33,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
-            size = size + F.coalesce(F.octet_length(name), F.lit(0))
+            size = size + F.zeroifnull(F.octet_length(name))
     return (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
@@ -41,17 +46,23 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Estimate the hot values from a sample. They decide where rows are joined, never what comes out."""
+        """The keys that would fill half a shuffle partition or more, so at most two per partition.
+
+        They are estimated from a sample, and decide only where rows are joined, never what comes out.
+        """
         total = rows.count()
         if total < HOT_ROWS:
             return cls(key, ())
-        fraction = min(1.0, _PROFILE_ROWS / total)
+        limit = max(HOT_ROWS, total / (2 * shuffle_partitions(rows.sparkSession)))
+        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
         counts = rows.select(key).sample(fraction, seed=1).groupBy(key).count()
-        hot = counts.where(F.col("count") >= max(HOT_ROWS, HOT_SHARE * total) * fraction)
-        return cls(key, tuple(row[key] for row in hot.collect()))
+        return cls(key, tuple(row[key] for row in counts.where(F.col("count") >= limit * fraction).collect()))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Shuffle join in which the rows of a hot key are spread over all tasks, each with a copy of its entry."""
+        """Shuffle join in which the rows of a hot key are spread over all tasks, each with a copy of its entry.
+
+        The salt is a row's input partition rather than a random number, so a repeated task sends it the same way.
+        """
         if not self.values:
             return rows.join(lookup, self.key, how)
         slices = shuffle_partitions(rows.sparkSession)
@@ -65,18 +76,58 @@ class HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", profile: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    profile: DataFrame | None = None,
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` to a stored ``lookup`` that has few rows per key.
 
-    Hot keys are looked for in ``profile``. Give one if ``rows`` is a stream or costly to compute.
+    Hot keys are looked for in ``profile``; give one if ``rows`` is a stream or costly to compute. A caller who
+    has already asked ``fits_broadcast`` passes the answer as ``is_small``.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if is_small is None else is_small:
         return rows.join(F.broadcast(lookup), key, how)
     return HotKeys.of(rows if profile is None else profile, key).join(rows, lookup, how)
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join on ``keys`` in which null equals null."""
-    left, right = rows.alias("_left"), others.alias("_right")
-    return left.join(right, [F.col(f"_left.{key}").eqNullSafe(F.col(f"_right.{key}")) for key in keys], how)
+def sparse_join(
+    rows: DataFrame,
+    lookups: Mapping[str, DataFrame],
+    how: str = "inner",
+    profile: DataFrame | None = None,
+    is_small: bool | None = None,
+) -> DataFrame:
+    """``lookup_join`` to each of ``lookups``, by key, where only a small share of the rows has a match.
+
+    If the lookups are too large to broadcast, the rows are screened, and only the suspects are shuffled.
+    """
+    if is_small is None:
+        is_small = all(map(fits_broadcast, lookups.values()))
+    joined, strangers = (rows, None) if is_small else screen(rows, lookups)
+    for key, lookup in lookups.items():
+        joined = lookup_join(joined, lookup, key, how, rows if profile is None else profile, is_small)
+    if strangers is None or how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(strangers, allowMissingColumns=True)
+
+
+def screen(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may have a key in ``lookups`` and those that have none."""
+    probed, suspect = rows, F.lit(False)
+    for key, lookup in lookups.items():
+        word, bits = _filter_bits(key)
+        words = lookup.groupBy(word.alias(f"_word_{key}")).agg(F.bit_or(bits).alias(f"_bits_{key}"))
+        probed = probed.join(F.broadcast(words), word == F.col(f"_word_{key}"), "left")
+        suspect = suspect | F.col(f"_bits_{key}").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(suspect).select(*rows.columns), probed.where(~suspect).select(*rows.columns)
+
+
+def _filter_bits(key: str) -> tuple[Column, Column]:
+    """The word of the Bloom filter that a key belongs to, and the bits that it sets there."""
+    digest = F.xxhash64(key)
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % FILTER_WORDS, reduce(lambda a, b: a.bitwiseOR(b), bits)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmart.config import RetryPolicy
 from clickmart.functions.times import parse_event_time, utc_date
 from clickmart.plans.ingest_cycle import run_ingest_cycle
-from clickmart.plans.platform import run_platform
+from clickmart.plans.platform import rebuild_layers, run_platform
 from clickmart.sources import archive
 from clickmart.sources.exports import write_exports
 from clickmart.sources.inbox import decode_lines, inbox_table
@@ -21,7 +21,7 @@ from clickmart.workspace import temporary_folder
 def scheduled_ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest cycles until one finds nothing new; return the inbox's events and users per date and type."""
     lines, lake = archive.export_lines(spark, data_dir), Lakehouse.fresh(spark)
-    inbox, limits, retry = lake.folder("inbox"), backfill_limits(lines), RetryPolicy(timeout_seconds=None)
+    inbox, limits, retry = lake.folder("inbox"), backfill_limits(spark), RetryPolicy(timeout_seconds=None)
     with temporary_folder(spark, "cycle") as folder:
         exports, topic = f"{folder}/exports", FolderTopic(f"{folder}/topic")
         write_exports(lines, exports)
@@ -40,4 +40,9 @@ def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the topic's messages through Bronze and Silver to the star schema; return the customer segments."""
     records = archive.topic_records(spark, data_dir)
     with restored_topic(records) as topic:
-        return run_platform(spark, topic, Lakehouse.fresh(spark), backfill_limits(records))["fact_rfm_segmentation"]
+        return run_platform(spark, topic, Lakehouse.fresh(spark), backfill_limits(spark))["fact_rfm_segmentation"]
+
+
+def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild Silver, the reconciliation and the star schema from the raw events; return the daily sales fact."""
+    return rebuild_layers(archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark))["fact_daily_performance"]

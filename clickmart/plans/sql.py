@@ -15,3 +15,8 @@ SEGMENTS_FROM_TOPIC = f"""
 WITH bronze AS ({DRAINED_EVENTS}),
 silver AS (SELECT *, CAST(event_time AS DATE) AS date_key FROM ({cleaned("bronze")}))
 {segments_of("silver")}"""
+
+DAILY_SALES_FROM_BRONZE = f"""
+SELECT CAST(event_time AS DATE) AS date_key, brand, main_category, sum(price) AS total_gmv,
+       count(DISTINCT user_session) AS total_orders
+FROM ({cleaned("bronze_events")}) WHERE event_type = 'purchase' GROUP BY ALL"""

@@ -7,13 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results depend on none of these; they make the output easier to read and the stored tables faster to scan.
+# Results depend on none of these. They make output easier to read, plans quicker to build and tables to scan.
 PREFERRED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,11 +23,8 @@ PREFERRED_SETTINGS = {
 
 
 def build_session(app_name: str = "clickmart", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session without a web UI, filling in the preferred settings that the cluster leaves open."""
-    conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false").setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    _fill_in(spark, PREFERRED_SETTINGS)
-    return spark
+    """Start a session with the preferred settings, overridden by ``settings``. The jobs work in any other, too."""
+    return SparkSession.builder.appName(app_name).config(map={**PREFERRED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -41,7 +40,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session has not chosen itself."""
-    filled = _fill_in(spark, settings)
+    filled = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in filled:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -54,10 +55,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
-
-
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    return missing

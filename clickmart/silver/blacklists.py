@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmart.config import BlacklistRules
 from clickmart.functions.events import has_time, is_type
-from clickmart.operators.joins import lookup_join
+from clickmart.operators.joins import fits_broadcast, sparse_join
 from clickmart.schemas import CART, PURCHASE, VIEW
 
 BOT = "bot"
@@ -82,19 +82,12 @@ def without_listed(events: DataFrame, entries: DataFrame, profile: DataFrame | N
 
     ``events`` may be a stream if ``profile`` is a batch of similar traffic, in which to look for hot keys.
     """
-    kept = events
-    for name, column in LISTED_COLUMN.items():
-        kept = lookup_join(kept, _keys(entries, name), column, "left_anti", events if profile is None else profile)
-    return kept.select(*events.columns)
+    return _join_lists(events, entries, "left_anti", profile).select(*events.columns)
 
 
 def flag_listed(events: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``is_bot`` and ``is_spam``, which are never null."""
-    flagged = events
-    for name, column in LISTED_COLUMN.items():
-        marks = _keys(entries, name).withColumn(f"is_{name}", F.lit(True))
-        flagged = lookup_join(flagged, marks, column, "left", events).fillna({f"is_{name}": False})
-    return flagged
+    return _join_lists(events, entries, "left").fillna(False, ["is_bot", "is_spam"])
 
 
 def only_listed(events: DataFrame, entries: DataFrame) -> DataFrame:
@@ -102,5 +95,11 @@ def only_listed(events: DataFrame, entries: DataFrame) -> DataFrame:
     return flag_listed(events, entries).where(F.col("is_bot") | F.col("is_spam")).select(*events.columns)
 
 
-def _keys(entries: DataFrame, name: str) -> DataFrame:
-    return entries.where(F.col("list_name") == name).select(F.col("listed_key").alias(LISTED_COLUMN[name]))
+def _join_lists(events: DataFrame, entries: DataFrame, how: str, profile: DataFrame | None = None) -> DataFrame:
+    lists = {
+        column: entries.where(F.col("list_name") == name).select(
+            F.col("listed_key").alias(column), F.lit(True).alias(f"is_{name}")
+        )
+        for name, column in LISTED_COLUMN.items()
+    }
+    return sparse_join(events, lists, how, profile, fits_broadcast(entries))

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.config import BlacklistRules
-from clickmart.functions.times import utc_date
-from clickmart.operators.joins import fits_broadcast, lookup_join, matching
-from clickmart.schemas import EVENT_KEY, SILVER_EVENT
+from clickmart.functions.times import parse_event_time, utc_date
+from clickmart.operators.joins import screen
+from clickmart.schemas import EVENT_KEY, SILVER_COLUMNS, SILVER_EVENT
 from clickmart.silver import blacklists
-from clickmart.silver.cleaning import clean_events
+from clickmart.silver.cleaning import valid_events
 from clickmart.sources.merge import finish_interrupted_merge, merge_into
 from clickmart.sources.streams import Batch, drain, start_batches
 from clickmart.sources.tables import Lakehouse, Table, partition_values
-from clickmart.workspace import cached, materialize, temporary_folder
+from clickmart.workspace import materialize, temporary_folder
 
 
 def dated_silver_table(lake: Lakehouse) -> Table:
@@ -64,7 +64,7 @@ def start_continuous_load(
     """Keep appending to Silver until the returned query is stopped; each micro-batch is one run.
 
     A batch is judged by all rows up to and including its own. The verdicts come from a running summary of
-    activity and cover only the batch's users and sessions, so earlier raw rows are never read again.
+    activity, screened for the batch's users and sessions, so earlier raw rows are never read again.
     """
 
     def store(raw: DataFrame, batch: Batch) -> None:
@@ -76,7 +76,7 @@ def start_continuous_load(
             history = activity_table(lake).read(spark)
 
             def history_of(key: str) -> DataFrame:
-                return lookup_join(history, recent.select(key).distinct(), key, "left_semi")
+                return screen(history, {key: recent})[0]
 
             entries = blacklists.as_entries(
                 blacklists.bots(history_of("user_id"), rules), blacklists.spam(history_of("user_session"), rules)
@@ -101,9 +101,9 @@ def repair_silver(
         listed = materialize(blacklists.list_entries(blacklists.activity(bronze), rules), folder)
         entry = ["list_name", "listed_key"]
         cleared = materialize(list_history_table(lake).read(spark).select(entry).subtract(listed.select(entry)), folder)
-        restored = materialize(_stamped(clean_events(blacklists.only_listed(bronze, cleared), listed), run_no), folder)
+        restored = blacklists.without_listed(materialize(blacklists.only_listed(bronze, cleared), folder), listed)
+        inserts = _unseen(restored, restored, silver, run_no).withColumn("change_kind", F.lit("insert"))
         deletes = blacklists.only_listed(silver.read(spark), listed).withColumn("change_kind", F.lit("delete"))
-        inserts = _unseen(restored, silver).withColumn("change_kind", F.lit("insert"))
         changes = lake.table("silver_last_repair").overwrite(deletes.unionByName(inserts))
 
         def apply(stored: DataFrame) -> DataFrame:
@@ -119,23 +119,38 @@ def _append_unseen(raw: DataFrame, entries: DataFrame, lake: Lakehouse, run_no:
     silver = dated_silver_table(lake)
     finish_interrupted_merge(raw.sparkSession, silver)
     _remember(entries, lake, run_no)
-    with cached(_stamped(clean_events(raw, entries), run_no)) as events:
-        silver.append(_unseen(events, silver))
+    silver.append(_unseen(blacklists.without_listed(raw, entries), raw, silver, run_no))
 
 
 def _remember(entries: DataFrame, lake: Lakehouse, run_no: int) -> None:
     list_history_table(lake).append(entries.withColumn("run_no", F.lit(run_no)))
 
 
-def _stamped(events: DataFrame, run_no: int) -> DataFrame:
-    return events.withColumns({"run_no": F.lit(run_no), "event_date": utc_date("event_time")})
+def _unseen(passed: DataFrame, raw: DataFrame, silver: Table, run_no: int) -> DataFrame:
+    """The events that ``silver`` lacks, of those rows of the batch ``raw`` that ``passed`` the blacklists.
 
-
-def _unseen(events: DataFrame, silver: Table) -> DataFrame:
-    """The ``events`` that ``silver`` does not hold yet."""
-    stored = silver.read_partitions(events.sparkSession, partition_values(events, "event_date"))
-    fingerprints = events.select(F.xxhash64(*EVENT_KEY).alias("fingerprint"))
-    if fits_broadcast(fingerprints):
-        # A few late rows touch weeks of stored dates; this keeps those dates out of the shuffle.
-        stored = stored.join(F.broadcast(fingerprints), F.xxhash64(*EVENT_KEY) == F.col("fingerprint"), "left_semi")
-    return matching(events, stored, EVENT_KEY, "left_anti")
+    One grouping removes both kinds of repeat: a stored copy sorts ahead of all new ones, and silences them.
+    """
+    new = valid_events(passed).withColumn("is_new", F.lit(True))
+    stored = _possible_repeats(raw, silver).select(*EVENT_KEY, F.lit(False).alias("is_new"))
+    return (
+        new.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*EVENT_KEY)
+        .agg(F.min(F.struct("is_new", "main_category", "sub_category")).alias("first"))
+        .select(*EVENT_KEY, "first.*")
+        .where("is_new")
+        .select(*SILVER_COLUMNS, F.lit(run_no).alias("run_no"), utc_date("event_time").alias("event_date"))
+    )
+
+
+def _possible_repeats(raw: DataFrame, silver: Table) -> DataFrame:
+    """The stored events that ``raw`` may repeat. A few late rows touch weeks, which must not all be shuffled."""
+    spark, fingerprint = raw.sparkSession, F.xxhash64("event_time", "user_id", "product_id")
+    if not silver.stored_partitions(spark):
+        return silver.read(spark)
+    arrivals = raw.withColumn("event_time", parse_event_time(F.col("event_time"))).select(
+        utc_date("event_time").alias("event_date"), fingerprint.alias("fingerprint")
+    )
+    stored = silver.read_partitions(spark, partition_values(arrivals, "event_date"))
+    suspects, _ = screen(stored.withColumn("fingerprint", fingerprint), {"fingerprint": arrivals})
+    return suspects

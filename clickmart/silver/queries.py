@@ -33,6 +33,11 @@ def blacklist_impact(spark: SparkSession, data_dir: str, rules: BlacklistRules =
     return reports.list_impact(bronze, jobs.refresh_blacklists(bronze, Lakehouse.fresh(spark), rules))
 
 
+def blacklist_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what stricter and laxer bot and spam limits would remove, before anyone changes them."""
+    return reports.limit_sweep(archive.bronze_events(spark, data_dir))
+
+
 def silver_rebuild(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
     """Rebuild Silver from all raw events, so that it no longer depends on the order in which they came."""
     return jobs.rebuild_silver(archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark), rules)

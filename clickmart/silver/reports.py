@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.config import BlacklistRules
 from clickmart.functions.events import sum_or_zero
 from clickmart.functions.money import parse_price
 from clickmart.functions.times import month_label, parse_event_time, utc_month
-from clickmart.operators.joins import lookup_join
+from clickmart.operators.joins import screen, sparse_join
 from clickmart.schemas import EVENT_KEY
-from clickmart.silver.blacklists import flag_listed
+from clickmart.silver.blacklists import BOT, LISTED_COLUMN, SPAM, activity, flag_listed, list_entries
 from clickmart.silver.cleaning import defects, typed_columns
 from clickmart.workspace import materialize
 
@@ -53,6 +56,39 @@ def list_impact(bronze: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def limit_sweep(
+    bronze: DataFrame, bot_limits: Sequence[int] = (25, 50, 100, 200), spam_limits: Sequence[int] = (10, 25, 50, 100)
+) -> DataFrame:
+    """For each candidate limit of either list: the keys that it would list, and the raw rows that they hold.
+
+    The lists are judged once, at the lowest limits; every higher limit lists a part of those entries.
+    """
+    limits = {BOT: bot_limits, SPAM: spam_limits}
+    entries = materialize(list_entries(activity(bronze), BlacklistRules(min(bot_limits), min(spam_limits))))
+
+    def outlook(name: str, limit: int) -> Column:
+        is_listed = F.col("measure") > limit
+        return F.struct(
+            F.lit(name).alias("list_name"),
+            F.lit(limit).alias("limit_value"),
+            F.count_if(is_listed).alias("listed_keys"),
+            sum_or_zero(F.when(is_listed, F.col("count"))).alias("listed_rows"),
+        )
+
+    def sweep(name: str) -> DataFrame:
+        listed = {"listed_key": entries.where(F.col("list_name") == name)}
+        return (
+            sparse_join(bronze.select(F.col(LISTED_COLUMN[name]).alias("listed_key")), listed)
+            .groupBy("listed_key", "measure")
+            .count()
+            .agg(F.array(*(outlook(name, limit) for limit in limits[name])).alias("rows"))
+            .select(F.inline("rows"))
+        )
+
+    share = F.try_divide("listed_rows", bronze.agg(F.count("*")).scalar())
+    return sweep(BOT).union(sweep(SPAM)).withColumn("row_share", share)
+
+
 def removed_rows(bronze: DataFrame, entries: DataFrame) -> DataFrame:
     """The raw rows that do not reach Silver, unchanged, each with the first rule it fails as ``outcome``."""
     rules = {"bot_user": F.col("is_bot"), "spam_session": F.col("is_spam"), **defects(parse_price(F.col("price")))}
@@ -92,8 +128,8 @@ def _surplus_copies(valid: DataFrame) -> DataFrame:
             "category": F.struct(typed["main_category"], typed["sub_category"]),
         }
     ).withColumn("fingerprint", F.xxhash64("key"))
-    repeated = materialize(keyed.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
-    copies = lookup_join(keyed, repeated, "fingerprint", "left_semi").withColumn("heat", F.spark_partition_id())
+    repeated = keyed.groupBy("fingerprint").count().where(F.col("count") > 1)
+    copies = screen(keyed, {"fingerprint": repeated})[0].withColumn("heat", F.spark_partition_id())
     place = F.row_number().over(Window.partitionBy("fingerprint", "key", "heat").orderBy("category", *valid.columns))
     final = copies.withColumn("place", place).withColumn("heat", F.when(F.col("place") > 1, F.col("heat")))
     return (

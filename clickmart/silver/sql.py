@@ -95,3 +95,19 @@ WITH class AS (
     FROM ({_JUDGED}) GROUP BY ALL)
 SELECT event_type, traffic_class, events, events / sum(events) OVER (PARTITION BY event_type) AS share, amount
 FROM class"""
+
+KEYS_PER_LIMIT = """
+WITH holder AS (
+    SELECT 'bot' AS list_name, count(event_time) / nullif(count(DISTINCT user_session), 0) AS measure, count(*) AS n
+    FROM bronze_events WHERE user_id IS NOT NULL GROUP BY user_id
+    UNION ALL
+    SELECT 'spam', count(*) FILTER (event_type = 'cart'), count(*) FROM bronze_events WHERE user_session IS NOT NULL
+    GROUP BY user_session HAVING count(*) FILTER (event_type IN ('view', 'purchase')) = 0),
+candidate AS (
+    SELECT 'bot' AS list_name, unnest([25, 50, 100, 200]) AS limit_value
+    UNION ALL SELECT 'spam', unnest([10, 25, 50, 100]))
+SELECT c.list_name, limit_value, count(n) AS listed_keys, CAST(coalesce(sum(n), 0) AS BIGINT) AS listed_rows,
+       listed_rows / nullif(all_rows, 0) AS row_share
+FROM (SELECT *, (SELECT count(*) FROM bronze_events) AS all_rows FROM candidate) AS c
+LEFT JOIN holder ON holder.list_name = c.list_name AND measure > limit_value
+GROUP BY c.list_name, limit_value, all_rows"""

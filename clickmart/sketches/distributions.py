@@ -35,7 +35,9 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str] = TRAFFIC_KEYS, one_ro
     One pass with a fixed number of Misra-Gries counters names candidates and misses no heavy value. A second
     pass counts only those, which removes the false ones and makes the counts exact.
     """
-    candidates = rows.stat.freqItems(list(columns), 1 / (2 * one_row_in)).first()
+    # The counters of all tasks meet in one, so their number must follow the cluster's size and not the table's.
+    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    candidates = rows.coalesce(tasks).stat.freqItems(list(columns), 1 / (2 * one_row_in)).first()
 
     def tally(column: str, values: Sequence[str | None]):
         value = F.when(F.col(column).isin([value for value in values if value is not None]), F.col(column))

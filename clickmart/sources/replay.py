@@ -5,9 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.config import IngestLimits
@@ -19,7 +18,7 @@ from clickmart.workspace import temporary_folder
 # The UTC dates on which the second and the third load of a backfill begin, unless the caller names others.
 DEFAULT_LOAD_STARTS = (dt.date(2024, 1, 1), dt.date(2024, 2, 1))
 
-BACKFILL_BATCHES = 2
+BACKFILL_ROWS_PER_CORE = 250_000
 
 
 def split_loads(events: DataFrame, load_starts: Sequence[dt.date]) -> list[DataFrame]:
@@ -54,11 +53,7 @@ def restored_topic(records: DataFrame) -> Iterator[FolderTopic]:
         yield topic
 
 
-def backfill_limits(backlog: DataFrame, limits: IngestLimits = IngestLimits()) -> IngestLimits:
-    """Widen batch limits meant for live traffic, so that a backlog of any size takes only a few batches."""
-    share = backlog.count() // BACKFILL_BATCHES
-    return replace(
-        limits,
-        export_events_per_batch=max(limits.export_events_per_batch, share),
-        topic_records_per_batch=max(limits.topic_records_per_batch, share),
-    )
+def backfill_limits(spark: SparkSession) -> IngestLimits:
+    """Batches that keep every core busy. The default limits are sized for a few minutes of live traffic."""
+    rows = BACKFILL_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return IngestLimits(export_events_per_batch=rows, topic_records_per_batch=rows)

@@ -87,10 +87,15 @@ def drain(*queries: StreamingQuery, timeout_seconds: float | None = None) -> boo
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    settings = dict(STATE_STORE_SETTINGS)
-    if is_local(spark):
-        # Stateful shuffles are never coalesced, and one machine has no use for 200 state stores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    settings = STATE_STORE_SETTINGS | (_single_machine_settings(spark) if is_local(spark) else {})
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
+
+
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One machine has no use for 200 state stores, nor for a distributed job to list a few hundred files."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    }

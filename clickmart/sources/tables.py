@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickmart.session import default_settings
 from clickmart.sources.files import Files
-from clickmart.workspace import new_folder
+from clickmart.workspace import SPLITTABLE, new_folder
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A few rows for many dates cost by the file, not by the byte, so they too are worth sharing between tasks.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 class ValidationError(RuntimeError):
@@ -59,13 +62,13 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return the stored rows."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self._save(rows, self.path, "overwrite", partitionOverwriteMode="static")
         self.register(rows)
         return replace(self, schema=rows.schema).read(rows.sparkSession)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Calling this twice adds them twice."""
-        self._writer(rows).mode("append").save(self.path)
+        self._save(rows, self.path, "append")
         self.register(rows)
 
     def append_once(self, rows: DataFrame, batch_name: str) -> None:
@@ -77,7 +80,7 @@ class Table:
         files = Files(rows.sparkSession)
         incoming, target = f"{self.path}/_incoming/{batch_name}", f"{self.path}/{batch_name}"
         if not files.exists(target):
-            self._writer(rows).mode("overwrite").save(incoming)
+            self._save(rows, incoming, "overwrite")
             files.move(incoming, target)
         else:
             # An object store moves a folder file by file, so an interrupted move leaves some behind.
@@ -87,7 +90,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the files of all others alone."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
         self.register(rows)
 
     def empty_partitions(self, spark: SparkSession, values: Iterable[str | None]) -> None:
@@ -124,15 +127,17 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.load(folders).select(*schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers each partition into few files, and splits a large one over several tasks.
-        if self.partition_by:
-            writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        else:
-            writer = rows.write
+    def _save(self, rows: DataFrame, folder: str, mode: str, **options: object) -> None:
+        options |= SPLITTABLE
         if self.max_rows_per_file:
-            writer = writer.option("maxRecordsPerFile", self.max_rows_per_file)
-        return writer.format(self.format)
+            options["maxRecordsPerFile"] = self.max_rows_per_file
+        if not self.partition_by:
+            rows.write.save(folder, self.format, mode, **options)
+            return
+        # Rebalancing gathers each partition into few files, and splits a large one over several tasks.
+        with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            writer = rows.hint("rebalance", *self.partition_by).write
+            writer.save(folder, self.format, mode, list(self.partition_by), **options)
 
     def _partition_folders(self, spark: SparkSession, values: Iterable[str | None]) -> list[str]:
         stored = self.stored_partitions(spark).intersection(values)

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmart.session import is_local
 from clickmart.sources.files import Files
 
+# A Parquet file can only be split between row groups. Narrow rows pack millions into a group of the default
+# size, and the next job would have to read them all in one task.
+SPLITTABLE = {"parquet.block.row.count.limit": "200000"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -48,7 +52,7 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{within}/{uuid.uuid4().hex}" if within else new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**SPLITTABLE).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
