@@ -13,7 +13,7 @@ from clickmart.functions.times import utc_date
 from clickmart.gold.facts import buyer_totals, latest_date, purchases
 from clickmart.measures.order_value import with_aov
 from clickmart.operators.joins import lookup_join
-from clickmart.operators.ranking import exact_quantiles
+from clickmart.operators.ranking import exact_quantiles, top_k
 from clickmart.schemas import PURCHASE
 from clickmart.workspace import materialize
 
@@ -53,6 +53,29 @@ def weekly_cohorts(events: DataFrame) -> DataFrame:
     )
 
 
+def return_curve(events: DataFrame) -> DataFrame:
+    """The share of buyers who buy on a second date within each number of days from their first.
+
+    A buyer who has not come back counts only for the days that they have had so far, so recent buyers do not
+    drag the curve down (Kaplan and Meier, "Nonparametric estimation from incomplete observations", 1958).
+    """
+    days = purchases(events.where(has_time())).select("user_id", "date_key").distinct()
+    waits = (
+        top_k(days, ["user_id"], ["date_key"], 2)
+        .groupBy("user_id")
+        .agg(F.min("date_key").alias("first"), F.max(F.when(F.col("rank") == 2, F.col("date_key"))).alias("second"))
+        .withColumn("days", F.datediff(F.coalesce("second", latest_date(events)), "first"))
+        .groupBy("days")
+        .agg(F.count("*").alias("buyers"), F.count("second").alias("returned"))
+    )
+    # One row per number of days, which bounds these unpartitioned windows.
+    longest_first, shortest_first = Window.orderBy(F.desc("days")), Window.orderBy("days")
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(shortest_first)
+    return waits.withColumn("waiting", F.sum("buyers").over(longest_first)).select(
+        "days", "waiting", "returned", (1 - still_away).alias("returned_share")
+    )
+
+
 def sales_by_buyer_kind(events: DataFrame) -> DataFrame:
     """Daily sales of "new" buyers, on the date of their first purchase, and of "returning" ones after it."""
     items = purchases(events.where(has_time()))

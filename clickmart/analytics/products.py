@@ -1,15 +1,16 @@
-"""What sells, how steadily, and how soon it is bought again."""
+"""What sells, how steadily, at what price, and how soon it is bought again."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.events import has_time, sum_or_zero
+from clickmart.functions.events import count_type, has_time, sum_or_zero
 from clickmart.functions.money import cents
-from clickmart.functions.times import month_label
+from clickmart.functions.times import month_label, utc_date
 from clickmart.gold.facts import latest_date, purchases
 from clickmart.operators.ranking import running_totals, top_k
+from clickmart.schemas import PURCHASE, VIEW
 
 # A product is in the first class whose percentage of revenue the products ahead of it have not yet reached.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -81,7 +82,8 @@ def restock_gaps(events: DataFrame) -> DataFrame:
         purchases(events.where(has_time()))
         .select("product_id", "user_id", "date_key")
         .distinct()
-        .withColumns({"gap": F.datediff("date_key", F.lag("date_key").over(by_day)), "nth": F.row_number().over(by_day)})
+        .withColumn("gap", F.datediff("date_key", F.lag("date_key").over(by_day)))
+        .withColumn("nth", F.row_number().over(by_day))
         .groupBy("product_id", "gap")
         .agg(
             F.count_if(F.col("nth") == 1).alias("buyers"),
@@ -105,5 +107,39 @@ def restock_gaps(events: DataFrame) -> DataFrame:
     )
 
 
+def price_responses(events: DataFrame) -> DataFrame:
+    """Each change of a product's price, with its views and purchases while the old and the new price held.
+
+    A day belongs to the price of its last event, the highest if tied. ``conversion_change`` is the purchases per
+    view under the new price minus those under the old one.
+    """
+    sums = [F.sum(name).alias(name) for name in ("views", "purchases")]
+    days = (
+        events.where(has_time())
+        .groupBy("product_id", utc_date("event_time").alias("day"), "price")
+        .agg(F.max("event_time").alias("at"), count_type(VIEW).alias("views"), count_type(PURCHASE).alias("purchases"))
+        .groupBy("product_id", "day")
+        .agg(F.max(F.struct("at", "price"))["price"].alias("price"), *sums)
+    )
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    periods = (
+        days.withColumn("is_change", F.col("price") != F.lag("price").over(by_day))
+        .withColumn("period", F.count_if("is_change").over(by_day))
+        .groupBy("product_id", "period", "price")
+        .agg(F.min("day").alias("day"), *sums)
+    )
+    before, after = (F.try_divide(f"purchases_{side}", f"views_{side}") for side in ("before", "after"))
+    return (
+        periods.select(
+            "product_id",
+            F.col("day").alias("changed_on"),
+            *(F.lag(name).over(by_day).alias(f"{name}_before") for name in ("price", "views", "purchases")),
+            *(F.col(name).alias(f"{name}_after") for name in ("price", "views", "purchases")),
+        )
+        .dropna(subset=["price_before"])
+        .withColumn("conversion_change", after - before)
+    )
+
+
 def _gmv_cents() -> Column:
     return F.sum(cents(F.col("price"))).alias("gmv_cents")

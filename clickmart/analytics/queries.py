@@ -19,6 +19,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.weekly_cohorts(typed_events(spark, data_dir))
 
 
+def buyer_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon first-time buyers come back; where the curve flattens is where churn should be declared."""
+    return customers.return_curve(typed_events(spark, data_dir))
+
+
 def new_vs_returning_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales, split between first-time and returning buyers."""
     return customers.sales_by_buyer_kind(typed_events(spark, data_dir))
@@ -49,6 +54,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_classes(typed_events(spark, data_dir))
 
 
+def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change with the product's conversion before and after, to see which discounts paid."""
+    return products.price_responses(typed_events(spark, data_dir))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the session fact, a grain that the daily funnel cannot give."""
     return Lakehouse.fresh(spark).table("fact_session").overwrite(sessions.summaries(typed_events(spark, data_dir)))

@@ -1,6 +1,6 @@
 """What the analyses return, stated in DuckDB SQL for the tests. Clarity comes before speed here."""
 
-from clickmart.functions.sql import TYPED_EVENTS
+from clickmart.functions.sql import FUNNEL_TOTALS, TYPED_EVENTS
 
 # The events that can be placed in a session's timeline, as "step".
 _STEPS = f"""{TYPED_EVENTS},
@@ -38,6 +38,16 @@ SELECT cohort_week, CAST((week_start - cohort_week) // 7 AS INTEGER) AS weeks_si
        count(DISTINCT user_id) AS buyers, buyers / cohort_size AS retention, sum(price) AS gmv
 FROM weekly JOIN cohort USING (cohort_week) GROUP BY 1, 2, 3"""
 
+RETURN_CURVE = f"""
+WITH {TYPED_EVENTS},
+buyer AS (SELECT list(DISTINCT date_key ORDER BY date_key) AS dates FROM sale WHERE date_key NOTNULL GROUP BY user_id),
+pause AS (
+    SELECT CAST(coalesce(dates[2], (FROM latest)) - dates[1] AS INTEGER) AS days, len(dates) > 1 AS is_over FROM buyer),
+step AS (
+    SELECT d.days, count(*) AS waiting, count(*) FILTER (is_over AND pause.days = d.days) AS returned
+    FROM (SELECT DISTINCT days FROM pause) AS d JOIN pause ON pause.days >= d.days GROUP BY d.days)
+SELECT *, 1 - product(1 - returned / waiting) OVER (ORDER BY days) AS returned_share FROM step"""
+
 SALES_PER_BUYER_KIND = f"""
 WITH {TYPED_EVENTS},
 marked AS (
@@ -98,6 +108,21 @@ SELECT product_id, gmv_cents, sales_rank, so_far / nullif(total, 0) AS cumulativ
             WHEN 100 * (so_far - gmv_cents) < 95 * total THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked"""
 
+PRICE_RESPONSES = f"""
+WITH {TYPED_EVENTS},
+closing AS (
+    SELECT product_id, date_key, first(price ORDER BY event_time DESC, price DESC) AS price
+    FROM event WHERE event_time IS NOT NULL GROUP BY ALL),
+change AS (FROM closing QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY date_key)),
+held AS (
+    SELECT c.product_id, c.date_key AS changed_on, c.price, {FUNNEL_TOTALS}
+    FROM event AS e ASOF JOIN change AS c ON e.product_id = c.product_id AND e.date_key >= c.date_key GROUP BY 1, 2, 3)
+SELECT product_id, changed_on, lag(price) OVER days AS price_before, lag(views) OVER days AS views_before,
+       lag(purchases) OVER days AS purchases_before, price AS price_after, views AS views_after,
+       purchases AS purchases_after,
+       purchases / nullif(views, 0) - purchases_before / nullif(views_before, 0) AS conversion_change
+FROM held WINDOW days AS (PARTITION BY product_id ORDER BY changed_on) QUALIFY price_before IS NOT NULL"""
+
 SESSION_SUMMARIES = f"""
 WITH {TYPED_EVENTS}
 SELECT user_session, min(event_time) AS started_at, max(event_time) AS ended_at,

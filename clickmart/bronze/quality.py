@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.events import sum_or_zero
@@ -22,11 +22,12 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     Values are counted first, so each distinct one is measured and parsed only once.
     """
     name, value = F.col("column_name"), F.col("value")
-    counts = bronze.select(F.posexplode(F.array(*EVENT_FIELDS)).alias("place", "value")).groupBy("place", "value").count()
+    cells = bronze.select(F.posexplode(F.array(*EVENT_FIELDS)).alias("place", "value"))
+    counts = cells.groupBy("place", "value").count()
     # A count of zero for every column keeps it in the profile of an empty table.
     zeros = bronze.sparkSession.range(0, len(EVENT_FIELDS), numPartitions=1).select("id", F.lit(None), F.lit(0))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("count")))
 
     unreadable = F.coalesce(*(F.when(name == column, parse(value).isNull()) for column, parse in PARSERS.items()))
@@ -81,3 +82,32 @@ def lateness(bronze: DataFrame, late_after_seconds: int = DAY) -> DataFrame:
     return totals.join(quantiles, "event_date").select(
         "event_date", "events", "early_events", "late_events", "median_lag", "p99_lag", "max_lag"
     )
+
+
+def load_volumes(bronze: DataFrame, weeks: int = 4, tolerance: float = 2) -> DataFrame:
+    """The rows loaded on each day against the median of the same weekday in the ``weeks`` before.
+
+    ``status`` is "low" or "high" beyond a factor of ``tolerance``, and "new" while there is nothing to compare with.
+    A day on which nothing was loaded is the one that matters most, so the calendar has no gaps.
+    """
+    # One row per day, which bounds this unpartitioned window.
+    until_next_load = F.datediff(F.lead("day").over(Window.orderBy("day")), "day")
+    calendar = (
+        bronze.groupBy(utc_date("loaded_at").alias("day"))
+        .count()
+        .withColumn("span", F.coalesce(until_next_load, F.lit(1)))
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        .select(
+            F.date_add("day", F.col("days_on")).alias("load_date"),
+            F.when(F.col("days_on") == 0, F.col("count")).otherwise(0).alias("row_count"),
+        )
+    )
+    weeks_before = Window.partitionBy(F.dayofweek("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = (
+        F.when(usual.isNull(), "new")
+        .when(rows * tolerance < usual, "low")
+        .when(rows > usual * tolerance, "high")
+        .otherwise("normal")
+    )
+    return calendar.withColumn("usual_rows", F.percentile(rows, 0.5).over(weeks_before)).withColumn("status", status)

@@ -25,6 +25,11 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lateness(bronze_events(spark, data_dir))
 
 
+def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's load against what is usual for its weekday, to notice a stalled feed or a flood of repeats."""
+    return quality.load_volumes(bronze_events(spark, data_dir))
+
+
 def burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions with more than 100 events in one second, which an average per user can hide."""
     return abuse.bursts(bronze_events(spark, data_dir))

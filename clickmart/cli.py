@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import fields
 from typing import TypeVar
 
@@ -13,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.bronze.compaction import compact
 from clickmart.config import BlacklistRules, IngestLimits, RetryPolicy, SegmentRules
-from clickmart.gold.star import build_star, control_totals
+from clickmart.gold.star import build_star, control_totals, refreshed_star, start_star_refresh
 from clickmart.ingest.jobs import bronze_table, load_inbox
 from clickmart.plans.ingest_cycle import run_ingest_cycle
 from clickmart.plans.platform import run_platform
 from clickmart.session import build_session
 from clickmart.silver.incremental import load_silver, next_run_no, repair_silver
-from clickmart.silver.jobs import rebuild_silver, silver_table, stream_silver
+from clickmart.silver.jobs import appended_events, rebuild_silver, silver_table, stream_silver
 from clickmart.silver.reports import reconcile
+from clickmart.sources.streams import drain
 from clickmart.sources.tables import Lakehouse
 from clickmart.sources.topic import FolderTopic, KafkaTopic, Topic
 
@@ -41,14 +43,15 @@ def archive_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that ``arguments``, or the process's own, name."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that ``arguments``, or the process's own, name: in ``spark``, or in a session of its own."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, query in archive_queries().items():
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return
-    args.run(build_session(f"clickmart {args.command}"), args)
+    with nullcontext(spark) if spark else build_session(f"clickmart {args.command}") as session:
+        args.run(session, args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,9 +91,13 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the star schema from Silver, and print its control totals."""
-    lake = _lake(args)
-    star = build_star(silver_table(lake).read(spark), lake, _settings(SegmentRules, args))
+    """Bring the star schema up to date with Silver, and print its control totals."""
+    lake, rules = _lake(args), _settings(SegmentRules, args)
+    if args.mode == "rebuild":
+        star = build_star(silver_table(lake).read(spark), lake, rules)
+    else:
+        drain(start_star_refresh(appended_events(spark, lake), lake, rules))
+        star = refreshed_star(spark, lake)
     control_totals(star).show(truncate=False)
 
 
@@ -118,12 +125,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickmart", description="Clickstream jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def job(name: str, run: Callable, *settings: type, with_topic: bool = False) -> argparse.ArgumentParser:
+    def job(
+        name: str, run: Callable, *settings: type, with_topic: bool = False, modes: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--lake", required=True, help="the folder of the tables and stream positions")
         command.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="the tables' file format")
         command.add_argument("--database", help="a catalog database to register the tables in")
+        if modes:
+            command.add_argument("--mode", choices=modes, default=modes[0], help="default: %(default)s")
         if with_topic:
             command.add_argument("--topic", required=True, help="a folder, or with --kafka the name of a topic")
             command.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
@@ -136,12 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--exports", required=True, help="the folder that CSV exports are dropped into")
     for command in (ingest, job("bronze", _bronze, IngestLimits)):
         command.add_argument("--inbox", required=True, help="the folder of the JSON-lines files")
-    job("silver", _silver, BlacklistRules).add_argument(
-        "--mode", choices=["incremental", "stream", "rebuild"], default="incremental", help="default: %(default)s"
-    )
+    job("silver", _silver, BlacklistRules, modes=["incremental", "stream", "rebuild"])
     job("repair", _repair, BlacklistRules)
     job("reconcile", _reconcile)
-    job("gold", _gold, SegmentRules)
+    job("gold", _gold, SegmentRules, modes=["rebuild", "incremental"])
     job("platform", _platform, IngestLimits, BlacklistRules, SegmentRules, with_topic=True)
     job("compact", _compact)
 

@@ -1,20 +1,22 @@
 """Strict reading and writing of events as JSON text.
 
-``from_json`` stops after the first value and ignores whatever follows it. To accept exactly one
-value, the text is parsed as the first item of a two-item array whose second item carries a hash of
-the text: that item only comes out second and last if the text in front of it was one whole value.
+``from_json`` stops after the first value and ignores whatever follows it. To accept exactly one value, the text
+is parsed inside an envelope, as the first item of an array whose second item is a seal that no sender can know.
+The seal only comes out second and last if the text in front of it was one whole value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.schemas import EVENT_FIELDS, RAW_EVENT
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_SEAL_FIELD = EVENT_FIELDS[0]
+_SEAL = f"seal{secrets.token_hex(8)}"
 
 
 def utf8_text(value: Column) -> Column:
@@ -27,19 +29,27 @@ def event_to_json() -> Column:
     return F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"})
 
 
-def event_from_json(text: Column) -> Column:
-    """An array holding the event that ``text`` encodes; empty or null unless that is exactly one object.
+def with_json_event(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the struct ``event``, which is null unless ``text`` is exactly one JSON object.
 
     Strings stay as they are, other values become their JSON text, and of a repeated name the last counts.
-    Explode the array: unlike a plain column, a generator is never copied into the filters that follow,
-    so each text is parsed once.
     """
-    return F.array_compact(_sole_value(text, f"struct<{RAW_EVENT}>", f'{{"{_SEAL_FIELD}":"', '"}', _SEAL_FIELD))
+    carrier = EVENT_FIELDS[0]
+    parsed = _parse_sealed(text, f"struct<{RAW_EVENT}>", f'{{"{carrier}":"{_SEAL}"}}')
+    envelope = F.col("_envelope")
+    event, seal = (F.get(envelope[_SEAL], place) for place in (0, 1))
+    # Unlike a plain column, a generator is never copied into the filters that follow, so each text is parsed once.
+    return (
+        rows.withColumn("_envelope", F.explode(F.array(parsed)))
+        .withColumn("event", F.when(_is_intact(envelope, seal[carrier]), event))
+        .drop("_envelope")
+    )
 
 
 def is_json_value(text: Column) -> Column:
     """Whether ``text`` is exactly one strict JSON value of any kind; never null."""
-    return F.array_size(_sole_value(text, "string", '"', '"')).eqNullSafe(1)
+    envelope = _parse_sealed(text, "string", f'"{_SEAL}"')
+    return _is_intact(envelope, F.get(envelope[_SEAL], 1))
 
 
 def member_kinds(json_object: Column) -> Column:
@@ -65,12 +75,10 @@ def _kind(marked_value: Column) -> Column:
     )
 
 
-def _sole_value(text: Column, item_type: str, before_seal: str, after_seal: str, field: str | None = None) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before_seal}"), seal, F.lit(f"{after_seal}]"))
+def _parse_sealed(text: Column, item_type: str, seal_item: str) -> Column:
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal_item}]}}"))
+    return F.from_json(sealed, f"{_SEAL} array<{item_type}>, fault string", _STRICT)
 
-    def first_if_sealed(items: Column) -> Column:
-        second = F.get(items, 1)[field] if field else F.get(items, 1)
-        return F.when((F.array_size(items) == 2) & (second == seal), F.slice(items, 1, 1))
 
-    return F.flatten(F.transform(F.array(F.from_json(sealed, f"array<{item_type}>", _STRICT)), first_if_sealed))
+def _is_intact(envelope: Column, seal: Column) -> Column:
+    return seal.eqNullSafe(_SEAL) & envelope["fault"].isNull() & (F.array_size(envelope[_SEAL]) == 2)

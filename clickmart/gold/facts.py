@@ -88,8 +88,31 @@ def customer_segment(rules: SegmentRules = SegmentRules()) -> Column:
     return F.coalesce(*(F.when(match, name) for name, match in matches.items()), F.lit(REGULAR))
 
 
+def buyer_orders(events: DataFrame) -> DataFrame:
+    """One row per buyer and session, with the date of its last purchase and what was spent."""
+    return (
+        purchases(events)
+        .groupBy("user_id", "user_session")
+        .agg(F.max("date_key").alias("date_key"), F.sum("price").alias("spend"))
+    )
+
+
+def segment_buyers(orders: DataFrame, as_of: Column, rules: SegmentRules = SegmentRules()) -> DataFrame:
+    """The segment fact from ``buyer_orders``, in which an order may be spread over several rows."""
+    return (
+        orders.groupBy("user_id")
+        .agg(
+            F.max("date_key").alias("last_purchase_date"),
+            F.count_distinct("user_session").alias("frequency"),
+            F.sum("spend").alias("monetary"),
+        )
+        .withColumn("calc_date", as_of)
+        .withColumn("recency", F.datediff("calc_date", "last_purchase_date"))
+        .withColumn("customer_segment", customer_segment(rules))
+        .select("user_id", "recency", "frequency", "monetary", "calc_date", "customer_segment")
+    )
+
+
 def rfm_segmentation(events: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """Every buyer's recency, frequency, spend and segment, as of the latest event of any kind."""
-    return buyer_totals(events, latest_date(events)).select(
-        "user_id", "recency", "frequency", "monetary", "calc_date", customer_segment(rules).alias("customer_segment")
-    )
+    return segment_buyers(buyer_orders(events), latest_date(events), rules)

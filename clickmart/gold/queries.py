@@ -81,6 +81,22 @@ def daily_performance_late_merge(
     return upserts.daily_table(lake).read(spark)
 
 
+def rfm_segmentation_upsert(
+    spark: SparkSession, data_dir: str, load_starts: Sequence[dt.date] = DEFAULT_LOAD_STARTS
+) -> DataFrame:
+    """The buyers' segments after each load has added its orders, without a second look at earlier events."""
+    return upserts.segment_table(_merge_loads(spark, data_dir, load_starts, upserts.resegment_buyers)).read(spark)
+
+
+def gold_star_refresh(
+    spark: SparkSession, data_dir: str, load_starts: Sequence[dt.date] = DEFAULT_LOAD_STARTS
+) -> DataFrame:
+    """Merge each load into all six tables in turn, check their keys, and return the control totals."""
+    tables = star.refreshed_star(spark, _merge_loads(spark, data_dir, load_starts, star.refresh_star))
+    star.check_keys(tables)
+    return star.control_totals(tables)
+
+
 def _store(name: str, rows: DataFrame) -> DataFrame:
     return Lakehouse.fresh(rows.sparkSession).table(name).overwrite(rows)
 

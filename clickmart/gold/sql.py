@@ -20,6 +20,15 @@ def segments_of(events: str) -> str:
         LATERAL (SELECT CAST(calc_date - last_date AS INTEGER) AS recency)"""
 
 
+def funnel_of(events: str) -> str:
+    """SQL for the funnel fact of the table ``events``, which has a ``date_key``."""
+    return f"""
+    SELECT date_key, product_id, user_id, count(*) FILTER (event_type = 'view') AS total_views,
+           count(*) FILTER (event_type = 'cart') AS total_add_to_carts,
+           count(*) FILTER (event_type = 'purchase') AS total_purchases
+    FROM {events} GROUP BY ALL"""
+
+
 CURRENT_PRODUCTS = f"""
 WITH {TYPED_EVENTS}
 SELECT product_id, main_category, sub_category, brand
@@ -41,12 +50,7 @@ WITH {TYPED_EVENTS}
 SELECT date_key, brand, main_category, sum(price) AS total_gmv, count(DISTINCT user_session) AS total_orders
 FROM sale GROUP BY ALL"""
 
-USER_FUNNEL = f"""
-WITH {TYPED_EVENTS}
-SELECT date_key, product_id, user_id, count(*) FILTER (event_type = 'view') AS total_views,
-       count(*) FILTER (event_type = 'cart') AS total_add_to_carts,
-       count(*) FILTER (event_type = 'purchase') AS total_purchases
-FROM event GROUP BY ALL"""
+USER_FUNNEL = f"WITH {TYPED_EVENTS} {funnel_of('event')}"
 
 BUYER_SEGMENTS = f"WITH {TYPED_EVENTS} {segments_of('event')}"
 

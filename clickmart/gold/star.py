@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.config import SegmentRules
 from clickmart.functions.events import sum_or_zero
-from clickmart.gold import dimensions, facts
+from clickmart.gold import dimensions, facts, upserts
 from clickmart.operators.joins import lookup_join
 from clickmart.session import run_together
+from clickmart.sources.streams import Batch, start_batches
 from clickmart.sources.tables import Lakehouse, ValidationError
 
 Star = Mapping[str, DataFrame]
@@ -23,6 +25,7 @@ DIMENSION_KEYS = {"dim_product": "product_id", "dim_user": "user_id", "dim_date"
 
 def build_star(events: DataFrame, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> Star:
     """Replace all six tables from the same ``events``, check their keys, and return them by name."""
+    lake.claim(events.sparkSession, "gold", "rebuild")
     tables = {
         "dim_product": dimensions.products(events),
         "dim_user": dimensions.users(events),
@@ -37,6 +40,46 @@ def build_star(events: DataFrame, lake: Lakehouse, rules: SegmentRules = Segment
     return star
 
 
+def refresh_star(load: DataFrame, load_no: int, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> None:
+    """Merge one load of new events into all six tables, which then hold what ``build_star`` gives for all loads.
+
+    Each table knows by itself whether it has the load, so after a failure the same load is simply passed again.
+    """
+    lake.claim(load.sparkSession, "gold", "incremental")
+    merges = [
+        partial(upserts.upsert_products, load, load_no, lake),
+        partial(upserts.upsert_users, load, load_no, lake),
+        partial(upserts.restate_daily_performance, load, load_no, lake),
+        partial(upserts.merge_funnel, facts.funnel_steps(load), Batch("star", load_no), lake),
+        partial(upserts.resegment_buyers, load, load_no, lake, rules),
+    ]
+    run_together(load.sparkSession, merges)
+
+
+def start_star_refresh(
+    events: DataFrame, lake: Lakehouse, rules: SegmentRules = SegmentRules(), every: str | None = None
+) -> StreamingQuery:
+    """Follow an append-only stream of Silver ``events``, and merge each micro-batch into the star as one load."""
+
+    def store(load: DataFrame, batch: Batch) -> None:
+        refresh_star(load, batch.number + 1, lake, rules)
+
+    return start_batches(events.drop("category_id"), store, lake.checkpoint("star_refresh"), every)
+
+
+def refreshed_star(spark: SparkSession, lake: Lakehouse) -> Star:
+    """The six tables that ``refresh_star`` maintains, by name."""
+    tables = {
+        "dim_product": upserts.product_table,
+        "dim_user": upserts.user_table,
+        "dim_date": upserts.date_table,
+        "fact_daily_performance": upserts.daily_table,
+        "fact_user_funnel": upserts.funnel_table,
+        "fact_rfm_segmentation": upserts.segment_table,
+    }
+    return {name: table(lake).read(spark) for name, table in tables.items()}
+
+
 def check_keys(star: Star) -> None:
     """Raise ``ValidationError`` unless every key that any table uses occurs exactly once in its dimension."""
     uses = [
@@ -75,9 +118,7 @@ def control_totals(star: Star) -> DataFrame:
         "fact_rfm_segmentation": sum_or_zero("monetary"),
     }
     rows = (
-        star[name].agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total.cast("double").alias("control_total")
-        )
+        star[name].agg(F.lit(name), F.count("*"), total.cast("double")).toDF("table_name", "row_count", "control_total")
         for name, total in totals.items()
     )
     return reduce(DataFrame.union, rows)

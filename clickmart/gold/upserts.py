@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.config import SegmentRules
 from clickmart.gold import dimensions, facts
 from clickmart.schemas import PRODUCT_ATTRIBUTES
 from clickmart.sources.merge import merge_into
+from clickmart.sources.streams import Batch
 from clickmart.sources.tables import Lakehouse, Table, partition_values
 from clickmart.workspace import cached
 
@@ -31,6 +33,29 @@ def user_table(lake: Lakehouse) -> Table:
     return lake.table("dim_user", "user_id string, first_purchase_date date, first_load int, changed_load int")
 
 
+def date_table(lake: Lakehouse) -> Table:
+    """The date dimension."""
+    schema = "date_key date, year int, month int, day int, quarter int, day_of_week int, is_weekend boolean"
+    return lake.table("dim_date", schema)
+
+
+def funnel_table(lake: Lakehouse) -> Table:
+    """The funnel fact by date."""
+    counts = ", ".join(f"{name} bigint" for name in facts.FUNNEL_COUNTS)
+    return lake.table("fact_user_funnel", f"date_key date, product_id string, user_id string, {counts}", "date_key")
+
+
+def segment_table(lake: Lakehouse) -> Table:
+    """The buyers' segments."""
+    schema = "user_id string, recency int, frequency bigint, monetary double, calc_date date, customer_segment string"
+    return lake.table("fact_rfm_segmentation", schema)
+
+
+def buyer_orders_table(lake: Lakehouse) -> Table:
+    """What each load added to each order of each buyer."""
+    return lake.table("buyer_orders", "user_id string, user_session string, date_key date, spend double")
+
+
 def daily_table(lake: Lakehouse) -> Table:
     """The daily sales fact by date, with the last load that added to each row."""
     schema = f"{_DAILY_KEY}, total_gmv double, total_orders bigint, last_load int"
@@ -45,8 +70,10 @@ def order_parts_table(lake: Lakehouse) -> Table:
 
 def upsert_products(load: DataFrame, load_no: int, lake: Lakehouse) -> None:
     """Insert new products and move others to their latest attributes. A late event never undoes a newer one."""
-    seen = dimensions.product_variants(load).select(
-        "product_id", *PRODUCT_ATTRIBUTES, F.col("last_seen").alias("last_event_time"), F.lit(load_no).alias("first_load")
+    seen = (
+        dimensions.product_variants(load)
+        .select("product_id", *PRODUCT_ATTRIBUTES, F.col("last_seen").alias("last_event_time"))
+        .withColumn("first_load", F.lit(load_no))
     )
 
     def merge(stored: DataFrame) -> DataFrame:
@@ -67,7 +94,7 @@ def upsert_users(load: DataFrame, load_no: int, lake: Lakehouse) -> None:
 
     def merge(stored: DataFrame) -> DataFrame:
         # Of the loads that report the earliest date, the first one made the change.
-        earliest = F.min(F.when(F.col("first_purchase_date").isNotNull(), F.struct("first_purchase_date", "changed_load")))
+        earliest = F.min(F.when(F.isnotnull("first_purchase_date"), F.struct("first_purchase_date", "changed_load")))
         return (
             stored.unionByName(seen)
             .groupBy("user_id")
@@ -81,6 +108,20 @@ def upsert_users(load: DataFrame, load_no: int, lake: Lakehouse) -> None:
     merge_into(load.sparkSession, user_table(lake), merge)
 
 
+def upsert_dates(load: DataFrame, lake: Lakehouse) -> None:
+    """Insert the dates that the dimension lacks."""
+    merge_into(load.sparkSession, date_table(lake), lambda stored: stored.union(dimensions.dates(load)).distinct())
+
+
+def merge_funnel(steps: DataFrame, batch: Batch, lake: Lakehouse) -> None:
+    """Add a batch of ``funnel_steps`` to the dates of the fact that it touches, unless it has been added before."""
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return facts.add_up_funnel(stored.unionByName(steps))
+
+    merge_into(steps.sparkSession, funnel_table(lake), merge, partition_values(steps, "date_key"), batch)
+
+
 def restate_daily_performance(load: DataFrame, load_no: int, lake: Lakehouse) -> None:
     """Recompute the dates on which ``load`` has purchases, the null date included, and no others."""
     parts = facts.purchases(load).groupBy(*facts.DAILY_KEY, "user_session").agg(F.sum("price").alias("gmv"))
@@ -93,3 +134,15 @@ def restate_daily_performance(load: DataFrame, load_no: int, lake: Lakehouse) ->
         .groupBy(*facts.DAILY_KEY)
         .agg(*facts.daily_totals("gmv"), F.max("load_no").alias("last_load"))
     )
+
+
+def resegment_buyers(load: DataFrame, load_no: int, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> None:
+    """Add the load's dates and orders, and segment all buyers again as of the latest date.
+
+    Every new date makes every buyer less recent, so the whole fact changes. It is recomputed from one row per order.
+    """
+    spark, orders = load.sparkSession, buyer_orders_table(lake)
+    upsert_dates(load, lake)
+    orders.append_once(facts.buyer_orders(load), f"load-{load_no}")
+    latest_date = date_table(lake).read(spark).agg(F.max("date_key")).scalar()
+    segment_table(lake).overwrite(facts.segment_buyers(orders.read(spark), latest_date, rules))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.functions.events import sum_or_zero
 from clickmart.functions.json_text import member_kinds, utf8_text
 from clickmart.functions.times import parse_event_time
 from clickmart.operators.sequences import running_max
@@ -87,3 +88,31 @@ def order_breaks(topic_records: DataFrame, offsets_per_chunk: int = OFFSETS_PER_
             F.max(setback).alias("max_setback_seconds"),
         )
     )
+
+
+def partition_balance(topic_records: DataFrame) -> DataFrame:
+    """Per partition: its offsets and the holes in them, its size, and how much of it the busiest key takes.
+
+    ``load_ratio`` is its records over those of the average partition. Records without a key belong to no key.
+    """
+    records = F.col("records")
+    every_partition = Window.partitionBy()
+    return (
+        topic_records.groupBy("partition_no", "msg_key")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("offset_no").alias("first_offset"),
+            F.max("offset_no").alias("last_offset"),
+            sum_or_zero(F.octet_length("msg_value")).alias("value_bytes"),
+        )
+        .groupBy("partition_no")
+        .agg(
+            F.sum(records).alias("records"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            (F.max("last_offset") - F.min("first_offset") + 1 - F.sum(records)).alias("missing_offsets"),
+            F.sum("value_bytes").alias("value_bytes"),
+            (F.max(F.when(F.isnotnull("msg_key"), records).otherwise(0)) / F.sum(records)).alias("top_key_share"),
+        )
+        .withColumn("load_ratio", records / F.avg(records).over(every_partition))
+    )

@@ -98,3 +98,8 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per user how the topic scatters their events over partitions and out of time order."""
     return audits.order_breaks(archive.topic_records(spark, data_dir))
+
+
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which partitions of the topic are overloaded, dominated by one key, or missing offsets."""
+    return audits.partition_balance(archive.topic_records(spark, data_dir))

@@ -102,3 +102,11 @@ judged AS (
 SELECT user_id, count(*) AS records, count(DISTINCT partition_no) AS partition_count,
        count(*) FILTER (setback > 0) AS out_of_order, max(setback) AS max_setback_seconds
 FROM judged GROUP BY user_id"""
+
+PARTITION_LOADS = """
+WITH record AS (SELECT *, count(msg_key) OVER (PARTITION BY partition_no, msg_key) AS of_key FROM topic_records)
+SELECT partition_no, count(*) AS records, min(offset_no) AS first_offset, max(offset_no) AS last_offset,
+       last_offset - first_offset + 1 - records AS missing_offsets,
+       CAST(coalesce(sum(octet_length(msg_value)), 0) AS BIGINT) AS value_bytes, max(of_key) / records AS top_key_share,
+       count(*) / avg(count(*)) OVER () AS load_ratio
+FROM record GROUP BY partition_no"""

@@ -24,15 +24,14 @@ POPULARITY_WEIGHT = 2
 # Taken off each count of successions and added to each product's exposure, so that one coincidence means little.
 DISCOUNT = 0.75
 PRIOR_EXPOSURE = 50
+# Taken off each likeness, down to zero. A product's likenesses add up to less than 1, so few stay above zero.
+SHRINKAGE = 0.004
 
 _RANKS_PER_BLOCK = 1_000
 
 
-def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
-    """The ``count`` best-scoring products that each user has neither carted nor bought in ``events``.
-
-    ``neighbours`` is the size of the model: how many like products it keeps for each product.
-    """
+def recommend(events: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` best-scoring products that each user has neither carted nor bought in ``events``."""
     owned = materialize(
         events.where(has_time() & F.col("event_type").isin(CART, PURCHASE))
         .groupBy("user_id", "product_id")
@@ -40,7 +39,7 @@ def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataF
     )
     users = owned.groupBy("product_id").agg(F.count("*").alias("users"))
     catalogue = materialize(global_rank(users, [F.desc("users"), "product_id"], "popularity_rank"))
-    alike = materialize(_likeness(owned, catalogue, neighbours))
+    alike = materialize(_likeness(owned, catalogue))
     # A null likeness marks a product that the user already has.
     offers = (
         lookup_join(owned, alike, "product_id")
@@ -63,7 +62,7 @@ def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataF
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
-def _likeness(owned: DataFrame, catalogue: DataFrame, neighbours: int) -> DataFrame:
+def _likeness(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The model: (product_id, other, likeness), with the number of ``users`` who have the other product."""
     earlier, later = F.col("product_id"), F.col("next.product_id")
     both_ways = (F.struct(a.alias("product_id"), b.alias("other")) for a, b in ((earlier, later), (later, earlier)))
@@ -74,9 +73,12 @@ def _likeness(owned: DataFrame, catalogue: DataFrame, neighbours: int) -> DataFr
         .groupBy("product_id", "other")
         .count()
     )
-    likeness = (F.col("count") - DISCOUNT) / (2 * F.col("users") + PRIOR_EXPOSURE)
-    closest = top_k(successions, ["product_id"], [F.desc("count"), "other"], neighbours).join(catalogue, "product_id")
-    pairs = materialize(closest.select("product_id", "other", likeness.alias("likeness")))
+    likeness = (F.col("count") - DISCOUNT) / (2 * F.col("users") + PRIOR_EXPOSURE) - SHRINKAGE
+    pairs = materialize(
+        lookup_join(materialize(successions), catalogue, "product_id")
+        .select("product_id", "other", likeness.alias("likeness"))
+        .where(F.col("likeness") > 0)
+    )
     return lookup_join(pairs, catalogue.select(F.col("product_id").alias("other"), "users"), "other")
 
 

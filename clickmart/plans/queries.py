@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmart.config import RetryPolicy
 from clickmart.functions.times import parse_event_time, utc_date
+from clickmart.ingest.jobs import bronze_table, load_inbox
 from clickmart.plans.ingest_cycle import run_ingest_cycle
 from clickmart.plans.platform import rebuild_layers, run_platform
 from clickmart.sources import archive
@@ -17,17 +18,20 @@ from clickmart.sources.tables import Lakehouse
 from clickmart.sources.topic import FolderTopic
 from clickmart.workspace import temporary_folder
 
+# A whole archive takes as long as it takes; the default time limit is meant for a few minutes of live traffic.
+BACKFILL_RETRY = RetryPolicy(timeout_seconds=None)
+
 
 def scheduled_ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest cycles until one finds nothing new; return the inbox's events and users per date and type."""
     lines, lake = archive.export_lines(spark, data_dir), Lakehouse.fresh(spark)
-    inbox, limits, retry = lake.folder("inbox"), backfill_limits(spark), RetryPolicy(timeout_seconds=None)
+    inbox, limits = lake.folder("inbox"), backfill_limits(spark)
     with temporary_folder(spark, "cycle") as folder:
         exports, topic = f"{folder}/exports", FolderTopic(f"{folder}/topic")
         write_exports(lines, exports)
         found_new = True
         while found_new:
-            found_new = run_ingest_cycle(spark, exports, topic, inbox, lake, limits, retry)
+            found_new = run_ingest_cycle(spark, exports, topic, inbox, lake, limits, BACKFILL_RETRY)
     return (
         decode_lines(inbox_table(inbox).read(spark))
         .select("event.*")
@@ -46,3 +50,14 @@ def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver, the reconciliation and the star schema from the raw events; return the daily sales fact."""
     return rebuild_layers(archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark))["fact_daily_performance"]
+
+
+def exports_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the CSV exports through every stop, topic and inbox included, to the star schema; return the funnel fact."""
+    lines, lake, limits = archive.export_lines(spark, data_dir), Lakehouse.fresh(spark), backfill_limits(spark)
+    with temporary_folder(spark, "cycle") as folder:
+        exports, topic, inbox = f"{folder}/exports", FolderTopic(f"{folder}/topic"), f"{folder}/inbox"
+        write_exports(lines, exports)
+        run_ingest_cycle(spark, exports, topic, inbox, lake, limits, BACKFILL_RETRY)
+        load_inbox(spark, inbox, lake, limits)
+    return rebuild_layers(bronze_table(lake).read(spark), lake)["fact_user_funnel"]

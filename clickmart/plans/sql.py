@@ -1,7 +1,7 @@
 """What the scheduled entry points return, stated in DuckDB SQL for the tests."""
 
 from clickmart.functions.sql import parsed_time
-from clickmart.gold.sql import segments_of
+from clickmart.gold.sql import funnel_of, segments_of
 from clickmart.ingest.sql import DRAINED_EVENTS, EXPORTS
 from clickmart.silver.sql import cleaned
 
@@ -20,3 +20,8 @@ DAILY_SALES_FROM_BRONZE = f"""
 SELECT CAST(event_time AS DATE) AS date_key, brand, main_category, sum(price) AS total_gmv,
        count(DISTINCT user_session) AS total_orders
 FROM ({cleaned("bronze_events")}) WHERE event_type = 'purchase' GROUP BY ALL"""
+
+FUNNEL_FROM_EXPORTS = f"""
+WITH {EXPORTS},
+silver AS (SELECT *, CAST(event_time AS DATE) AS date_key FROM ({cleaned("csv_event")}))
+{funnel_of("silver")}"""

@@ -40,5 +40,6 @@ SILVER_COLUMNS = tuple(SILVER_TYPES)
 RAW_EVENT = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 BRONZE_EVENT = f"{RAW_EVENT}, loaded_at timestamp"
 SILVER_EVENT = ", ".join(f"{name} {kind}" for name, kind in SILVER_TYPES.items())
+TYPED_EVENT = f"{SILVER_EVENT}, loaded_at timestamp"
 FILE_LINE = "file_name string, line_no bigint, line_text string"
 TOPIC_RECORD = "partition_no bigint, offset_no bigint, produced_at timestamp, msg_key binary, msg_value binary"

@@ -20,19 +20,23 @@ LISTED_COLUMN = {BOT: "user_id", SPAM: "user_session"}
 LIST_ENTRY = "list_name string, listed_key string, measure double"
 
 ACTIVITY_COUNTS = ("events", "count_carts", "count_views", "count_purchases")
+ACTIVITY = ", ".join(["user_id string", "user_session string", *(f"{name} bigint" for name in ACTIVITY_COUNTS)])
 
 
 def activity(bronze: DataFrame) -> DataFrame:
-    """What each raw row adds to the counts that the lists are judged on.
-
-    The counts may be summed per user and session, and stored, without changing any verdict.
-    """
+    """What each raw row adds to the counts that the lists are judged on."""
     counted = (has_time(), is_type(CART), is_type(VIEW), is_type(PURCHASE))
     return bronze.select(
         "user_id", "user_session", *(flag.cast("bigint").alias(name) for name, flag in zip(ACTIVITY_COUNTS, counted))
     )
 
 
+def session_activity(bronze: DataFrame) -> DataFrame:
+    """The ``activity`` summed per user and session: far fewer rows, which lead to the same verdicts."""
+    sums = (F.sum(name).alias(name) for name in ACTIVITY_COUNTS)
+    return activity(bronze).groupBy("user_id", "user_session").agg(*sums)
+
+
 def is_bot(clicks_per_session: Column, rules: BlacklistRules) -> Column:
     """More events per session than a person produces."""
     return clicks_per_session > rules.max_clicks_per_session

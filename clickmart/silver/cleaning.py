@@ -10,6 +10,7 @@ from clickmart.functions.money import parse_price
 from clickmart.functions.times import parse_event_time
 from clickmart.schemas import EVENT_KEY, SILVER_COLUMNS
 from clickmart.silver.blacklists import without_listed
+from clickmart.sources.streams import first_seen
 
 
 def typed_columns() -> dict[str, Column]:
@@ -44,18 +45,16 @@ def valid_events(raw: DataFrame) -> DataFrame:
 def distinct_events(events: DataFrame, horizon: str | None = None) -> DataFrame:
     """One row per event key, with null equal to null.
 
-    Repeats may disagree on the category. A batch keeps the smallest, so its result does not depend on row
-    order; a stream keeps the first that it sees. A stream remembers every key for good, unless ``horizon``
-    names an interval of event time after which keys are forgotten and latecomers are dropped.
+    Repeats may disagree on the category. The smallest is kept, so the result does not depend on row order; a stream
+    chooses among the copies of the first micro-batch that has any. A stream remembers every key for good, unless
+    ``horizon`` names an interval of event time after which keys are forgotten and latecomers are dropped.
     """
+    category = F.min(F.struct("main_category", "sub_category")).alias("category")
     if events.isStreaming:
-        return (events.withWatermark("event_time", horizon) if horizon else events).dropDuplicates(list(EVENT_KEY))
-    return (
-        events.groupBy(*EVENT_KEY)
-        .agg(F.min(F.struct("main_category", "sub_category")).alias("category"))
-        .select(*EVENT_KEY, "category.*")
-        .select(*SILVER_COLUMNS)
-    )
+        unique = first_seen(events.withWatermark("event_time", horizon) if horizon else events, EVENT_KEY, category)
+    else:
+        unique = events.groupBy(*EVENT_KEY).agg(category)
+    return unique.select(*EVENT_KEY, "category.*").select(*SILVER_COLUMNS)
 
 
 def clean_events(

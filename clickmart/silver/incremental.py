@@ -37,20 +37,32 @@ def list_history_table(lake: Lakehouse) -> Table:
 
 
 def activity_table(lake: Lakehouse) -> Table:
-    """The counts behind the blacklists, summed per user, session and micro-batch."""
-    counts = ", ".join(f"{name} bigint" for name in blacklists.ACTIVITY_COUNTS)
-    return lake.table("session_activity", f"user_id string, user_session string, {counts}")
+    """The counts behind the continuous load's blacklists, summed per user, session and micro-batch."""
+    return lake.table("session_activity", blacklists.ACTIVITY)
+
+
+def next_run_no(spark: SparkSession, lake: Lakehouse) -> int:
+    """The number after that of the last run that stored a row."""
+    return (dated_silver_table(lake).read(spark).agg(F.max("run_no")).first()[0] or 0) + 1
+
+
+def append_run(
+    new_rows: DataFrame, bronze: DataFrame, lake: Lakehouse, run_no: int, rules: BlacklistRules = BlacklistRules()
+) -> None:
+    """Append those of the raw ``new_rows`` that are unseen and pass the lists judged on all of ``bronze``."""
+    with temporary_folder(bronze.sparkSession, "lists") as folder:
+        _append_unseen(new_rows, _judge_lists(bronze, rules, folder), lake, run_no)
 
 
 def load_silver(
     spark: SparkSession, bronze: Table, lake: Lakehouse, run_no: int, rules: BlacklistRules = BlacklistRules()
 ) -> bool:
-    """One run: judge the lists on all of Bronze, append the new rows that pass, and stop.
+    """One run: judge the lists on all of Bronze, append the rows since the stored position that pass, and stop.
 
     Returns whether there were new rows.
     """
     with temporary_folder(spark, "lists") as folder:
-        entries = materialize(blacklists.list_entries(blacklists.activity(bronze.read(spark)), rules), folder)
+        entries = _judge_lists(bronze.read(spark), rules, folder)
 
         def store(raw: DataFrame, batch: Batch) -> None:
             _append_unseen(raw, entries, lake, run_no)
@@ -70,8 +82,7 @@ def start_continuous_load(
     def store(raw: DataFrame, batch: Batch) -> None:
         spark = raw.sparkSession
         with temporary_folder(spark, "lists") as folder:
-            sums = (F.sum(name).alias(name) for name in blacklists.ACTIVITY_COUNTS)
-            recent = materialize(blacklists.activity(raw).groupBy("user_id", "user_session").agg(*sums), folder)
+            recent = materialize(blacklists.session_activity(raw), folder)
             activity_table(lake).append_once(recent, batch.name)
             history = activity_table(lake).read(spark)
 
@@ -96,9 +107,10 @@ def repair_silver(
     the dates with a change are rewritten.
     """
     spark, silver = bronze.sparkSession, dated_silver_table(lake)
+    lake.claim(spark, "silver", "incremental")
     finish_interrupted_merge(spark, silver)
     with temporary_folder(spark, "repair") as folder:
-        listed = materialize(blacklists.list_entries(blacklists.activity(bronze), rules), folder)
+        listed = _judge_lists(bronze, rules, folder)
         entry = ["list_name", "listed_key"]
         cleared = materialize(list_history_table(lake).read(spark).select(entry).subtract(listed.select(entry)), folder)
         restored = blacklists.without_listed(materialize(blacklists.only_listed(bronze, cleared), folder), listed)
@@ -115,8 +127,13 @@ def repair_silver(
     return changes
 
 
+def _judge_lists(bronze: DataFrame, rules: BlacklistRules, folder: str) -> DataFrame:
+    return materialize(blacklists.list_entries(blacklists.activity(bronze), rules), folder)
+
+
 def _append_unseen(raw: DataFrame, entries: DataFrame, lake: Lakehouse, run_no: int) -> None:
     silver = dated_silver_table(lake)
+    lake.claim(raw.sparkSession, "silver", "incremental")
     finish_interrupted_merge(raw.sparkSession, silver)
     _remember(entries, lake, run_no)
     silver.append(_unseen(blacklists.without_listed(raw, entries), raw, silver, run_no))

@@ -1,17 +1,17 @@
 """Two ways to fill the Silver table: rebuilt whole, or appended to by one stateful stream.
 
-A lakehouse uses one of these, or the loads of ``clickmart.silver.incremental``, and does not mix them.
+A lakehouse uses one of these, or the loads of ``clickmart.silver.incremental``, and refuses to mix them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import BlacklistRules
 from clickmart.schemas import SILVER_EVENT
 from clickmart.silver.blacklists import LIST_ENTRY, activity, list_entries
 from clickmart.silver.cleaning import clean_events
-from clickmart.sources.streams import drain, start_append
+from clickmart.sources.streams import drain, start_first_seen
 from clickmart.sources.tables import Lakehouse, Table
 
 
@@ -20,6 +20,12 @@ def silver_table(lake: Lakehouse) -> Table:
     return lake.table("silver_events", SILVER_EVENT)
 
 
+def appended_events(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Silver as a stream. Only ``stream_silver`` may feed it: a rebuild or a repair would deliver old rows again."""
+    lake.claim(spark, "silver", "stream")
+    return silver_table(lake).stream(spark)
+
+
 def blacklist_table(lake: Lakehouse) -> Table:
     """The current entries of both blacklists."""
     return lake.table("blacklist", LIST_ENTRY)
@@ -32,6 +38,7 @@ def refresh_blacklists(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules
 
 def rebuild_silver(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
     """Replace Silver with the clean form of all of ``bronze``. The order of arrival plays no part."""
+    lake.claim(bronze.sparkSession, "silver", "rebuild")
     return silver_table(lake).overwrite(clean_events(bronze, refresh_blacklists(bronze, lake, rules)))
 
 
@@ -47,5 +54,6 @@ def stream_silver(
     Seen events are remembered in Spark's state store, which makes small, frequent runs cheap. The state
     grows with Silver unless a ``horizon`` bounds it. Returns whether there were new rows.
     """
+    lake.claim(bronze.sparkSession, "silver", "stream")
     events = clean_events(bronze_stream, refresh_blacklists(bronze, lake, rules), bronze, horizon)
-    return drain(start_append(events, silver_table(lake), lake.checkpoint("silver_stream")))
+    return drain(start_first_seen(events, silver_table(lake), lake.checkpoint("silver_stream")))

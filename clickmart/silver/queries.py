@@ -12,7 +12,7 @@ from clickmart.schemas import EVENT_KEY, SILVER_COLUMNS
 from clickmart.silver import blacklists, incremental, jobs, reports
 from clickmart.silver.cleaning import clean_events
 from clickmart.sources import archive
-from clickmart.sources.replay import DEFAULT_LOAD_STARTS, replay_loads, split_loads
+from clickmart.sources.replay import DEFAULT_LOAD_STARTS, loaded_between, replay_loads, split_loads
 from clickmart.sources.tables import Lakehouse, Table
 from clickmart.workspace import temporary_folder
 
@@ -57,7 +57,9 @@ def silver_incremental_runs(
     load_starts: Sequence[dt.date] = DEFAULT_LOAD_STARTS,
 ) -> DataFrame:
     """Load Silver once after each load of Bronze, and return its events with the run that stored them."""
-    lake = _load_in_runs(archive.bronze_events(spark, data_dir), rules, load_starts)
+    lake = Lakehouse.fresh(spark)
+    for run_no, bronze in enumerate(replay_loads(archive.bronze_events(spark, data_dir), load_starts), 1):
+        incremental.load_silver(spark, bronze, lake, run_no, rules)
     return incremental.dated_silver_table(lake).read(spark).select(*SILVER_COLUMNS, "run_no")
 
 
@@ -88,9 +90,11 @@ def silver_blacklist_repair(
     load_starts: Sequence[dt.date] = DEFAULT_LOAD_STARTS,
 ) -> DataFrame:
     """Load Silver in runs, repair it under the final blacklists, and return the deleted and restored events."""
-    bronze = archive.bronze_events(spark, data_dir)
-    lake = _load_in_runs(bronze, rules, load_starts)
-    return incremental.repair_silver(bronze, lake, len(load_starts) + 2, rules).select(*EVENT_KEY, "change_kind")
+    bronze, lake = archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark)
+    loads = split_loads(bronze, load_starts)
+    for run_no, (load, end) in enumerate(zip(loads, [*load_starts, None]), 1):
+        incremental.append_run(load, loaded_between(bronze, None, end), lake, run_no, rules)
+    return incremental.repair_silver(bronze, lake, len(loads) + 1, rules).select(*EVENT_KEY, "change_kind")
 
 
 def monthly_reconciliation(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
@@ -105,10 +109,3 @@ def silver_drop_reasons(spark: SparkSession, data_dir: str, rules: BlacklistRule
     bronze, lake = archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark)
     removed = reports.removed_rows(bronze, jobs.refresh_blacklists(bronze, lake, rules))
     return reports.outcome_counts(bronze, lake.table("removed_events").overwrite(removed))
-
-
-def _load_in_runs(events: DataFrame, rules: BlacklistRules, load_starts: Sequence[dt.date]) -> Lakehouse:
-    lake = Lakehouse.fresh(events.sparkSession)
-    for run_no, bronze in enumerate(replay_loads(events, load_starts), 1):
-        incremental.load_silver(events.sparkSession, bronze, lake, run_no, rules)
-    return lake

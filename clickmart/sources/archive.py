@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.schemas import BRONZE_EVENT, FILE_LINE, SILVER_EVENT, TOPIC_RECORD
+from clickmart.schemas import BRONZE_EVENT, FILE_LINE, TOPIC_RECORD, TYPED_EVENT
+
+# A micro-batch of a streamed snapshot takes whole files up to this size for each core of the cluster.
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +30,27 @@ def bronze_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot(spark, data_dir, "bronze_events", BRONZE_EVENT)
 
 
+def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events in the Silver layout, with the time at which each was loaded."""
+    return _snapshot(spark, data_dir, "typed_events", TYPED_EVENT)
+
+
 def bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events as a stream, read in place."""
-    # The file source takes a single file only as a pattern; the braces make the name one.
-    return spark.readStream.schema(BRONZE_EVENT).parquet(f"{data_dir}/{{bronze_events.parquet}}")
+    return _stream(spark, data_dir, "bronze_events", BRONZE_EVENT)
 
 
-def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean events in the Silver layout, with the time at which each was loaded."""
-    return _snapshot(spark, data_dir, "typed_events", f"{SILVER_EVENT}, loaded_at timestamp")
+def typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean events as a stream, read in place."""
+    return _stream(spark, data_dir, "typed_events", TYPED_EVENT)
 
 
 def _snapshot(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    # The file source takes a single file only as a pattern; the braces make the name one.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

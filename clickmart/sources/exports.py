@@ -78,7 +78,7 @@ def write_exports(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
         .select("export", "first_line", "line_text")
         .write.mode("append")
         .partitionBy("export", "first_line")
-        .text(folder)
+        .text(folder, lineSep="\r\n")
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,34 +12,35 @@ class Files:
     """Small operations on files and folders. Data itself is only ever read and written by Spark."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    def resolve(self, location: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path for ``location``."""
+        path = self._path(location)
+        return path.getFileSystem(self._configuration), path
+
     def exists(self, location: str) -> bool:
-        system, path = self._open(location)
+        system, path = self.resolve(location)
         return system.exists(path)
 
     def names_in(self, folder: str) -> set[str]:
         """The names directly inside ``folder``; none if it is missing."""
-        system, path = self._open(folder)
+        system, path = self.resolve(folder)
         return {status.getPath().getName() for status in system.listStatus(path)} if system.exists(path) else set()
 
     def make_folder(self, folder: str) -> None:
-        system, path = self._open(folder)
+        system, path = self.resolve(folder)
         system.mkdirs(path)
 
     def move(self, source: str, target: str) -> None:
-        system, path = self._open(source)
+        system, path = self.resolve(source)
         if not system.rename(path, self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        system, path = self._open(folder)
-        system.delete(path, True)
-
     def read_note(self, location: str) -> str | None:
         """The text of a small file; None if it is missing."""
-        system, path = self._open(location)
+        system, path = self.resolve(location)
         if not system.exists(path):
             return None
         stream = system.open(path)
@@ -50,14 +52,10 @@ class Files:
     def write_note(self, location: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{location}.{uuid.uuid4().hex}"
-        system, path = self._open(draft)
+        system, path = self.resolve(draft)
         stream = system.create(path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         self.move(draft, location)
-
-    def _open(self, location: str):
-        path = self._path(location)
-        return path.getFileSystem(self._configuration), path

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.json_text import event_from_json
+from clickmart.functions.json_text import with_json_event
 from clickmart.sources.tables import Table
 
 
@@ -26,4 +26,4 @@ def as_inbox_lines(records: DataFrame) -> DataFrame:
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add the struct ``event``, which is null unless the line is exactly one JSON object."""
     line = F.col("line_text")
-    return lines.where(F.btrim(line, F.lit(" \t")) != "").withColumn("event", F.explode_outer(event_from_json(line)))
+    return with_json_event(lines.where(F.btrim(line, F.lit(" \t")) != ""), line)

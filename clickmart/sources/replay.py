@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +19,32 @@ from clickmart.workspace import temporary_folder
 # The UTC dates on which the second and the third load of a backfill begin, unless the caller names others.
 DEFAULT_LOAD_STARTS = (dt.date(2024, 1, 1), dt.date(2024, 2, 1))
 
-BACKFILL_ROWS_PER_CORE = 250_000
+BACKFILL_ROWS_PER_CORE = 500_000
+
+
+def loaded_between(events: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """The events loaded from the UTC date ``start`` up to, not including, ``end``. None leaves a side open."""
+    if start:
+        events = events.where(F.col("loaded_at") >= utc_midnight(start))
+    return events.where(F.col("loaded_at") < utc_midnight(end)) if end else events
 
 
 def split_loads(events: DataFrame, load_starts: Sequence[dt.date]) -> list[DataFrame]:
     """``events`` cut by ``loaded_at`` into one load before the first start, and one from each start on."""
-    loaded_at = F.col("loaded_at")
-    lower = [F.lit(True), *(loaded_at >= utc_midnight(start) for start in load_starts)]
-    upper = [*(loaded_at < utc_midnight(start) for start in load_starts), F.lit(True)]
-    return [events.where(since & until) for since, until in zip(lower, upper)]
+    return [loaded_between(events, start, end) for start, end in pairwise([None, *load_starts, None])]
 
 
-def halfway(events: DataFrame) -> list[dt.date]:
-    """The load start that cuts the loading period of ``events`` in two; none if there are no events."""
-    first, last = events.agg(utc_date(F.min("loaded_at")), utc_date(F.max("loaded_at"))).first()
-    return [] if first == last else [last - (last - first) // 2]
+def even_load_starts(events: DataFrame) -> list[dt.date]:
+    """The load starts that cut ``events`` in about half, or into more loads if a half would overfill the cluster."""
+    rows_per_date = sorted(events.groupBy(utc_date("loaded_at")).count().collect())
+    full = min(sum(rows for _, rows in rows_per_date) / 2, _backfill_rows(events.sparkSession))
+    starts, filled = [], 0
+    for date, rows in rows_per_date:
+        if filled >= full:
+            starts.append(date)
+            filled = 0
+        filled += rows
+    return starts
 
 
 def replay_loads(events: DataFrame, load_starts: Sequence[dt.date]) -> Iterator[Table]:
@@ -55,5 +67,9 @@ def restored_topic(records: DataFrame) -> Iterator[FolderTopic]:
 
 def backfill_limits(spark: SparkSession) -> IngestLimits:
     """Batches that keep every core busy. The default limits are sized for a few minutes of live traffic."""
-    rows = BACKFILL_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    rows = _backfill_rows(spark)
     return IngestLimits(export_events_per_batch=rows, topic_records_per_batch=rows)
+
+
+def _backfill_rows(spark: SparkSession) -> int:
+    return BACKFILL_ROWS_PER_CORE * spark.sparkContext.defaultParallelism

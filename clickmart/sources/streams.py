@@ -5,23 +5,26 @@ A query ends when the available input is done, unless ``every`` names an interva
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickmart.session import default_settings, is_local
 from clickmart.sources.tables import Table
 from clickmart.workspace import materialize, temporary_folder
 
-# State on disk instead of on the heap, so that it may outgrow the executors' memory.
-STATE_STORE_SETTINGS = {
+STREAM_SETTINGS = {
+    # State on disk instead of on the heap, so that it may outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job holds output back for a watermark, so expired state can wait for the next batch with rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -74,6 +77,33 @@ def start_updates(aggregate: DataFrame, handle: Handler, checkpoint: str, every:
     return start_batches(aggregate, stored, checkpoint, every, "update")
 
 
+def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once, in the micro-batch that first holds it, with ``aggregates`` of its copies in that batch.
+
+    ``dropDuplicates`` would send every copy of a key to one task, whereas an aggregate merges the copies before
+    the shuffle. A watermark on one of the keys bounds the state. Write the result with ``start_first_seen``.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(is_new.alias("_is_new"), *aggregates)
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def start_first_seen(stream: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append the rows of ``first_seen`` to ``table``, exactly once."""
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if not table.append_once(rows, batch.name):
+            # The table has this replayed batch already, but the state must still pass over it.
+            rows.write.save(format="noop", mode="append")
+
+    return start_batches(stream, store, checkpoint, every, "update")
+
+
 def drain(*queries: StreamingQuery, timeout_seconds: float | None = None) -> bool:
     """Wait for the queries to end, and tell whether any found new input. A failure stops them all."""
     try:
@@ -87,7 +117,7 @@ def drain(*queries: StreamingQuery, timeout_seconds: float | None = None) -> boo
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    settings = STATE_STORE_SETTINGS | (_single_machine_settings(spark) if is_local(spark) else {})
+    settings = STREAM_SETTINGS | (_single_machine_settings(spark) if is_local(spark) else {})
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -71,15 +71,16 @@ class Table:
         self._save(rows, self.path, "append")
         self.register(rows)
 
-    def append_once(self, rows: DataFrame, batch_name: str) -> None:
-        """Add rows to an unpartitioned table, unless a batch of that name is there already.
+    def append_once(self, rows: DataFrame, batch_name: str) -> bool:
+        """Add rows to an unpartitioned table, unless a batch of that name is there already. Tells if it was new.
 
         The files are written out of sight and then moved in, and are never written again, so a stream
         that follows the table sees each row once even if the writer is restarted.
         """
         files = Files(rows.sparkSession)
         incoming, target = f"{self.path}/_incoming/{batch_name}", f"{self.path}/{batch_name}"
-        if not files.exists(target):
+        is_new = not files.exists(target)
+        if is_new:
             self._save(rows, incoming, "overwrite")
             files.move(incoming, target)
         else:
@@ -87,6 +88,7 @@ class Table:
             for name in files.names_in(incoming) - files.names_in(target):
                 files.move(f"{incoming}/{name}", f"{target}/{name}")
         self.register(rows)
+        return is_new
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the files of all others alone."""
@@ -170,6 +172,18 @@ class Lakehouse:
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
 
+    def claim(self, spark: SparkSession, layer: str, method: str) -> None:
+        """Record which ``method`` maintains ``layer``, and refuse any other from then on.
+
+        Each method has its own layout and its own memory of what is stored, so mixing two would repeat or lose rows.
+        """
+        files, note = Files(spark), f"{self.root}/_{layer}_method"
+        claimed = files.read_note(note)
+        if claimed is None:
+            files.write_note(note, method)
+        elif claimed != method:
+            raise ValueError(f"{layer.title()} in {self.root} is maintained by method '{claimed}', not '{method}'")
+
 
 def partition_values(rows: DataFrame, column: str) -> list[str | None]:
     """The distinct dates of ``column`` as they appear in folder names. The calendar bounds their number."""

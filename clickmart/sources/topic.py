@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.functions.json_text import event_from_json, event_to_json, is_json_value, utf8_text
+from clickmart.functions.json_text import event_to_json, is_json_value, utf8_text, with_json_event
 from clickmart.schemas import TOPIC_RECORD
 from clickmart.sources.streams import Batch
 from clickmart.sources.tables import Table
@@ -102,7 +102,7 @@ def encode_messages(events: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the struct ``event``, which is null unless the value is exactly one JSON object in UTF-8."""
-    return records.withColumn("event", F.explode_outer(event_from_json(utf8_text(F.col("msg_value")))))
+    return with_json_event(records, utf8_text(F.col("msg_value")))
 
 
 def readable(decoded: DataFrame) -> DataFrame:

@@ -1,53 +1,70 @@
-"""Keeping the bot and spam lists current without scanning Bronze again."""
+"""Keeping the bot and spam lists current without scanning Bronze again.
+
+Two queries share the work. The first sums each batch of raw rows per user and session, so that even a session with
+a third of all traffic leaves one row. The second follows those sums and holds the running counts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.config import BlacklistRules
-from clickmart.silver.blacklists import ACTIVITY_COUNTS, BOT, LISTED_COLUMN, activity, is_bot, is_spam
+from clickmart.silver.blacklists import ACTIVITY, ACTIVITY_COUNTS, BOT, LISTED_COLUMN, is_bot, is_spam, session_activity
 from clickmart.silver.jobs import blacklist_table
 from clickmart.sources.merge import merge_into
-from clickmart.sources.streams import Batch, start_updates
-from clickmart.sources.tables import Lakehouse
+from clickmart.sources.streams import Batch, start_batches, start_updates
+from clickmart.sources.tables import Lakehouse, Table
 
 _ENTRY = ["list_name", "listed_key"]
 
 
-def verdicts(bronze: DataFrame, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
+def watched_activity_table(lake: Lakehouse) -> Table:
+    """The sums that pass from the first query to the second."""
+    return lake.table("watched_activity", ACTIVITY)
+
+
+def start_activity_sums(bronze: DataFrame, lake: Lakehouse, every: str | None = None) -> StreamingQuery:
+    """Append the counts of each batch of raw rows, per user and session, for the watch to follow."""
+
+    def store(raw: DataFrame, batch: Batch) -> None:
+        watched_activity_table(lake).append_once(session_activity(raw), batch.name)
+
+    needed = bronze.select("user_id", "user_session", "event_time", "event_type")
+    return start_batches(needed, store, lake.checkpoint("activity_sums"), every)
+
+
+def verdicts(activity: DataFrame, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
     """(list_name, listed_key, measure) for every user and session; the measure is null unless it is listed.
 
     A stream cannot count distinct values, so a user's sessions are counted as they are first seen. The state
     is one small row per user, per session and per pair of them, however busy any one of them is.
     """
-    rows = activity(bronze)
     lists = (F.col(column).alias(name) for name, column in LISTED_COLUMN.items())
-    counts = rows.unpivot(list(ACTIVITY_COUNTS), list(lists), *_ENTRY)
+    counts = activity.unpivot(list(ACTIVITY_COUNTS), list(lists), *_ENTRY)
     new_sessions = (
-        rows.select("user_id", "user_session")
+        activity.select("user_id", "user_session")
         .dropna()
         .dropDuplicates()
         .select(F.lit(BOT).alias("list_name"), F.col("user_id").alias("listed_key"), F.lit(1).alias("sessions"))
     )
     clicks_per_session = F.try_divide("events", "sessions")
-    measure = F.when(F.col("list_name") == BOT, F.when(is_bot(clicks_per_session, rules), clicks_per_session)).when(
-        is_spam(rules), F.col("count_carts")
-    )
+    bot_measure = F.when(is_bot(clicks_per_session, rules), clicks_per_session)
+    spam_measure = F.when(is_spam(rules), F.col("count_carts"))
     return (
         counts.dropna(subset=["listed_key"])
         .unionByName(new_sessions, allowMissingColumns=True)
         .groupBy(*_ENTRY)
         .agg(*(F.sum(name).alias(name) for name in (*ACTIVITY_COUNTS, "sessions")))
-        .select(*_ENTRY, measure.alias("measure"))
+        .select(*_ENTRY, F.when(F.col("list_name") == BOT, bot_measure).otherwise(spam_measure).alias("measure"))
     )
 
 
 def start_blacklist_watch(
-    bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules = BlacklistRules(), every: str | None = None
+    spark: SparkSession, lake: Lakehouse, rules: BlacklistRules = BlacklistRules(), every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, add the keys that it put on a list to the stored lists and remove those it cleared."""
+    """After each batch of sums, add the keys that it put on a list to the stored lists and remove those it cleared."""
 
     def store(changed: DataFrame, batch: Batch) -> None:
         def merge(stored: DataFrame) -> DataFrame:
@@ -55,4 +72,5 @@ def start_blacklist_watch(
 
         merge_into(changed.sparkSession, blacklist_table(lake), merge)
 
-    return start_updates(verdicts(bronze, rules), store, lake.checkpoint("blacklist_watch"), every)
+    activity = watched_activity_table(lake).stream(spark)
+    return start_updates(verdicts(activity, rules), store, lake.checkpoint("blacklist_watch"), every)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.times import HOUR, parse_event_time, seconds_between
 from clickmart.schemas import BRONZE_EVENT, EVENT_FIELDS, RAW_EVENT
-from clickmart.sources.streams import start_append
+from clickmart.sources.streams import first_seen, start_append, start_first_seen
 from clickmart.sources.tables import Lakehouse, Table
 
 
@@ -34,15 +34,10 @@ def start_bounded_dedup(
     horizon = horizon_hours * HOUR
     timed = bronze.withColumn("time", parse_event_time(F.col("event_time")))
     on_time = F.coalesce(F.abs(seconds_between("time", "loaded_at")) <= horizon, F.lit(False))
-    unique = (
-        timed.where(on_time)
-        .select(*EVENT_FIELDS, "time")
-        .withWatermark("time", f"{2 * horizon + 1} seconds")
-        .dropDuplicates()
-        .drop("time")
-    )
+    timely = timed.where(on_time).withWatermark("time", f"{2 * horizon + 1} seconds")
+    unique = first_seen(timely, [*EVENT_FIELDS, "time"]).drop("time")
     untimely = timed.where(~on_time).drop("time")
     return (
-        start_append(unique, unique_events_table(lake), lake.checkpoint("unique_events"), every),
+        start_first_seen(unique, unique_events_table(lake), lake.checkpoint("unique_events"), every),
         start_append(untimely, untimely_events_table(lake), lake.checkpoint("untimely_events"), every),
     )

@@ -12,21 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.events import has_time, is_type, of_type
 from clickmart.functions.times import DAY, seconds_between, utc_date
-from clickmart.gold.facts import FUNNEL_COUNTS, add_up_funnel, funnel_steps
+from clickmart.gold.facts import funnel_steps
+from clickmart.gold.upserts import merge_funnel
 from clickmart.schemas import CART, PURCHASE
-from clickmart.sources.merge import merge_into
 from clickmart.sources.streams import Batch, start_batches
 from clickmart.sources.tables import Lakehouse, Table, partition_values
 
 _PAIR = ["user_id", "product_id"]
 
 
-def funnel_table(lake: Lakehouse) -> Table:
-    """The funnel fact by date."""
-    counts = ", ".join(f"{name} bigint" for name in FUNNEL_COUNTS)
-    return lake.table("fact_user_funnel", f"date_key date, product_id string, user_id string, {counts}", "date_key")
-
-
 def conversions_table(lake: Lakehouse) -> Table:
     """Every cart addition by date, with the purchase that followed. The unconverted are due a reminder."""
     schema = "user_id string, product_id string, carted_at timestamp, purchased_at timestamp, converted boolean"
@@ -39,15 +33,6 @@ def cart_days_table(lake: Lakehouse) -> Table:
     return lake.table("cart_days", schema, "cart_date")
 
 
-def merge_funnel(steps: DataFrame, batch: Batch, lake: Lakehouse) -> None:
-    """Add a batch of ``funnel_steps`` to the stored fact, unless it has been added before."""
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return add_up_funnel(stored.unionByName(steps))
-
-    merge_into(steps.sparkSession, funnel_table(lake), merge, partition_values(steps, "date_key"), batch)
-
-
 def start_funnel_upsert(events: DataFrame, lake: Lakehouse, every: str | None = None) -> StreamingQuery:
     """After each batch, insert its new groups into the funnel fact and add to the existing ones."""
 

@@ -1,72 +1,70 @@
-"""The streaming jobs, run over an archive folder.
-
-The events are played back in two loads, in the order in which they were first loaded. The job stops after
-the first load and resumes for the second, and each query returns the table as it then stands.
-"""
+"""The streaming jobs, run over an archive folder until it is drained. Each returns its table as it then stands."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from clickmart.config import BlacklistRules
+from clickmart.gold.upserts import funnel_table
 from clickmart.silver.jobs import blacklist_table
-from clickmart.sources.archive import bronze_events, typed_events
-from clickmart.sources.replay import halfway, replay_loads
+from clickmart.sources import archive
+from clickmart.sources.replay import even_load_starts, replay_loads
 from clickmart.sources.streams import drain
 from clickmart.sources.tables import Lakehouse
 from clickmart.streaming import blacklists, dedup, funnel, sales, visits
 
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw events that arrived within a day of their time, each once."""
-    events, lake = bronze_events(spark, data_dir), Lakehouse.fresh(spark)
-    for feed in replay_loads(events, halfway(events)):
+    """The raw events that arrived within a day of their time, each once.
+
+    The job relies on the order of loading, which the archive's files need not keep, so the loads are played back.
+    """
+    events, lake = archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark)
+    for feed in replay_loads(events, even_load_starts(events)):
         drain(*dedup.start_bounded_dedup(feed.stream(spark), lake))
     return dedup.unique_events_table(lake).read(spark)
 
 
-def stream_blacklist_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blacklist_watch(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
     """The bot and spam lists, kept current from running counts."""
-    lake = _replay(bronze_events(spark, data_dir), blacklists.start_blacklist_watch, "user_id", "user_session")
+    lake = Lakehouse.fresh(spark)
+    drain(blacklists.start_activity_sums(archive.bronze_stream(spark, data_dir), lake))
+    drain(blacklists.start_blacklist_watch(spark, lake, rules))
     return blacklist_table(lake).read(spark)
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel counts, sales and orders per hour and main category."""
-    lake = _replay(typed_events(spark, data_dir), sales.start_hourly_sales, "main_category", "price", "user_session")
+    lake = Lakehouse.fresh(spark)
+    drain(sales.start_hourly_sales(archive.typed_stream(spark, data_dir), lake))
     return sales.hourly_sales_table(lake).read(spark).drop("month")
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most carted products of each 24 hours, in steps of six hours."""
-    lake = _replay(typed_events(spark, data_dir), sales.start_trending_products, "product_id")
+    lake = Lakehouse.fresh(spark)
+    drain(sales.start_trending_products(archive.typed_stream(spark, data_dir), lake))
     return sales.trending_table(lake).read(spark).drop("month")
 
 
 def stream_funnel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funnel fact, added to batch by batch instead of rebuilt."""
-    lake = _replay(typed_events(spark, data_dir), funnel.start_funnel_upsert, "user_id", "product_id")
-    return funnel.funnel_table(lake).read(spark)
+    """The funnel fact, added to instead of rebuilt as the archive is played back in several loads."""
+    events, lake = archive.typed_events(spark, data_dir), Lakehouse.fresh(spark)
+    needed = events.select("loaded_at", "event_time", "event_type", "user_id", "product_id")
+    for feed in replay_loads(needed, even_load_starts(events)):
+        drain(funnel.start_funnel_upsert(feed.stream(spark), lake))
+    return funnel_table(lake).read(spark)
 
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart addition with the purchase that followed within a day, if any."""
-    lake = _replay(typed_events(spark, data_dir), funnel.start_cart_conversion, "user_id", "product_id")
+    lake = Lakehouse.fresh(spark)
+    drain(funnel.start_cart_conversion(archive.typed_stream(spark, data_dir), lake))
     return funnel.conversions_table(lake).read(spark).drop("cart_date")
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, which end after more than 30 minutes without an event."""
-    lake = _replay(typed_events(spark, data_dir), visits.start_user_visits, "user_id", "price")
-    return visits.visits_table(lake).read(spark).drop("end_date")
-
-
-def _replay(events: DataFrame, start: Callable[[DataFrame, Lakehouse], StreamingQuery], *columns: str) -> Lakehouse:
-    """Play back the time, the type and the other ``columns`` that a job reads."""
-    spark = events.sparkSession
     lake = Lakehouse.fresh(spark)
-    for feed in replay_loads(events.select("loaded_at", "event_time", "event_type", *columns), halfway(events)):
-        drain(start(feed.stream(spark), lake))
-    return lake
+    drain(visits.start_user_visits(archive.typed_stream(spark, data_dir), lake))
+    return visits.visits_table(lake).read(spark).drop("end_date")

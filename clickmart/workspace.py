@@ -37,21 +37,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder in the working space, and remove that same folder after the block."""
-    files, folder = Files(spark), new_folder(spark, label)
-    files.make_folder(folder)
+    folder = new_folder(spark, label)
+    system, path = Files(spark).resolve(folder)
+    system.mkdirs(path)
     try:
         yield folder
     finally:
-        files.remove(folder)
+        system.delete(path, True)
 
 
 def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
-    """Store ``rows`` in the working space, or under the folder ``within``, and read them back.
+    """Store ``rows`` and read them back: under the folder ``within``, or else until the application ends.
 
     This cuts the lineage in a way that outlives any executor, and tells the planner the true size.
     """
     spark = rows.sparkSession
-    folder = f"{within}/{uuid.uuid4().hex}" if within else new_folder(spark, "step")
+    folder = f"{within or _folder_until_exit(spark)}/{uuid.uuid4().hex}"
     rows.write.options(**SPLITTABLE).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -64,3 +65,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _folder_until_exit(spark: SparkSession) -> str:
+    """Make a new folder in the working space, which Hadoop removes when the application ends."""
+    folder = new_folder(spark, "step")
+    system, path = Files(spark).resolve(folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
