@@ -20,7 +20,8 @@ def _quintile(worst_first: str) -> str:
 QUINTILE_SCORES = f"""
 WITH {TYPED_EVENTS},
 buyer AS (
-    SELECT user_id, CAST((FROM latest) - max(date_key) AS INTEGER) AS recency, count(DISTINCT user_session) AS frequency,
+    SELECT user_id, CAST((FROM latest) - max(date_key) AS INTEGER) AS recency,
+           count(DISTINCT user_session) AS frequency,
            CAST(sum(cents) AS BIGINT) AS monetary_cents
     FROM sale WHERE event_time IS NOT NULL GROUP BY user_id)
 SELECT *, {_quintile("recency DESC")} AS r_score, {_quintile("frequency")} AS f_score,
@@ -88,7 +89,8 @@ WITH {TYPED_EVENTS},
 sold AS (SELECT brand, date_key AS sold_on, sum(cents) AS cents FROM sale WHERE event_time IS NOT NULL GROUP BY ALL),
 calendar AS (
     SELECT brand,
-           CAST(unnest(generate_series(min(sold_on), (SELECT max(sold_on) FROM sold), INTERVAL 1 DAY)) AS DATE) AS date_key
+           CAST(unnest(generate_series(min(sold_on), (SELECT max(sold_on) FROM sold), INTERVAL 1 DAY)) AS DATE)
+           AS date_key
     FROM sold GROUP BY brand)
 SELECT brand, date_key, CAST(sum(if(sold_on = date_key, cents, 0)) AS BIGINT) AS gmv_cents,
        CAST(sum(if(date_key - sold_on < 7, cents, 0)) AS BIGINT) AS week_cents,
@@ -129,7 +131,8 @@ SELECT user_session, min(event_time) AS started_at, max(event_time) AS ended_at,
        (epoch_us(ended_at) - epoch_us(started_at)) // 1000000 AS duration_seconds, count(*) AS events,
        count(DISTINCT user_id) AS users, count(DISTINCT product_id) AS products,
        count(*) FILTER (event_type = 'view') AS views, count(*) FILTER (event_type = 'cart') AS carts,
-       count(*) FILTER (event_type = 'remove_from_cart') AS removals, count(*) FILTER (event_type = 'purchase') AS purchases,
+       count(*) FILTER (event_type = 'remove_from_cart') AS removals,
+       count(*) FILTER (event_type = 'purchase') AS purchases,
        coalesce(sum(price) FILTER (event_type = 'purchase'), 0) AS gmv
 FROM event WHERE user_session <> '' GROUP BY user_session"""
 
@@ -143,7 +146,8 @@ def _first_step(event_type: str, since: str) -> str:
 
 STRICT_FUNNEL = f"""
 WITH {_STEPS},
-viewed AS (SELECT user_session, product_id, min(event_time) AS viewed_at FROM step WHERE event_type = 'view' GROUP BY ALL),
+viewed AS (
+    SELECT user_session, product_id, min(event_time) AS viewed_at FROM step WHERE event_type = 'view' GROUP BY ALL),
 carted AS (SELECT *, {_first_step("cart", "viewed_at")} AS carted_at FROM viewed AS j),
 bought AS (SELECT *, {_first_step("purchase", "carted_at")} AS purchased_at FROM carted AS j)
 SELECT CAST(viewed_at AS DATE) AS date_key, count(*) AS viewed, count(carted_at) AS carted,
@@ -160,7 +164,8 @@ fate AS (
     SELECT product_id, worth, bool_or(event_type = 'purchase' AND event_time >= first_cart) AS is_bought,
            bool_or(event_type = 'remove_from_cart' AND event_time >= last_cart) AND NOT is_bought AS is_removed
     FROM item JOIN step USING (user_session, product_id) GROUP BY user_session, product_id, worth)
-SELECT product_id, count(*) AS carted, count(*) FILTER (is_bought) AS purchased, count(*) FILTER (is_removed) AS removed,
+SELECT product_id, count(*) AS carted, count(*) FILTER (is_bought) AS purchased,
+       count(*) FILTER (is_removed) AS removed,
        carted - purchased - removed AS abandoned, abandoned / carted AS abandonment_rate,
        coalesce(sum(worth) FILTER (NOT is_bought AND NOT is_removed), 0) AS abandoned_value
 FROM fate GROUP BY product_id"""
@@ -202,7 +207,8 @@ ranking AS (
     SELECT 0 AS iteration, product_id, n, CAST(1 / n AS DOUBLE) AS score FROM product
     UNION ALL
     SELECT iteration + 1, product_id, n, 0.15 / n + 0.85 * (coalesce(received, 0) + coalesce(stranded, 0) / n)
-    FROM (SELECT *, sum(score) FILTER (product_id NOT IN (SELECT product_id FROM link)) OVER () AS stranded FROM ranking)
+    FROM (SELECT *, sum(score) FILTER (product_id NOT IN (SELECT product_id FROM link)) OVER () AS stranded
+          FROM ranking)
     LEFT JOIN (
         SELECT target AS product_id, sum(score * share) AS received FROM ranking JOIN link USING (product_id) GROUP BY 1
     ) USING (product_id)
@@ -214,7 +220,8 @@ FROM ranking AS r WHERE iteration = 20"""
 PURCHASE_REACH = f"""
 WITH RECURSIVE {_STEPS},
 visit AS MATERIALIZED (
-    SELECT product_id, event_type, lead(product_id) OVER timeline AS next_product, lead(event_type) OVER timeline AS next_type
+    SELECT product_id, event_type, lead(product_id) OVER timeline AS next_product,
+           lead(event_type) OVER timeline AS next_type
     FROM step
     WINDOW timeline AS (PARTITION BY user_session ORDER BY event_time, stage, product_id ROWS UNBOUNDED PRECEDING)
     QUALIFY count(*) FILTER (event_type = 'purchase') OVER timeline = 0),
@@ -233,7 +240,8 @@ BUNDLE_PARTNERS = f"""
 WITH {_BASKETS},
 held AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets FROM item)
 SELECT a.product_id,
-       CAST(row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS INTEGER) AS partner_rank,
+       CAST(row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS INTEGER)
+       AS partner_rank,
        b.product_id AS partner_id, count(*) AS shared_baskets, count(*) / a.baskets AS confidence,
        count(*) / a.baskets / (b.baskets / (FROM all_baskets)) AS lift
 FROM held AS a JOIN held AS b ON a.user_session = b.user_session AND a.product_id <> b.product_id
@@ -243,10 +251,12 @@ FREQUENT_SETS = f"""
 WITH RECURSIVE {_BASKETS},
 needed AS (SELECT greatest(3, ceil(n / 1000)) FROM all_baskets),
 found AS (
-    SELECT user_session, [product_id] AS products FROM item QUALIFY count(*) OVER (PARTITION BY product_id) >= (FROM needed)
+    SELECT user_session, [product_id] AS products FROM item
+    QUALIFY count(*) OVER (PARTITION BY product_id) >= (FROM needed)
     UNION ALL
     SELECT user_session, list_append(products, product_id)
     FROM found JOIN item USING (user_session) WHERE product_id > products[-1]
     QUALIFY count(*) OVER (PARTITION BY products, product_id) >= (FROM needed))
-SELECT products, CAST(len(products) AS INTEGER) AS set_size, count(*) AS baskets, count(*) / (FROM all_baskets) AS support
+SELECT products, CAST(len(products) AS INTEGER) AS set_size, count(*) AS baskets,
+       count(*) / (FROM all_baskets) AS support
 FROM found GROUP BY products"""

@@ -58,7 +58,9 @@ def account_rings(bronze: DataFrame, rules: BlacklistRules = BlacklistRules()) -
     )
     groups = materialize(
         members.groupBy("component").agg(
-            F.min("user_id").alias("group_id"), F.count("*").alias("group_size"), F.count_if("is_bot").alias("group_bots")
+            F.min("user_id").alias("group_id"),
+            F.count("*").alias("group_size"),
+            F.count_if("is_bot").alias("group_bots"),
         )
     )
     return lookup_join(members, groups, "component").select("user_id", "group_id", "group_size", "is_bot", "group_bots")

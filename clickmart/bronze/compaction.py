@@ -11,13 +11,15 @@ from clickmart.functions.times import parse_event_time, utc_date
 from clickmart.schemas import BRONZE_EVENT
 from clickmart.sources.tables import Lakehouse, Table, ValidationError
 
+ROWS_PER_FILE = 5_000_000
+
 
 def compacted_table(lake: Lakehouse) -> Table:
     """A copy of Bronze by event date. Rows without a readable time lie under the null date."""
     return lake.table("bronze_by_date", f"{BRONZE_EVENT}, event_date date", "event_date")
 
 
-def compact(bronze: DataFrame, lake: Lakehouse, max_rows_per_file: int = 5_000_000) -> None:
+def compact(bronze: DataFrame, lake: Lakehouse, max_rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace the compacted copy with all rows of ``bronze``, unchanged, and check that none was lost."""
     dated = bronze.withColumn("event_date", utc_date(parse_event_time(F.col("event_time"))))
     stored = replace(compacted_table(lake), max_rows_per_file=max_rows_per_file).overwrite(dated)

@@ -36,7 +36,8 @@ lagged AS (
     SELECT CAST(time AS DATE) AS event_date, CAST(floor((epoch_us(loaded_at) - epoch_us(time)) / 1e6) AS BIGINT) AS lag
     FROM delivery WHERE time IS NOT NULL),
 placed AS (
-    SELECT *, count(*) OVER (PARTITION BY event_date ORDER BY lag) AS reached, count(*) OVER (PARTITION BY event_date) AS n
+    SELECT *, count(*) OVER (PARTITION BY event_date ORDER BY lag) AS reached,
+           count(*) OVER (PARTITION BY event_date) AS n
     FROM lagged)
 SELECT event_date, count(*) AS events, count(*) FILTER (lag < 0) AS early_events,
        count(*) FILTER (lag > 86400) AS late_events, min(lag) FILTER (100 * reached >= 50 * n) AS median_lag,
@@ -59,13 +60,15 @@ GROUP BY d.load_date, d.row_count"""
 BURSTS = f"""
 WITH {DELIVERIES},
 tick AS (
-    SELECT user_session, time, count(*) AS n FROM delivery WHERE user_session IS NOT NULL AND time IS NOT NULL GROUP BY ALL)
+    SELECT user_session, time, count(*) AS n
+    FROM delivery WHERE user_session IS NOT NULL AND time IS NOT NULL GROUP BY ALL)
 SELECT user_session, first(time ORDER BY n DESC, time) AS peak_time, max(n) AS peak_events,
        count(*) FILTER (n > 100) AS burst_seconds, CAST(sum(n) AS BIGINT) AS events
 FROM tick GROUP BY user_session HAVING max(n) > 100"""
 
 ACCOUNT_RINGS = f"""
-WITH RECURSIVE visit AS (SELECT DISTINCT user_id, user_session FROM bronze_events WHERE user_id <> '' AND user_session <> ''),
+WITH RECURSIVE
+visit AS (SELECT DISTINCT user_id, user_session FROM bronze_events WHERE user_id <> '' AND user_session <> ''),
 link AS (
     SELECT DISTINCT a.user_id, b.user_id AS other
     FROM visit AS a JOIN visit AS b USING (user_session) WHERE a.user_id <> b.user_id),
@@ -82,3 +85,9 @@ WITH {DELIVERIES}
 SELECT CAST(time AS DATE) AS event_date, count(*) AS row_count, count(DISTINCT user_id) AS users,
        max(loaded_at) AS last_loaded_at
 FROM delivery GROUP BY 1"""
+
+ROWS_PER_EVENT_DATE = f"""
+WITH {DELIVERIES}
+SELECT CAST(time AS DATE) AS event_date, count(*) AS row_count, count(DISTINCT user_id) AS users,
+       max(loaded_at) AS last_loaded_at
+FROM delivery GROUP BY 1"""

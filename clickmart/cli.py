@@ -12,23 +12,51 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.bronze.compaction import compact
+from clickmart.bronze.compaction import ROWS_PER_FILE, compact
 from clickmart.config import BlacklistRules, IngestLimits, RetryPolicy, SegmentRules
 from clickmart.gold.star import build_star, control_totals, refreshed_star, start_star_refresh
+from clickmart.gold.upserts import daily_table
 from clickmart.ingest.jobs import bronze_table, load_inbox
+from clickmart.measures.order_value import DRILL_PATH, dashboard_aov
 from clickmart.plans.ingest_cycle import run_ingest_cycle
 from clickmart.plans.platform import run_platform
 from clickmart.session import build_session
-from clickmart.silver.incremental import load_silver, next_run_no, repair_silver
-from clickmart.silver.jobs import appended_events, rebuild_silver, silver_table, stream_silver
+from clickmart.silver.incremental import load_silver, next_run_no, repair_silver, start_continuous_load
+from clickmart.silver.jobs import appended_events, rebuild_silver, refresh_blacklists, silver_table, stream_silver
 from clickmart.silver.reports import reconcile
+from clickmart.sources.archive import archive_ingest
 from clickmart.sources.streams import drain
 from clickmart.sources.tables import Lakehouse
 from clickmart.sources.topic import FolderTopic, KafkaTopic, Topic
+from clickmart.streaming.blacklists import update_blacklists
+from clickmart.streaming.dedup import start_bounded_dedup
+from clickmart.streaming.funnel import start_cart_conversion, start_funnel_upsert
+from clickmart.streaming.sales import start_hourly_sales, start_trending_products
+from clickmart.streaming.visits import start_user_visits
 
 Settings = TypeVar("Settings")
 
 QUERY_PACKAGES = "ingest bronze silver gold measures analytics streaming sketches models plans".split()
+# The tables that can follow Silver as it grows, and the stream that keeps each one current.
+LIVE_TABLES = {
+    "hourly_sales": start_hourly_sales,
+    "trending_products": start_trending_products,
+    "cart_conversions": start_cart_conversion,
+    "user_visits": start_user_visits,
+    "fact_user_funnel": start_funnel_upsert,
+}
+# The options that several commands take.
+SHARED_OPTIONS = {
+    "--lake": {"required": True, "help": "the folder of the tables and stream positions"},
+    "--format": {"default": "parquet", "choices": ["parquet", "orc"], "help": "the tables' file format"},
+    "--database": {"help": "a catalog database to register the tables in"},
+    "--exports": {"required": True, "help": "the folder that CSV exports are dropped into"},
+    "--topic": {"required": True, "help": "a folder, or with --kafka the name of a topic"},
+    "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
+    "--inbox": {"required": True, "help": "the folder of the JSON-lines files"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, and look for new rows this often, such as '1 minute'"},
+    "--output": {"help": "a new folder for the whole result; without it, the first rows are printed"},
+}
 SHOWN_ROWS = 100
 
 
@@ -65,40 +93,47 @@ def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     load_inbox(spark, args.inbox, _lake(args), _settings(IngestLimits, args))
 
 
-def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean Bronze into Silver."""
+def _silver_rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace Silver with the clean form of all of Bronze."""
+    lake = _lake(args)
+    rebuild_silver(bronze_table(lake).read(spark), lake, _settings(BlacklistRules, args))
+
+
+def _silver_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append what is new in Bronze to Silver, remembering seen events in streaming state."""
     lake, rules = _lake(args), _settings(BlacklistRules, args)
-    bronze = bronze_table(lake)
-    if args.mode == "rebuild":
-        rebuild_silver(bronze.read(spark), lake, rules)
-    elif args.mode == "stream":
-        stream_silver(bronze.read(spark), bronze.stream(spark), lake, rules)
+    stream, stored = bronze_table(lake).stream(spark), bronze_table(lake).read(spark)
+    entries = update_blacklists(stream, lake, rules) if args.running_counts else refresh_blacklists(stored, lake, rules)
+    stream_silver(stream, entries, stored, lake, args.horizon)
+
+
+def _silver_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append what is new in Bronze to a Silver table by date, which needs no streaming state and can be repaired."""
+    lake, rules = _lake(args), _settings(BlacklistRules, args)
+    if args.every:
+        drain(start_continuous_load(bronze_table(lake).stream(spark), lake, rules, args.every))
     else:
-        load_silver(spark, bronze, lake, next_run_no(spark, lake), rules)
+        load_silver(spark, bronze_table(lake), lake, next_run_no(spark, lake), rules)
 
 
-def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring an incrementally loaded Silver in line with the current blacklists."""
+def _silver_repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the table of silver-load in line with the current blacklists."""
     lake, rules = _lake(args), _settings(BlacklistRules, args)
     changes = repair_silver(bronze_table(lake).read(spark), lake, next_run_no(spark, lake), rules)
     changes.groupBy("change_kind").count().show()
 
 
-def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the Bronze and Silver row counts of each month."""
+def _gold_rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the star schema from all of Silver, and print its control totals."""
     lake = _lake(args)
-    reconcile(bronze_table(lake).read(spark), silver_table(lake).read(spark)).show(SHOWN_ROWS, truncate=False)
+    control_totals(build_star(silver_table(lake).read(spark), lake, _settings(SegmentRules, args))).show(truncate=False)
 
 
-def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the star schema up to date with Silver, and print its control totals."""
-    lake, rules = _lake(args), _settings(SegmentRules, args)
-    if args.mode == "rebuild":
-        star = build_star(silver_table(lake).read(spark), lake, rules)
-    else:
-        drain(start_star_refresh(appended_events(spark, lake), lake, rules))
-        star = refreshed_star(spark, lake)
-    control_totals(star).show(truncate=False)
+def _gold_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge what silver-stream has appended into the star schema, and print its control totals."""
+    lake = _lake(args)
+    drain(start_star_refresh(appended_events(spark, lake), lake, _settings(SegmentRules, args), args.every))
+    control_totals(refreshed_star(spark, lake)).show(truncate=False)
 
 
 def _platform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,59 +142,85 @@ def _platform(spark: SparkSession, args: argparse.Namespace) -> None:
     control_totals(run_platform(spark, _topic(args), _lake(args), *settings)).show(truncate=False)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a live table up to date with what silver-stream has appended."""
+    lake = _lake(args)
+    drain(LIVE_TABLES[args.table](appended_events(spark, lake), lake, every=args.every))
+
+
+def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one copy of each raw event that reached Bronze within a day, and set the other rows aside."""
+    lake = _lake(args)
+    drain(*start_bounded_dedup(bronze_table(lake).stream(spark), lake, every=args.every))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy Bronze into few files per event date."""
-    compact(bronze_table(_lake(args)).read(spark), _lake(args))
+    lake = _lake(args)
+    compact(bronze_table(lake).read(spark), lake, args.rows_per_file)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store snapshots of the exports, the topic and the inbox in the lakehouse, for the ingest audits."""
+    archive_ingest(spark, args.exports, _topic(args), args.inbox, args.lake)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the Bronze and Silver row counts of each month."""
+    lake = _lake(args)
+    _deliver(reconcile(bronze_table(lake).read(spark), silver_table(lake).read(spark)), args)
+
+
+def _aov(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report sales, orders and average order value from the stored daily sales fact."""
+    _deliver(dashboard_aov(daily_table(_lake(args)).read(spark), args.by).orderBy("gmv", ascending=False), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the listed queries over an archive folder."""
-    result = archive_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(SHOWN_ROWS, truncate=40)
+    """Run one of the listed queries over a lakehouse or an archive."""
+    _deliver(archive_queries()[args.name](spark, args.data), args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickmart", description="Clickstream jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def job(
-        name: str, run: Callable, *settings: type, with_topic: bool = False, modes: Sequence[str] = ()
-    ) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        command.add_argument("--lake", required=True, help="the folder of the tables and stream positions")
-        command.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="the tables' file format")
-        command.add_argument("--database", help="a catalog database to register the tables in")
-        if modes:
-            command.add_argument("--mode", choices=modes, default=modes[0], help="default: %(default)s")
-        if with_topic:
-            command.add_argument("--topic", required=True, help="a folder, or with --kafka the name of a topic")
-            command.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for option in options:
+            added.add_argument(option, **SHARED_OPTIONS[option])
+        return added
+
+    def job(name: str, run: Callable, *options: str, settings: Sequence[type] = ()) -> argparse.ArgumentParser:
+        added = command(name, run, "--lake", "--format", "--database", *options)
         for setting in (setting for kind in settings for setting in fields(kind)):
             flag, number = f"--{setting.name.replace('_', '-')}", int if setting.type == "int" else float
-            command.add_argument(flag, type=number, default=setting.default, metavar="N", help="default: %(default)s")
-        return command
-
-    ingest = job("ingest", _ingest, IngestLimits, RetryPolicy, with_topic=True)
-    ingest.add_argument("--exports", required=True, help="the folder that CSV exports are dropped into")
-    for command in (ingest, job("bronze", _bronze, IngestLimits)):
-        command.add_argument("--inbox", required=True, help="the folder of the JSON-lines files")
-    job("silver", _silver, BlacklistRules, modes=["incremental", "stream", "rebuild"])
-    job("repair", _repair, BlacklistRules)
-    job("reconcile", _reconcile)
-    job("gold", _gold, SegmentRules, modes=["rebuild", "incremental"])
-    job("platform", _platform, IngestLimits, BlacklistRules, SegmentRules, with_topic=True)
-    job("compact", _compact)
+            added.add_argument(flag, type=number, default=setting.default, metavar="N", help="default: %(default)s")
+        return added
+
+    job("ingest", _ingest, "--exports", "--topic", "--kafka", "--inbox", settings=[IngestLimits, RetryPolicy])
+    job("bronze", _bronze, "--inbox", settings=[IngestLimits])
+    job("silver-rebuild", _silver_rebuild, settings=[BlacklistRules])
+    stream = job("silver-stream", _silver_stream, settings=[BlacklistRules])
+    stream.add_argument("--horizon", metavar="INTERVAL", help="forget events this much older than the newest")
+    stream.add_argument("--running-counts", action="store_true", help="update the blacklists from the new rows alone")
+    job("silver-load", _silver_load, "--every", settings=[BlacklistRules])
+    job("silver-repair", _silver_repair, settings=[BlacklistRules])
+    job("gold-rebuild", _gold_rebuild, settings=[SegmentRules])
+    job("gold-refresh", _gold_refresh, "--every", settings=[SegmentRules])
+    job("platform", _platform, "--topic", "--kafka", settings=[IngestLimits, BlacklistRules, SegmentRules])
+    job("follow", _follow, "--every").add_argument("table", choices=LIVE_TABLES)
+    job("dedup", _dedup, "--every")
+    job("compact", _compact).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, metavar="N")
+    command("archive", _archive, "--lake", "--exports", "--topic", "--kafka", "--inbox")
+    job("reconcile", _reconcile, "--output")
+    job("aov", _aov, "--output").add_argument("--by", nargs="+", default=[], choices=[*DRILL_PATH, "date_key"])
 
     commands.add_parser("list", help="List the queries.")
-    query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
-    query.set_defaults(run=_query)
+    query = command("query", _query, "--output")
     query.add_argument("name", choices=archive_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the archive folder")
-    query.add_argument("--output", help="a new folder for the whole result; without it, the first rows are printed")
+    query.add_argument("--data", required=True, help="the folder of a Parquet lakehouse or of an archive")
     return parser
 
 
@@ -173,3 +234,10 @@ def _lake(args: argparse.Namespace) -> Lakehouse:
 
 def _topic(args: argparse.Namespace) -> Topic:
     return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(SHOWN_ROWS, truncate=40)

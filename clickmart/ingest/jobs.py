@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.config import IngestLimits
-from clickmart.schemas import BRONZE_EVENT, RAW_EVENT
+from clickmart.schemas import BRONZE_EVENT, BRONZE_TABLE, RAW_EVENT
 from clickmart.sources.exports import export_events, export_rejects, number_lines, stream_exports
 from clickmart.sources.inbox import as_inbox_lines, decode_lines, inbox_table
 from clickmart.sources.streams import Batch, Handler, drain, start_batches
@@ -22,7 +22,7 @@ from clickmart.workspace import cached
 
 def bronze_table(lake: Lakehouse) -> Table:
     """The append-only table of raw events."""
-    return lake.table("bronze_events", BRONZE_EVENT)
+    return lake.table(BRONZE_TABLE, BRONZE_EVENT)
 
 
 def export_events_table(lake: Lakehouse) -> Table:

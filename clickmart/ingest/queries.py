@@ -23,7 +23,7 @@ def csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_folder(spark, "exports") as exports:
         write_exports(lines, exports)
         jobs.publish_exports(spark, exports, topic, lake, backfill_limits(spark))
-    return decode_records(topic.table.read(spark)).select(
+    return decode_records(topic.read(spark)).select(
         F.col("msg_key").cast("string"), F.col("msg_value").cast("string"), "event.*"
     )
 

@@ -14,7 +14,8 @@ def _decoded(name: str, source: str) -> str:
     return f"""
 {name}_text AS (
     SELECT *, CASE WHEN json_valid(text)
-                    AND NOT regexp_matches(regexp_replace(text, '"(?:[^"\\\\]|\\\\.)*"', '""', 'g'), '(?i)nan|inf|,\\s*[]}}]')
+                    AND NOT regexp_matches(regexp_replace(text, '"(?:[^"\\\\]|\\\\.)*"', '""', 'g'),
+                                           '(?i)nan|inf|,\\s*[]}}]')
                    THEN json_type(text) END AS kind
     FROM ({source})),
 {name}_member AS (
@@ -97,7 +98,8 @@ WITH {TOPIC},
 timed AS (
     SELECT TRY(decode(msg_key)) AS user_id, partition_no, offset_no, {parsed_time("event_time")} AS time FROM message),
 judged AS (
-    SELECT *, date_diff('second', time, max(time) OVER (PARTITION BY user_id, partition_no ORDER BY offset_no)) AS setback
+    SELECT *, date_diff('second', time, max(time) OVER (PARTITION BY user_id, partition_no ORDER BY offset_no))
+              AS setback
     FROM timed WHERE user_id <> '' AND time IS NOT NULL)
 SELECT user_id, count(*) AS records, count(DISTINCT partition_no) AS partition_count,
        count(*) FILTER (setback > 0) AS out_of_order, max(setback) AS max_setback_seconds

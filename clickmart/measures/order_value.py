@@ -23,19 +23,18 @@ def with_aov(totals: DataFrame) -> DataFrame:
 
 
 def dashboard_aov(daily: DataFrame, by: Sequence[str]) -> DataFrame:
-    """AOV from the daily sales fact: summed value over summed orders.
+    """AOV from the daily sales fact, by any of its keys and of ``DRILL_PATH``: summed value over summed orders.
 
     An order that spans rows of the fact counts in each, so this understates ``exact_aov``. In return, the
     figures of the parts add up to those of the whole.
     """
-    return with_aov(daily.groupBy(*by).agg(*_summed_daily_totals()))
+    return with_aov(_with_calendar(daily).groupBy(*by).agg(*_summed_daily_totals()))
 
 
 def dashboard_drilldown(daily: DataFrame) -> DataFrame:
     """``dashboard_aov`` at every step of ``DRILL_PATH``; ``depth`` tells how many steps a row is grouped by."""
-    calendar = {"year": F.year("date_key"), "quarter": F.quarter("date_key"), "month": F.month("date_key")}
     depth = len(DRILL_PATH) - F.bit_count(F.grouping_id())
-    totals = daily.withColumns(calendar).rollup(*DRILL_PATH).agg(depth.alias("depth"), *_summed_daily_totals())
+    totals = _with_calendar(daily).rollup(*DRILL_PATH).agg(depth.alias("depth"), *_summed_daily_totals())
     return with_aov(totals.select("depth", *DRILL_PATH, "gmv", "order_count"))
 
 
@@ -110,5 +109,10 @@ def checkout_rates(events: DataFrame, thresholds_cents: Sequence[int] = SHIPPING
     )
 
 
+def _with_calendar(daily: DataFrame) -> DataFrame:
+    date = F.col("date_key")
+    return daily.withColumns({"year": F.year(date), "quarter": F.quarter(date), "month": F.month(date)})
+
+
 def _summed_daily_totals() -> list[Column]:
     return [F.sum("total_gmv").alias("gmv"), F.sum("total_orders").alias("order_count")]

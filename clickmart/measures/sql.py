@@ -78,7 +78,8 @@ RANKED_VIPS = f"""
 WITH {TYPED_EVENTS},
 bought AS (SELECT user_id, brand, count(*) AS items, max(date_key) AS last_date FROM sale GROUP BY ALL),
 buyer AS (
-    SELECT user_id, sum(items) AS items, max(last_date) AS last_date, first(brand ORDER BY items DESC, brand) AS top_brand
+    SELECT user_id, sum(items) AS items, max(last_date) AS last_date,
+           first(brand ORDER BY items DESC, brand) AS top_brand
     FROM bought GROUP BY user_id)
 SELECT user_id, row_number() OVER (ORDER BY round(monetary, 2) DESC, user_id) AS lead_rank,
        last_date AS last_purchase_date, frequency AS order_count, monetary, items / frequency AS items_per_order,
@@ -92,5 +93,6 @@ standing AS (
     SELECT calc_date, user_id, calc_date - max(date_key) AS recency, count(DISTINCT user_session) AS frequency,
            sum(price) AS monetary, {SEGMENT} AS to_segment
     FROM sale JOIN month_end ON date_key <= calc_date GROUP BY calc_date, user_id),
-step AS (SELECT *, lag(to_segment, 1, 'None') OVER (PARTITION BY user_id ORDER BY calc_date) AS from_segment FROM standing)
+step AS (
+    SELECT *, lag(to_segment, 1, 'None') OVER (PARTITION BY user_id ORDER BY calc_date) AS from_segment FROM standing)
 SELECT calc_date, from_segment, to_segment, count(*) AS users FROM step GROUP BY ALL"""

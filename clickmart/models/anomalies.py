@@ -18,7 +18,7 @@ from clickmart.config import BlacklistRules
 from clickmart.functions.events import count_type
 from clickmart.functions.times import parse_event_time, seconds_between
 from clickmart.schemas import CART, PURCHASE, VIEW
-from clickmart.silver.blacklists import activity, flag_listed, list_entries
+from clickmart.silver.blacklists import flag_listed, list_entries
 from clickmart.workspace import materialize
 
 SIGNALS = ("events", "events_per_minute", "products", "users", "blind_carts", "idle_views")
@@ -56,7 +56,7 @@ def anomaly_scores(
 
     ``is_suspect`` marks the ``suspect_share`` of unlisted sessions that score highest, for a person to review.
     """
-    sessions = materialize(session_signals(bronze, materialize(list_entries(activity(bronze), rules))))
+    sessions = materialize(session_signals(bronze, materialize(list_entries(bronze, rules))))
     is_normal = ~F.col("is_listed")
     surprises = _learn_surprises(sessions.where(is_normal))
     strongest = F.greatest(*(F.struct(s.alias("surprise"), F.lit(name).alias("name")) for name, s in surprises.items()))

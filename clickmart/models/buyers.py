@@ -34,7 +34,8 @@ def clusters(events: DataFrame, count: int = 4, seed: int = 1) -> DataFrame:
     figures = F.array("recency", F.log1p("frequency"), F.log1p(F.greatest("monetary", F.lit(0))))
     points = buyers.withColumn("figures", array_to_vector(figures))
     points = StandardScaler(inputCol="figures", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=1e-2, predictionCol="cluster_id").fit(points)
+    # The block solver, which Spark may choose by itself, fails when there are fewer distinct points than clusters.
+    model = KMeans(k=count, seed=seed, maxIter=50, tol=1e-2, solver="row", predictionCol="cluster_id").fit(points)
     return model.transform(points).select(*buyers.columns, "cluster_id")
 
 

@@ -73,7 +73,8 @@ def _add_large(ordinary: DataFrame, members: DataFrame, k: int) -> DataFrame:
     from_largest = homes.join(first_items(members, "basket", "largest"), "largest")
     from_others = homes.join(overlaps, "class").join(first_items(classes, "class", "other_class"), "other_class")
     contenders = from_largest.unionByName(from_others.select(*from_largest.columns)).distinct()
-    best = top_k(plus_large(contenders.withColumn("shared", F.lit(0))), ["class"], [F.desc("shared"), "companion"], keep)
+    counted = plus_large(contenders.withColumn("shared", F.lit(0)))
+    best = top_k(counted, ["class"], [F.desc("shared"), "companion"], keep)
     winners = lookup_join(classes, materialize(best.select("class", "companion")), "class")
     candidates = (
         ordinary.unionByName(winners.select("item", "companion", F.lit(0).alias("shared")))

@@ -102,11 +102,12 @@ def sparse_join(
 ) -> DataFrame:
     """``lookup_join`` to each of ``lookups``, by key, where only a small share of the rows has a match.
 
-    If the lookups are too large to broadcast, the rows are screened, and only the suspects are shuffled.
+    If the lookups are too large to broadcast, the rows are screened, and only the suspects are shuffled. A stream
+    is shuffled whole: split in two, it would count as two sources and no longer fit its checkpoint.
     """
     if is_small is None:
         is_small = all(map(fits_broadcast, lookups.values()))
-    joined, strangers = (rows, None) if is_small else screen(rows, lookups)
+    joined, strangers = (rows, None) if is_small or rows.isStreaming else screen(rows, lookups)
     for key, lookup in lookups.items():
         joined = lookup_join(joined, lookup, key, how, rows if profile is None else profile, is_small)
     if strangers is None or how in ("inner", "left_semi"):

@@ -5,6 +5,9 @@ CART = "cart"
 REMOVE = "remove_from_cart"
 PURCHASE = "purchase"
 
+BRONZE_TABLE = "bronze_events"
+SILVER_TABLE = "silver_events"
+
 # The nine fields of a shop event, in the order of the CSV exports. All are text until they are cleaned.
 EVENT_FIELDS = (
     "event_time",

@@ -18,6 +18,7 @@ SPAM = "spam"
 # The event column that the entries of each list refer to.
 LISTED_COLUMN = {BOT: "user_id", SPAM: "user_session"}
 LIST_ENTRY = "list_name string, listed_key string, measure double"
+ENTRY_KEY = ["list_name", "listed_key"]
 
 ACTIVITY_COUNTS = ("events", "count_carts", "count_views", "count_purchases")
 ACTIVITY = ", ".join(["user_id string", "user_session string", *(f"{name} bigint" for name in ACTIVITY_COUNTS)])
@@ -69,16 +70,39 @@ def spam(activity_rows: DataFrame, rules: BlacklistRules = BlacklistRules()) ->
     )
 
 
-def list_entries(activity_rows: DataFrame, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
-    """Both lists as (list_name, listed_key, measure). Store them before they are applied."""
-    return as_entries(bots(activity_rows, rules), spam(activity_rows, rules))
+def list_entries(bronze: DataFrame, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
+    """Both lists as (list_name, listed_key, measure), from a single scan. Store them before they are applied."""
+    pairs = session_activity(bronze).withColumn("sessions", F.isnotnull("user_session").cast("bigint"))
+    return verdicts(under_both_keys(pairs), rules).dropna(subset=["measure"])
+
+
+def under_both_keys(activity_rows: DataFrame) -> DataFrame:
+    """Each row's counts twice: with its user as a key of the bot list, and its session as one of the spam list."""
+    counts = [name for name in activity_rows.columns if name not in LISTED_COLUMN.values()]
+    keys = [F.col(column).alias(name) for name, column in LISTED_COLUMN.items()]
+    return activity_rows.unpivot(counts, keys, *ENTRY_KEY).dropna(subset=["listed_key"])
+
+
+def verdicts(keyed_counts: DataFrame, rules: BlacklistRules) -> DataFrame:
+    """(list_name, listed_key, measure) for every key; the measure is null unless the key is listed.
+
+    ``keyed_counts`` are rows of ``under_both_keys``, among which ``sessions`` counts each session of a user once.
+    """
+    clicks_per_session = F.try_divide("events", "sessions")
+    bot_measure = F.when(is_bot(clicks_per_session, rules), clicks_per_session)
+    spam_measure = F.when(is_spam(rules), F.col("count_carts"))
+    return (
+        keyed_counts.groupBy(*ENTRY_KEY)
+        .agg(*(F.sum(name).alias(name) for name in (*ACTIVITY_COUNTS, "sessions")))
+        .select(*ENTRY_KEY, F.when(F.col("list_name") == BOT, bot_measure).otherwise(spam_measure).alias("measure"))
+    )
 
 
 def as_entries(bot_rows: DataFrame, spam_rows: DataFrame) -> DataFrame:
     """The results of ``bots`` and ``spam`` in one table, each with the figure that broke the limit."""
     users = bot_rows.select(F.lit(BOT), "user_id", "clicks_per_session")
     sessions = spam_rows.select(F.lit(SPAM), "user_session", F.col("count_carts").cast("double"))
-    return users.union(sessions).toDF("list_name", "listed_key", "measure")
+    return users.union(sessions).toDF(*ENTRY_KEY, "measure")
 
 
 def without_listed(events: DataFrame, entries: DataFrame, profile: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.config import BlacklistRules
 from clickmart.functions.times import parse_event_time, utc_date
 from clickmart.operators.joins import screen
-from clickmart.schemas import EVENT_KEY, SILVER_COLUMNS, SILVER_EVENT
+from clickmart.schemas import EVENT_KEY, SILVER_COLUMNS, SILVER_EVENT, SILVER_TABLE
 from clickmart.silver import blacklists
 from clickmart.silver.cleaning import valid_events
 from clickmart.sources.merge import finish_interrupted_merge, merge_into
@@ -28,7 +28,7 @@ from clickmart.workspace import materialize, temporary_folder
 
 def dated_silver_table(lake: Lakehouse) -> Table:
     """Silver by event date, with the number of the run that stored each row."""
-    return lake.table("silver_events", f"{SILVER_EVENT}, run_no int, event_date date", "event_date")
+    return lake.table(SILVER_TABLE, f"{SILVER_EVENT}, run_no int, event_date date", "event_date")
 
 
 def list_history_table(lake: Lakehouse) -> Table:
@@ -111,8 +111,8 @@ def repair_silver(
     finish_interrupted_merge(spark, silver)
     with temporary_folder(spark, "repair") as folder:
         listed = _judge_lists(bronze, rules, folder)
-        entry = ["list_name", "listed_key"]
-        cleared = materialize(list_history_table(lake).read(spark).select(entry).subtract(listed.select(entry)), folder)
+        ever_listed = list_history_table(lake).read(spark).select(blacklists.ENTRY_KEY)
+        cleared = materialize(ever_listed.subtract(listed.select(blacklists.ENTRY_KEY)), folder)
         restored = blacklists.without_listed(materialize(blacklists.only_listed(bronze, cleared), folder), listed)
         inserts = _unseen(restored, restored, silver, run_no).withColumn("change_kind", F.lit("insert"))
         deletes = blacklists.only_listed(silver.read(spark), listed).withColumn("change_kind", F.lit("delete"))
@@ -128,7 +128,7 @@ def repair_silver(
 
 
 def _judge_lists(bronze: DataFrame, rules: BlacklistRules, folder: str) -> DataFrame:
-    return materialize(blacklists.list_entries(blacklists.activity(bronze), rules), folder)
+    return materialize(blacklists.list_entries(bronze, rules), folder)
 
 
 def _append_unseen(raw: DataFrame, entries: DataFrame, lake: Lakehouse, run_no: int) -> None:

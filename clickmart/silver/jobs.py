@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import BlacklistRules
-from clickmart.schemas import SILVER_EVENT
-from clickmart.silver.blacklists import LIST_ENTRY, activity, list_entries
+from clickmart.schemas import SILVER_EVENT, SILVER_TABLE
+from clickmart.silver.blacklists import LIST_ENTRY, list_entries
 from clickmart.silver.cleaning import clean_events
 from clickmart.sources.streams import drain, start_first_seen
 from clickmart.sources.tables import Lakehouse, Table
@@ -17,7 +17,7 @@ from clickmart.sources.tables import Lakehouse, Table
 
 def silver_table(lake: Lakehouse) -> Table:
     """The clean events, whichever job wrote them."""
-    return lake.table("silver_events", SILVER_EVENT)
+    return lake.table(SILVER_TABLE, SILVER_EVENT)
 
 
 def appended_events(spark: SparkSession, lake: Lakehouse) -> DataFrame:
@@ -33,7 +33,7 @@ def blacklist_table(lake: Lakehouse) -> Table:
 
 def refresh_blacklists(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
     """Judge both lists on all of ``bronze``, store them, and return the stored entries."""
-    return blacklist_table(lake).overwrite(list_entries(activity(bronze), rules))
+    return blacklist_table(lake).overwrite(list_entries(bronze, rules))
 
 
 def rebuild_silver(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
@@ -43,17 +43,14 @@ def rebuild_silver(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules = B
 
 
 def stream_silver(
-    bronze: DataFrame,
-    bronze_stream: DataFrame,
-    lake: Lakehouse,
-    rules: BlacklistRules = BlacklistRules(),
-    horizon: str | None = None,
+    bronze_stream: DataFrame, entries: DataFrame, profile: DataFrame, lake: Lakehouse, horizon: str | None = None
 ) -> bool:
-    """Append the new rows of ``bronze_stream`` to Silver, under lists judged now on all of ``bronze``.
+    """Append the new rows of ``bronze_stream`` that pass the stored blacklist ``entries`` to Silver, and stop.
 
-    Seen events are remembered in Spark's state store, which makes small, frequent runs cheap. The state
-    grows with Silver unless a ``horizon`` bounds it. Returns whether there were new rows.
+    Seen events are remembered in Spark's state store, which makes small, frequent runs cheap. The state grows with
+    Silver unless a ``horizon`` bounds it. ``profile`` is Bronze as a batch, in which hot keys are looked for if the
+    lists are too large to broadcast. Returns whether there were new rows.
     """
-    lake.claim(bronze.sparkSession, "silver", "stream")
-    events = clean_events(bronze_stream, refresh_blacklists(bronze, lake, rules), bronze, horizon)
+    lake.claim(entries.sparkSession, "silver", "stream")
+    events = clean_events(bronze_stream, entries, profile, horizon)
     return drain(start_first_seen(events, silver_table(lake), lake.checkpoint("silver_stream")))

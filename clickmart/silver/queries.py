@@ -44,9 +44,10 @@ def silver_rebuild(spark: SparkSession, data_dir: str, rules: BlacklistRules = B
 
 
 def silver_stream(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
-    """Stream the raw events into Silver in one run, and return the table."""
-    lake = Lakehouse.fresh(spark)
-    jobs.stream_silver(archive.bronze_events(spark, data_dir), archive.bronze_stream(spark, data_dir), lake, rules)
+    """Judge the blacklists on all raw events, stream those that pass into Silver, and return the table."""
+    bronze, lake = archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark)
+    entries = jobs.refresh_blacklists(bronze, lake, rules)
+    jobs.stream_silver(archive.bronze_events(spark, data_dir, streaming=True), entries, bronze, lake)
     return jobs.silver_table(lake).read(spark)
 
 

@@ -13,7 +13,7 @@ from clickmart.functions.money import parse_price
 from clickmart.functions.times import month_label, parse_event_time, utc_month
 from clickmart.operators.joins import screen, sparse_join
 from clickmart.schemas import EVENT_KEY
-from clickmart.silver.blacklists import BOT, LISTED_COLUMN, SPAM, activity, flag_listed, list_entries
+from clickmart.silver.blacklists import BOT, LISTED_COLUMN, SPAM, flag_listed, list_entries
 from clickmart.silver.cleaning import defects, typed_columns
 from clickmart.workspace import materialize
 
@@ -64,7 +64,7 @@ def limit_sweep(
     The lists are judged once, at the lowest limits; every higher limit lists a part of those entries.
     """
     limits = {BOT: bot_limits, SPAM: spam_limits}
-    entries = materialize(list_entries(activity(bronze), BlacklistRules(min(bot_limits), min(spam_limits))))
+    entries = materialize(list_entries(bronze, BlacklistRules(min(bot_limits), min(spam_limits))))
 
     def outlook(name: str, limit: int) -> Column:
         is_listed = F.col("measure") > limit
@@ -94,7 +94,8 @@ def removed_rows(bronze: DataFrame, entries: DataFrame) -> DataFrame:
     rules = {"bot_user": F.col("is_bot"), "spam_session": F.col("is_spam"), **defects(parse_price(F.col("price")))}
     outcome = F.coalesce(*(F.when(fails, name) for name, fails in rules.items()))
     judged = flag_listed(bronze, entries).select(*bronze.columns, outcome.alias("outcome"))
-    repeats = _surplus_copies(judged.where(F.col("outcome").isNull()).drop("outcome"))
+    valid = judged.where(F.col("outcome").isNull()).drop("outcome")
+    repeats = _surplus_copies(_possible_copies(valid, bronze))
     return judged.dropna(subset=["outcome"]).unionByName(repeats.withColumn("outcome", F.lit("duplicate")))
 
 
@@ -115,25 +116,25 @@ def _raw_rows_per_month(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(utc_month(parse_event_time(F.col("event_time"))).alias("month")).count()
 
 
+def _possible_copies(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Those of ``rows`` that ``bronze`` may hold twice. Only fingerprints are shuffled to find the few that it does."""
+    fingerprint = F.xxhash64(parse_event_time(F.col("event_time")), "event_type", "user_id", "product_id")
+    repeated = bronze.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > 1)
+    suspects, _ = screen(rows.withColumn("fingerprint", fingerprint), {"fingerprint": repeated})
+    return suspects.drop("fingerprint")
+
+
 def _surplus_copies(valid: DataFrame) -> DataFrame:
     """All copies of each event but the one that Silver keeps.
 
-    Fingerprints single out the few events with copies, and only those are sorted. They compete within their
-    input partition first, so an event with countless copies sends one row per partition to the final choice.
+    Copies compete in a heat, their input partition, and only the winners meet in the final, which has no heat.
+    An event with countless copies thus sends one row per partition to any single task.
     """
     typed = typed_columns()
-    keyed = valid.withColumns(
-        {
-            "key": F.struct(*(typed[name] for name in EVENT_KEY)),
-            "category": F.struct(typed["main_category"], typed["sub_category"]),
-        }
-    ).withColumn("fingerprint", F.xxhash64("key"))
-    repeated = keyed.groupBy("fingerprint").count().where(F.col("count") > 1)
-    copies = screen(keyed, {"fingerprint": repeated})[0].withColumn("heat", F.spark_partition_id())
-    place = F.row_number().over(Window.partitionBy("fingerprint", "key", "heat").orderBy("category", *valid.columns))
-    final = copies.withColumn("place", place).withColumn("heat", F.when(F.col("place") > 1, F.col("heat")))
-    return (
-        final.withColumn("place", place)
-        .where(F.col("heat").isNotNull() | (F.col("place") > 1))
-        .select(*valid.columns)
-    )
+    key = {f"key_{name}": typed[name] for name in EVENT_KEY}
+    category = F.struct(typed["main_category"], typed["sub_category"])
+    keyed = valid.withColumns({**key, "category": category, "heat": F.spark_partition_id()})
+    place = F.row_number().over(Window.partitionBy(*key, "heat").orderBy("category", *valid.columns))
+    final = keyed.withColumn("place", place).withColumn("heat", F.when(F.col("place") > 1, F.col("heat")))
+    has_lost = F.col("heat").isNotNull() | (F.col("place") > 1)
+    return final.withColumn("place", place).where(has_lost).select(*valid.columns)

@@ -73,7 +73,8 @@ SELECT *, 'delete' AS change_kind FROM (FROM stored EXCEPT FROM correct)
 UNION ALL SELECT *, 'insert' FROM (FROM correct EXCEPT FROM stored)"""
 
 ROWS_PER_MONTH = f"""
-WITH raw AS (SELECT strftime(event_time, '%Y-%m') AS month_year, count(*) AS bronze_total_rows FROM ({_JUDGED}) GROUP BY 1),
+WITH raw AS (
+    SELECT strftime(event_time, '%Y-%m') AS month_year, count(*) AS bronze_total_rows FROM ({_JUDGED}) GROUP BY 1),
 clean AS (
     SELECT strftime(event_time, '%Y-%m') AS month_year, count(*) AS silver_total_rows FROM ({CLEAN_EVENTS}) GROUP BY 1)
 SELECT *, bronze_total_rows - silver_total_rows AS rows_filtered_out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.events import has_time
@@ -39,9 +39,13 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str] = TRAFFIC_KEYS, one_ro
     tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
     candidates = rows.coalesce(tasks).stat.freqItems(list(columns), 1 / (2 * one_row_in)).first()
 
-    def tally(column: str, values: Sequence[str | None]):
-        value = F.when(F.col(column).isin([value for value in values if value is not None]), F.col(column))
-        return F.struct(F.lit(column).alias("column_name"), value.alias("key_value"), F.isnotnull(column).alias("filled"))
+    def tally(column: str, values: Sequence[str | None]) -> Column:
+        is_candidate = F.col(column).isin([value for value in values if value is not None])
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.when(is_candidate, F.col(column)).alias("key_value"),
+            F.isnotnull(column).alias("filled"),
+        )
 
     return (
         rows.select(F.inline(F.array(*map(tally, columns, candidates))))

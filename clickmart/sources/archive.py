@@ -1,12 +1,21 @@
-"""An archive: one folder with a Parquet snapshot, ``<name>.parquet``, of each stop on an event's way."""
+"""An archive: one folder with a Parquet snapshot, ``<name>.parquet``, of each stop on an event's way.
+
+A Parquet lakehouse serves as its own archive. Its Bronze and Silver tables are read in place, and
+``archive_ingest`` adds snapshots of the three stops in front of them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickmart.schemas import BRONZE_EVENT, FILE_LINE, TOPIC_RECORD, TYPED_EVENT
+from clickmart.schemas import BRONZE_EVENT, BRONZE_TABLE, FILE_LINE, SILVER_TABLE, TOPIC_RECORD, TYPED_EVENT
+from clickmart.sources.exports import read_numbered_lines
+from clickmart.sources.files import Files
+from clickmart.sources.tables import Lakehouse, Table
+from clickmart.sources.topic import Topic
 
-# A micro-batch of a streamed snapshot takes whole files up to this size for each core of the cluster.
+# A micro-batch of streamed events takes whole files up to this size for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 << 20
 
 
@@ -25,32 +34,42 @@ def inbox_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot(spark, data_dir, "inbox_lines", FILE_LINE)
 
 
-def bronze_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_events(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The raw events, one row per delivery."""
-    return _snapshot(spark, data_dir, "bronze_events", BRONZE_EVENT)
+    bronze = Lakehouse(data_dir).table(BRONZE_TABLE, BRONZE_EVENT)
+    if Files(spark).exists(bronze.path):
+        return _in_place(spark, bronze, streaming)
+    return _snapshot(spark, data_dir, "bronze_events", BRONZE_EVENT, streaming)
+
 
+def typed_events(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """Clean events with the time at which each was loaded, which in a Silver table is the time of its file."""
+    silver = Lakehouse(data_dir).table(SILVER_TABLE, TYPED_EVENT)
+    if Files(spark).exists(silver.path):
+        return _in_place(spark, silver, streaming).withColumn("loaded_at", F.col("_metadata.file_modification_time"))
+    return _snapshot(spark, data_dir, "typed_events", TYPED_EVENT, streaming)
 
-def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean events in the Silver layout, with the time at which each was loaded."""
-    return _snapshot(spark, data_dir, "typed_events", TYPED_EVENT)
 
+def archive_ingest(spark: SparkSession, exports: str, topic: Topic, inbox: str, data_dir: str) -> None:
+    """Replace the snapshots of the inbox, the topic and the exports, so that the audits can be run on them.
 
-def bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw events as a stream, read in place."""
-    return _stream(spark, data_dir, "bronze_events", BRONZE_EVENT)
+    They are taken from the last stop to the first, so an event that is under way is never ahead of its source.
+    """
+    Table(f"{data_dir}/inbox_lines.parquet").overwrite(read_numbered_lines(spark, inbox))
+    Table(f"{data_dir}/topic_records.parquet").overwrite(topic.read(spark))
+    Table(f"{data_dir}/export_lines.parquet").overwrite(read_numbered_lines(spark, exports))
 
 
-def typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean events as a stream, read in place."""
-    return _stream(spark, data_dir, "typed_events", TYPED_EVENT)
+def _snapshot(spark: SparkSession, data_dir: str, name: str, schema: str, streaming: bool = False) -> DataFrame:
+    if not streaming:
+        return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    # The file source takes a single file only as a pattern; the braces make the name one.
+    return spark.readStream.schema(schema).options(**_batch_limit(spark)).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _snapshot(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+def _in_place(spark: SparkSession, table: Table, streaming: bool) -> DataFrame:
+    return table.stream(spark, **_batch_limit(spark)) if streaming else table.read(spark)
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    # The file source takes a single file only as a pattern; the braces make the name one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+def _batch_limit(spark: SparkSession) -> dict[str, int]:
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}

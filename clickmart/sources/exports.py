@@ -22,8 +22,9 @@ _PIECE_FOLDER = r"/export=([^/]*)/first_line=(-?\d+)/[^/]*$"
 _UNNAMED = "^__HIVE_DEFAULT_PARTITION__$"
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all exports under ``folder`` as (file_name, line_no, line_text)."""
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all exports, or any other text files, under ``folder`` as (file_name, line_no, line_text)."""
+    # Numbering takes two passes, and a cluster that changes size in between would split the files differently.
     return _number(materialize(_in_read_order(_text_blocks(spark.read, folder))))
 
 
@@ -36,7 +37,7 @@ def stream_exports(spark: SparkSession, folder: str, events_per_batch: int) -> D
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
-    """A micro-batch of ``stream_exports`` as (file_name, line_no, line_text)."""
+    """A micro-batch of ``stream_exports``, whose splits are fixed, as (file_name, line_no, line_text)."""
     return _number(_in_read_order(batch))
 
 

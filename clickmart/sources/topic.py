@@ -30,6 +30,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, records_per_batch: int) -> DataFrame:
         """The records from the earliest offsets on, about ``records_per_batch`` at a time."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records that the topic holds at this moment."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -52,6 +55,9 @@ class KafkaTopic:
         )
         return from_kafka_layout(reader.options(**self._connection()).load())
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return from_kafka_layout(spark.read.format("kafka").options(**self._connection(), subscribe=self.name).load())
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -81,6 +87,9 @@ class FolderTopic:
     def stream(self, spark: SparkSession, records_per_batch: int) -> DataFrame:
         return self.table.stream(spark, maxFilesPerTrigger=max(1, records_per_batch // self.records_per_file))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark)
+
 
 def from_kafka_layout(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic records."""

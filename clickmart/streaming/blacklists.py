@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.config import BlacklistRules
-from clickmart.silver.blacklists import ACTIVITY, ACTIVITY_COUNTS, BOT, LISTED_COLUMN, is_bot, is_spam, session_activity
+from clickmart.silver.blacklists import ACTIVITY, BOT, ENTRY_KEY, session_activity, under_both_keys, verdicts
 from clickmart.silver.jobs import blacklist_table
 from clickmart.sources.merge import merge_into
-from clickmart.sources.streams import Batch, start_batches, start_updates
+from clickmart.sources.streams import Batch, drain, start_batches, start_updates
 from clickmart.sources.tables import Lakehouse, Table
 
-_ENTRY = ["list_name", "listed_key"]
-
 
 def watched_activity_table(lake: Lakehouse) -> Table:
     """The sums that pass from the first query to the second."""
@@ -35,30 +33,19 @@ def start_activity_sums(bronze: DataFrame, lake: Lakehouse, every: str | None =
     return start_batches(needed, store, lake.checkpoint("activity_sums"), every)
 
 
-def verdicts(activity: DataFrame, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
-    """(list_name, listed_key, measure) for every user and session; the measure is null unless it is listed.
+def running_verdicts(activity: DataFrame, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
+    """The ``verdicts`` on all users and sessions of a stream of activity sums.
 
     A stream cannot count distinct values, so a user's sessions are counted as they are first seen. The state
     is one small row per user, per session and per pair of them, however busy any one of them is.
     """
-    lists = (F.col(column).alias(name) for name, column in LISTED_COLUMN.items())
-    counts = activity.unpivot(list(ACTIVITY_COUNTS), list(lists), *_ENTRY)
     new_sessions = (
         activity.select("user_id", "user_session")
         .dropna()
         .dropDuplicates()
         .select(F.lit(BOT).alias("list_name"), F.col("user_id").alias("listed_key"), F.lit(1).alias("sessions"))
     )
-    clicks_per_session = F.try_divide("events", "sessions")
-    bot_measure = F.when(is_bot(clicks_per_session, rules), clicks_per_session)
-    spam_measure = F.when(is_spam(rules), F.col("count_carts"))
-    return (
-        counts.dropna(subset=["listed_key"])
-        .unionByName(new_sessions, allowMissingColumns=True)
-        .groupBy(*_ENTRY)
-        .agg(*(F.sum(name).alias(name) for name in (*ACTIVITY_COUNTS, "sessions")))
-        .select(*_ENTRY, F.when(F.col("list_name") == BOT, bot_measure).otherwise(spam_measure).alias("measure"))
-    )
+    return verdicts(under_both_keys(activity).unionByName(new_sessions, allowMissingColumns=True), rules)
 
 
 def start_blacklist_watch(
@@ -68,9 +55,16 @@ def start_blacklist_watch(
 
     def store(changed: DataFrame, batch: Batch) -> None:
         def merge(stored: DataFrame) -> DataFrame:
-            return stored.join(changed, _ENTRY, "left_anti").unionByName(changed.dropna(subset=["measure"]))
+            return stored.join(changed, ENTRY_KEY, "left_anti").unionByName(changed.dropna(subset=["measure"]))
 
         merge_into(changed.sparkSession, blacklist_table(lake), merge)
 
     activity = watched_activity_table(lake).stream(spark)
-    return start_updates(verdicts(activity, rules), store, lake.checkpoint("blacklist_watch"), every)
+    return start_updates(running_verdicts(activity, rules), store, lake.checkpoint("blacklist_watch"), every)
+
+
+def update_blacklists(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
+    """Run both queries over what is new in the stream ``bronze``, and return the stored entries."""
+    drain(start_activity_sums(bronze, lake))
+    drain(start_blacklist_watch(bronze.sparkSession, lake, rules))
+    return blacklist_table(lake).read(bronze.sparkSession)

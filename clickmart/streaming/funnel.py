@@ -34,7 +34,11 @@ def cart_days_table(lake: Lakehouse) -> Table:
 
 
 def start_funnel_upsert(events: DataFrame, lake: Lakehouse, every: str | None = None) -> StreamingQuery:
-    """After each batch, insert its new groups into the funnel fact and add to the existing ones."""
+    """After each batch, insert its new groups into the funnel fact and add to the existing ones.
+
+    This is for a lakehouse without the rest of the star, whose jobs maintain the same table.
+    """
+    lake.claim(events.sparkSession, "gold", "funnel only")
 
     def store(steps: DataFrame, batch: Batch) -> None:
         merge_funnel(steps, batch, lake)

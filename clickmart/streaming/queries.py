@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import BlacklistRules
 from clickmart.gold.upserts import funnel_table
-from clickmart.silver.jobs import blacklist_table
 from clickmart.sources import archive
 from clickmart.sources.replay import even_load_starts, replay_loads
 from clickmart.sources.streams import drain
@@ -27,23 +26,21 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_blacklist_watch(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
     """The bot and spam lists, kept current from running counts."""
-    lake = Lakehouse.fresh(spark)
-    drain(blacklists.start_activity_sums(archive.bronze_stream(spark, data_dir), lake))
-    drain(blacklists.start_blacklist_watch(spark, lake, rules))
-    return blacklist_table(lake).read(spark)
+    bronze = archive.bronze_events(spark, data_dir, streaming=True)
+    return blacklists.update_blacklists(bronze, Lakehouse.fresh(spark), rules)
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel counts, sales and orders per hour and main category."""
     lake = Lakehouse.fresh(spark)
-    drain(sales.start_hourly_sales(archive.typed_stream(spark, data_dir), lake))
+    drain(sales.start_hourly_sales(archive.typed_events(spark, data_dir, streaming=True), lake))
     return sales.hourly_sales_table(lake).read(spark).drop("month")
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most carted products of each 24 hours, in steps of six hours."""
     lake = Lakehouse.fresh(spark)
-    drain(sales.start_trending_products(archive.typed_stream(spark, data_dir), lake))
+    drain(sales.start_trending_products(archive.typed_events(spark, data_dir, streaming=True), lake))
     return sales.trending_table(lake).read(spark).drop("month")
 
 
@@ -59,12 +56,12 @@ def stream_funnel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart addition with the purchase that followed within a day, if any."""
     lake = Lakehouse.fresh(spark)
-    drain(funnel.start_cart_conversion(archive.typed_stream(spark, data_dir), lake))
+    drain(funnel.start_cart_conversion(archive.typed_events(spark, data_dir, streaming=True), lake))
     return funnel.conversions_table(lake).read(spark).drop("cart_date")
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, which end after more than 30 minutes without an event."""
     lake = Lakehouse.fresh(spark)
-    drain(visits.start_user_visits(archive.typed_stream(spark, data_dir), lake))
+    drain(visits.start_user_visits(archive.typed_events(spark, data_dir, streaming=True), lake))
     return visits.visits_table(lake).read(spark).drop("end_date")

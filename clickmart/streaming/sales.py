@@ -31,7 +31,8 @@ def trending_table(lake: Lakehouse) -> Table:
 
 def hourly_sales(events: DataFrame) -> DataFrame:
     """The figures of each hour and category. Orders are exact: each is counted when it is first seen there."""
-    hourly = events.where(has_time()).withColumn("hour_start", F.timestamp_seconds(time_slot("event_time", HOUR) * HOUR))
+    hour_start = F.timestamp_seconds(time_slot("event_time", HOUR) * HOUR)
+    hourly = events.where(has_time()).withColumn("hour_start", hour_start)
     new_orders = (
         hourly.where(is_type(PURCHASE))
         .select(*_HOUR_KEY, F.col("user_session").alias("order"))

@@ -7,7 +7,8 @@ from clickmart.silver.sql import BOT_USERS, SPAM_SESSIONS
 
 TIMELY_EVENTS = f"""
 WITH {DELIVERIES}
-SELECT DISTINCT {FIELDS} FROM delivery WHERE time BETWEEN loaded_at - INTERVAL 24 HOUR AND loaded_at + INTERVAL 24 HOUR"""
+SELECT DISTINCT {FIELDS} FROM delivery
+WHERE time BETWEEN loaded_at - INTERVAL 24 HOUR AND loaded_at + INTERVAL 24 HOUR"""
 
 LIST_ENTRIES = f"""
 SELECT 'bot' AS list_name, user_id AS listed_key, clicks_per_session AS measure FROM ({BOT_USERS})
@@ -42,7 +43,8 @@ WHERE cart.event_type = 'cart' AND cart.event_time IS NOT NULL GROUP BY 1, 2, 3"
 USER_VISITS = f"""
 WITH {TYPED_EVENTS},
 paused AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE AS is_new
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE
+              AS is_new
     FROM event WHERE event_time IS NOT NULL),
 numbered AS (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM paused)
 SELECT user_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS events,

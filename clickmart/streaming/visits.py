@@ -6,12 +6,15 @@ task. Here visits are stored as spans of time that later batches can extend or u
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.events import count_type, has_time, sales_value
-from clickmart.functions.times import seconds_between, shifted, time_slot, utc_date
+from clickmart.functions.times import DAY, seconds_between, shifted, time_slot, utc_date
 from clickmart.schemas import PURCHASE
 from clickmart.sources.merge import finish_interrupted_merge, merge_into
 from clickmart.sources.streams import Batch, start_batches
@@ -66,19 +69,11 @@ def unite(spans: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataF
 
 
 def merge_visits(events: DataFrame, batch: Batch, lake: Lakehouse, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> None:
-    """Merge a batch of events into the stored visits, unless it has been merged before.
-
-    Visits that ended more than a pause before the batch's earliest event cannot change, so their dates
-    are left alone.
-    """
+    """Merge a batch of events into the stored visits, unless it has been merged before."""
     spark, table = events.sparkSession, visits_table(lake)
     finish_interrupted_merge(spark, table)
     with cached(fragments(events, max_pause_seconds)) as new:
-        earliest = new.agg(utc_date(shifted(F.min("started_at"), -max_pause_seconds)).cast("string")).first()[0]
-        if earliest is None:
-            return
-        reachable = {date for date in table.stored_partitions(spark) if date >= earliest}
-        dates = sorted(reachable.union(partition_values(new, "end_date")))
+        dates = _dates_within_reach(new, table, max_pause_seconds)
         merge_into(spark, table, lambda stored: unite(stored.unionByName(new), max_pause_seconds), dates, batch)
 
 
@@ -92,3 +87,19 @@ def start_user_visits(
 
     needed = events.select("user_id", "event_time", "event_type", "price")
     return start_batches(needed, store, lake.checkpoint("user_visits"), every)
+
+
+def _dates_within_reach(new: DataFrame, table: Table, max_pause_seconds: int) -> list[str]:
+    """The dates of the ``new`` fragments, and those of the stored visits that come within a pause of one of them.
+
+    One late event must not have all dates since then rewritten, and yet its visit may have lasted until today.
+    """
+    spark, own = new.sparkSession, partition_values(new, "end_date")
+    stored = table.stored_partitions(spark)
+    if not own or not stored:
+        return own
+    oldest = dt.date.fromisoformat(min(own)) - dt.timedelta(days=math.ceil(max_pause_seconds / DAY))
+    first, last = utc_date(shifted("started_at", -max_pause_seconds)), utc_date(shifted("ended_at", max_pause_seconds))
+    is_near = F.exists(F.lit(own).cast("array<date>"), lambda date: date.between(first, last))
+    recent = table.read_partitions(spark, {date for date in stored if date >= oldest.isoformat()})
+    return sorted({*own, *partition_values(recent.where(is_near), "end_date")})
