@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from clickmart.operators import joins
 from clickmart.session import build_session
 from clickmart.sources.tables import Lakehouse
+from tests.archives import write_awkward_archive, write_empty_archive
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,18 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of a small archive that is full of ties, repeats, nulls and hot keys."""
+    return write_awkward_archive(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of an archive without a row."""
+    return write_empty_archive(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(tmp_path) -> Lakehouse:
     """An empty lakehouse."""

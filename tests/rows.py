@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickmart.schemas import BRONZE_EVENT, TYPED_EVENT
+from clickmart.schemas import BRONZE_EVENT, EVENT_FIELDS, TYPED_EVENT
 
 # A Monday. All times in the tests are UTC.
 START = dt.datetime(2024, 1, 1)
@@ -55,6 +58,19 @@ def event(event_type: str | None = "view", event_time: dt.datetime | None = STAR
     return raw(event_type) | typed | values
 
 
+def csv_line(row: Mapping[str, object]) -> str:
+    """A ``raw`` row as a line of an export."""
+    text = io.StringIO()
+    csv.writer(text, lineterminator="").writerow(row[name] for name in EVENT_FIELDS)
+    return text.getvalue()
+
+
+def write_export(file: Path, lines: Iterable[str], line_end: str = "\n") -> None:
+    """A CSV export with a header and ``lines``."""
+    file.parent.mkdir(exist_ok=True)
+    file.write_bytes(line_end.join([",".join(EVENT_FIELDS), *lines]).encode())
+
+
 def arrow_table(rows: Iterable[Row], schema: str) -> pa.Table:
     """Rows, given by name or by position, as an Arrow table."""
     layout = to_arrow_schema(StructType.fromDDL(schema))

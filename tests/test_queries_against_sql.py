@@ -24,7 +24,6 @@ from clickmart.silver import queries as silver
 from clickmart.silver import sql as silver_sql
 from clickmart.streaming import queries as streaming
 from clickmart.streaming import sql as streaming_sql
-from tests.archives import write_awkward_archive, write_empty_archive
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -115,13 +114,9 @@ ARCHIVES = ("sample", "awkward", "empty")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark: SparkSession, data_root: str, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+def comparisons(request, spark: SparkSession, data_root, awkward, empty) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, run several at a time: on so few rows, a query mostly waits for its next job."""
-    folders = {
-        "sample": f"{data_root}/sf0.01",
-        "awkward": write_awkward_archive(tmp_path_factory.mktemp("awkward")),
-        "empty": write_empty_archive(tmp_path_factory.mktemp("empty")),
-    }
+    folders = {"sample": f"{data_root}/sf0.01", "awkward": awkward, "empty": empty}
 
     def compare(query, archive: str) -> None:
         assert_matches_sql(query(spark.newSession(), folders[archive]), STATEMENTS[query], folders[archive])
