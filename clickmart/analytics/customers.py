@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.events import has_time, is_type, sum_or_zero
 from clickmart.functions.times import utc_date
-from clickmart.gold.facts import buyer_totals, latest_date, purchases
+from clickmart.gold.facts import current_buyers, latest_date, purchases
 from clickmart.measures.order_value import with_aov
 from clickmart.operators.joins import lookup_join
 from clickmart.operators.ranking import exact_quantiles, top_k
@@ -26,7 +26,7 @@ def quintile_scores(events: DataFrame) -> DataFrame:
 
     That is the number of quintile borders a value lies above, so twelve exact borders replace three global sorts.
     """
-    totals = buyer_totals(events.where(has_time()), latest_date(events))
+    totals = current_buyers(events.where(has_time()))
     buyers = materialize(totals.select("user_id", "recency", "frequency", "monetary_cents"))
     merits = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary_cents")}
     values = buyers.withColumns(merits).unpivot([], list(merits), "score", "value")

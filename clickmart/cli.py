@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.bronze.compaction import ROWS_PER_FILE, compact
 from clickmart.config import BlacklistRules, IngestLimits, RetryPolicy, SegmentRules
-from clickmart.gold.star import build_star, control_totals, refreshed_star, start_star_refresh
-from clickmart.gold.upserts import daily_table
+from clickmart.gold.star import build_star, control_totals, start_star_refresh, stored_star
 from clickmart.ingest.jobs import bronze_table, load_inbox
+from clickmart.measures.funnel import sliced_rates
 from clickmart.measures.order_value import DRILL_PATH, dashboard_aov
+from clickmart.measures.segments import conversion
 from clickmart.plans.ingest_cycle import run_ingest_cycle
 from clickmart.plans.platform import run_platform
 from clickmart.session import build_session
@@ -133,7 +134,7 @@ def _gold_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge what silver-stream has appended into the star schema, and print its control totals."""
     lake = _lake(args)
     drain(start_star_refresh(appended_events(spark, lake), lake, _settings(SegmentRules, args), args.every))
-    control_totals(refreshed_star(spark, lake)).show(truncate=False)
+    control_totals(stored_star(spark, lake)).show(truncate=False)
 
 
 def _platform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,7 +174,20 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _aov(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report sales, orders and average order value from the stored daily sales fact."""
-    _deliver(dashboard_aov(daily_table(_lake(args)).read(spark), args.by).orderBy("gmv", ascending=False), args)
+    daily = stored_star(spark, _lake(args))["fact_daily_performance"]
+    _deliver(dashboard_aov(daily, args.by).orderBy("gmv", ascending=False), args)
+
+
+def _funnel(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report views, carts, purchases and the rates between them from the stored funnel fact."""
+    star = stored_star(spark, _lake(args))
+    _deliver(sliced_rates(star["fact_user_funnel"], star, args.by).orderBy("views", ascending=False), args)
+
+
+def _conversion(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the funnel of each customer segment from the stored facts."""
+    star = stored_star(spark, _lake(args))
+    _deliver(conversion(star["fact_user_funnel"], star["fact_rfm_segmentation"]), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -216,6 +230,8 @@ def _parser() -> argparse.ArgumentParser:
     command("archive", _archive, "--lake", "--exports", "--topic", "--kafka", "--inbox")
     job("reconcile", _reconcile, "--output")
     job("aov", _aov, "--output").add_argument("--by", nargs="+", default=[], choices=[*DRILL_PATH, "date_key"])
+    job("funnel", _funnel, "--output").add_argument("--by", nargs="+", default=[], help="columns of any dimensions")
+    job("conversion", _conversion, "--output")
 
     commands.add_parser("list", help="List the queries.")
     query = command("query", _query, "--output")

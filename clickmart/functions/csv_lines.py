@@ -1,7 +1,7 @@
 """Strict RFC 4180 reading of single lines.
 
-Spark's CSV parser repairs stray and unclosed quotes by guessing. Each line is therefore checked
-first, and only lines that need no guess reach the parser.
+``from_csv`` repairs stray and unclosed quotes by guessing, turns blanks into nulls, and ends a line at the
+character U+FFFF. None of that may happen to an event unnoticed, so lines are split by pattern instead.
 """
 
 from __future__ import annotations
@@ -9,26 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickmart.schemas import RAW_EVENT
-
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
-_PARSER_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 
-def field_count(line: Column) -> Column:
-    """The number of fields in ``line``, or null if its quoting is broken."""
-    return F.when(~line.contains('"'), _pieces(line)).when(
-        line.rlike(_WELL_QUOTED), _pieces(F.regexp_replace(line, _QUOTED, ""))
-    )
+def split_fields(line: Column) -> Column:
+    """The fields of ``line`` as an array, still in their quotes; null if the quoting is broken."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted_fields)
 
 
-def event_from_csv(line: Column) -> Column:
-    """The nine fields of a well-quoted line as a struct. Spark reads a blank field as null."""
-    return F.from_csv(line, RAW_EVENT, _PARSER_OPTIONS)
+def field_count(line: Column) -> Column:
+    """The number of fields in ``line``; null if the quoting is broken."""
+    return F.array_size(split_fields(line))
 
 
-def _pieces(unquoted: Column) -> Column:
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+def unquoted(field: Column) -> Column:
+    """The value of one of the ``split_fields``."""
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -59,23 +59,42 @@ def user_funnel(events: DataFrame) -> DataFrame:
     return add_up_funnel(funnel_steps(events))
 
 
-def buyer_totals(events: DataFrame, as_of: Column) -> DataFrame:
-    """Per buyer: days from their last purchase to ``as_of`` (recency), orders (frequency), spend and items."""
+def buyer_orders(events: DataFrame) -> DataFrame:
+    """One row per buyer and session, with the date of its last purchase, what was spent, and on how many items."""
     return (
         purchases(events)
-        .groupBy("user_id")
+        .groupBy("user_id", "user_session")
         .agg(
-            F.max("date_key").alias("last_purchase_date"),
-            F.count_distinct("user_session").alias("frequency"),
+            F.max("date_key").alias("date_key"),
             F.sum("price").alias("monetary"),
             F.sum(cents(F.col("price"))).alias("monetary_cents"),
             F.count("*").alias("items"),
         )
+    )
+
+
+def buyer_totals(orders: DataFrame, as_of: Column) -> DataFrame:
+    """Per buyer: days from their last purchase to ``as_of`` (recency), orders (frequency), spend and items.
+
+    ``orders`` are rows of ``buyer_orders``, among which an order may be spread over several.
+    """
+    return (
+        orders.groupBy("user_id")
+        .agg(
+            F.max("date_key").alias("last_purchase_date"),
+            F.count_distinct("user_session").alias("frequency"),
+            *(F.sum(name).alias(name) for name in ("monetary", "monetary_cents", "items")),
+        )
         .withColumn("calc_date", as_of)
         .withColumn("recency", F.datediff("calc_date", "last_purchase_date"))
     )
 
 
+def current_buyers(events: DataFrame) -> DataFrame:
+    """The ``buyer_totals`` of ``events``, as of the latest event of any kind."""
+    return buyer_totals(buyer_orders(events), latest_date(events))
+
+
 def customer_segment(rules: SegmentRules = SegmentRules()) -> Column:
     """The segment that the columns recency, frequency and monetary put a buyer in. The first match wins."""
     recency, orders = F.col("recency"), F.col("frequency")
@@ -88,31 +107,12 @@ def customer_segment(rules: SegmentRules = SegmentRules()) -> Column:
     return F.coalesce(*(F.when(match, name) for name, match in matches.items()), F.lit(REGULAR))
 
 
-def buyer_orders(events: DataFrame) -> DataFrame:
-    """One row per buyer and session, with the date of its last purchase and what was spent."""
-    return (
-        purchases(events)
-        .groupBy("user_id", "user_session")
-        .agg(F.max("date_key").alias("date_key"), F.sum("price").alias("spend"))
-    )
-
-
-def segment_buyers(orders: DataFrame, as_of: Column, rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """The segment fact from ``buyer_orders``, in which an order may be spread over several rows."""
-    return (
-        orders.groupBy("user_id")
-        .agg(
-            F.max("date_key").alias("last_purchase_date"),
-            F.count_distinct("user_session").alias("frequency"),
-            F.sum("spend").alias("monetary"),
-        )
-        .withColumn("calc_date", as_of)
-        .withColumn("recency", F.datediff("calc_date", "last_purchase_date"))
-        .withColumn("customer_segment", customer_segment(rules))
-        .select("user_id", "recency", "frequency", "monetary", "calc_date", "customer_segment")
-    )
+def segment_buyers(totals: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
+    """The segment fact from ``buyer_totals``."""
+    segment = customer_segment(rules).alias("customer_segment")
+    return totals.select("user_id", "recency", "frequency", "monetary", "calc_date", segment)
 
 
 def rfm_segmentation(events: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """Every buyer's recency, frequency, spend and segment, as of the latest event of any kind."""
-    return segment_buyers(buyer_orders(events), latest_date(events), rules)
+    return segment_buyers(current_buyers(events), rules)

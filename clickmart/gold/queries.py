@@ -92,7 +92,7 @@ def gold_star_refresh(
     spark: SparkSession, data_dir: str, load_starts: Sequence[dt.date] = DEFAULT_LOAD_STARTS
 ) -> DataFrame:
     """Merge each load into all six tables in turn, check their keys, and return the control totals."""
-    tables = star.refreshed_star(spark, _merge_loads(spark, data_dir, load_starts, star.refresh_star))
+    tables = star.stored_star(spark, _merge_loads(spark, data_dir, load_starts, star.refresh_star))
     star.check_keys(tables)
     return star.control_totals(tables)
 

@@ -67,8 +67,8 @@ def start_star_refresh(
     return start_batches(events.drop("category_id"), store, lake.checkpoint("star_refresh"), every)
 
 
-def refreshed_star(spark: SparkSession, lake: Lakehouse) -> Star:
-    """The six tables that ``refresh_star`` maintains, by name."""
+def stored_star(spark: SparkSession, lake: Lakehouse) -> Star:
+    """The six stored tables by name. The columns that record loads are null unless ``refresh_star`` wrote them."""
     tables = {
         "dim_product": upserts.product_table,
         "dim_user": upserts.user_table,

@@ -53,7 +53,8 @@ def segment_table(lake: Lakehouse) -> Table:
 
 def buyer_orders_table(lake: Lakehouse) -> Table:
     """What each load added to each order of each buyer."""
-    return lake.table("buyer_orders", "user_id string, user_session string, date_key date, spend double")
+    amounts = "monetary double, monetary_cents bigint, items bigint"
+    return lake.table("buyer_orders", f"user_id string, user_session string, date_key date, {amounts}")
 
 
 def daily_table(lake: Lakehouse) -> Table:
@@ -145,4 +146,4 @@ def resegment_buyers(load: DataFrame, load_no: int, lake: Lakehouse, rules: Segm
     upsert_dates(load, lake)
     orders.append_once(facts.buyer_orders(load), f"load-{load_no}")
     latest_date = date_table(lake).read(spark).agg(F.max("date_key")).scalar()
-    segment_table(lake).overwrite(facts.segment_buyers(orders.read(spark), latest_date, rules))
+    segment_table(lake).overwrite(facts.segment_buyers(facts.buyer_totals(orders.read(spark), latest_date), rules))

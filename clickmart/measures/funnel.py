@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.events import sum_or_zero
 from clickmart.functions.times import month_label
 from clickmart.gold.facts import FUNNEL_COUNTS
-from clickmart.gold.star import Star, with_dimensions
+from clickmart.gold.star import DIMENSION_KEYS, Star, with_dimensions
 
 TOTALS = ("views", "carts", "purchases")
 
 
+def funnel_totals() -> list[Column]:
+    """Aggregates: the counters of the funnel fact, added up as views, carts and purchases."""
+    return [F.sum(count).alias(name) for count, name in zip(FUNNEL_COUNTS, TOTALS)]
+
+
 def step_rates() -> dict[str, Column]:
     """The rates between the columns views, carts and purchases. They ignore order, so they may exceed 1."""
     return {
@@ -24,17 +31,26 @@ def step_rates() -> dict[str, Column]:
 
 def monthly_rates(funnel: DataFrame) -> DataFrame:
     """Totals and rates per month, for events without a time ("unknown"), and over everything ("all")."""
-    months = funnel.groupBy(F.trunc("date_key", "month").alias("month")).agg(*_totals())
+    months = funnel.groupBy(F.trunc("date_key", "month").alias("month")).agg(*funnel_totals())
     overall = months.agg(F.lit("all").alias("month_year"), *(sum_or_zero(name).alias(name) for name in TOTALS))
     labelled = months.select(F.coalesce(month_label("month"), F.lit("unknown")).alias("month_year"), *TOTALS)
     return labelled.union(overall).withColumns(step_rates())
 
 
+def sliced_rates(funnel: DataFrame, star: Star, by: Sequence[str]) -> DataFrame:
+    """Totals and rates by any columns of the stored dimensions. Only the dimensions that hold one are joined."""
+    attributes = set(by) - set(funnel.columns)
+    needed = {name: star[name] for name in DIMENSION_KEYS if attributes.intersection(star[name].columns)}
+    return with_dimensions(funnel, needed).groupBy(*by).agg(*funnel_totals()).withColumns(step_rates())
+
+
 def by_weekday_and_brand(funnel: DataFrame, star: Star) -> DataFrame:
     """Totals by weekday, the product's current brand, and whether the user has ever bought."""
+    # Most users never buy, and a narrower dimension fits a broadcast for longer.
+    needed = {
+        "dim_product": star["dim_product"].select("product_id", "brand"),
+        "dim_user": star["dim_user"].select("user_id", "first_purchase_date").dropna(),
+        "dim_date": star["dim_date"],
+    }
     is_buyer = F.col("first_purchase_date").isNotNull().alias("is_buyer")
-    return with_dimensions(funnel, star).groupBy("day_of_week", "brand", is_buyer).agg(*_totals())
-
-
-def _totals() -> list[Column]:
-    return [F.sum(count).alias(name) for count, name in zip(FUNNEL_COUNTS, TOTALS)]
+    return with_dimensions(funnel, needed).groupBy("day_of_week", "brand", is_buyer).agg(*funnel_totals())

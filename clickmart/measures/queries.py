@@ -54,7 +54,8 @@ def funnel_by_weekday_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_conversion(spark: SparkSession, data_dir: str, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """Each customer segment's conversion against that of the whole shop."""
-    return segments.conversion(typed_events(spark, data_dir), rules)
+    events = typed_events(spark, data_dir)
+    return segments.conversion(facts.funnel_steps(events), facts.rfm_segmentation(events, rules))
 
 
 def segment_brand_mix(spark: SparkSession, data_dir: str, rules: SegmentRules = SegmentRules()) -> DataFrame:

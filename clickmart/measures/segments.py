@@ -6,35 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.config import SegmentRules
-from clickmart.functions.events import count_type, has_time, of_type
+from clickmart.functions.events import has_time
 from clickmart.functions.times import utc_date, utc_month
-from clickmart.gold.facts import VIP, buyer_totals, customer_segment, latest_date, purchases, rfm_segmentation
-from clickmart.measures.funnel import TOTALS, step_rates
+from clickmart.gold.facts import VIP, current_buyers, customer_segment, purchases, rfm_segmentation
+from clickmart.measures.funnel import TOTALS, funnel_totals, step_rates
 from clickmart.operators.ranking import global_rank, top_k
-from clickmart.schemas import CART, PURCHASE, VIEW
 
 VISITOR = "Visitor"
 NO_SEGMENT = "None"
 
 
-def conversion(events: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """Funnel totals and rates per segment; users who never bought are "Visitor".
+def conversion(funnel: DataFrame, segments: DataFrame) -> DataFrame:
+    """Totals and rates of the funnel fact for each segment of the segment fact; users in none are "Visitor".
 
     ``lift`` is the segment's cart-to-order rate over that of the whole shop.
     """
-    per_user = events.groupBy("user_id").agg(
-        *(count_type(event_type).alias(name) for event_type, name in zip((VIEW, CART, PURCHASE), TOTALS)),
-        F.max(of_type(PURCHASE, "event_time")).alias("last_purchase"),
-        F.count_distinct(of_type(PURCHASE, "user_session")).alias("frequency"),
-        F.sum(of_type(PURCHASE, "price")).alias("monetary"),
-    )
-    segment = F.when(F.col("purchases") > 0, customer_segment(rules)).otherwise(VISITOR)
     rates = step_rates()
     all_five_segments = Window.partitionBy()
     shop_rate = F.try_divide(F.sum("purchases").over(all_five_segments), F.sum("carts").over(all_five_segments))
     return (
-        per_user.withColumn("recency", F.datediff(latest_date(events), utc_date("last_purchase")))
-        .groupBy(segment.alias("customer_segment"))
+        funnel.groupBy("user_id")
+        .agg(*funnel_totals())
+        .join(segments, "user_id", "left")
+        .groupBy(F.coalesce("customer_segment", F.lit(VISITOR)).alias("customer_segment"))
         .agg(F.count("*").alias("users"), *(F.sum(name).alias(name) for name in TOTALS))
         .withColumns({name: rates[name] for name in ("view_to_order", "cart_to_order")})
         .withColumn("lift", F.try_divide("cart_to_order", shop_rate))
@@ -58,7 +52,7 @@ def brand_mix(events: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFr
 
 def ranked_vips(events: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """The VIP buyers, ranked by spend, with the size of their orders and the brand they buy most items of."""
-    vips = buyer_totals(events, latest_date(events)).where(customer_segment(rules) == VIP)
+    vips = current_buyers(events).where(customer_segment(rules) == VIP)
     brands = purchases(events).groupBy("user_id", F.col("brand").alias("top_brand")).count()
     favourites = top_k(brands, ["user_id"], [F.desc("count"), "top_brand"], 1)
     leads = vips.join(favourites, "user_id").select(

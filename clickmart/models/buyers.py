@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickmart.config import SegmentRules
 from clickmart.functions.events import has_time, is_type
 from clickmart.functions.times import utc_date
-from clickmart.gold.facts import buyer_totals, latest_date
+from clickmart.gold.facts import current_buyers, latest_date
 from clickmart.models.classifier import fit_probability
 from clickmart.schemas import CART, PURCHASE
 from clickmart.session import run_together
@@ -28,7 +28,7 @@ def clusters(events: DataFrame, count: int = 4, seed: int = 1) -> DataFrame:
 
     Frequency and spend are taken as logarithms, or a few wholesalers would be the only thing to see.
     """
-    buyers = materialize(buyer_totals(events.where(has_time()), latest_date(events)).select("user_id", *RFM))
+    buyers = materialize(current_buyers(events.where(has_time())).select("user_id", *RFM))
     if buyers.isEmpty():
         return buyers.withColumn("cluster_id", F.lit(0))
     figures = F.array("recency", F.log1p("frequency"), F.log1p(F.greatest("monetary", F.lit(0))))

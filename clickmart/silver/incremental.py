@@ -20,11 +20,14 @@ from clickmart.operators.joins import screen
 from clickmart.schemas import EVENT_KEY, SILVER_COLUMNS, SILVER_EVENT, SILVER_TABLE
 from clickmart.silver import blacklists
 from clickmart.silver.cleaning import valid_events
+from clickmart.sources.files import Files
 from clickmart.sources.merge import finish_interrupted_merge, merge_into
 from clickmart.sources.streams import Batch, drain, start_batches
 from clickmart.sources.tables import Lakehouse, Table, partition_values
 from clickmart.workspace import materialize, temporary_folder
 
+_RUNS = "_silver_runs"
+
 
 def dated_silver_table(lake: Lakehouse) -> Table:
     """Silver by event date, with the number of the run that stored each row."""
@@ -32,7 +35,7 @@ def dated_silver_table(lake: Lakehouse) -> Table:
 
 
 def list_history_table(lake: Lakehouse) -> Table:
-    """Every blacklist entry that a run has applied."""
+    """Every blacklist entry that was ever applied, as it stood in the first run that did."""
     return lake.table("blacklist_history", f"{blacklists.LIST_ENTRY}, run_no int")
 
 
@@ -42,8 +45,8 @@ def activity_table(lake: Lakehouse) -> Table:
 
 
 def next_run_no(spark: SparkSession, lake: Lakehouse) -> int:
-    """The number after that of the last run that stored a row."""
-    return (dated_silver_table(lake).read(spark).agg(F.max("run_no")).first()[0] or 0) + 1
+    """The number after that of the last run. Each leaves a folder of that name, which spares a scan of Silver."""
+    return max(map(int, Files(spark).names_in(lake.folder(_RUNS))), default=0) + 1
 
 
 def append_run(
@@ -122,7 +125,7 @@ def repair_silver(
             added = changes.where(F.col("change_kind") == "insert").drop("change_kind")
             return blacklists.without_listed(stored, listed).unionByName(added)
 
-        _remember(listed, lake, run_no)
+        _record_run(listed, lake, run_no)
         merge_into(spark, silver, apply, partition_values(changes, "event_date"))
     return changes
 
@@ -135,12 +138,16 @@ def _append_unseen(raw: DataFrame, entries: DataFrame, lake: Lakehouse, run_no:
     silver = dated_silver_table(lake)
     lake.claim(raw.sparkSession, "silver", "incremental")
     finish_interrupted_merge(raw.sparkSession, silver)
-    _remember(entries, lake, run_no)
+    _record_run(entries, lake, run_no)
     silver.append(_unseen(blacklists.without_listed(raw, entries), raw, silver, run_no))
 
 
-def _remember(entries: DataFrame, lake: Lakehouse, run_no: int) -> None:
-    list_history_table(lake).append(entries.withColumn("run_no", F.lit(run_no)))
+def _record_run(entries: DataFrame, lake: Lakehouse, run_no: int) -> None:
+    """Note the run and its blacklist ``entries`` before it changes Silver, so that a repair can undo them."""
+    spark, history = entries.sparkSession, list_history_table(lake)
+    Files(spark).make_folder(f"{lake.folder(_RUNS)}/{run_no}")
+    first_listed = entries.join(history.read(spark), blacklists.ENTRY_KEY, "left_anti")
+    history.append(first_listed.withColumn("run_no", F.lit(run_no)))
 
 
 def _unseen(passed: DataFrame, raw: DataFrame, silver: Table, run_no: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.csv_lines import event_from_csv, field_count
+from clickmart.functions.csv_lines import field_count, split_fields, unquoted
 from clickmart.schemas import EVENT_FIELDS
 from clickmart.workspace import materialize
 
@@ -17,6 +17,8 @@ from clickmart.workspace import materialize
 TYPICAL_LINE_BYTES = 130
 LINES_PER_PIECE = 100_000
 
+# By default Spark ignores a file that is a week older than the newest, as an export from a backup would be.
+_ANY_AGE = "36500d"
 _PIECE_FOLDER = r"/export=([^/]*)/first_line=(-?\d+)/[^/]*$"
 # Spark names the folder of an empty partition value like that of a null.
 _UNNAMED = "^__HIVE_DEFAULT_PARTITION__$"
@@ -31,9 +33,11 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_exports(spark: SparkSession, folder: str, events_per_batch: int) -> DataFrame:
     """The text of new exports as a stream; pass each micro-batch to ``number_lines``.
 
-    A batch takes whole files up to about ``events_per_batch`` events, or one larger file.
+    A batch takes whole files up to about ``events_per_batch`` events, or one larger file. Each file is read once,
+    so it must be complete when it appears: copy it under a name that starts with a dot, and then rename it.
     """
-    return _text_blocks(spark.readStream.option("maxBytesPerTrigger", events_per_batch * TYPICAL_LINE_BYTES), folder)
+    reader = spark.readStream.options(maxBytesPerTrigger=events_per_batch * TYPICAL_LINE_BYTES, maxFileAge=_ANY_AGE)
+    return _text_blocks(reader, folder)
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
@@ -43,11 +47,13 @@ def number_lines(batch: DataFrame) -> DataFrame:
 
 def export_events(lines: DataFrame) -> DataFrame:
     """The lines that are exactly nine fields, as file_name, line_no and the fields. A blank is "", never null."""
+    values = (unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(EVENT_FIELDS))
+    # Unlike a plain column, a generator is not copied into the filter that follows, so each line is split once.
     return (
         _data_lines(lines)
-        .where(field_count(F.col("line_text")) == len(EVENT_FIELDS))
-        .select("file_name", "line_no", F.inline(F.array(event_from_csv(F.col("line_text")))))
-        .fillna("", list(EVENT_FIELDS))
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+        .where(F.array_size("fields") == len(EVENT_FIELDS))
+        .select("file_name", "line_no", *values)
     )
 
 

@@ -57,6 +57,9 @@ def test_streaming_deployment_from_exports_to_reports(spark, lake, run, deliver,
         run("follow hourly_sales --lake @lake")
     assert_rows(report("reconcile --lake @lake"), [("2024-01", 7, 2, 5), ("2024-02", 1, 1, 0)])
     assert_rows(report("aov --lake @lake"), [(10.0, 2, 5.0)])
+    funnel = report("funnel --lake @lake --by month brand").select("month", "brand", "purchases", "view_to_order")
+    assert_rows(funnel, [(1, "acme", 1, 1.0), (2, "acme", 1, None)])
+    assert_rows(report("conversion --lake @lake").select("customer_segment", "view_to_order"), [("Regular", 2.0)])
     assert_rows(spark.read.parquet(lake.folder("hourly_sales")).select("gmv"), [(2.5,), (7.5,)])
     assert_rows(report("query stream_user_visits --data @lake").select("events"), [(2,), (1,)])
     with pytest.raises(ValueError, match="maintained by"):

@@ -131,6 +131,6 @@ def test_refreshed_star_equals_a_rebuilt_one_row_for_row(spark, lake, awkward, t
     with stopped(upserts, "upsert_users"):
         star.refresh_star(second, 2, lake)
     star.refresh_star(second, 2, lake)
-    refreshed = star.refreshed_star(spark, lake)
+    refreshed = star.stored_star(spark, lake)
     for name, rebuilt in star.build_star(events, Lakehouse(str(tmp_path / "rebuilt"))).items():
         assert_rows(refreshed[name].select(*rebuilt.columns), rows_of(rebuilt))

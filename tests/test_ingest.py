@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from pathlib import Path
 
@@ -70,6 +71,17 @@ def test_missing_exports_folder_is_an_error_and_an_empty_one_is_not(spark, expor
     assert not jobs.publish_exports(spark, str(exports), topic, lake)
 
 
+def test_export_with_an_old_file_time_is_loaded_all_the_same(spark, exports, lake):
+    write_export(exports / "today.csv", [csv_line(raw())])
+    jobs.load_exports(spark, str(exports), lake, run_no=1)
+    write_export(exports / "restored.csv", [csv_line(raw())])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(exports / "restored.csv", (a_year_ago, a_year_ago))
+    jobs.load_exports(spark, str(exports), lake, run_no=2)
+    stored = jobs.export_events_table(lake).read(spark)
+    assert_rows(stored.select("file_name", "run_no"), [("today.csv", 1), ("restored.csv", 2)])
+
+
 def test_lines_keep_their_numbers_in_a_file_that_many_tasks_read(spark, exports, lake):
     write_export(exports / "large.csv", [csv_line(raw(product_id=str(line_no))) for line_no in range(2, 500)])
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"}):

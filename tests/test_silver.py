@@ -171,6 +171,7 @@ def test_repair_equals_a_rebuild_and_touches_only_changed_dates(spark, lake, del
     load_once(spark, lake)
     deliver(*many(100, user_id="turns bot"), raw(user_session="x"))
     load_once(spark, lake)
+    assert incremental.next_run_no(spark, lake) == 3
     bronze = bronze_table(lake).read(spark)
     with changed_folders(jobs.silver_table(lake).path) as changed:
         changes = incremental.repair_silver(bronze, lake, 3)
