@@ -46,6 +46,29 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
+def missing_category_codes(bronze: DataFrame) -> DataFrame:
+    """The category ids that come both with and without a code, and the code that they have most often.
+
+    Cleaning files the ``blank_rows`` under a default category. ``agreement`` is the likely code's share of the
+    ``coded_rows``, and tells how safely it could be filled in instead. Ties go to the smallest code.
+    """
+    rows, code = F.col("count"), F.col("code")
+    coded_rows = F.when(code != "", rows)
+    return (
+        bronze.where(F.col("category_id") != "")
+        .groupBy("category_id", F.coalesce("category_code", F.lit("")).alias("code"))
+        .count()
+        .groupBy("category_id")
+        .agg(
+            F.min(F.when(code != "", F.struct((-rows).alias("fewer"), code)))["code"].alias("likely_code"),
+            (F.max(coded_rows) / F.sum(coded_rows)).alias("agreement"),
+            F.sum(coded_rows).alias("coded_rows"),
+            F.sum(F.when(code == "", rows)).alias("blank_rows"),
+        )
+        .dropna(subset=["coded_rows", "blank_rows"])
+    )
+
+
 def repeated_deliveries(bronze: DataFrame) -> DataFrame:
     """The raw events that arrived more than once, letter for letter, and the time from first copy to last."""
     return (

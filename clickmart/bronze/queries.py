@@ -15,6 +15,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(bronze_events(spark, data_dir))
 
 
+def recoverable_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing category codes that other events of the same category id could supply."""
+    return quality.missing_category_codes(bronze_events(spark, data_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events delivered more than once; their spread tells how long deduplication must remember."""
     return quality.repeated_deliveries(bronze_events(spark, data_dir))

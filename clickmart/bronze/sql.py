@@ -91,3 +91,12 @@ WITH {DELIVERIES}
 SELECT CAST(time AS DATE) AS event_date, count(*) AS row_count, count(DISTINCT user_id) AS users,
        max(loaded_at) AS last_loaded_at
 FROM delivery GROUP BY 1"""
+
+LIKELY_CATEGORY_CODES = """
+WITH category AS (
+    SELECT category_id, count(*) FILTER (category_code <> '') AS coded_rows, count(*) - coded_rows AS blank_rows
+    FROM bronze_events WHERE category_id <> '' GROUP BY category_id)
+SELECT category_id, category_code AS likely_code, count(*) / coded_rows AS agreement, coded_rows, blank_rows
+FROM bronze_events JOIN category USING (category_id) WHERE category_code <> '' AND blank_rows > 0
+GROUP BY category_id, category_code, coded_rows, blank_rows
+QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY count(*) DESC, category_code) = 1"""

@@ -138,9 +138,10 @@ def _gold_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _platform(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drain the topic into Bronze, rebuild all layers above it, and print the control totals."""
+    """Drain the topic into Bronze, bring all layers above it up to date, and print the control totals."""
     settings = (_settings(kind, args) for kind in (IngestLimits, BlacklistRules, SegmentRules))
-    control_totals(run_platform(spark, _topic(args), _lake(args), *settings)).show(truncate=False)
+    star = run_platform(spark, _topic(args), _lake(args), *settings, incremental=args.incremental)
+    control_totals(star).show(truncate=False)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -223,7 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     job("silver-repair", _silver_repair, settings=[BlacklistRules])
     job("gold-rebuild", _gold_rebuild, settings=[SegmentRules])
     job("gold-refresh", _gold_refresh, "--every", settings=[SegmentRules])
-    job("platform", _platform, "--topic", "--kafka", settings=[IngestLimits, BlacklistRules, SegmentRules])
+    platform = job("platform", _platform, "--topic", "--kafka", settings=[IngestLimits, BlacklistRules, SegmentRules])
+    platform.add_argument("--incremental", action="store_true", help="take only new rows instead of rebuilding")
     job("follow", _follow, "--every").add_argument("table", choices=LIVE_TABLES)
     job("dedup", _dedup, "--every")
     job("compact", _compact).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, metavar="N")

@@ -1,16 +1,22 @@
-"""The whole way from the topic to the star schema."""
+"""The whole way from the topic to the star schema.
+
+Bronze takes each message once and all else is derived from Bronze, so the cure for a failure at any point is to
+run the same entry point again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import BlacklistRules, IngestLimits, SegmentRules
-from clickmart.gold.star import Star, build_star
+from clickmart.gold.star import Star, build_star, start_star_refresh, stored_star
 from clickmart.ingest.jobs import bronze_table, drain_topic_to_bronze
-from clickmart.silver.jobs import rebuild_silver
+from clickmart.silver.jobs import appended_events, rebuild_silver, stream_silver
 from clickmart.silver.reports import reconcile
+from clickmart.sources.streams import drain
 from clickmart.sources.tables import Lakehouse
 from clickmart.sources.topic import Topic
+from clickmart.streaming.blacklists import update_blacklists
 
 
 def run_platform(
@@ -20,16 +26,32 @@ def run_platform(
     limits: IngestLimits = IngestLimits(),
     blacklist_rules: BlacklistRules = BlacklistRules(),
     segment_rules: SegmentRules = SegmentRules(),
+    incremental: bool = False,
 ) -> Star:
-    """Append new messages to Bronze, rebuild the layers above it, and return the Gold tables by name.
-
-    Bronze takes each message once and all else is derived from Bronze, so the cure for a failure at any
-    point is to run this again.
-    """
+    """Append new messages to Bronze, rebuild or refresh the layers above it, and return the Gold tables by name."""
     drain_topic_to_bronze(spark, topic, lake, limits)
+    if incremental:
+        return refresh_layers(spark, lake, blacklist_rules, segment_rules)
     return rebuild_layers(bronze_table(lake).read(spark), lake, blacklist_rules, segment_rules)
 
 
+def refresh_layers(
+    spark: SparkSession,
+    lake: Lakehouse,
+    blacklist_rules: BlacklistRules = BlacklistRules(),
+    segment_rules: SegmentRules = SegmentRules(),
+) -> Star:
+    """Take only what is new in Bronze through the blacklists and Silver into the star schema.
+
+    Unlike a rebuild, this leaves earlier events as they were judged when they came.
+    """
+    bronze = bronze_table(lake)
+    entries = update_blacklists(bronze.stream(spark), lake, blacklist_rules)
+    stream_silver(bronze.stream(spark), entries, bronze.read(spark), lake)
+    drain(start_star_refresh(appended_events(spark, lake), lake, segment_rules))
+    return stored_star(spark, lake)
+
+
 def rebuild_layers(
     bronze: DataFrame,
     lake: Lakehouse,

@@ -21,21 +21,21 @@ LIST_ENTRY = "list_name string, listed_key string, measure double"
 ENTRY_KEY = ["list_name", "listed_key"]
 
 ACTIVITY_COUNTS = ("events", "count_carts", "count_views", "count_purchases")
+JUDGED_COUNTS = (*ACTIVITY_COUNTS, "sessions")
 ACTIVITY = ", ".join(["user_id string", "user_session string", *(f"{name} bigint" for name in ACTIVITY_COUNTS)])
 
 
-def activity(bronze: DataFrame) -> DataFrame:
-    """What each raw row adds to the counts that the lists are judged on."""
+def activity(bronze: DataFrame, *carried: str) -> DataFrame:
+    """What each raw row adds to the counts that the lists are judged on, beside the ``carried`` columns."""
     counted = (has_time(), is_type(CART), is_type(VIEW), is_type(PURCHASE))
-    return bronze.select(
-        "user_id", "user_session", *(flag.cast("bigint").alias(name) for name, flag in zip(ACTIVITY_COUNTS, counted))
-    )
+    counts = (flag.cast("bigint").alias(name) for name, flag in zip(ACTIVITY_COUNTS, counted))
+    return bronze.select("user_id", "user_session", *carried, *counts)
 
 
-def session_activity(bronze: DataFrame) -> DataFrame:
-    """The ``activity`` summed per user and session: far fewer rows, which lead to the same verdicts."""
+def session_activity(bronze: DataFrame, *by: str) -> DataFrame:
+    """The ``activity`` summed per user, session and ``by``: far fewer rows, which lead to the same verdicts."""
     sums = (F.sum(name).alias(name) for name in ACTIVITY_COUNTS)
-    return activity(bronze).groupBy("user_id", "user_session").agg(*sums)
+    return activity(bronze, *by).groupBy("user_id", "user_session", *by).agg(*sums)
 
 
 def is_bot(clicks_per_session: Column, rules: BlacklistRules) -> Column:
@@ -88,14 +88,16 @@ def verdicts(keyed_counts: DataFrame, rules: BlacklistRules) -> DataFrame:
 
     ``keyed_counts`` are rows of ``under_both_keys``, among which ``sessions`` counts each session of a user once.
     """
+    totals = keyed_counts.groupBy(*ENTRY_KEY).agg(*(F.sum(name).alias(name) for name in JUDGED_COUNTS))
+    return totals.select(*ENTRY_KEY, offending_measure(rules).alias("measure"))
+
+
+def offending_measure(rules: BlacklistRules) -> Column:
+    """From a key's ``JUDGED_COUNTS``: a bot's events per session, a spam session's carts, and else null."""
     clicks_per_session = F.try_divide("events", "sessions")
     bot_measure = F.when(is_bot(clicks_per_session, rules), clicks_per_session)
     spam_measure = F.when(is_spam(rules), F.col("count_carts"))
-    return (
-        keyed_counts.groupBy(*ENTRY_KEY)
-        .agg(*(F.sum(name).alias(name) for name in (*ACTIVITY_COUNTS, "sessions")))
-        .select(*ENTRY_KEY, F.when(F.col("list_name") == BOT, bot_measure).otherwise(spam_measure).alias("measure"))
-    )
+    return F.when(F.col("list_name") == BOT, bot_measure).otherwise(spam_measure)
 
 
 def as_entries(bot_rows: DataFrame, spam_rows: DataFrame) -> DataFrame:

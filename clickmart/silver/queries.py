@@ -38,6 +38,11 @@ def blacklist_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.limit_sweep(archive.bronze_events(spark, data_dir))
 
 
+def blacklist_changes(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
+    """Show when each user and session came onto or off a blacklist, which tells how often Silver needs repair."""
+    return reports.list_changes(archive.bronze_events(spark, data_dir), rules)
+
+
 def silver_rebuild(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
     """Rebuild Silver from all raw events, so that it no longer depends on the order in which they came."""
     return jobs.rebuild_silver(archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark), rules)

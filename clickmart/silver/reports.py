@@ -10,10 +10,21 @@ from pyspark.sql import functions as F
 from clickmart.config import BlacklistRules
 from clickmart.functions.events import sum_or_zero
 from clickmart.functions.money import parse_price
-from clickmart.functions.times import month_label, parse_event_time, utc_month
+from clickmart.functions.times import month_label, parse_event_time, utc_date, utc_month
 from clickmart.operators.joins import screen, sparse_join
 from clickmart.schemas import EVENT_KEY
-from clickmart.silver.blacklists import BOT, LISTED_COLUMN, SPAM, flag_listed, list_entries
+from clickmart.silver.blacklists import (
+    BOT,
+    ENTRY_KEY,
+    JUDGED_COUNTS,
+    LISTED_COLUMN,
+    SPAM,
+    flag_listed,
+    list_entries,
+    offending_measure,
+    session_activity,
+    under_both_keys,
+)
 from clickmart.silver.cleaning import defects, typed_columns
 from clickmart.workspace import materialize
 
@@ -89,6 +100,31 @@ def limit_sweep(
     return sweep(BOT).union(sweep(SPAM)).withColumn("row_share", share)
 
 
+def list_changes(bronze: DataFrame, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
+    """The load dates on which each key was "listed" or "cleared", judged on all rows loaded by the end of that date.
+
+    ``earlier_events`` are the key's events from before that date, which an incremental load has already judged.
+    The windows run on one row per day, so the calendar bounds them however busy a key is.
+    """
+    is_first_day = F.col("load_date") == F.min("load_date").over(Window.partitionBy("user_id", "user_session"))
+    days = session_activity(bronze.withColumn("load_date", utc_date("loaded_at")), "load_date").withColumn(
+        "sessions", (is_first_day & F.isnotnull("user_session")).cast("bigint")
+    )
+    so_far, is_listed = Window.partitionBy(*ENTRY_KEY).orderBy("load_date"), F.isnotnull("measure")
+    return (
+        under_both_keys(days)
+        .groupBy(*ENTRY_KEY, "load_date")
+        .agg(*(F.sum(name).alias(name) for name in JUDGED_COUNTS))
+        .withColumns({name: F.sum(name).over(so_far) for name in JUDGED_COUNTS})
+        .withColumn("measure", offending_measure(rules))
+        .withColumn("earlier_events", F.lag("events", 1, 0).over(so_far))
+        .withColumn("was_listed", F.lag(is_listed, 1, False).over(so_far))
+        .where(is_listed != F.col("was_listed"))
+        .withColumn("change_kind", F.when(is_listed, "listed").otherwise("cleared"))
+        .select(*ENTRY_KEY, "load_date", "change_kind", "measure", "earlier_events")
+    )
+
+
 def removed_rows(bronze: DataFrame, entries: DataFrame) -> DataFrame:
     """The raw rows that do not reach Silver, unchanged, each with the first rule it fails as ``outcome``."""
     rules = {"bot_user": F.col("is_bot"), "spam_session": F.col("is_spam"), **defects(parse_price(F.col("price")))}

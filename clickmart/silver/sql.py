@@ -112,3 +112,19 @@ SELECT c.list_name, limit_value, count(n) AS listed_keys, CAST(coalesce(sum(n),
 FROM (SELECT *, (SELECT count(*) FROM bronze_events) AS all_rows FROM candidate) AS c
 LEFT JOIN holder ON holder.list_name = c.list_name AND measure > limit_value
 GROUP BY c.list_name, limit_value, all_rows"""
+
+LIST_CHANGES = f"""
+WITH delivery AS (SELECT *, CAST({utc("loaded_at")} AS DATE) AS load_date FROM bronze_events),
+standing AS (
+    SELECT DISTINCT 'bot' AS list_name, user_id AS listed_key, load_date, count(event_time) OVER so_far AS events,
+           nullif(greatest(events / nullif(count(DISTINCT user_session) OVER so_far, 0), 100), 100) AS measure
+    FROM delivery WHERE user_id IS NOT NULL WINDOW so_far AS (PARTITION BY user_id ORDER BY load_date)
+    UNION ALL
+    SELECT DISTINCT 'spam', user_session, load_date, count(event_time) OVER to_date,
+           CASE WHEN count(*) FILTER (event_type IN ('view', 'purchase')) OVER to_date = 0
+                THEN nullif(greatest(count(*) FILTER (event_type = 'cart') OVER to_date, 50), 50) END
+    FROM delivery WHERE user_session IS NOT NULL WINDOW to_date AS (PARTITION BY user_session ORDER BY load_date))
+SELECT list_name, listed_key, load_date, if(measure IS NULL, 'cleared', 'listed') AS change_kind, measure,
+       lag(events, 1, 0) OVER by_day AS earlier_events
+FROM standing WINDOW by_day AS (PARTITION BY list_name, listed_key ORDER BY load_date)
+QUALIFY (measure IS NULL) <> (lag(measure) OVER by_day IS NULL)"""

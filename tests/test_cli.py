@@ -99,6 +99,15 @@ def test_platform_gives_the_same_catalog_tables_when_run_again(spark, run, tmp_p
         assert_rows(spark.table("platform.fact_rfm_segmentation"), [("u", 0, 1, 2.5, day(0), "Newbie")])
 
 
+def test_incremental_platform_takes_each_event_once(run, report, tmp_path):
+    for name, session in [("1.csv", "first"), ("2.csv", "second")]:
+        rows = [raw("purchase"), raw("purchase", user_session=session)]
+        write_export(tmp_path / "exports" / name, map(csv_line, rows))
+        run("ingest --lake @lake --exports @exports --topic @topic --inbox @inbox --delay-seconds 0")
+        run("platform --lake @lake --topic @topic --incremental")
+    assert_rows(report("aov --lake @lake"), [(7.5, 3, 2.5)])
+
+
 def test_list_describes_every_query(capsys):
     cli.main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

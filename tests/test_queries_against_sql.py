@@ -41,6 +41,7 @@ STATEMENTS = {
     silver.spam_sessions: silver_sql.SPAM_SESSIONS,
     silver.blacklist_impact: silver_sql.TRAFFIC_PER_CLASS,
     silver.blacklist_limit_sweep: silver_sql.KEYS_PER_LIMIT,
+    silver.blacklist_changes: silver_sql.LIST_CHANGES,
     silver.silver_rebuild: silver_sql.CLEAN_EVENTS,
     silver.silver_stream: silver_sql.CLEAN_EVENTS,
     silver.silver_incremental_runs: silver_sql.CLEAN_EVENTS_BY_RUN,
@@ -74,6 +75,7 @@ STATEMENTS = {
     measures.wholesale_leads: measures_sql.RANKED_VIPS,
     measures.rfm_segment_migration: measures_sql.SEGMENT_MOVES,
     bronze.bronze_column_profile: bronze_sql.COLUMN_PROFILE,
+    bronze.recoverable_categories: bronze_sql.LIKELY_CATEGORY_CODES,
     bronze.duplicate_deliveries: bronze_sql.REPEATED_DELIVERIES,
     bronze.arrival_lateness: bronze_sql.LATENESS_PER_DAY,
     bronze.load_volume_alerts: bronze_sql.VOLUME_PER_LOAD_DATE,
