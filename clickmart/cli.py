@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import fields
@@ -79,6 +80,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in archive_queries().items():
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("clickmart").setLevel(logging.INFO)
     with nullcontext(spark) if spark else build_session(f"clickmart {args.command}") as session:
         args.run(session, args)
 

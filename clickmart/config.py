@@ -35,7 +35,7 @@ class IngestLimits:
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How a scheduled stage is repeated when it fails or overruns; no timeout means no time limit."""
+    """How a scheduled stage is repeated when it fails or overruns; a timeout of 0 or None means no time limit."""
 
     retries: int = 2
     delay_seconds: float = 60

@@ -82,22 +82,20 @@ def stored_star(spark: SparkSession, lake: Lakehouse) -> Star:
 
 def check_keys(star: Star) -> None:
     """Raise ``ValidationError`` unless every key that any table uses occurs exactly once in its dimension."""
-    uses = [
-        rows.select(
-            F.lit(dimension).alias("dimension"),
-            F.col(key).cast("string").alias("key"),
-            F.lit(name == dimension).alias("defines"),
-        )
-        for dimension, key in DIMENSION_KEYS.items()
-        for name, rows in star.items()
-        if key in rows.columns
-    ]
     entries = F.col("entries")
+
+    def faults_of(dimension: str, key: str) -> DataFrame:
+        uses = (rows.select(key, F.lit(name).alias("table")) for name, rows in star.items() if key in rows.columns)
+        return (
+            reduce(DataFrame.union, uses)
+            .groupBy(key)
+            .agg(F.count_if(F.col("table") == dimension).alias("entries"))
+            .where(entries != 1)
+            .select(F.lit(dimension).alias("dimension"), entries)
+        )
+
     faults = (
-        reduce(DataFrame.union, uses)
-        .groupBy("dimension", "key")
-        .agg(F.count_if("defines").alias("entries"))
-        .where(entries != 1)
+        reduce(DataFrame.union, (faults_of(dimension, key) for dimension, key in DIMENSION_KEYS.items()))
         .groupBy("dimension")
         .agg(F.count_if(entries == 0).alias("missing"), F.count_if(entries > 1).alias("repeated"))
         .collect()

@@ -27,7 +27,8 @@ _UNNAMED = "^__HIVE_DEFAULT_PARTITION__$"
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all exports, or any other text files, under ``folder`` as (file_name, line_no, line_text)."""
     # Numbering takes two passes, and a cluster that changes size in between would split the files differently.
-    return _number(materialize(_in_read_order(_text_blocks(spark.read, folder))))
+    lines = materialize(_in_read_order(_text_blocks(spark.read, folder)))
+    return _number(lines, _block_shifts(lines))
 
 
 def stream_exports(spark: SparkSession, folder: str, events_per_batch: int) -> DataFrame:
@@ -42,7 +43,9 @@ def stream_exports(spark: SparkSession, folder: str, events_per_batch: int) -> D
 
 def number_lines(batch: DataFrame) -> DataFrame:
     """A micro-batch of ``stream_exports``, whose splits are fixed, as (file_name, line_no, line_text)."""
-    return _number(_in_read_order(batch))
+    lines = _in_read_order(batch)
+    # One row per file block of a batch, whose size the stream limits.
+    return _number(lines, F.broadcast(_block_shifts(lines)))
 
 
 def export_events(lines: DataFrame) -> DataFrame:
@@ -106,27 +109,23 @@ def _in_read_order(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("read_no", F.monotonically_increasing_id())
 
 
-def _number(lines: DataFrame) -> DataFrame:
-    """Number lines from the line counts of their file's earlier blocks, so that the lines are never shuffled."""
+def _block_shifts(lines: DataFrame) -> DataFrame:
+    """For each file block, what turns a ``read_no`` into a line number, from the line counts of earlier blocks."""
     earlier = Window.partitionBy("path").orderBy("block_start")
     piece_start = F.coalesce(F.regexp_extract("path", _PIECE_FOLDER, 2).try_cast("bigint"), F.lit(1))
-    block_start = piece_start + F.sum("lines").over(earlier) - F.col("lines")
-    blocks = (
+    first_line = piece_start + F.sum("lines").over(earlier) - F.col("lines")
+    return (
         lines.groupBy("path", "block_start")
         .agg(F.min("read_no").alias("first_read"), F.count("*").alias("lines"))
-        .select(
-            "path",
-            "block_start",
-            _file_name(F.col("path")).alias("file_name"),
-            (block_start - F.col("first_read")).alias("shift"),
-        )
-    )
-    # One row per file block: no more than the list of splits that Spark already holds to plan the scan.
-    return lines.join(F.broadcast(blocks), ["path", "block_start"]).select(
-        "file_name", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text"
+        .withColumns({"file_name": _file_name(F.col("path")), "shift": first_line - F.col("first_read")})
     )
 
 
+def _number(lines: DataFrame, block_shifts: DataFrame) -> DataFrame:
+    line_no = (F.col("read_no") + F.col("shift")).alias("line_no")
+    return lines.join(block_shifts, ["path", "block_start"]).select("file_name", line_no, "line_text")
+
+
 def _file_name(uri: Column) -> Column:
     path = _unescape(uri)
     export = F.regexp_replace(F.regexp_extract(path, _PIECE_FOLDER, 1), _UNNAMED, "")

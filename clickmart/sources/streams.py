@@ -5,6 +5,8 @@ A query ends when the available input is done, unless ``every`` names an interva
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -16,6 +18,8 @@ from clickmart.session import default_settings, is_local
 from clickmart.sources.tables import Table
 from clickmart.workspace import materialize, temporary_folder
 
+log = logging.getLogger(__name__)
+
 STREAM_SETTINGS = {
     # State on disk instead of on the heap, so that it may outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +30,7 @@ STREAM_SETTINGS = {
     # No job holds output back for a watermark, so expired state can wait for the next batch with rows.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_POLL_SECONDS = 1
 
 
 class Batch(NamedTuple):
@@ -58,7 +63,9 @@ def start_batches(
     """Pass each micro-batch to ``handle``. The stored position advances only after ``handle`` has returned."""
 
     def identified(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        log.info("Batch %d of %s took %.1f seconds", number, checkpoint, time.monotonic() - started)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(identified)
     return _start(stream.sparkSession, writer, checkpoint, every)
@@ -106,10 +113,12 @@ def start_first_seen(stream: DataFrame, table: Table, checkpoint: str, every: st
 
 def drain(*queries: StreamingQuery, timeout_seconds: float | None = None) -> bool:
     """Wait for the queries to end, and tell whether any found new input. A failure stops them all."""
+    started = time.monotonic()
     try:
-        for query in queries:
-            if query.awaitTermination(timeout_seconds) is False:
-                raise TimeoutError(f"Stream {query.id} was not done after {timeout_seconds} seconds")
+        # Each query is asked in turn, so that the failure of one is noticed while another keeps running.
+        while running := [query.id for query in queries if not query.awaitTermination(_POLL_SECONDS)]:
+            if timeout_seconds and time.monotonic() - started > timeout_seconds:
+                raise TimeoutError(f"Stream {running[0]} was not done after {timeout_seconds} seconds")
         return any(progress.numInputRows for query in queries for progress in query.recentProgress)
     finally:
         for query in queries:

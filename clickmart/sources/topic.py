@@ -42,7 +42,7 @@ class KafkaTopic:
     """
 
     servers: str
-    name: str = "ecommerce_events"
+    name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:

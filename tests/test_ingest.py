@@ -8,7 +8,7 @@ import time
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from clickmart.config import IngestLimits, RetryPolicy
 from clickmart.ingest import jobs
@@ -198,3 +198,14 @@ def test_stage_that_overruns_is_stopped(spark, topic, lake):
     with pytest.raises(TimeoutError):
         drain(query, timeout_seconds=0.5)
     assert not query.isActive
+
+
+def test_failure_of_one_stream_stops_another_that_would_run_forever(spark, topic, lake):
+    def failing(rows, batch):
+        raise OSError("disk full")
+
+    send(spark, topic, [b"{}"])
+    endless = start_batches(topic.stream(spark, 1), lambda rows, batch: None, lake.checkpoint("endless"), "1 second")
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        drain(endless, start_batches(topic.stream(spark, 1), failing, lake.checkpoint("failing")))
+    assert not endless.isActive
