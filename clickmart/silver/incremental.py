@@ -23,7 +23,7 @@ from clickmart.silver.cleaning import valid_events
 from clickmart.sources.files import Files
 from clickmart.sources.merge import finish_interrupted_merge, merge_into
 from clickmart.sources.streams import Batch, drain, start_batches
-from clickmart.sources.tables import Lakehouse, Table, partition_values
+from clickmart.sources.tables import Lakehouse, Table, in_partitions, partition_values
 from clickmart.workspace import materialize, temporary_folder
 
 _RUNS = "_silver_runs"
@@ -170,11 +170,14 @@ def _unseen(passed: DataFrame, raw: DataFrame, silver: Table, run_no: int) -> Da
 def _possible_repeats(raw: DataFrame, silver: Table) -> DataFrame:
     """The stored events that ``raw`` may repeat. A few late rows touch weeks, which must not all be shuffled."""
     spark, fingerprint = raw.sparkSession, F.xxhash64("event_time", "user_id", "product_id")
-    if not silver.stored_partitions(spark):
+    stored_dates = silver.stored_partitions(spark)
+    if not stored_dates:
         return silver.read(spark)
     arrivals = raw.withColumn("event_time", parse_event_time(F.col("event_time"))).select(
         utc_date("event_time").alias("event_date"), fingerprint.alias("fingerprint")
     )
-    stored = silver.read_partitions(spark, partition_values(arrivals, "event_date"))
-    suspects, _ = screen(stored.withColumn("fingerprint", fingerprint), {"fingerprint": arrivals})
+    touched = stored_dates.intersection(partition_values(arrivals, "event_date"))
+    latecomers = arrivals.where(in_partitions("event_date", touched))
+    stored = silver.read_partitions(spark, touched).withColumn("fingerprint", fingerprint)
+    suspects, _ = screen(stored, {"fingerprint": latecomers})
     return suspects

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.csv_lines import field_count, split_fields, unquoted
 from clickmart.schemas import EVENT_FIELDS
+from clickmart.sources.tables import FILES_OF_ANY_AGE
 from clickmart.workspace import materialize
 
 # Turns a limit in events into the limit in bytes that Spark's file source understands.
 TYPICAL_LINE_BYTES = 130
 LINES_PER_PIECE = 100_000
 
-# By default Spark ignores a file that is a week older than the newest, as an export from a backup would be.
-_ANY_AGE = "36500d"
 _PIECE_FOLDER = r"/export=([^/]*)/first_line=(-?\d+)/[^/]*$"
 # Spark names the folder of an empty partition value like that of a null.
 _UNNAMED = "^__HIVE_DEFAULT_PARTITION__$"
@@ -37,7 +36,7 @@ def stream_exports(spark: SparkSession, folder: str, events_per_batch: int) -> D
     A batch takes whole files up to about ``events_per_batch`` events, or one larger file. Each file is read once,
     so it must be complete when it appears: copy it under a name that starts with a dot, and then rename it.
     """
-    reader = spark.readStream.options(maxBytesPerTrigger=events_per_batch * TYPICAL_LINE_BYTES, maxFileAge=_ANY_AGE)
+    reader = spark.readStream.options(maxBytesPerTrigger=events_per_batch * TYPICAL_LINE_BYTES, **FILES_OF_ANY_AGE)
     return _text_blocks(reader, folder)
 
 

@@ -49,7 +49,7 @@ class Files:
         finally:
             stream.close()
 
-    def write_note(self, location: str, text: str = "") -> None:
+    def write_note(self, location: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{location}.{uuid.uuid4().hex}"
         system, path = self.resolve(draft)

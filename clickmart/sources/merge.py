@@ -44,11 +44,12 @@ def merge_into(
 def finish_interrupted_merge(spark: SparkSession, table: Table) -> Batch | None:
     """Publish rows that were staged for ``table`` and left behind. Returns the last merged micro-batch."""
     files, staging = Files(spark), _staging(table).path
-    text = files.read_note(f"{staging}/_STAGED")
+    published = files.read_note(f"{staging}/_PUBLISHED")
+    text = published or files.read_note(f"{staging}/_STAGED")
     if text is None:
         return None
     note = json.loads(text)
-    if not files.exists(f"{staging}/_PUBLISHED"):
+    if not published:
         _publish(spark, table, note["partitions"])
     return Batch(*note["batch"]) if note["batch"] else None
 
@@ -61,7 +62,7 @@ def _publish(spark: SparkSession, table: Table, partitions: Sequence[str | None]
     else:
         table.empty_partitions(spark, set(partitions) - set(partition_values(rows, table.partition_by[0])))
         table.replace_partitions(rows)
-    Files(spark).write_note(f"{staging.path}/_PUBLISHED")
+    Files(spark).move(f"{staging.path}/_STAGED", f"{staging.path}/_PUBLISHED")
 
 
 def _staging(table: Table) -> Table:

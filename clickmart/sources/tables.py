@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmart.session import default_settings
@@ -14,6 +16,8 @@ from clickmart.workspace import SPLITTABLE, new_folder
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# By default a stream ignores files that are a week older than its newest, as those from a backup would be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 # A few rows for many dates cost by the file, not by the byte, so they too are worth sharing between tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
@@ -58,7 +62,7 @@ class Table:
         """The table as a stream that delivers each file once. ``options`` are those of Spark's file source."""
         Files(spark).make_folder(self.path)
         schema = self.schema or self.read(spark).schema
-        return self._configure(spark.readStream).schema(schema).options(**options).load(self.path)
+        return self._configure(spark.readStream).schema(schema).load(self.path, **FILES_OF_ANY_AGE, **options)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return the stored rows."""
@@ -68,7 +72,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Calling this twice adds them twice."""
-        self._save(rows, self.path, "append")
+        # All jobs are attempt 0 by default, and would commit the files that a killed one left under that number.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._save(rows, self.path, "append", **own_attempt)
         self.register(rows)
 
     def append_once(self, rows: DataFrame, batch_name: str) -> bool:
@@ -189,3 +195,9 @@ def partition_values(rows: DataFrame, column: str) -> list[str | None]:
     """The distinct dates of ``column`` as they appear in folder names. The calendar bounds their number."""
     dates = rows.select(column).distinct()
     return [row[0] for row in dates.select(dates[column].cast("string")).collect()]
+
+
+def in_partitions(column: str, values: Collection[str | None]) -> Column:
+    """Whether the date ``column`` is one of these ``partition_values``."""
+    is_named = F.col(column).isin([F.lit(value).cast("date") for value in values if value])
+    return is_named | F.col(column).isNull() if None in values else is_named

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.config import BlacklistRules
-from clickmart.silver.blacklists import ACTIVITY, BOT, ENTRY_KEY, session_activity, under_both_keys, verdicts
-from clickmart.silver.jobs import blacklist_table
+from clickmart.silver.blacklists import (
+    ACTIVITY,
+    BOT,
+    ENTRY_KEY,
+    LIST_ENTRY,
+    session_activity,
+    under_both_keys,
+    verdicts,
+)
 from clickmart.sources.merge import merge_into
 from clickmart.sources.streams import Batch, drain, start_batches, start_updates
 from clickmart.sources.tables import Lakehouse, Table
@@ -23,6 +30,11 @@ def watched_activity_table(lake: Lakehouse) -> Table:
     return lake.table("watched_activity", ACTIVITY)
 
 
+def watched_lists_table(lake: Lakehouse) -> Table:
+    """The current entries of both lists. After a change of the limits, a key is judged anew with its next event."""
+    return lake.table("watched_blacklist", LIST_ENTRY)
+
+
 def start_activity_sums(bronze: DataFrame, lake: Lakehouse, every: str | None = None) -> StreamingQuery:
     """Append the counts of each batch of raw rows, per user and session, for the watch to follow."""
 
@@ -57,7 +69,7 @@ def start_blacklist_watch(
         def merge(stored: DataFrame) -> DataFrame:
             return stored.join(changed, ENTRY_KEY, "left_anti").unionByName(changed.dropna(subset=["measure"]))
 
-        merge_into(changed.sparkSession, blacklist_table(lake), merge)
+        merge_into(changed.sparkSession, watched_lists_table(lake), merge)
 
     activity = watched_activity_table(lake).stream(spark)
     return start_updates(running_verdicts(activity, rules), store, lake.checkpoint("blacklist_watch"), every)
@@ -67,4 +79,4 @@ def update_blacklists(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules
     """Run both queries over what is new in the stream ``bronze``, and return the stored entries."""
     drain(start_activity_sums(bronze, lake))
     drain(start_blacklist_watch(bronze.sparkSession, lake, rules))
-    return blacklist_table(lake).read(bronze.sparkSession)
+    return watched_lists_table(lake).read(bronze.sparkSession)

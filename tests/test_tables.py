@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -49,6 +50,14 @@ def test_partitions_are_read_alone(spark, dated):
     assert len(rows.inputFiles()) == 2
 
 
+def test_append_does_not_commit_what_a_killed_job_left_behind(spark, dated):
+    leftovers = Path(dated.path, "_temporary/0/task_of_a_killed_job/date=2024-01-01")
+    leftovers.mkdir(parents=True)
+    shutil.copy(min(data_files(dated.path)), leftovers / "part-left-behind.parquet")
+    dated.append(frame(spark, [(4, day(0))], COUNTS))
+    assert_rows(dated.read(spark), [*STORED, (4, day(0))])
+
+
 def test_batch_is_appended_once_and_only_whole(spark, lake):
     table, rows = lake.table("counts", COUNTS), frame(spark, STORED, COUNTS)
     with stopped(Files, "move"):
@@ -89,6 +98,15 @@ def test_merge_counts_once_wherever_it_was_stopped(spark, dated, owner, step, af
     assert_rows(dated.read(spark), [(11, day(0)), (2, day(1)), (23, None)])
 
 
+def test_staging_folder_that_was_half_cleared_is_not_published_again(spark, dated):
+    merge_into(spark, dated, plus_ten)
+    staging = Path(f"{dated.path}.staging")
+    for file in (*data_files(staging), staging / "_PUBLISHED"):
+        file.unlink()
+    merge_into(spark, dated, plus_ten)
+    assert_rows(dated.read(spark), [(n + 20, date) for n, date in STORED])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_tables_are_kept_current_in_the_catalog(spark, lake, file_format):
     database = f"shop_{file_format}"
