@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from clickmart import cli
@@ -112,3 +115,8 @@ def test_list_describes_every_query(capsys):
     cli.main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(cli.archive_queries())
+
+
+def test_catalogue_names_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"\*\*`(\w+)`\*\*", catalogue)) == sorted(cli.archive_queries())
