@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from clickmart.analytics.sessions import traceable
 from clickmart.functions.events import sum_or_zero
-from clickmart.functions.times import HOUR, seconds_between, time_slot
+from clickmart.functions.times import seconds_between
 from clickmart.operators.graphs import propagate
 from clickmart.operators.joins import lookup_join
-from clickmart.operators.sequences import with_next
+from clickmart.operators.sequences import time_chunk, with_next
 from clickmart.schemas import CART, PURCHASE, REMOVE, VIEW
 from clickmart.workspace import materialize
 
@@ -137,7 +137,7 @@ def _steps(events: DataFrame, ties: Sequence[str], carry: Sequence[str] = ()) ->
     """Each session's events by time and ``ties``, with what follows. Equal events become one with a ``count``."""
     order = ["event_time", *ties]
     distinct = events.groupBy("user_session", *order, *carry).count()
-    return with_next(distinct, ["user_session"], order, time_slot("event_time", HOUR))
+    return with_next(distinct, ["user_session"], order, time_chunk("event_time"))
 
 
 def _product_node(product: str) -> Column:

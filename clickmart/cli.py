@@ -55,10 +55,12 @@ SHARED_OPTIONS = {
     "--exports": {"required": True, "help": "the folder that CSV exports are dropped into"},
     "--topic": {"required": True, "help": "a folder, or with --kafka the name of a topic"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
+    "--kafka-option": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")},
     "--inbox": {"required": True, "help": "the folder of the JSON-lines files"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look for new rows this often, such as '1 minute'"},
     "--output": {"help": "a new folder for the whole result; without it, the first rows are printed"},
 }
+TOPIC_OPTIONS = ("--topic", "--kafka", "--kafka-option")
 SHOWN_ROWS = 100
 
 
@@ -217,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(flag, type=number, default=setting.default, metavar="N", help="default: %(default)s")
         return added
 
-    job("ingest", _ingest, "--exports", "--topic", "--kafka", "--inbox", settings=[IngestLimits, RetryPolicy])
+    job("ingest", _ingest, "--exports", *TOPIC_OPTIONS, "--inbox", settings=[IngestLimits, RetryPolicy])
     job("bronze", _bronze, "--inbox", settings=[IngestLimits])
     job("silver-rebuild", _silver_rebuild, settings=[BlacklistRules])
     stream = job("silver-stream", _silver_stream, settings=[BlacklistRules])
@@ -227,12 +229,12 @@ def _parser() -> argparse.ArgumentParser:
     job("silver-repair", _silver_repair, settings=[BlacklistRules])
     job("gold-rebuild", _gold_rebuild, settings=[SegmentRules])
     job("gold-refresh", _gold_refresh, "--every", settings=[SegmentRules])
-    platform = job("platform", _platform, "--topic", "--kafka", settings=[IngestLimits, BlacklistRules, SegmentRules])
+    platform = job("platform", _platform, *TOPIC_OPTIONS, settings=[IngestLimits, BlacklistRules, SegmentRules])
     platform.add_argument("--incremental", action="store_true", help="take only new rows instead of rebuilding")
     job("follow", _follow, "--every").add_argument("table", choices=LIVE_TABLES)
     job("dedup", _dedup, "--every")
     job("compact", _compact).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, metavar="N")
-    command("archive", _archive, "--lake", "--exports", "--topic", "--kafka", "--inbox")
+    command("archive", _archive, "--lake", "--exports", *TOPIC_OPTIONS, "--inbox")
     job("reconcile", _reconcile, "--output")
     job("aov", _aov, "--output").add_argument("--by", nargs="+", default=[], choices=[*DRILL_PATH, "date_key"])
     job("funnel", _funnel, "--output").add_argument("--by", nargs="+", default=[], help="columns of any dimensions")
@@ -254,7 +256,7 @@ def _lake(args: argparse.Namespace) -> Lakehouse:
 
 
 def _topic(args: argparse.Namespace) -> Topic:
-    return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+    return KafkaTopic(args.kafka, args.topic, dict(args.kafka_option)) if args.kafka else FolderTopic(args.topic)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

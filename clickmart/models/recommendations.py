@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.events import has_time
-from clickmart.functions.times import HOUR, time_slot
 from clickmart.operators.joins import lookup_join
 from clickmart.operators.ranking import global_rank, top_k
-from clickmart.operators.sequences import with_next
+from clickmart.operators.sequences import time_chunk, with_next
 from clickmart.schemas import CART, PURCHASE
 from clickmart.session import shuffle_partitions
 from clickmart.workspace import materialize
@@ -67,7 +66,7 @@ def _likeness(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
     earlier, later = F.col("product_id"), F.col("next.product_id")
     both_ways = (F.struct(a.alias("product_id"), b.alias("other")) for a, b in ((earlier, later), (later, earlier)))
     successions = (
-        with_next(owned, ["user_id"], ["since", "product_id"], time_slot("since", HOUR))
+        with_next(owned, ["user_id"], ["since", "product_id"], time_chunk("since"))
         .where(later.isNotNull())
         .select(F.inline(F.array(*both_ways)))
         .groupBy("product_id", "other")

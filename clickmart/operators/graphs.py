@@ -22,17 +22,21 @@ def propagate(links: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     """
     with temporary_folder(links.sparkSession, "propagate") as folder:
         links = materialize(links.withColumnRenamed("source", "node"), folder)
-        hubs = HotKeys.of(links, "node")
-        values = start
-        for step in range(steps):
-            if step % STEPS_PER_PLAN == 0:
+        nodes = links.select("target").union(start.select("node")).distinct()
+        hubs = None if fits_broadcast(nodes.withColumn("value", F.lit(0.0))) else HotKeys.of(links, "node")
+
+        def with_links(values: DataFrame) -> DataFrame:
+            """Either way, the steps of one plan share a single shuffle of the links, and none of them sorts."""
+            if hubs:
+                return hubs.join(links, values.hint("shuffle_hash"))
+            # The nodes are few, and so are the links that can meet at one target.
+            return links.repartition("target").join(F.broadcast(values), "node")
+
+        values, received = start, F.sum(F.col("weight") * F.col("value")).alias("value")
+        for step in range(1, steps + 1):
+            values = with_links(values).groupBy(F.col("target").alias("node")).agg(received)
+            if step % STEPS_PER_PLAN == 0 and step < steps:
                 values = materialize(values, folder)
-            # A hash join spares the links, whose shuffle the steps of one plan share, a sort in every step.
-            values = (
-                hubs.join(links, values.hint("shuffle_hash"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
-            )
         return materialize(values)
 
 

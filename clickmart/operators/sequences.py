@@ -1,7 +1,7 @@
 """Order-dependent steps within a key, for keys whose rows are too many for one task.
 
-The caller supplies a ``chunk`` expression that never falls as the order rises, such as the hour of a
-time. Each chunk is handled alone, and only a row or two per chunk meet to link the chunks of a key.
+The caller supplies a ``chunk`` expression that never falls as the order rises, such as the
+``time_chunk``. Each chunk is handled alone, and only a row or two per chunk meet to link the chunks of a key.
 """
 
 from __future__ import annotations
@@ -11,6 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.functions.times import time_slot
+
+# Short enough to spread a key over 50,000 tasks a year, and long enough to hold most ordinary sessions whole.
+CHUNK_SECONDS = 600
+
+
+def time_chunk(instant: Column | str) -> Column:
+    """The chunk of rows that are ordered by ``instant``."""
+    return time_slot(instant, CHUNK_SECONDS)
+
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column) -> DataFrame:
     """Add ``is_first``, and ``next``: the ``order`` columns of the key's following row, null on its last.

@@ -38,25 +38,26 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    A replayed batch is sent again; the Silver load removes the repeats.
+    ``options`` go to the connector as they are. A replayed batch is sent again; the Silver load removes the repeats.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self._connection(), topic=self.name).mode("append").save()
+        records.write.format(self.connector).options(**self._connection(), topic=self.name).mode("append").save()
 
     def stream(self, spark: SparkSession, records_per_batch: int) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(
+        reader = spark.readStream.format(self.connector).options(
             subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=records_per_batch
         )
         return from_kafka_layout(reader.options(**self._connection()).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_layout(spark.read.format("kafka").options(**self._connection(), subscribe=self.name).load())
+        return from_kafka_layout(spark.read.load(format=self.connector, subscribe=self.name, **self._connection()))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

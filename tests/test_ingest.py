@@ -8,6 +8,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from clickmart.config import IngestLimits, RetryPolicy
@@ -18,7 +19,8 @@ from clickmart.session import default_settings
 from clickmart.sources.exports import read_numbered_lines, write_exports
 from clickmart.sources.streams import drain, start_batches
 from clickmart.sources.tables import Table
-from clickmart.sources.topic import FolderTopic, from_kafka_layout
+from clickmart.sources.topic import FolderTopic, KafkaTopic
+from tests import broker
 from tests.compare import assert_rows, rows_of
 from tests.failures import data_files, stopped
 from tests.rows import START, csv_line, frame, raw, write_export
@@ -156,11 +158,17 @@ def test_bronze_takes_each_inbox_file_once_and_unchanged(spark, inbox, lake):
     assert_rows(bronze.select("brand", "price"), [(" A ", "1"), (" A ", "1"), (None, None), ("", None)])
 
 
-def test_kafka_rows_become_topic_records(spark):
-    layout = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    records = from_kafka_layout(frame(spark, [(b"u", b"{}", "events", 2, 1 << 40, START)], layout))
+def test_cycle_runs_through_the_kafka_interface(spark, exports, inbox, lake, tmp_path):
+    cloudpickle.register_pickle_by_value(broker)
+    spark.dataSource.register(broker.StandInBroker)
+    kafka = KafkaTopic(str(tmp_path), "events", {"kafka.security.protocol": "SSL"}, broker.StandInBroker.name())
+    for user in "ab":
+        write_export(exports / f"{user}.csv", [csv_line(raw(user_id=user))])
+        assert ingest_cycle.run_ingest_cycle(spark, str(exports), kafka, str(inbox), lake, retry=RetryPolicy(retries=0))
+    assert [json.loads(line)["user_id"] for line in lines_in(inbox)] == ["a", "b"]
+    records = kafka.read(spark)
     assert records.dtypes == frame(spark, [], TOPIC_RECORD).dtypes
-    assert_rows(records, [(2, 1 << 40, START, b"u", b"{}")])
+    assert_rows(records.drop("msg_value"), [(0, 0, START, b"a"), (0, 1, START, b"b")])
 
 
 def test_cycle_retries_a_stage_without_sending_twice(spark, exports, topic, inbox, lake, monkeypatch):

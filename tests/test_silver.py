@@ -140,6 +140,14 @@ def test_stream_resumes_when_its_lists_outgrow_a_broadcast(spark, lake, deliver,
     assert_rows(silver(spark, lake, "user_id", "event_type"), [("u", "view"), ("u", "cart")])
 
 
+def test_stream_takes_bronze_from_any_catalog_table(spark, lake):
+    for rows in ([raw()], [raw(), raw("cart")]):
+        raw_frame(spark, rows).drop("loaded_at").write.saveAsTable("raw_events", mode="append")
+        bronze = spark.read.table("raw_events")
+        jobs.stream_silver(spark.readStream.table("raw_events"), jobs.refresh_blacklists(bronze, lake), bronze, lake)
+    assert_rows(silver(spark, lake, "event_type"), [("view",), ("cart",)])
+
+
 def test_horizon_drops_latecomers_and_keeps_events_without_a_time(spark, lake, deliver):
     deliver(raw(event_time=written(at(days=10))))
     stream_once(spark, lake, "2 days")
