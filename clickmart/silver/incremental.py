@@ -10,6 +10,8 @@ return only if they are delivered again. ``repair_silver`` settles both.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,6 +83,7 @@ def start_continuous_load(
     A batch is judged by all rows up to and including its own. The verdicts come from a running summary of
     activity, screened for the batch's users and sessions, so earlier raw rows are never read again.
     """
+    run_numbers = itertools.count(next_run_no(bronze_stream.sparkSession, lake))
 
     def store(raw: DataFrame, batch: Batch) -> None:
         spark = raw.sparkSession
@@ -95,7 +98,7 @@ def start_continuous_load(
             entries = blacklists.as_entries(
                 blacklists.bots(history_of("user_id"), rules), blacklists.spam(history_of("user_session"), rules)
             )
-            _append_unseen(raw, materialize(entries, folder), lake, batch.number + 1)
+            _append_unseen(raw, materialize(entries, folder), lake, next(run_numbers))
 
     return start_batches(bronze_stream, store, lake.checkpoint("silver_continuous"), every=every)
 

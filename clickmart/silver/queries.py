@@ -12,9 +12,8 @@ from clickmart.schemas import EVENT_KEY, SILVER_COLUMNS
 from clickmart.silver import blacklists, incremental, jobs, reports
 from clickmart.silver.cleaning import clean_events
 from clickmart.sources import archive
-from clickmart.sources.replay import DEFAULT_LOAD_STARTS, loaded_between, replay_loads, split_loads
-from clickmart.sources.tables import Lakehouse, Table
-from clickmart.workspace import temporary_folder
+from clickmart.sources.replay import DEFAULT_LOAD_STARTS, loaded_between, replayed, split_loads
+from clickmart.sources.tables import Lakehouse
 
 
 def bot_users(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
@@ -64,8 +63,9 @@ def silver_incremental_runs(
 ) -> DataFrame:
     """Load Silver once after each load of Bronze, and return its events with the run that stored them."""
     lake = Lakehouse.fresh(spark)
-    for run_no, bronze in enumerate(replay_loads(archive.bronze_events(spark, data_dir), load_starts), 1):
-        incremental.load_silver(spark, bronze, lake, run_no, rules)
+    with replayed(archive.bronze_events(spark, data_dir), load_starts) as (bronze, arrivals):
+        for run_no in arrivals:
+            incremental.load_silver(spark, bronze, lake, run_no, rules)
     return incremental.dated_silver_table(lake).read(spark).select(*SILVER_COLUMNS, "run_no")
 
 
@@ -76,13 +76,11 @@ def silver_continuous_load(
     load_starts: Sequence[dt.date] = DEFAULT_LOAD_STARTS,
 ) -> DataFrame:
     """Keep one query running while the loads reach Bronze, and return Silver with each event's micro-batch."""
-    events, lake = archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark)
-    with temporary_folder(spark, "replay") as folder:
-        bronze = Table(folder, events.schema)
+    lake = Lakehouse.fresh(spark)
+    with replayed(archive.bronze_events(spark, data_dir), load_starts) as (bronze, arrivals):
         query = incremental.start_continuous_load(bronze.stream(spark), lake, rules, every="100 milliseconds")
         try:
-            for load_no, load in enumerate(split_loads(events, load_starts), 1):
-                bronze.append_once(load, f"load-{load_no}")
+            for _ in arrivals:
                 query.processAllAvailable()
         finally:
             query.stop()

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from clickmart.config import IngestLimits
 from clickmart.functions.times import utc_date, utc_midnight
+from clickmart.sources.files import Files
 from clickmart.sources.tables import Table
 from clickmart.sources.topic import FolderTopic
-from clickmart.workspace import temporary_folder
+from clickmart.workspace import SPLITTABLE, temporary_folder
 
 # The UTC dates on which the second and the third load of a backfill begin, unless the caller names others.
 DEFAULT_LOAD_STARTS = (dt.date(2024, 1, 1), dt.date(2024, 2, 1))
@@ -47,13 +48,28 @@ def even_load_starts(events: DataFrame) -> list[dt.date]:
     return starts
 
 
-def replay_loads(events: DataFrame, load_starts: Sequence[dt.date]) -> Iterator[Table]:
-    """Append the loads to a temporary table one by one, yielding the table after each."""
+@contextmanager
+def replayed(events: DataFrame, load_starts: Sequence[dt.date]) -> Iterator[tuple[Table, Iterator[int]]]:
+    """An empty temporary table, and an iterator that lets the next load arrive in it and yields its number from 1.
+
+    The loads are those of ``split_loads``, but are set apart in a single pass over ``events`` however many they are.
+    """
+    files = Files(events.sparkSession)
+    starts_passed = F.filter(F.array(*map(utc_midnight, load_starts)), lambda start: start <= F.col("loaded_at"))
     with temporary_folder(events.sparkSession, "replay") as folder:
-        feed = Table(folder, events.schema)
-        for load_no, load in enumerate(split_loads(events, load_starts), 1):
-            feed.append_once(load, f"load-{load_no}")
-            yield feed
+        waiting, feed = f"{folder}/waiting", Table(f"{folder}/feed", events.schema)
+        numbered = events.withColumn("load_no", F.array_size(starts_passed) + 1)
+        numbered.write.options(**SPLITTABLE).parquet(waiting, partitionBy="load_no")
+        files.make_folder(feed.path)
+
+        def arrive(load_no: int) -> int:
+            if files.exists(f"{waiting}/load_no={load_no}"):
+                files.move(f"{waiting}/load_no={load_no}", f"{feed.path}/load-{load_no}")
+            else:
+                feed.append(events.limit(0))  # an empty load is a batch too, which keeps later ones in step
+            return load_no
+
+        yield feed, map(arrive, range(1, len(load_starts) + 2))
 
 
 @contextmanager

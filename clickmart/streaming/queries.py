@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmart.config import BlacklistRules
 from clickmart.gold.upserts import funnel_table
 from clickmart.sources import archive
-from clickmart.sources.replay import even_load_starts, replay_loads
+from clickmart.sources.replay import even_load_starts, replayed
 from clickmart.sources.streams import drain
 from clickmart.sources.tables import Lakehouse
 from clickmart.streaming import blacklists, dedup, funnel, sales, visits
@@ -19,8 +19,9 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     The job relies on the order of loading, which the archive's files need not keep, so the loads are played back.
     """
     events, lake = archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark)
-    for feed in replay_loads(events, even_load_starts(events)):
-        drain(*dedup.start_bounded_dedup(feed.stream(spark), lake))
+    with replayed(events, even_load_starts(events)) as (feed, arrivals):
+        for _ in arrivals:
+            drain(*dedup.start_bounded_dedup(feed.stream(spark), lake))
     return dedup.unique_events_table(lake).read(spark)
 
 
@@ -48,8 +49,9 @@ def stream_funnel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel fact, added to instead of rebuilt as the archive is played back in several loads."""
     events, lake = archive.typed_events(spark, data_dir), Lakehouse.fresh(spark)
     needed = events.select("loaded_at", "event_time", "event_type", "user_id", "product_id")
-    for feed in replay_loads(needed, even_load_starts(events)):
-        drain(funnel.start_funnel_upsert(feed.stream(spark), lake))
+    with replayed(needed, even_load_starts(events)) as (feed, arrivals):
+        for _ in arrivals:
+            drain(funnel.start_funnel_upsert(feed.stream(spark), lake))
     return funnel_table(lake).read(spark)
 
 

@@ -11,7 +11,7 @@ from clickmart.gold.sql import USER_FUNNEL
 from clickmart.gold.upserts import funnel_table
 from clickmart.schemas import BRONZE_EVENT, TYPED_EVENT
 from clickmart.sources.archive import bronze_events
-from clickmart.sources.replay import replay_loads
+from clickmart.sources.replay import replayed
 from clickmart.sources.streams import drain
 from clickmart.sources.tables import Table
 from clickmart.streaming import blacklists, dedup, funnel, sales, sql, visits
@@ -56,14 +56,21 @@ def test_table_is_right_although_a_stored_batch_is_replayed(spark, lake, awkward
     assert_matches_sql(table(lake).read(spark).drop("month", "cart_date", "end_date"), statement, awkward)
 
 
-@pytest.mark.parametrize("step", ["append_once", "overwrite"])
-def test_blacklists_are_right_although_a_stored_batch_is_replayed(spark, lake, awkward, step):
-    """Each load takes either step twice, so the fourth call stores the second load's sums or lists."""
-    loads = replay_loads(bronze_events(spark, awkward), [day(0), day(31)])
-    with stopped(Table, step, after=True, on_call=4):
-        for bronze in loads:
-            blacklists.update_blacklists(bronze.stream(spark), lake)
-    assert_matches_sql(blacklists.update_blacklists(next(loads).stream(spark), lake), sql.LIST_ENTRIES, awkward)
+@pytest.mark.parametrize(("step", "on_call"), [("append_once", 2), ("overwrite", 4)])
+def test_blacklists_are_right_although_the_second_load_is_replayed(spark, lake, awkward, step, on_call):
+    with replayed(bronze_events(spark, awkward), [day(0), day(31)]) as (bronze, arrivals):
+        with stopped(Table, step, after=True, on_call=on_call):
+            for _ in arrivals:
+                blacklists.update_blacklists(bronze.stream(spark), lake)
+        assert list(arrivals) == [3]
+        assert_matches_sql(blacklists.update_blacklists(bronze.stream(spark), lake), sql.LIST_ENTRIES, awkward)
+
+
+@pytest.mark.parametrize(("starts", "counts"), [([], [3]), ([day(0), day(1), day(2)], [1, 2, 2, 3])])
+def test_replay_lets_loads_arrive_one_by_one(spark, starts, counts):
+    events = frame(spark, [raw(loaded_at=time) for time in (at(days=2), at(), at(seconds=-1))], BRONZE_EVENT)
+    with replayed(events, starts) as (table, arrivals):
+        assert [table.read(spark).count() for _ in arrivals] == counts
 
 
 def test_later_rows_clear_blacklist_entries(lake, feed):
