@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup_join
 from clickmart.operators.ranking import top_k
+from clickmart.session import shuffle_partitions
 from clickmart.workspace import materialize
 
 ORDINARY_BASKET_SIZE = 128
@@ -95,10 +96,12 @@ def _classes(members: DataFrame) -> DataFrame:
 
 def _overlaps_outside_largest(members: DataFrame, classes: DataFrame) -> DataFrame:
     """How many baskets a class shares with another, not counting its own largest."""
-    placed = members.join(classes, "item").select("basket", "class", "largest").distinct()
+    placed = materialize(members.join(classes, "item").select("basket", "class", "largest").distinct())
+    # Few rows cause much work here, so they are spread by class rather than left to meet in the task of their basket.
+    tasks = shuffle_partitions(members.sparkSession)
+    searching = placed.where(F.col("basket") != F.col("largest")).repartition(tasks, "class")
     return (
-        placed.where(F.col("basket") != F.col("largest"))
-        .join(placed.select("basket", F.col("class").alias("other_class")), "basket")
+        lookup_join(searching, placed.select("basket", F.col("class").alias("other_class")), "basket")
         .groupBy("class", "other_class")
         .agg(F.count("*").alias("overlap"))
     )

@@ -37,6 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks to plan work for. An elastic cluster has few cores while idle, but keeps its shuffle size."""
+    present = spark.sparkContext.defaultParallelism
+    return present if is_local(spark) else max(present, shuffle_partitions(spark))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session has not chosen itself."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.events import has_time
 from clickmart.functions.times import month_label
 from clickmart.measures.order_value import orders
+from clickmart.session import cores
 
 ORDER_VALUE_PERCENTS = (25, 50, 75, 90, 99)
 TRAFFIC_KEYS = ("user_id", "user_session", "product_id")
@@ -36,7 +37,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str] = TRAFFIC_KEYS, one_ro
     pass counts only those, which removes the false ones and makes the counts exact.
     """
     # The counters of all tasks meet in one, so their number must follow the cluster's size and not the table's.
-    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    tasks = 2 * cores(rows.sparkSession)
     candidates = rows.coalesce(tasks).stat.freqItems(list(columns), 1 / (2 * one_row_in)).first()
 
     def tally(column: str, values: Sequence[str | None]) -> Column:

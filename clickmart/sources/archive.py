@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.schemas import BRONZE_EVENT, BRONZE_TABLE, FILE_LINE, SILVER_TABLE, TOPIC_RECORD, TYPED_EVENT
+from clickmart.session import cores
 from clickmart.sources.exports import read_numbered_lines
 from clickmart.sources.files import Files
 from clickmart.sources.tables import Lakehouse, Table
@@ -72,4 +73,4 @@ def _in_place(spark: SparkSession, table: Table, streaming: bool) -> DataFrame:
 
 
 def _batch_limit(spark: SparkSession) -> dict[str, int]:
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * cores(spark)}

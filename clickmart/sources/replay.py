@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickmart.config import IngestLimits
 from clickmart.functions.times import utc_date, utc_midnight
+from clickmart.session import cores
 from clickmart.sources.files import Files
 from clickmart.sources.tables import Table
 from clickmart.sources.topic import FolderTopic
@@ -88,4 +89,4 @@ def backfill_limits(spark: SparkSession) -> IngestLimits:
 
 
 def _backfill_rows(spark: SparkSession) -> int:
-    return BACKFILL_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return BACKFILL_ROWS_PER_CORE * cores(spark)
