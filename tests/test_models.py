@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.times import utc_midnight
-from clickmart.models import anomalies, buyers, forecast, propensity, queries, recommendations
+from clickmart.models import anomalies, buyers, forecast, propensity, queries, recommendations, sql
 from clickmart.sources.archive import typed_events
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import at, day, event, event_frame, raw, raw_frame, written
 
 # Each model, the columns that identify a row of its result, and the column that it learns.
@@ -54,6 +54,21 @@ def test_model_copes_with_awkward_data_and_with_none(spark, awkward, empty, mode
     assert nothing.dtypes == result.dtypes and nothing.isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("model", "statement"),
+    [
+        pytest.param(queries.buyer_clusters, sql.CLUSTERED_BUYERS, id="clusters"),
+        pytest.param(queries.buyer_churn_scores, sql.BUYERS_AT_CUTOFF, id="churn"),
+        pytest.param(queries.cart_purchase_propensity, sql.SCORED_CART_SESSIONS, id="propensity"),
+        pytest.param(queries.product_recommendations, sql.RECOMMENDED_RANKS, id="recommendations"),
+        pytest.param(queries.daily_sales_forecast, sql.SALES_ON_TEST_DAYS, id="forecast"),
+    ],
+)
+def test_what_is_not_learned_is_exact(spark, awkward, model, statement):
+    _, learned = MODELS[model]
+    assert_matches_sql(model(spark, awkward).drop(learned, "product_id"), statement, awkward)
+
+
 def test_clusters_are_tight_and_stable(spark, sample):
     rows = table(queries.buyer_clusters(spark, sample))
     points = np.column_stack([rows.recency, np.log1p(rows.frequency), np.log1p(rows.monetary)])
