@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.events import has_time, is_type, sum_or_zero
+from clickmart.functions.events import has_time, is_type, of_type, sum_or_zero
 from clickmart.functions.times import utc_date
 from clickmart.gold.facts import current_buyers, latest_date, purchases
 from clickmart.measures.order_value import with_aov
 from clickmart.operators.joins import lookup_join
 from clickmart.operators.ranking import exact_quantiles, top_k
-from clickmart.schemas import PURCHASE
+from clickmart.operators.survival import waiting_curve
+from clickmart.schemas import CART, PURCHASE
 from clickmart.workspace import materialize
 
 QUINTILE_BORDERS = (20, 40, 60, 80)
@@ -54,26 +55,30 @@ def weekly_cohorts(events: DataFrame) -> DataFrame:
 
 
 def return_curve(events: DataFrame) -> DataFrame:
-    """The share of buyers who buy on a second date within each number of days from their first.
-
-    A buyer who has not come back counts only for the days that they have had so far, so recent buyers do not
-    drag the curve down (Kaplan and Meier, "Nonparametric estimation from incomplete observations", 1958).
-    """
+    """The share of buyers who buy on a second date within each number of days from their first."""
     days = purchases(events.where(has_time())).select("user_id", "date_key").distinct()
     waits = (
         top_k(days, ["user_id"], ["date_key"], 2)
         .groupBy("user_id")
-        .agg(F.min("date_key").alias("first"), F.max(F.when(F.col("rank") == 2, F.col("date_key"))).alias("second"))
-        .withColumn("days", F.datediff(F.coalesce("second", latest_date(events)), "first"))
-        .groupBy("days")
-        .agg(F.count("*").alias("buyers"), F.count("second").alias("returned"))
+        .agg(F.min("date_key").alias("start"), F.max(F.when(F.col("rank") == 2, F.col("date_key"))).alias("end"))
     )
-    # One row per number of days, which bounds these unpartitioned windows.
-    longest_first, shortest_first = Window.orderBy(F.desc("days")), Window.orderBy("days")
-    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(shortest_first)
-    return waits.withColumn("waiting", F.sum("buyers").over(longest_first)).select(
-        "days", "waiting", "returned", (1 - still_away).alias("returned_share")
+    return waiting_curve(waits, latest_date(events), "returned")
+
+
+def cart_delay_curve(events: DataFrame) -> DataFrame:
+    """The share of products that a user buys, in any session, within each number of days from first carting them."""
+    pair, first_cart = ["user_id", "product_id"], F.min(of_type(CART, "event_time"))
+    bought_on = F.when(F.col("last_purchase") >= F.col("first_cart"), F.col("day"))
+    waits = (
+        events.where(has_time() & F.col("event_type").isin(CART, PURCHASE))
+        .groupBy(*pair, utc_date("event_time").alias("day"))
+        .agg(first_cart.alias("first_cart"), F.max(of_type(PURCHASE, "event_time")).alias("last_purchase"))
+        .withColumn("first_cart", F.min("first_cart").over(Window.partitionBy(*pair)))
+        .dropna(subset=["first_cart"])
+        .groupBy(*pair, utc_date("first_cart").alias("start"))
+        .agg(F.min(bought_on).alias("end"))
     )
+    return waiting_curve(waits, latest_date(events), "bought")
 
 
 def sales_by_buyer_kind(events: DataFrame) -> DataFrame:

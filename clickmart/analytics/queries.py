@@ -74,6 +74,11 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.cart_outcomes(typed_events(spark, data_dir))
 
 
+def cart_purchase_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days carted products take to be bought, which tells lost sales from those that are only put off."""
+    return customers.cart_delay_curve(typed_events(spark, data_dir))
+
+
 def purchase_view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the buyer's views of that product in the week before, in any session."""
     return sessions.views_before_purchase(typed_events(spark, data_dir))

@@ -170,6 +170,21 @@ SELECT product_id, count(*) AS carted, count(*) FILTER (is_bought) AS purchased,
        coalesce(sum(worth) FILTER (NOT is_bought AND NOT is_removed), 0) AS abandoned_value
 FROM fate GROUP BY product_id"""
 
+CART_DELAY_CURVE = f"""
+WITH {TYPED_EVENTS},
+cart AS (
+    SELECT user_id, product_id, min(event_time) AS carted_at, min(date_key) AS carted_on
+    FROM event WHERE event_type = 'cart' AND event_time IS NOT NULL GROUP BY ALL),
+item AS (
+    SELECT min(date_key) FILTER (event_time >= carted_at) AS bought_on,
+           CAST(coalesce(bought_on, (FROM latest)) - carted_on AS INTEGER) AS days
+    FROM cart LEFT JOIN sale USING (user_id, product_id) GROUP BY user_id, product_id, carted_on),
+risk AS (
+    SELECT days, (SELECT count(*) FROM item AS other WHERE other.days >= item.days) AS waiting,
+           count(bought_on) AS bought
+    FROM item GROUP BY days)
+SELECT *, 1 - product(1 - bought / waiting) OVER (ORDER BY days) AS bought_share FROM risk"""
+
 VIEWS_BEFORE_PURCHASE = f"""
 WITH {TYPED_EVENTS},
 bought AS (SELECT DISTINCT user_id, product_id, event_time AS purchased_at FROM sale WHERE event_time IS NOT NULL)

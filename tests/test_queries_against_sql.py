@@ -94,6 +94,7 @@ STATEMENTS = {
     analytics.session_summary: analytics_sql.SESSION_SUMMARIES,
     analytics.ordered_session_funnel: analytics_sql.STRICT_FUNNEL,
     analytics.cart_abandonment: analytics_sql.CART_OUTCOMES,
+    analytics.cart_purchase_delay: analytics_sql.CART_DELAY_CURVE,
     analytics.purchase_view_attribution: analytics_sql.VIEWS_BEFORE_PURCHASE,
     analytics.event_transitions: analytics_sql.TYPE_TRANSITIONS,
     analytics.product_browse_rank: analytics_sql.BROWSE_RANK,
