@@ -19,6 +19,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Also the smallest split. Events pack so well that the default of 4 MB would leave a small run to one task.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
