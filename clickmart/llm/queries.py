@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.llm.decontamination import flag_contaminated
+from clickmart.llm.embeddings import near_duplicate_vectors
 from clickmart.llm.language import fit_language_model, identify_languages
 from clickmart.llm.line_chunks import remove_repeated_chunks
+from clickmart.llm.minhash import Resemblance, near_duplicate_groups
 from clickmart.llm.packing import pack_pieces, tokenize_pieces
 from clickmart.llm.sharding import shard_table
+from clickmart.llm.substrings import remove_repeated_substrings
 
 # What a stored document takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
@@ -54,3 +58,38 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     """The manifest of the training sequences: the place and the checksum of every piece of every document."""
     pieces = tokenize_pieces(read_table(spark, data_dir, "documents"), tokenizer_path)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates within its label, and the vector that stands for its group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stands for its group of near duplicates, by pairs of words."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Resemblance(shingle_words=2))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is covered by long repeated strings, and a checksum of the rest."""
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes benchmark items, how many, and which of them most closely."""
+    flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    closest = F.get("quotes", 0)
+    return flagged.select(
+        "doc_id",
+        "contaminated",
+        F.size("quotes").alias("n_items"),
+        closest["item_id"].alias("item_id"),
+        F.zeroifnull(closest["similarity"]).alias("similarity"),
+    )

@@ -7,7 +7,7 @@ those figures decide whether it may be broadcast and which of its keys are hot.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -106,11 +106,12 @@ def annotate(
     return joined.withColumns(dict(outputs(F.col(name)))).drop(name)
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of ``struct`` as columns, in the place of any that have the same names."""
+def with_fields(rows: DataFrame, struct: Column, fields: Sequence[str] | None = None) -> DataFrame:
+    """Add the ``fields`` of ``struct``, by default all, as columns, in the place of any that have the same names."""
     name = spare_name()
     packed = rows.withColumn(name, struct)
-    return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
+    chosen = fields or packed.schema[name].dataType.names
+    return packed.withColumns({field: F.col(name)[field] for field in chosen}).drop(name)
 
 
 def document_key() -> Column:
