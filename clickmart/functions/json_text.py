@@ -3,6 +3,9 @@
 ``from_json`` stops after the first value and ignores whatever follows it. To accept exactly one value, the text
 is parsed inside an envelope, as the first item of an array whose second item is a seal that no sender can know.
 The seal only comes out second and last if the text in front of it was one whole value.
+
+``from_json`` also rewrites numbers: 12.50 becomes 12.5, and long ones lose digits. So each number passes through it
+as a string between two seals, which are taken off afterwards.
 """
 
 from __future__ import annotations
@@ -17,6 +20,12 @@ from clickmart.schemas import EVENT_FIELDS, RAW_EVENT
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _SEAL = f"seal{secrets.token_hex(8)}"
+_MAY_HOLD_NUMBER = r'"\s*+:\s*+[-\d\[]'
+# What lies before the next number, with strings skipped whole, and then that number if it is a valid value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
 
 
 def utf8_text(value: Column) -> Column:
@@ -32,16 +41,19 @@ def event_to_json() -> Column:
 def with_json_event(rows: DataFrame, text: Column) -> DataFrame:
     """Add the struct ``event``, which is null unless ``text`` is exactly one JSON object.
 
-    Strings stay as they are, other values become their JSON text, and of a repeated name the last counts.
+    Strings stay as they are, other values become their JSON text, with numbers as they were written, and of a
+    repeated name the last counts.
     """
     carrier = EVENT_FIELDS[0]
-    parsed = _parse_sealed(text, f"struct<{RAW_EVENT}>", f'{{"{carrier}":"{_SEAL}"}}')
+    quoted = F.when(text.rlike(_MAY_HOLD_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SEAL}$2{_SEAL}"'))
+    parsed = _parse_sealed(quoted.otherwise(text), f"struct<{RAW_EVENT}>", f'{{"{carrier}":"{_SEAL}"}}')
     envelope = F.col("_envelope")
     event, seal = (F.get(envelope[_SEAL], place) for place in (0, 1))
+    fields = F.struct(*(_with_bare_numbers(event[name]).alias(name) for name in EVENT_FIELDS))
     # Unlike a plain column, a generator is never copied into the filters that follow, so each text is parsed once.
     return (
         rows.withColumn("_envelope", F.explode(F.array(parsed)))
-        .withColumn("event", F.when(_is_intact(envelope, seal[carrier]), event))
+        .withColumn("event", F.when(_is_intact(envelope, seal[carrier]) & event.isNotNull(), fields))
         .drop("_envelope")
     )
 
@@ -64,6 +76,10 @@ def member_kinds(json_object: Column) -> Column:
     )
 
 
+def _with_bare_numbers(value: Column) -> Column:
+    return F.when(value.contains(_SEAL), F.regexp_replace(value, f'"?{_SEAL}(.+?){_SEAL}"?', "$1")).otherwise(value)
+
+
 def _kind(marked_value: Column) -> Column:
     return (
         F.when(marked_value.isNull(), "null")

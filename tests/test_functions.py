@@ -117,6 +117,12 @@ def test_json_members_become_text_under_their_exact_names(spark):
         '{"brand": ""}': (True, ""),
         '{"brand": 7}': (True, "7"),
         '{"brand": {"a":[1]}}': (True, '{"a":[1]}'),
+        '{"price": "\\": 1,", "brand" : -0.10E+2 }': (True, "-0.10E+2"),
+        '{"brand": [1.50,{"a":"2.50","b":1e400}]}': (True, '[1.50,{"a":"2.50","b":1e400}]'),
+        '{"price": 1, "brand": "\\": 1.50,"}': (True, '": 1.50,'),
+        '{"brand": 007}': (False, None),
+        '{"brand": 1.}': (False, None),
+        '{"brand": 1, 2: 3}': (False, None),
         '{"brand": "first", "brand": "last"}': (True, "last"),
         '{"brand": "first", "brand": null}': (True, None),
         '{"Brand": "a", "inner": {"brand": "b"}}': (True, None),
