@@ -3,32 +3,35 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from dataclasses import fields
+from dataclasses import fields, is_dataclass, replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.bronze.compaction import ROWS_PER_FILE, compact
 from clickmart.config import BlacklistRules, IngestLimits, RetryPolicy, SegmentRules
-from clickmart.gold.star import build_star, control_totals, start_star_refresh, stored_star
+from clickmart.gold.star import control_totals, rebuild_star, start_star_refresh, stored_star
 from clickmart.ingest.jobs import bronze_table, load_inbox
 from clickmart.measures.funnel import sliced_rates
 from clickmart.measures.order_value import DRILL_PATH, dashboard_aov
 from clickmart.measures.segments import conversion
+from clickmart.plans.catalog import CatalogLayout, load_catalog, table_totals
 from clickmart.plans.ingest_cycle import run_ingest_cycle
 from clickmart.plans.platform import run_platform
+from clickmart.plans.retention import RETENTION_DAYS, erase_inactive_users
 from clickmart.session import build_session
 from clickmart.silver.incremental import load_silver, next_run_no, repair_silver, start_continuous_load
 from clickmart.silver.jobs import appended_events, rebuild_silver, refresh_blacklists, silver_table, stream_silver
 from clickmart.silver.reports import reconcile
 from clickmart.sources.archive import archive_ingest
 from clickmart.sources.streams import drain
-from clickmart.sources.tables import Lakehouse
+from clickmart.sources.tables import Lakehouse, Table
 from clickmart.sources.topic import FolderTopic, KafkaTopic, Topic
 from clickmart.streaming.blacklists import update_blacklists
 from clickmart.streaming.dedup import start_bounded_dedup
@@ -62,6 +65,14 @@ SHARED_OPTIONS = {
 }
 TOPIC_OPTIONS = ("--topic", "--kafka", "--kafka-option")
 SHOWN_ROWS = 100
+# How the text of a query's argument is read, by its annotation.
+ARGUMENT_READERS = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "dt.date": dt.date.fromisoformat,
+    "Sequence[dt.date]": lambda text: [dt.date.fromisoformat(date) for date in text.split(",") if date],
+}
 
 
 def archive_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -75,6 +86,26 @@ def archive_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def query_arguments(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """The keyword arguments that ``NAME=VALUE`` texts stand for. A name is an argument's, or a field's of its rules."""
+    parameters, arguments = list(inspect.signature(query).parameters.values())[2:], {}
+    settings = {}
+    for parameter in parameters:
+        if is_dataclass(parameter.default):
+            settings |= {field.name: (parameter, field.type) for field in fields(parameter.default)}
+        else:
+            settings[parameter.name] = parameter, parameter.annotation
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in settings:
+            raise ValueError(f"{query.__name__} has no setting '{name}'. It has: {', '.join(settings) or 'none'}")
+        parameter, kind = settings[name]
+        value = ARGUMENT_READERS[kind.removesuffix(" | None")](text)
+        if is_dataclass(parameter.default):
+            value = replace(arguments.get(parameter.name, parameter.default), **{name: value})
+        arguments[parameter.name] = value
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that ``arguments``, or the process's own, name: in ``spark``, or in a session of its own."""
     args = _parser().parse_args(arguments)
@@ -102,37 +133,37 @@ def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
 def _silver_rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace Silver with the clean form of all of Bronze."""
     lake = _lake(args)
-    rebuild_silver(bronze_table(lake).read(spark), lake, _settings(BlacklistRules, args))
+    rebuild_silver(_stored_bronze(spark, lake).read(spark), lake, _settings(BlacklistRules, args))
 
 
 def _silver_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append what is new in Bronze to Silver, remembering seen events in streaming state."""
     lake, rules = _lake(args), _settings(BlacklistRules, args)
-    stream, stored = bronze_table(lake).stream(spark), bronze_table(lake).read(spark)
+    stream, stored = _stored_bronze(spark, lake).stream(spark), _stored_bronze(spark, lake).read(spark)
     entries = update_blacklists(stream, lake, rules) if args.running_counts else refresh_blacklists(stored, lake, rules)
-    stream_silver(stream, entries, stored, lake, args.horizon)
+    stream_silver(stream, entries, stored, lake)
 
 
 def _silver_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append what is new in Bronze to a Silver table by date, which needs no streaming state and can be repaired."""
     lake, rules = _lake(args), _settings(BlacklistRules, args)
     if args.every:
-        drain(start_continuous_load(bronze_table(lake).stream(spark), lake, rules, args.every))
+        drain(start_continuous_load(_stored_bronze(spark, lake).stream(spark), lake, rules, args.every))
     else:
-        load_silver(spark, bronze_table(lake), lake, next_run_no(spark, lake), rules)
+        load_silver(spark, _stored_bronze(spark, lake), lake, next_run_no(spark, lake), rules)
 
 
 def _silver_repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the table of silver-load in line with the current blacklists."""
     lake, rules = _lake(args), _settings(BlacklistRules, args)
-    changes = repair_silver(bronze_table(lake).read(spark), lake, next_run_no(spark, lake), rules)
+    changes = repair_silver(_stored_bronze(spark, lake).read(spark), lake, next_run_no(spark, lake), rules)
     changes.groupBy("change_kind").count().show()
 
 
 def _gold_rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the star schema from all of Silver, and print its control totals."""
     lake = _lake(args)
-    control_totals(build_star(silver_table(lake).read(spark), lake, _settings(SegmentRules, args))).show(truncate=False)
+    control_totals(rebuild_star(spark, silver_table(lake), lake, _settings(SegmentRules, args))).show(truncate=False)
 
 
 def _gold_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,6 +180,19 @@ def _platform(spark: SparkSession, args: argparse.Namespace) -> None:
     control_totals(star).show(truncate=False)
 
 
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load new inbox files into named Bronze, Silver and star tables of any table format, and print their totals."""
+    layout = CatalogLayout(args.checkpoints, *args.namespaces, args.table_format, args.location)
+    settings = (_settings(kind, args) for kind in (IngestLimits, BlacklistRules, SegmentRules))
+    load_catalog(spark, args.inbox, layout, *settings)
+    table_totals(spark, layout).show(truncate=False)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase long-inactive users from Bronze, Silver and the star schema, and report the erasure log."""
+    _deliver(erase_inactive_users(spark, _lake(args), args.retention_days, _settings(SegmentRules, args)), args)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live table up to date with what silver-stream has appended."""
     lake = _lake(args)
@@ -158,13 +202,13 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one copy of each raw event that reached Bronze within a day, and set the other rows aside."""
     lake = _lake(args)
-    drain(*start_bounded_dedup(bronze_table(lake).stream(spark), lake, every=args.every))
+    drain(*start_bounded_dedup(_stored_bronze(spark, lake).stream(spark), lake, every=args.every))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy Bronze into few files per event date."""
     lake = _lake(args)
-    compact(bronze_table(lake).read(spark), lake, args.rows_per_file)
+    compact(_stored_bronze(spark, lake).read(spark), lake, args.rows_per_file)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,7 +219,8 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the Bronze and Silver row counts of each month."""
     lake = _lake(args)
-    _deliver(reconcile(bronze_table(lake).read(spark), silver_table(lake).read(spark)), args)
+    bronze, silver = _stored_bronze(spark, lake), silver_table(lake).required(spark)
+    _deliver(reconcile(bronze.read(spark), silver.read(spark)), args)
 
 
 def _aov(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -198,32 +243,31 @@ def _conversion(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the listed queries over a lakehouse or an archive."""
-    _deliver(archive_queries()[args.name](spark, args.data), args)
+    query = archive_queries()[args.name]
+    _deliver(query(spark, args.data, **query_arguments(query, args.set)), args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickmart", description="Clickstream jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *options: str, settings: Sequence[type] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for option in options:
             added.add_argument(option, **SHARED_OPTIONS[option])
-        return added
-
-    def job(name: str, run: Callable, *options: str, settings: Sequence[type] = ()) -> argparse.ArgumentParser:
-        added = command(name, run, "--lake", "--format", "--database", *options)
         for setting in (setting for kind in settings for setting in fields(kind)):
             flag, number = f"--{setting.name.replace('_', '-')}", int if setting.type == "int" else float
             added.add_argument(flag, type=number, default=setting.default, metavar="N", help="default: %(default)s")
         return added
 
+    def job(name: str, run: Callable, *options: str, settings: Sequence[type] = ()) -> argparse.ArgumentParser:
+        return command(name, run, "--lake", "--format", "--database", *options, settings=settings)
+
     job("ingest", _ingest, "--exports", *TOPIC_OPTIONS, "--inbox", settings=[IngestLimits, RetryPolicy])
     job("bronze", _bronze, "--inbox", settings=[IngestLimits])
     job("silver-rebuild", _silver_rebuild, settings=[BlacklistRules])
     stream = job("silver-stream", _silver_stream, settings=[BlacklistRules])
-    stream.add_argument("--horizon", metavar="INTERVAL", help="forget events this much older than the newest")
     stream.add_argument("--running-counts", action="store_true", help="update the blacklists from the new rows alone")
     job("silver-load", _silver_load, "--every", settings=[BlacklistRules])
     job("silver-repair", _silver_repair, settings=[BlacklistRules])
@@ -231,6 +275,13 @@ def _parser() -> argparse.ArgumentParser:
     job("gold-refresh", _gold_refresh, "--every", settings=[SegmentRules])
     platform = job("platform", _platform, *TOPIC_OPTIONS, settings=[IngestLimits, BlacklistRules, SegmentRules])
     platform.add_argument("--incremental", action="store_true", help="take only new rows instead of rebuilding")
+    catalog = command("catalog", _catalog, "--inbox", settings=[IngestLimits, BlacklistRules, SegmentRules])
+    catalog.add_argument("--checkpoints", required=True, help="the folder of the stream positions")
+    catalog.add_argument("--namespaces", nargs=3, default=["bronze", "silver", "gold"], help="one for each layer")
+    catalog.add_argument("--table-format", default="parquet", help="any format that the session can create tables in")
+    catalog.add_argument("--location", help="the folder under which new namespaces are created")
+    erase = job("erase", _erase, "--output", settings=[SegmentRules])
+    erase.add_argument("--retention-days", type=int, default=RETENTION_DAYS, metavar="N", help="default: %(default)s")
     job("follow", _follow, "--every").add_argument("table", choices=LIVE_TABLES)
     job("dedup", _dedup, "--every")
     job("compact", _compact).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, metavar="N")
@@ -244,6 +295,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "--output")
     query.add_argument("name", choices=archive_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of a Parquet lakehouse or of an archive")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="such as training_end=2025-02-01")
     return parser
 
 
@@ -255,6 +307,10 @@ def _lake(args: argparse.Namespace) -> Lakehouse:
     return Lakehouse(args.lake, args.format, args.database)
 
 
+def _stored_bronze(spark: SparkSession, lake: Lakehouse) -> Table:
+    return bronze_table(lake).required(spark)
+
+
 def _topic(args: argparse.Namespace) -> Topic:
     return KafkaTopic(args.kafka, args.topic, dict(args.kafka_option)) if args.kafka else FolderTopic(args.topic)
 

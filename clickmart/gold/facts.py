@@ -76,18 +76,19 @@ def buyer_orders(events: DataFrame) -> DataFrame:
 def buyer_totals(orders: DataFrame, as_of: Column) -> DataFrame:
     """Per buyer: days from their last purchase to ``as_of`` (recency), orders (frequency), spend and items.
 
-    ``orders`` are rows of ``buyer_orders``, among which an order may be spread over several.
+    ``orders`` are the rows of ``buyer_orders``.
     """
-    return (
-        orders.groupBy("user_id")
-        .agg(
-            F.max("date_key").alias("last_purchase_date"),
-            F.count_distinct("user_session").alias("frequency"),
-            *(F.sum(name).alias(name) for name in ("monetary", "monetary_cents", "items")),
-        )
-        .withColumn("calc_date", as_of)
-        .withColumn("recency", F.datediff("calc_date", "last_purchase_date"))
+    totals = orders.groupBy("user_id").agg(
+        F.max("date_key").alias("last_purchase_date"),
+        F.count("user_session").alias("frequency"),
+        *(F.sum(name).alias(name) for name in ("monetary", "monetary_cents", "items")),
     )
+    return with_recency(totals, as_of)
+
+
+def with_recency(totals: DataFrame, as_of: Column) -> DataFrame:
+    """Add ``as_of`` as ``calc_date``, and as ``recency`` the days to it from ``last_purchase_date``."""
+    return totals.withColumn("calc_date", as_of).withColumn("recency", F.datediff("calc_date", "last_purchase_date"))
 
 
 def current_buyers(events: DataFrame) -> DataFrame:

@@ -15,18 +15,25 @@ from clickmart.gold import dimensions, facts, upserts
 from clickmart.operators.joins import lookup_join
 from clickmart.session import run_together
 from clickmart.sources.streams import Batch, start_batches
-from clickmart.sources.tables import Lakehouse, ValidationError
+from clickmart.sources.tables import Lakehouse, Table, ValidationError
 
 Star = Mapping[str, DataFrame]
 
 # Each dimension and its key. A fact refers to every dimension whose key it has as a column.
 DIMENSION_KEYS = {"dim_product": "product_id", "dim_user": "user_id", "dim_date": "date_key"}
-
-
-def build_star(events: DataFrame, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> Star:
-    """Replace all six tables from the same ``events``, check their keys, and return them by name."""
-    lake.claim(events.sparkSession, "gold", "rebuild")
-    tables = {
+TABLES = {
+    "dim_product": upserts.product_table,
+    "dim_user": upserts.user_table,
+    "dim_date": upserts.date_table,
+    "fact_daily_performance": upserts.daily_table,
+    "fact_user_funnel": upserts.funnel_table,
+    "fact_rfm_segmentation": upserts.segment_table,
+}
+
+
+def star_of(events: DataFrame, rules: SegmentRules = SegmentRules()) -> Star:
+    """The six tables that ``events`` give, by name."""
+    return {
         "dim_product": dimensions.products(events),
         "dim_user": dimensions.users(events),
         "dim_date": dimensions.dates(events),
@@ -34,18 +41,32 @@ def build_star(events: DataFrame, lake: Lakehouse, rules: SegmentRules = Segment
         "fact_user_funnel": facts.user_funnel(events),
         "fact_rfm_segmentation": facts.rfm_segmentation(events, rules),
     }
+
+
+def build_star(events: DataFrame, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> Star:
+    """Replace all six tables from the same ``events``, check their keys, and return them by name.
+
+    A table whose write fails keeps its old rows, and the error reaches the caller.
+    """
+    lake.claim(events.sparkSession, "gold", "rebuild")
+    tables = star_of(events, rules)
     writes = [partial(lake.table(name).overwrite, rows) for name, rows in tables.items()]
     star = dict(zip(tables, run_together(events.sparkSession, writes)))
     check_keys(star)
     return star
 
 
+def rebuild_star(spark: SparkSession, silver: Table, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> Star:
+    """``build_star`` from a stored table. One that is missing or was never finished is an error, and changes nothing."""
+    return build_star(silver.required(spark).read(spark), lake, rules)
+
+
 def refresh_star(load: DataFrame, load_no: int, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> None:
     """Merge one load of new events into all six tables, which then hold what ``build_star`` gives for all loads.
 
     Each table knows by itself whether it has the load, so after a failure the same load is simply passed again.
     """
-    lake.claim(load.sparkSession, "gold", "incremental")
+    _begin_incremental(load.sparkSession, lake)
     merges = [
         partial(upserts.upsert_products, load, load_no, lake),
         partial(upserts.upsert_users, load, load_no, lake),
@@ -64,20 +85,16 @@ def start_star_refresh(
     def store(load: DataFrame, batch: Batch) -> None:
         refresh_star(load, batch.number + 1, lake, rules)
 
+    _begin_incremental(events.sparkSession, lake)
     return start_batches(events.drop("category_id"), store, lake.checkpoint("star_refresh"), every)
 
 
 def stored_star(spark: SparkSession, lake: Lakehouse) -> Star:
-    """The six stored tables by name. The columns that record loads are null unless ``refresh_star`` wrote them."""
-    tables = {
-        "dim_product": upserts.product_table,
-        "dim_user": upserts.user_table,
-        "dim_date": upserts.date_table,
-        "fact_daily_performance": upserts.daily_table,
-        "fact_user_funnel": upserts.funnel_table,
-        "fact_rfm_segmentation": upserts.segment_table,
-    }
-    return {name: table(lake).read(spark) for name, table in tables.items()}
+    """The six stored tables by name; ``MissingTableError`` if one has never been built.
+
+    The columns that record loads are null unless ``refresh_star`` wrote them.
+    """
+    return {name: table(lake).required(spark).read(spark) for name, table in TABLES.items()}
 
 
 def check_keys(star: Star) -> None:
@@ -130,3 +147,10 @@ def with_dimensions(fact: DataFrame, star: Star) -> DataFrame:
             joined = lookup_join(joined, star[name], key, "left", profile=fact)
     # A join never finds the null date, whose only attribute is that it is no weekend.
     return joined.fillna({"is_weekend": False}) if "is_weekend" in joined.columns else joined
+
+
+def _begin_incremental(spark: SparkSession, lake: Lakehouse) -> None:
+    """A star that is merged into starts out as six tables without rows."""
+    lake.claim(spark, "gold", "incremental")
+    for table in TABLES.values():
+        table(lake).declare(spark)

@@ -1,6 +1,7 @@
 """Keeping Gold tables current one load of Silver events at a time. No merge reads an earlier load again.
 
-Loads are numbered in rising order. Merging a load a second time, or again after a stop, changes nothing.
+Loads are numbered in rising order. Merging a load a second time, or again after a stop, changes nothing. Of the stored
+rows, only those whose keys occur in the load are shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmart.config import SegmentRules
 from clickmart.gold import dimensions, facts
+from clickmart.operators.joins import screen_by_keys
 from clickmart.schemas import PRODUCT_ATTRIBUTES
 from clickmart.sources.merge import merge_into
 from clickmart.sources.streams import Batch
@@ -52,9 +54,13 @@ def segment_table(lake: Lakehouse) -> Table:
 
 
 def buyer_orders_table(lake: Lakehouse) -> Table:
-    """What each load added to each order of each buyer."""
-    amounts = "monetary double, monetary_cents bigint, items bigint"
-    return lake.table("buyer_orders", f"user_id string, user_session string, date_key date, {amounts}")
+    """The orders that each load held, by which a later load knows an order that has been counted."""
+    return lake.table("buyer_orders", "user_id string, user_session string")
+
+
+def buyer_totals_table(lake: Lakehouse) -> Table:
+    """Each buyer's last purchase, orders and spend so far."""
+    return lake.table("buyer_totals", "user_id string, last_purchase_date date, frequency bigint, monetary double")
 
 
 def daily_table(lake: Lakehouse) -> Table:
@@ -86,7 +92,7 @@ def upsert_products(load: DataFrame, load_no: int, lake: Lakehouse) -> None:
             .select("product_id", "latest.*", "first_load")
         )
 
-    merge_into(load.sparkSession, product_table(lake), merge)
+    merge_into(load.sparkSession, product_table(lake), merge, keys=load.select("product_id"))
 
 
 def upsert_users(load: DataFrame, load_no: int, lake: Lakehouse) -> None:
@@ -106,7 +112,7 @@ def upsert_users(load: DataFrame, load_no: int, lake: Lakehouse) -> None:
             )
         )
 
-    merge_into(load.sparkSession, user_table(lake), merge)
+    merge_into(load.sparkSession, user_table(lake), merge, keys=load.select("user_id"))
 
 
 def upsert_dates(load: DataFrame, lake: Lakehouse) -> None:
@@ -120,7 +126,8 @@ def merge_funnel(steps: DataFrame, batch: Batch, lake: Lakehouse) -> None:
     def merge(stored: DataFrame) -> DataFrame:
         return facts.add_up_funnel(stored.unionByName(steps))
 
-    merge_into(steps.sparkSession, funnel_table(lake), merge, partition_values(steps, "date_key"), batch)
+    dates, keys = partition_values(steps, "date_key"), steps.select(*facts.FUNNEL_KEY)
+    merge_into(steps.sparkSession, funnel_table(lake), merge, dates, batch, keys)
 
 
 def restate_daily_performance(load: DataFrame, load_no: int, lake: Lakehouse) -> None:
@@ -140,10 +147,25 @@ def restate_daily_performance(load: DataFrame, load_no: int, lake: Lakehouse) ->
 def resegment_buyers(load: DataFrame, load_no: int, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> None:
     """Add the load's dates and orders, and segment all buyers again as of the latest date.
 
-    Every new date makes every buyer less recent, so the whole fact changes. It is recomputed from one row per order.
+    Only the totals of the load's own buyers are merged. A new date makes every buyer less recent, so the whole fact
+    changes, but it is a mere projection of the totals.
     """
-    spark, orders = load.sparkSession, buyer_orders_table(lake)
+    spark, totals, order_key = load.sparkSession, buyer_totals_table(lake), ["user_id", "user_session"]
     upsert_dates(load, lake)
-    orders.append_once(facts.buyer_orders(load), f"load-{load_no}")
+    orders = facts.buyer_orders(load)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        earlier, _ = screen_by_keys(buyer_orders_table(lake).read(spark), facts.purchases(load).select(*order_key))
+        is_new = F.isnotnull("user_session") & F.isnull("is_counted")
+        added = orders.join(earlier.distinct().withColumn("is_counted", F.lit(True)), order_key, "left")
+        sums = (F.sum(name).alias(name) for name in ("frequency", "monetary"))
+        return (
+            stored.union(added.select("user_id", "date_key", is_new.cast("bigint"), "monetary"))
+            .groupBy("user_id")
+            .agg(F.max("last_purchase_date").alias("last_purchase_date"), *sums)
+        )
+
+    merge_into(spark, totals, merge, batch=Batch("star", load_no), keys=facts.purchases(load).select("user_id"))
+    buyer_orders_table(lake).append_once(orders.select(*order_key), f"load-{load_no}")
     latest_date = date_table(lake).read(spark).agg(F.max("date_key")).scalar()
-    segment_table(lake).overwrite(facts.segment_buyers(facts.buyer_totals(orders.read(spark), latest_date), rules))
+    segment_table(lake).overwrite(facts.segment_buyers(facts.with_recency(totals.read(spark), latest_date), rules))

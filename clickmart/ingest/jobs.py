@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.config import IngestLimits
 from clickmart.schemas import BRONZE_EVENT, BRONZE_TABLE, RAW_EVENT
 from clickmart.sources.exports import export_events, export_rejects, number_lines, stream_exports
-from clickmart.sources.inbox import as_inbox_lines, decode_lines, inbox_table
+from clickmart.sources.files import Files
+from clickmart.sources.inbox import as_inbox_lines, decode_lines, inbox_table, stream_inbox
 from clickmart.sources.streams import Batch, Handler, drain, start_batches
 from clickmart.sources.tables import Lakehouse, Table
 from clickmart.sources.topic import Topic, dead_letters, decode_records, encode_messages, readable
@@ -88,6 +89,7 @@ def drain_topic_to_inbox(
     def store(records: DataFrame, batch: Batch) -> None:
         inbox_table(inbox, limits.inbox_events_per_file).append_once(as_inbox_lines(records), batch.name)
 
+    Files(spark).make_folder(inbox)
     query = _follow_topic(spark, topic, store, lake, "topic_to_inbox", limits)
     return drain(query, timeout_seconds=timeout_seconds)
 
@@ -100,7 +102,9 @@ def drain_topic_to_bronze(
     def store(records: DataFrame, batch: Batch) -> None:
         _append_bronze(records, lake, batch)
 
-    return drain(_follow_topic(spark, topic, store, lake, "topic_to_bronze", limits))
+    found_new = drain(_follow_topic(spark, topic, store, lake, "topic_to_bronze", limits))
+    bronze_table(lake).declare(spark)
+    return found_new
 
 
 def load_inbox(spark: SparkSession, inbox: str, lake: Lakehouse, limits: IngestLimits = IngestLimits()) -> bool:
@@ -109,8 +113,10 @@ def load_inbox(spark: SparkSession, inbox: str, lake: Lakehouse, limits: IngestL
     def store(lines: DataFrame, batch: Batch) -> None:
         _append_bronze(decode_lines(lines), lake, batch)
 
-    lines = inbox_table(inbox).stream(spark, maxFilesPerTrigger=limits.inbox_files_per_batch, lineSep="\n")
-    return drain(start_batches(lines, store, lake.checkpoint("inbox_to_bronze")))
+    lines = stream_inbox(spark, inbox, limits.inbox_files_per_batch)
+    found_new = drain(start_batches(lines, store, lake.checkpoint("inbox_to_bronze")))
+    bronze_table(lake).declare(spark)
+    return found_new
 
 
 def _append_bronze(decoded: DataFrame, lake: Lakehouse, batch: Batch) -> None:
@@ -127,7 +133,7 @@ def _follow_exports(
     run_no: int | None = None,
 ) -> StreamingQuery:
     def split(text: DataFrame, batch: Batch) -> None:
-        with cached(number_lines(text)) as lines:
+        with cached(number_lines(text, exports)) as lines:
             rejects = export_rejects(lines).withColumn("run_no", F.lit(run_no).cast("int"))
             export_rejects_table(lake).append_once(rejects, batch.name)
             sink(export_events(lines), batch)

@@ -5,36 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.config import IngestLimits
 from clickmart.ingest import audits, jobs
 from clickmart.schemas import EVENT_FIELDS
 from clickmart.sources import archive
 from clickmart.sources.exports import export_rejects, write_exports
 from clickmart.sources.inbox import decode_lines, inbox_table
-from clickmart.sources.replay import backfill_limits, restored_topic
+from clickmart.sources.replay import restored_topic
 from clickmart.sources.tables import Lakehouse
 from clickmart.sources.topic import FolderTopic, dead_letters, decode_records
 from clickmart.workspace import temporary_folder
 
 
-def csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_topic(spark: SparkSession, data_dir: str, limits: IngestLimits = IngestLimits()) -> DataFrame:
     """Publish the CSV exports as JSON messages keyed by user; return each message beside its decoded fields."""
     lines, lake = archive.export_lines(spark, data_dir), Lakehouse.fresh(spark)
     topic = FolderTopic(lake.folder("topic"))
     with temporary_folder(spark, "exports") as exports:
         write_exports(lines, exports)
-        jobs.publish_exports(spark, exports, topic, lake, backfill_limits(spark))
+        jobs.publish_exports(spark, exports, topic, lake, limits)
     return decode_records(topic.read(spark)).select(
         F.col("msg_key").cast("string"), F.col("msg_value").cast("string"), "event.*"
     )
 
 
-def csv_resumable_load(spark: SparkSession, data_dir: str, late_files_from: str = "2024") -> DataFrame:
+def csv_resumable_load(
+    spark: SparkSession, data_dir: str, late_files_from: str = "2024", limits: IngestLimits = IngestLimits()
+) -> DataFrame:
     """Load the exports in three runs, and count per file what was stored and by which run.
 
     Files whose names sort at or after ``late_files_from`` arrive for the second run; the third finds nothing.
     """
     lines, lake = archive.export_lines(spark, data_dir), Lakehouse.fresh(spark)
-    limits, is_late = backfill_limits(spark), F.col("file_name") >= late_files_from
+    is_late = F.col("file_name") >= late_files_from
     with temporary_folder(spark, "exports") as exports:
         write_exports(lines.where(~is_late), exports)
         jobs.load_exports(spark, exports, lake, 1, limits)
@@ -50,21 +53,21 @@ def csv_resumable_load(spark: SparkSession, data_dir: str, late_files_from: str
     )
 
 
-def topic_to_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_inbox(spark: SparkSession, data_dir: str, limits: IngestLimits = IngestLimits()) -> DataFrame:
     """Drain the topic into small JSON-lines files, and return the events read back from them."""
     records, lake = archive.topic_records(spark, data_dir), Lakehouse.fresh(spark)
     inbox = lake.folder("inbox")
     with restored_topic(records) as topic:
-        jobs.drain_topic_to_inbox(spark, topic, inbox, lake, backfill_limits(spark))
+        jobs.drain_topic_to_inbox(spark, topic, inbox, lake, limits)
     return decode_lines(inbox_table(inbox).read(spark)).select("event.*")
 
 
-def inbox_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def inbox_to_bronze(spark: SparkSession, data_dir: str, limits: IngestLimits = IngestLimits()) -> DataFrame:
     """Append every inbox file to Bronze, once and unchanged, and return the raw events."""
     lake = Lakehouse.fresh(spark)
     with temporary_folder(spark, "inbox") as inbox:
         inbox_table(inbox).append(archive.inbox_lines(spark, data_dir).select("line_text"))
-        jobs.load_inbox(spark, inbox, lake)
+        jobs.load_inbox(spark, inbox, lake, limits)
     return jobs.bronze_table(lake).read(spark).select(*EVENT_FIELDS)
 
 

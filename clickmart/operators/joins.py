@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.session import shuffle_partitions
+from clickmart.session import allows_broadcasts, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 # What a row and each of its fields cost in a broadcast hash table, besides their text.
@@ -28,7 +28,7 @@ _BITS_PER_KEY = 4
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure flat ``rows`` against the broadcast limit. Nothing fits if the session has turned broadcasts off."""
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not allows_broadcasts(rows.sparkSession):
         return False
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
     for name, kind in rows.dtypes:
@@ -116,7 +116,12 @@ def sparse_join(
 
 
 def screen(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without a shuffle, into those that may have a key in ``lookups`` and those that have none."""
+    """Split ``rows``, without a shuffle, into those that may have a key in ``lookups`` and those that have none.
+
+    The filter is broadcast, so in a session that has turned broadcasts off all rows are suspects.
+    """
+    if not allows_broadcasts(rows.sparkSession):
+        return rows, rows.limit(0)
     probed, suspect = rows, F.lit(False)
     for key, lookup in lookups.items():
         word, bits = _filter_bits(key)
@@ -126,6 +131,13 @@ def screen(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> tuple[DataFrame
     return probed.where(suspect).select(*rows.columns), probed.where(~suspect).select(*rows.columns)
 
 
+def screen_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``screen`` on all columns of ``keys`` together, with null equal to null. Rows with equal keys stay together."""
+    fingerprint = F.xxhash64(*keys.columns).alias("_fingerprint")
+    suspects, strangers = screen(rows.select("*", fingerprint), {"_fingerprint": keys.select(fingerprint)})
+    return suspects.drop("_fingerprint"), strangers.drop("_fingerprint")
+
+
 def _filter_bits(key: str) -> tuple[Column, Column]:
     """The word of the Bloom filter that a key belongs to, and the bits that it sets there."""
     digest = F.xxhash64(key)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.config import RetryPolicy
+from clickmart.config import IngestLimits, RetryPolicy
 from clickmart.functions.times import parse_event_time, utc_date
+from clickmart.gold.star import build_star
 from clickmart.ingest.jobs import bronze_table, load_inbox
+from clickmart.plans.catalog import CatalogLayout, load_catalog, table_totals
 from clickmart.plans.ingest_cycle import run_ingest_cycle
 from clickmart.plans.platform import rebuild_layers, run_platform
+from clickmart.plans.retention import RETENTION_DAYS, erase_inactive_users
+from clickmart.silver.jobs import rebuild_silver
 from clickmart.sources import archive
 from clickmart.sources.exports import write_exports
 from clickmart.sources.inbox import decode_lines, inbox_table
-from clickmart.sources.replay import backfill_limits, restored_topic
+from clickmart.sources.replay import restored_topic
 from clickmart.sources.tables import Lakehouse
 from clickmart.sources.topic import FolderTopic
 from clickmart.workspace import temporary_folder
@@ -22,10 +28,10 @@ from clickmart.workspace import temporary_folder
 BACKFILL_RETRY = RetryPolicy(timeout_seconds=None)
 
 
-def scheduled_ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_ingest_cycle(spark: SparkSession, data_dir: str, limits: IngestLimits = IngestLimits()) -> DataFrame:
     """Run ingest cycles until one finds nothing new; return the inbox's events and users per date and type."""
     lines, lake = archive.export_lines(spark, data_dir), Lakehouse.fresh(spark)
-    inbox, limits = lake.folder("inbox"), backfill_limits(spark)
+    inbox = lake.folder("inbox")
     with temporary_folder(spark, "cycle") as folder:
         exports, topic = f"{folder}/exports", FolderTopic(f"{folder}/topic")
         write_exports(lines, exports)
@@ -40,11 +46,11 @@ def scheduled_ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_gold(spark: SparkSession, data_dir: str, limits: IngestLimits = IngestLimits()) -> DataFrame:
     """Take the topic's messages through Bronze and Silver to the star schema; return the customer segments."""
     records = archive.topic_records(spark, data_dir)
     with restored_topic(records) as topic:
-        return run_platform(spark, topic, Lakehouse.fresh(spark), backfill_limits(spark))["fact_rfm_segmentation"]
+        return run_platform(spark, topic, Lakehouse.fresh(spark), limits)["fact_rfm_segmentation"]
 
 
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +58,37 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_layers(archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark))["fact_daily_performance"]
 
 
-def exports_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def exports_to_gold(spark: SparkSession, data_dir: str, limits: IngestLimits = IngestLimits()) -> DataFrame:
     """Take the CSV exports through every stop, topic and inbox included, to the star schema; return the funnel fact."""
-    lines, lake, limits = archive.export_lines(spark, data_dir), Lakehouse.fresh(spark), backfill_limits(spark)
+    lines, lake = archive.export_lines(spark, data_dir), Lakehouse.fresh(spark)
     with temporary_folder(spark, "cycle") as folder:
         exports, topic, inbox = f"{folder}/exports", FolderTopic(f"{folder}/topic"), f"{folder}/inbox"
         write_exports(lines, exports)
         run_ingest_cycle(spark, exports, topic, inbox, lake, limits, BACKFILL_RETRY)
         load_inbox(spark, inbox, lake, limits)
     return rebuild_layers(bronze_table(lake).read(spark), lake)["fact_user_funnel"]
+
+
+def inbox_to_catalog(
+    spark: SparkSession, data_dir: str, table_format: str = "parquet", limits: IngestLimits = IngestLimits()
+) -> DataFrame:
+    """Load the inbox into named Bronze, Silver and star tables, twice over; return each table's rows and total.
+
+    The three namespaces are new ones. The second run finds no new file, and must leave the totals as they are.
+    """
+    lake, suffix = Lakehouse.fresh(spark), uuid.uuid4().hex
+    namespaces = (f"{layer}_{suffix}" for layer in ("bronze", "silver", "gold"))
+    layout = CatalogLayout(lake.folder("checkpoints"), *namespaces, table_format, lake.root)
+    with temporary_folder(spark, "inbox") as inbox:
+        inbox_table(inbox).append(archive.inbox_lines(spark, data_dir).select("line_text"))
+        for _ in range(2):
+            load_catalog(spark, inbox, layout, limits)
+    return table_totals(spark, layout)
+
+
+def inactive_user_erasure(spark: SparkSession, data_dir: str, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """Build all layers from a copy of the raw events, erase the long-inactive users from them, and return the log."""
+    lake = Lakehouse.fresh(spark)
+    bronze = bronze_table(lake).overwrite(archive.bronze_events(spark, data_dir))
+    build_star(rebuild_silver(bronze, lake), lake)
+    return erase_inactive_users(spark, lake, retention_days)

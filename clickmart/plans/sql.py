@@ -1,10 +1,16 @@
 """What the scheduled entry points return, stated in DuckDB SQL for the tests."""
 
-from clickmart.functions.sql import parsed_time
-from clickmart.gold.sql import funnel_of, segments_of
-from clickmart.ingest.sql import DRAINED_EVENTS, EXPORTS
+from clickmart.functions.sql import parsed_time, utc
+from clickmart.gold.sql import CONTROL_TOTALS, funnel_of, segments_of
+from clickmart.ingest.sql import DRAINED_EVENTS, EXPORTS, LOADED_INBOX_EVENTS
 from clickmart.silver.sql import cleaned
 
+
+def typed_events_of(raw: str) -> str:
+    """SQL that names the Silver events of the table ``raw`` typed_events, for the statements about the star."""
+    return f"typed_events AS MATERIALIZED (SELECT *, event_time AS loaded_at FROM ({cleaned(raw)}))"
+
+
 INBOX_EVENTS_PER_DAY = f"""
 WITH {EXPORTS}
 SELECT CAST({parsed_time("event_time")} AS DATE) AS event_date, event_type,
@@ -25,3 +31,23 @@ FUNNEL_FROM_EXPORTS = f"""
 WITH {EXPORTS},
 silver AS (SELECT *, CAST(event_time AS DATE) AS date_key FROM ({cleaned("csv_event")}))
 {funnel_of("silver")}"""
+
+CATALOG_TOTALS = f"""
+WITH bronze AS MATERIALIZED ({LOADED_INBOX_EVENTS}), {typed_events_of("bronze")}
+SELECT 'gold' AS layer, * FROM ({CONTROL_TOTALS}) WHERE table_name <> 'fact_daily_performance'
+UNION ALL SELECT 'bronze', 'events_bronze', count(*), NULL FROM bronze
+UNION ALL SELECT 'silver', 'events_silver', count(*), coalesce(sum(price), 0) FROM typed_events
+UNION ALL
+SELECT 'gold', 'fact_daily_performance', count(DISTINCT (CAST(event_time AS DATE), brand)), coalesce(sum(price), 0)
+FROM typed_events WHERE event_type = 'purchase'"""
+
+ERASURE_LOG = f"""
+WITH {typed_events_of("bronze_events")},
+seen AS (
+    SELECT user_id, CAST(max({utc("loaded_at")}) AS DATE) AS last_seen, count(*) AS bronze_rows
+    FROM bronze_events GROUP BY user_id)
+SELECT user_id, last_seen, bronze_rows, count(price) AS silver_rows,
+       count(DISTINCT (CAST(event_time AS DATE), product_id)) FILTER (price IS NOT NULL) AS funnel_rows,
+       coalesce(sum(price) FILTER (event_type = 'purchase'), 0) AS gmv_removed
+FROM seen LEFT JOIN typed_events USING (user_id)
+WHERE user_id IS NOT NULL AND (SELECT max(last_seen) FROM seen) - last_seen > 90 GROUP BY ALL"""

@@ -39,6 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """Whether the session has left broadcast joins on."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks to plan work for. An elastic cluster has few cores while idle, but keeps its shuffle size."""
     present = spark.sparkContext.defaultParallelism

@@ -100,13 +100,6 @@ def offending_measure(rules: BlacklistRules) -> Column:
     return F.when(F.col("list_name") == BOT, bot_measure).otherwise(spam_measure)
 
 
-def as_entries(bot_rows: DataFrame, spam_rows: DataFrame) -> DataFrame:
-    """The results of ``bots`` and ``spam`` in one table, each with the figure that broke the limit."""
-    users = bot_rows.select(F.lit(BOT), "user_id", "clicks_per_session")
-    sessions = spam_rows.select(F.lit(SPAM), "user_session", F.col("count_carts").cast("double"))
-    return users.union(sessions).toDF(*ENTRY_KEY, "measure")
-
-
 def without_listed(events: DataFrame, entries: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """The events whose user and session are on neither list.
 

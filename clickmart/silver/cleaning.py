@@ -42,26 +42,20 @@ def valid_events(raw: DataFrame) -> DataFrame:
     return identified.select(*typed_columns().values()).where(F.col("price") > 0)
 
 
-def distinct_events(events: DataFrame, horizon: str | None = None) -> DataFrame:
+def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event key, with null equal to null.
 
     Repeats may disagree on the category. The smallest is kept, so the result does not depend on row order; a stream
-    chooses among the copies of the first micro-batch that has any. A stream remembers every key for good, unless
-    ``horizon`` names an interval of event time after which keys are forgotten and latecomers are dropped.
+    chooses among the copies of the first micro-batch that has any. A stream remembers every key for good.
     """
     category = F.min(F.struct("main_category", "sub_category")).alias("category")
-    if events.isStreaming:
-        unique = first_seen(events.withWatermark("event_time", horizon) if horizon else events, EVENT_KEY, category)
-    else:
-        unique = events.groupBy(*EVENT_KEY).agg(category)
+    unique = first_seen(events, EVENT_KEY, category) if events.isStreaming else events.groupBy(*EVENT_KEY).agg(category)
     return unique.select(*EVENT_KEY, "category.*").select(*SILVER_COLUMNS)
 
 
-def clean_events(
-    raw: DataFrame, entries: DataFrame, profile: DataFrame | None = None, horizon: str | None = None
-) -> DataFrame:
+def clean_events(raw: DataFrame, entries: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Silver events from raw rows: not on the stored blacklist ``entries``, valid, and each only once.
 
     The lists come first, so that a row dropped as a bot's is not remembered and may be delivered again.
     """
-    return distinct_events(valid_events(without_listed(raw, entries, profile)), horizon)
+    return distinct_events(valid_events(without_listed(raw, entries, profile)))

@@ -24,11 +24,13 @@ from clickmart.silver import blacklists
 from clickmart.silver.cleaning import valid_events
 from clickmart.sources.files import Files
 from clickmart.sources.merge import finish_interrupted_merge, merge_into
-from clickmart.sources.streams import Batch, drain, start_batches
+from clickmart.sources.streams import Batch, catch_up, drain, start_batches
 from clickmart.sources.tables import Lakehouse, Table, in_partitions, partition_values
+from clickmart.streaming.blacklists import start_blacklist_watch, watched_activity_table, watched_lists_table
 from clickmart.workspace import materialize, temporary_folder
 
 _RUNS = "_silver_runs"
+_WATCH_INTERVAL = "200 milliseconds"
 
 
 def dated_silver_table(lake: Lakehouse) -> Table:
@@ -41,11 +43,6 @@ def list_history_table(lake: Lakehouse) -> Table:
     return lake.table("blacklist_history", f"{blacklists.LIST_ENTRY}, run_no int")
 
 
-def activity_table(lake: Lakehouse) -> Table:
-    """The counts behind the continuous load's blacklists, summed per user, session and micro-batch."""
-    return lake.table("session_activity", blacklists.ACTIVITY)
-
-
 def next_run_no(spark: SparkSession, lake: Lakehouse) -> int:
     """The number after that of the last run. Each leaves a folder of that name, which spares a scan of Silver."""
     return max(map(int, Files(spark).names_in(lake.folder(_RUNS))), default=0) + 1
@@ -72,35 +69,33 @@ def load_silver(
         def store(raw: DataFrame, batch: Batch) -> None:
             _append_unseen(raw, entries, lake, run_no)
 
-        return drain(start_batches(bronze.stream(spark), store, lake.checkpoint("silver_runs")))
+        found_new = drain(start_batches(bronze.stream(spark), store, lake.checkpoint("silver_runs")))
+    dated_silver_table(lake).declare(spark)
+    return found_new
 
 
 def start_continuous_load(
     bronze_stream: DataFrame, lake: Lakehouse, rules: BlacklistRules = BlacklistRules(), every: str = "1 minute"
-) -> StreamingQuery:
-    """Keep appending to Silver until the returned query is stopped; each micro-batch is one run.
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep appending to Silver until the two returned queries are stopped; each micro-batch is one run.
 
-    A batch is judged by all rows up to and including its own. The verdicts come from a running summary of
-    activity, screened for the batch's users and sessions, so earlier raw rows are never read again.
+    A batch is judged by all rows up to and including its own. The first query hands each batch's sums to the second,
+    which holds running counts per user and session, and waits for its lists. So no batch reads earlier activity again.
     """
-    run_numbers = itertools.count(next_run_no(bronze_stream.sparkSession, lake))
+    spark = bronze_stream.sparkSession
+    run_numbers = itertools.count(next_run_no(spark, lake))
+    watch = start_blacklist_watch(spark, lake, rules, _WATCH_INTERVAL)
 
     def store(raw: DataFrame, batch: Batch) -> None:
-        spark = raw.sparkSession
-        with temporary_folder(spark, "lists") as folder:
-            recent = materialize(blacklists.session_activity(raw), folder)
-            activity_table(lake).append_once(recent, batch.name)
-            history = activity_table(lake).read(spark)
-
-            def history_of(key: str) -> DataFrame:
-                return screen(history, {key: recent})[0]
-
-            entries = blacklists.as_entries(
-                blacklists.bots(history_of("user_id"), rules), blacklists.spam(history_of("user_session"), rules)
-            )
-            _append_unseen(raw, materialize(entries, folder), lake, next(run_numbers))
-
-    return start_batches(bronze_stream, store, lake.checkpoint("silver_continuous"), every=every)
+        watched_activity_table(lake).append_once(blacklists.session_activity(raw), batch.name)
+        catch_up(watch)
+        _append_unseen(raw, watched_lists_table(lake).read(raw.sparkSession), lake, next(run_numbers))
+
+    try:
+        return start_batches(bronze_stream, store, lake.checkpoint("silver_continuous"), every), watch
+    except Exception:
+        watch.stop()
+        raise
 
 
 def repair_silver(

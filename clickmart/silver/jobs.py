@@ -23,7 +23,7 @@ def silver_table(lake: Lakehouse) -> Table:
 def appended_events(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Silver as a stream. Only ``stream_silver`` may feed it: a rebuild or a repair would deliver old rows again."""
     lake.claim(spark, "silver", "stream")
-    return silver_table(lake).stream(spark)
+    return silver_table(lake).required(spark).stream(spark)
 
 
 def blacklist_table(lake: Lakehouse) -> Table:
@@ -42,15 +42,15 @@ def rebuild_silver(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules = B
     return silver_table(lake).overwrite(clean_events(bronze, refresh_blacklists(bronze, lake, rules)))
 
 
-def stream_silver(
-    bronze_stream: DataFrame, entries: DataFrame, profile: DataFrame, lake: Lakehouse, horizon: str | None = None
-) -> bool:
+def stream_silver(bronze_stream: DataFrame, entries: DataFrame, profile: DataFrame, lake: Lakehouse) -> bool:
     """Append the new rows of ``bronze_stream`` that pass the stored blacklist ``entries`` to Silver, and stop.
 
     Seen events are remembered in Spark's state store, which makes small, frequent runs cheap. The state grows with
-    Silver unless a ``horizon`` bounds it. ``profile`` is Bronze as a batch, in which hot keys are looked for if the
-    lists are too large to broadcast. Returns whether there were new rows.
+    Silver, because an event counts however late it comes. ``profile`` is Bronze as a batch, in which hot keys are
+    looked for if the lists are too large to broadcast. Returns whether there were new rows.
     """
-    lake.claim(entries.sparkSession, "silver", "stream")
-    events = clean_events(bronze_stream, entries, profile, horizon)
-    return drain(start_first_seen(events, silver_table(lake), lake.checkpoint("silver_stream")))
+    spark, events = entries.sparkSession, clean_events(bronze_stream, entries, profile)
+    lake.claim(spark, "silver", "stream")
+    found_new = drain(start_first_seen(events, silver_table(lake), lake.checkpoint("silver_stream")))
+    silver_table(lake).declare(spark)
+    return found_new

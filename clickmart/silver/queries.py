@@ -13,7 +13,9 @@ from clickmart.silver import blacklists, incremental, jobs, reports
 from clickmart.silver.cleaning import clean_events
 from clickmart.sources import archive
 from clickmart.sources.replay import DEFAULT_LOAD_STARTS, loaded_between, replayed, split_loads
+from clickmart.sources.streams import catch_up
 from clickmart.sources.tables import Lakehouse
+from clickmart.workspace import materialize, temporary_folder
 
 
 def bot_users(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
@@ -78,12 +80,13 @@ def silver_continuous_load(
     """Keep one query running while the loads reach Bronze, and return Silver with each event's micro-batch."""
     lake = Lakehouse.fresh(spark)
     with replayed(archive.bronze_events(spark, data_dir), load_starts) as (bronze, arrivals):
-        query = incremental.start_continuous_load(bronze.stream(spark), lake, rules, every="100 milliseconds")
+        load, watch = incremental.start_continuous_load(bronze.stream(spark), lake, rules, every="100 milliseconds")
         try:
             for _ in arrivals:
-                query.processAllAvailable()
+                catch_up(load)
         finally:
-            query.stop()
+            load.stop()
+            watch.stop()
     return incremental.dated_silver_table(lake).read(spark).select(*SILVER_COLUMNS, "run_no")
 
 
@@ -111,5 +114,7 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str, rules: BlacklistR
 def silver_drop_reasons(spark: SparkSession, data_dir: str, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
     """Quarantine the raw rows that cleaning removes, and count all rows by month and by what became of them."""
     bronze, lake = archive.bronze_events(spark, data_dir), Lakehouse.fresh(spark)
-    removed = reports.removed_rows(bronze, jobs.refresh_blacklists(bronze, lake, rules))
-    return reports.outcome_counts(bronze, lake.table("removed_events").overwrite(removed))
+    with temporary_folder(spark, "judged") as folder:
+        judged = materialize(reports.judged_rows(bronze, jobs.refresh_blacklists(bronze, lake, rules)), folder)
+        removed = lake.table("removed_events").overwrite(reports.removed_rows(judged))
+        return materialize(reports.outcome_counts(judged, removed))

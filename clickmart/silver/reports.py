@@ -11,7 +11,7 @@ from clickmart.config import BlacklistRules
 from clickmart.functions.events import sum_or_zero
 from clickmart.functions.money import parse_price
 from clickmart.functions.times import month_label, parse_event_time, utc_date, utc_month
-from clickmart.operators.joins import screen, sparse_join
+from clickmart.operators.joins import lookup_join, sparse_join
 from clickmart.schemas import EVENT_KEY
 from clickmart.silver.blacklists import (
     BOT,
@@ -125,14 +125,26 @@ def list_changes(bronze: DataFrame, rules: BlacklistRules = BlacklistRules()) ->
     )
 
 
-def removed_rows(bronze: DataFrame, entries: DataFrame) -> DataFrame:
-    """The raw rows that do not reach Silver, unchanged, each with the first rule it fails as ``outcome``."""
+def judged_rows(bronze: DataFrame, entries: DataFrame) -> DataFrame:
+    """The raw rows with the first rule that each fails as ``outcome``, or else a ``fingerprint`` of its event key."""
+    typed = typed_columns()
     rules = {"bot_user": F.col("is_bot"), "spam_session": F.col("is_spam"), **defects(parse_price(F.col("price")))}
     outcome = F.coalesce(*(F.when(fails, name) for name, fails in rules.items()))
+    fingerprint = F.when(F.isnull("outcome"), F.xxhash64(*(typed[name] for name in EVENT_KEY)))
     judged = flag_listed(bronze, entries).select(*bronze.columns, outcome.alias("outcome"))
-    valid = judged.where(F.col("outcome").isNull()).drop("outcome")
-    repeats = _surplus_copies(_possible_copies(valid, bronze))
-    return judged.dropna(subset=["outcome"]).unionByName(repeats.withColumn("outcome", F.lit("duplicate")))
+    return judged.withColumn("fingerprint", fingerprint)
+
+
+def removed_rows(judged: DataFrame) -> DataFrame:
+    """The raw rows that do not reach Silver, unchanged and with their ``outcome``, from stored ``judged_rows``.
+
+    Only fingerprints are counted, and only the rows whose fingerprint repeats are compared with each other.
+    """
+    valid = judged.dropna(subset=["fingerprint"]).drop("outcome")
+    repeated = materialize(valid.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
+    repeats = _surplus_copies(lookup_join(valid, repeated, "fingerprint", "left_semi").drop("fingerprint"))
+    failed = judged.dropna(subset=["outcome"]).drop("fingerprint")
+    return failed.unionByName(repeats.withColumn("outcome", F.lit("duplicate")))
 
 
 def outcome_counts(bronze: DataFrame, removed: DataFrame) -> DataFrame:
@@ -152,14 +164,6 @@ def _raw_rows_per_month(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(utc_month(parse_event_time(F.col("event_time"))).alias("month")).count()
 
 
-def _possible_copies(rows: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Those of ``rows`` that ``bronze`` may hold twice. Only fingerprints are shuffled to find the few that it does."""
-    fingerprint = F.xxhash64(parse_event_time(F.col("event_time")), "event_type", "user_id", "product_id")
-    repeated = bronze.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > 1)
-    suspects, _ = screen(rows.withColumn("fingerprint", fingerprint), {"fingerprint": repeated})
-    return suspects.drop("fingerprint")
-
-
 def _surplus_copies(valid: DataFrame) -> DataFrame:
     """All copies of each event but the one that Silver keeps.
 

@@ -62,13 +62,16 @@ def archive_ingest(spark: SparkSession, exports: str, topic: Topic, inbox: str,
 
 
 def _snapshot(spark: SparkSession, data_dir: str, name: str, schema: str, streaming: bool = False) -> DataFrame:
+    snapshot = Table(f"{data_dir}/{name}.parquet", schema).required(spark)
     if not streaming:
-        return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+        return snapshot.read(spark)
     # The file source takes a single file only as a pattern; the braces make the name one.
-    return spark.readStream.schema(schema).options(**_batch_limit(spark)).parquet(f"{data_dir}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **_batch_limit(spark))
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def _in_place(spark: SparkSession, table: Table, streaming: bool) -> DataFrame:
+    table.required(spark)
     return table.stream(spark, **_batch_limit(spark)) if streaming else table.read(spark)
 
 

@@ -1,7 +1,8 @@
 """The shop's CSV exports: files with a header line, and then one event of nine fields per line.
 
 An export too large for one writer may be stored in pieces, each in a folder
-``export=<URL-encoded file name>/first_line=<n>``. Its lines keep the name and numbers of the whole.
+``export=<digest of its name>/first_line=<n>``. The table ``_names`` beside them maps the digests back, so the lines keep
+the name, of any length and letters, and the numbers of the whole.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.csv_lines import field_count, split_fields, unquoted
 from clickmart.schemas import EVENT_FIELDS
-from clickmart.sources.tables import FILES_OF_ANY_AGE
+from clickmart.sources.tables import FILES_OF_ANY_AGE, Table
 from clickmart.workspace import materialize
 
 # Turns a limit in events into the limit in bytes that Spark's file source understands.
@@ -19,15 +20,13 @@ TYPICAL_LINE_BYTES = 130
 LINES_PER_PIECE = 100_000
 
 _PIECE_FOLDER = r"/export=([^/]*)/first_line=(-?\d+)/[^/]*$"
-# Spark names the folder of an empty partition value like that of a null.
-_UNNAMED = "^__HIVE_DEFAULT_PARTITION__$"
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all exports, or any other text files, under ``folder`` as (file_name, line_no, line_text)."""
     # Numbering takes two passes, and a cluster that changes size in between would split the files differently.
     lines = materialize(_in_read_order(_text_blocks(spark.read, folder)))
-    return _number(lines, _block_shifts(lines))
+    return _number(lines, _block_shifts(lines, folder))
 
 
 def stream_exports(spark: SparkSession, folder: str, events_per_batch: int) -> DataFrame:
@@ -40,11 +39,11 @@ def stream_exports(spark: SparkSession, folder: str, events_per_batch: int) -> D
     return _text_blocks(reader, folder)
 
 
-def number_lines(batch: DataFrame) -> DataFrame:
-    """A micro-batch of ``stream_exports``, whose splits are fixed, as (file_name, line_no, line_text)."""
+def number_lines(batch: DataFrame, folder: str) -> DataFrame:
+    """A micro-batch of ``stream_exports`` over ``folder``, whose splits are fixed, as (file_name, line_no, line_text)."""
     lines = _in_read_order(batch)
     # One row per file block of a batch, whose size the stream limits.
-    return _number(lines, F.broadcast(_block_shifts(lines)))
+    return _number(lines, F.broadcast(_block_shifts(lines, folder)))
 
 
 def export_events(lines: DataFrame) -> DataFrame:
@@ -77,11 +76,12 @@ def export_rejects(lines: DataFrame) -> DataFrame:
 
 def write_exports(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Add numbered lines to ``folder`` as CSV files, in pieces, so that no export rests on one task."""
-    line_no = F.col("line_no")
+    line_no, export = F.col("line_no"), F.sha2("file_name", 256)
+    _names_table(folder).append(lines.select("file_name").distinct().withColumn("export", export))
     # The header is a piece of its own: a file that lacks it must not lose its first event instead.
     first_line = F.when(line_no <= 1, line_no).otherwise(line_no - (line_no - 2) % lines_per_piece)
     (
-        lines.withColumns({"export": F.url_encode("file_name"), "first_line": first_line})
+        lines.withColumns({"export": export, "first_line": first_line})
         .repartition("export", "first_line")
         .sortWithinPartitions("export", "first_line", "line_no")
         .select("export", "first_line", "line_text")
@@ -108,7 +108,7 @@ def _in_read_order(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("read_no", F.monotonically_increasing_id())
 
 
-def _block_shifts(lines: DataFrame) -> DataFrame:
+def _block_shifts(lines: DataFrame, folder: str) -> DataFrame:
     """For each file block, what turns a ``read_no`` into a line number, from the line counts of earlier blocks."""
     earlier = Window.partitionBy("path").orderBy("block_start")
     piece_start = F.coalesce(F.regexp_extract("path", _PIECE_FOLDER, 2).try_cast("bigint"), F.lit(1))
@@ -116,7 +116,9 @@ def _block_shifts(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("path", "block_start")
         .agg(F.min("read_no").alias("first_read"), F.count("*").alias("lines"))
-        .withColumns({"file_name": _file_name(F.col("path")), "shift": first_line - F.col("first_read")})
+        .withColumns({"export": F.regexp_extract("path", _PIECE_FOLDER, 1), "shift": first_line - F.col("first_read")})
+        .join(_names_table(folder).read(lines.sparkSession).distinct(), "export", "left")
+        .withColumn("file_name", F.coalesce("file_name", _last_segment(F.col("path"))))
     )
 
 
@@ -125,14 +127,10 @@ def _number(lines: DataFrame, block_shifts: DataFrame) -> DataFrame:
     return lines.join(block_shifts, ["path", "block_start"]).select("file_name", line_no, "line_text")
 
 
-def _file_name(uri: Column) -> Column:
-    path = _unescape(uri)
-    export = F.regexp_replace(F.regexp_extract(path, _PIECE_FOLDER, 1), _UNNAMED, "")
-    return F.when(path.rlike(_PIECE_FOLDER), F.url_decode(_unescape(export))).otherwise(
-        F.substring_index(path, "/", -1)
-    )
+def _names_table(folder: str) -> Table:
+    return Table(f"{folder}/_names/exports", "file_name string, export string")
 
 
-def _unescape(text: Column) -> Column:
-    """Undo the %XX escapes of a URI or a partition folder, in which a plus sign is not a space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _last_segment(uri: Column) -> Column:
+    """The file name in a URI, without its %XX escapes. A plus sign there is not a space."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))

@@ -52,10 +52,14 @@ class Files:
     def write_note(self, location: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{location}.{uuid.uuid4().hex}"
-        system, path = self.resolve(draft)
+        self.write_bytes(draft, text.encode())
+        self.move(draft, location)
+
+    def write_bytes(self, location: str, content: bytes) -> None:
+        """Write a small file in place. A stop may leave it empty."""
+        system, path = self.resolve(location)
         stream = system.create(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.move(draft, location)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.json_text import with_json_event
-from clickmart.sources.tables import Table
+from clickmart.sources.files import Files
+from clickmart.sources.tables import MissingTableError, Table
 
 
 def inbox_table(folder: str, events_per_file: int | None = None) -> Table:
@@ -14,6 +15,13 @@ def inbox_table(folder: str, events_per_file: int | None = None) -> Table:
     return Table(folder, "line_text string", format="text", max_rows_per_file=events_per_file)
 
 
+def stream_inbox(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The lines of new inbox files as a stream. The folder may be empty, but it is an error if there is none."""
+    if not Files(spark).exists(folder):
+        raise MissingTableError(f"There is no inbox at {folder}")
+    return inbox_table(folder).stream(spark, maxFilesPerTrigger=files_per_batch, lineSep="\n")
+
+
 def as_inbox_lines(records: DataFrame) -> DataFrame:
     """Readable topic records as one line each, with all their members, unknown ones too."""
     # In valid JSON a line break can only stand between tokens, where a space means the same.

@@ -1,20 +1,25 @@
-"""Merging changes into a table of plain files, safe against a stop at any point.
+"""Merging changes into a table of plain files: with one write, and safe against a stop at any point.
 
-Spark cannot overwrite the files that it is reading. The merged rows are therefore staged next to the
-table and published from there. A note in the staging folder says what they are, so that an
-interrupted publication is finished, and a replayed micro-batch is not merged a second time.
+Spark writes the merged rows beside those that it is reading, and then swaps the folders. A note, taken beforehand,
+names one old file of each. So the next run can tell whether an interrupted merge took effect, finish it if it did, and
+avoid merging a replayed micro-batch a second time.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.operators.joins import screen_by_keys
 from clickmart.sources.files import Files
 from clickmart.sources.streams import Batch
-from clickmart.sources.tables import Table, partition_values
+from clickmart.sources.tables import Table
+
+# How the folders begin in which Spark stages a dynamic overwrite. While tasks run, each holds a folder "_temporary".
+_STAGING = ".spark-staging-"
 
 
 def merge_into(
@@ -23,11 +28,13 @@ def merge_into(
     merge: Callable[[DataFrame], DataFrame],
     partitions: Sequence[str | None] | None = None,
     batch: Batch | None = None,
+    keys: DataFrame | None = None,
 ) -> None:
     """Replace the stored rows of ``table``, or of its ``partitions``, with ``merge(stored rows)``.
 
-    The merged rows must stay within ``partitions``. Pass the micro-``batch`` if merging twice would differ
-    from merging once. A table takes one writer at a time.
+    The merged rows must stay within ``partitions``. With ``keys``, the key columns of the changes, ``merge`` gets only
+    the stored rows that may have one of those keys, and the others are carried over without a shuffle. Pass the
+    micro-``batch`` if merging twice would differ from merging once. A table takes one writer at a time.
     """
     previous = finish_interrupted_merge(spark, table)
     if batch and previous and previous.stream_id == batch.stream_id and previous.number >= batch.number:
@@ -35,35 +42,37 @@ def merge_into(
     if partitions is not None and not partitions:
         return
     stored = table.read(spark) if partitions is None else table.read_partitions(spark, partitions)
-    staging = _staging(table)
-    staging.overwrite(merge(stored).select(*stored.columns))
-    Files(spark).write_note(f"{staging.path}/_STAGED", json.dumps({"batch": batch, "partitions": partitions}))
-    _publish(spark, table, partitions)
+    witnesses = table.witnesses(spark, partitions)
+    touched, untouched = screen_by_keys(stored, keys) if keys is not None and any(witnesses.values()) else (stored, None)
+    note = {"batch": batch, "witnesses": witnesses, "leftovers": sorted(_staging_folders(spark, table))}
+    Files(spark).write_bytes(f"{table.path}/_merging", json.dumps(note).encode())
+    table.replace_partitions(merge(touched).select(*stored.columns), untouched)
+    _conclude(spark, table, note, is_written=True)
 
 
 def finish_interrupted_merge(spark: SparkSession, table: Table) -> Batch | None:
-    """Publish rows that were staged for ``table`` and left behind. Returns the last merged micro-batch."""
-    files, staging = Files(spark), _staging(table).path
-    published = files.read_note(f"{staging}/_PUBLISHED")
-    text = published or files.read_note(f"{staging}/_STAGED")
-    if text is None:
-        return None
-    note = json.loads(text)
-    if not published:
-        _publish(spark, table, note["partitions"])
-    return Batch(*note["batch"]) if note["batch"] else None
+    """Finish a merge into ``table`` that was stopped after its rows were written. Returns the last merged batch."""
+    if text := Files(spark).read_note(f"{table.path}/_merging"):
+        note = json.loads(text)
+        for name in _staging_folders(spark, table).difference(note["leftovers"]):
+            staged = replace(table, path=f"{table.path}/{name}")
+            if not Files(spark).exists(f"{staged.path}/_temporary"):
+                # The process was killed between the swaps of two folders, and these are the ones still to come.
+                table.replace_partitions(staged.read_folders(spark, staged.witnesses(spark)))
+        _conclude(spark, table, note, is_written=False)
+    merged = Files(spark).read_note(f"{table.path}/_merged")
+    return Batch(*json.loads(merged)) if merged else None
 
 
-def _publish(spark: SparkSession, table: Table, partitions: Sequence[str | None] | None) -> None:
-    staging = _staging(table)
-    rows = staging.read(spark)
-    if partitions is None:
-        table.overwrite(rows)
-    else:
-        table.empty_partitions(spark, set(partitions) - set(partition_values(rows, table.partition_by[0])))
-        table.replace_partitions(rows)
-    Files(spark).move(f"{staging.path}/_STAGED", f"{staging.path}/_PUBLISHED")
+def _conclude(spark: SparkSession, table: Table, note: dict, is_written: bool) -> None:
+    """Close a merge. If it took effect, the folders that it did not replace are those for which it had no rows."""
+    unchanged = table.unchanged(spark, note["witnesses"])
+    if is_written or len(unchanged) < len(note["witnesses"]):
+        table.empty_folders(spark, [folder for folder in unchanged if note["witnesses"][folder]])
+        if note["batch"]:
+            Files(spark).write_bytes(f"{table.path}/_merged", json.dumps(note["batch"]).encode())
+    Files(spark).write_bytes(f"{table.path}/_merging", b"")
 
 
-def _staging(table: Table) -> Table:
-    return Table(f"{table.path}.staging", table.schema)
+def _staging_folders(spark: SparkSession, table: Table) -> set[str]:
+    return {name for name in Files(spark).names_in(table.path) if name.startswith(_STAGING)}

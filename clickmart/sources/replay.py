@@ -10,7 +10,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.config import IngestLimits
 from clickmart.functions.times import utc_date, utc_midnight
 from clickmart.session import cores
 from clickmart.sources.files import Files
@@ -82,11 +81,5 @@ def restored_topic(records: DataFrame) -> Iterator[FolderTopic]:
         yield topic
 
 
-def backfill_limits(spark: SparkSession) -> IngestLimits:
-    """Batches that keep every core busy. The default limits are sized for a few minutes of live traffic."""
-    rows = _backfill_rows(spark)
-    return IngestLimits(export_events_per_batch=rows, topic_records_per_batch=rows)
-
-
 def _backfill_rows(spark: SparkSession) -> int:
     return BACKFILL_ROWS_PER_CORE * cores(spark)

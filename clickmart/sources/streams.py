@@ -90,14 +90,14 @@ def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     ``dropDuplicates`` would send every copy of a key to one task, whereas an aggregate merges the copies before
     the shuffle. A watermark on one of the keys bounds the state. Write the result with ``start_first_seen``.
     """
+    return running_groups(stream, keys, *aggregates).where("is_new").drop("is_new")
+
+
+def running_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The running ``aggregates`` of each key, and ``is_new``: whether no earlier micro-batch held the key."""
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(is_new.alias("_is_new"), *aggregates)
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
 
 
 def start_first_seen(stream: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -125,6 +125,13 @@ def drain(*queries: StreamingQuery, timeout_seconds: float | None = None) -> boo
             query.stop()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all input that exists now."""
+    # The first wait may end with a look at the source that began before the input arrived.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     settings = STREAM_SETTINGS | (_single_machine_settings(spark) if is_local(spark) else {})
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

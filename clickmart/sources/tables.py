@@ -1,9 +1,13 @@
-"""Stored tables: plain folders of files that any Spark reader understands."""
+"""Stored tables: plain folders of files that any Spark reader understands.
+
+Rows are only ever replaced by Spark's dynamic partition overwrite, which writes out of sight and swaps folders once all
+tasks have succeeded. So a write that fails leaves the old rows. A table without partitions is written as a single one.
+"""
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from clickmart.session import default_settings
 from clickmart.sources.files import Files
-from clickmart.workspace import SPLITTABLE, new_folder
+from clickmart.workspace import SPLITTABLE, folder_until_exit, materialize, temporary_folder
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -20,6 +24,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 # A few rows for many dates cost by the file, not by the byte, so they too are worth sharing between tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# The one partition of a table that has no other.
+_WHOLE_COLUMN, _WHOLE_VALUE = "table_part", "all"
+_WHOLE_FOLDER = f"{_WHOLE_COLUMN}={_WHOLE_VALUE}"
+
+
+class MissingTableError(FileNotFoundError):
+    """A job's input does not exist, or no write of it has ever finished."""
 
 
 class ValidationError(RuntimeError):
@@ -30,9 +41,9 @@ class ValidationError(RuntimeError):
 class Table:
     """A table in the folder ``path``.
 
-    With a ``schema``, a table that was never written reads as empty. Partition values are the dates of
-    the first column of ``partition_by``, written ``yyyy-MM-dd``. With a ``catalog_name``, every write also
-    makes the table known to SQL and BI tools under that name.
+    With a ``schema``, a table that was never written reads as empty, as a job's own memory should; the input of
+    a job is ``required``. Partition values are the dates of the first column of ``partition_by``, written
+    ``yyyy-MM-dd``. With a ``catalog_name``, every write also makes the table known to SQL and BI tools under that name.
     """
 
     path: str
@@ -42,15 +53,32 @@ class Table:
     max_rows_per_file: int | None = None
     catalog_name: str | None = None
 
+    def required(self, spark: SparkSession) -> Table:
+        """This table, if a job has ever finished writing it, be it without a row. Else ``MissingTableError``."""
+        names = Files(spark).names_in(self.path)
+        if "_SUCCESS" not in names and not _visible(names):
+            raise MissingTableError(f"There is no finished table at {self.path}")
+        return self
+
+    def declare(self, spark: SparkSession) -> None:
+        """Record that a job which fills the table has finished, even if it found no rows."""
+        if not Files(spark).exists(f"{self.path}/_SUCCESS"):
+            Files(spark).write_bytes(f"{self.path}/_SUCCESS", b"")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows stored at this moment."""
         if self.schema is None:
             return self._configure(spark.read).load(self.path)
-        return self._read_folders(spark, [self.path] if Files(spark).exists(self.path) else [])
+        return self._read_paths(spark, [self.path] if Files(spark).exists(self.path) else [])
 
     def read_partitions(self, spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
         """The rows of some partitions, without so much as listing the files of the others."""
-        return self._read_folders(spark, self._partition_folders(spark, values))
+        return self.read_folders(spark, map(self._folder_name, values))
+
+    def read_folders(self, spark: SparkSession, names: Iterable[str]) -> DataFrame:
+        """The rows in those of the table's folders ``names`` that exist."""
+        present = Files(spark).names_in(self.path).intersection(names)
+        return self._read_paths(spark, [f"{self.path}/{name}" for name in sorted(present)])
 
     def stored_partitions(self, spark: SparkSession) -> set[str | None]:
         """The partition values that have a folder."""
@@ -65,17 +93,23 @@ class Table:
         return self._configure(spark.readStream).schema(schema).load(self.path, **FILES_OF_ANY_AGE, **options)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return the stored rows."""
-        self._save(rows, self.path, "overwrite", partitionOverwriteMode="static")
-        self.register(rows)
-        return replace(self, schema=rows.schema).read(rows.sparkSession)
+        """Replace the whole table, and return the stored rows. If the write fails, the old rows stay."""
+        spark, typed = rows.sparkSession, replace(self, schema=rows.schema)
+        if any(name.startswith("part-") for name in Files(spark).names_in(self.path)):
+            # Files that lie in no partition can only be replaced in place, so the new rows are made safe first.
+            with temporary_folder(spark, "overwrite") as folder:
+                self._save_parts(self.gathered(materialize(rows, folder)), "overwrite", partitionOverwriteMode="static")
+        else:
+            old = self.witnesses(spark)
+            self.replace_partitions(rows)
+            typed.empty_folders(spark, self.unchanged(spark, old))
+        return typed.read(spark)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Calling this twice adds them twice."""
         # All jobs are attempt 0 by default, and would commit the files that a killed one left under that number.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._save(rows, self.path, "append", **own_attempt)
-        self.register(rows)
+        self._save_parts(self.gathered(rows), "append", **own_attempt)
 
     def append_once(self, rows: DataFrame, batch_name: str) -> bool:
         """Add rows to an unpartitioned table, unless a batch of that name is there already. Tells if it was new.
@@ -96,15 +130,44 @@ class Table:
         self.register(rows)
         return is_new
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave the files of all others alone."""
-        self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
-        self.register(rows)
+    def replace_partitions(self, rows: DataFrame, beside: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` fall into, and leave the files of all others alone.
+
+        ``beside`` are stored rows to carry over. They already lie by partition, and are not shuffled.
+        """
+        written = self.gathered(rows) if beside is None else beside.unionByName(self.gathered(rows))
+        self._save_parts(written, "overwrite", partitionOverwriteMode="dynamic")
+        self.declare(rows.sparkSession)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with each partition in few tasks, and so in few files. A large one is split over several."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def empty_partitions(self, spark: SparkSession, values: Iterable[str | None]) -> None:
-        """Replace partitions with no rows, which ``replace_partitions`` has no way to say."""
-        for folder in self._partition_folders(spark, values):
-            self._read_folders(spark, []).drop(*self.partition_by).write.save(folder, self.format, "overwrite")
+    def witnesses(self, spark: SparkSession, values: Iterable[str | None] | None = None) -> dict[str, str | None]:
+        """For the folders of some partitions, or for all, the name of one file in each; None where there is none yet.
+
+        Spark never uses a file name twice, so these tell later which folders have been replaced.
+        """
+        files = Files(spark)
+        every_folder = _visible(files.names_in(self.path)) | (set() if self.partition_by else {_WHOLE_FOLDER})
+        folders = every_folder if values is None else map(self._folder_name, values)
+        return {folder: min(_visible(files.names_in(f"{self.path}/{folder}")), default=None) for folder in folders}
+
+    def unchanged(self, spark: SparkSession, witnesses: Mapping[str, str | None]) -> list[str]:
+        """The folders that are still as they were when their ``witnesses`` were taken."""
+        files = Files(spark)
+
+        def is_unchanged(folder: str, witness: str | None) -> bool:
+            return files.exists(f"{folder}/{witness}") if witness else not _visible(files.names_in(folder))
+
+        return [name for name, witness in witnesses.items() if is_unchanged(f"{self.path}/{name}", witness)]
+
+    def empty_folders(self, spark: SparkSession, folders: Iterable[str]) -> None:
+        """Replace the rows of some folders with none, which ``replace_partitions`` has no way to say."""
+        for folder in folders:
+            self._save(self._read_paths(spark, []).drop(*self.partition_by), f"{self.path}/{folder}", "overwrite")
+            if self.catalog_name:
+                spark.catalog.refreshTable(self.catalog_name)
 
     def register(self, rows: DataFrame) -> None:
         """Bring the table's catalog entry, if it has one, up to date after ``rows`` were written."""
@@ -128,28 +191,29 @@ class Table:
     def _configure(self, reader):
         return reader.format(self.format).option("recursiveFileLookup", not self.partition_by)
 
-    def _read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+    def _read_paths(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         reader = self._configure(spark.read).schema(schema)
         if folders and self.partition_by:
             reader = reader.option("basePath", self.path)
         return reader.load(folders).select(*schema.names)
 
+    def _save_parts(self, rows: DataFrame, mode: str, **options: object) -> None:
+        if self.partition_by:
+            with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+                self._save(rows, self.path, mode, partitionBy=list(self.partition_by), **options)
+        else:
+            whole = rows.withColumn(_WHOLE_COLUMN, F.lit(_WHOLE_VALUE))
+            self._save(whole, self.path, mode, partitionBy=_WHOLE_COLUMN, **options)
+        self.register(rows)
+
     def _save(self, rows: DataFrame, folder: str, mode: str, **options: object) -> None:
-        options |= SPLITTABLE
         if self.max_rows_per_file:
             options["maxRecordsPerFile"] = self.max_rows_per_file
-        if not self.partition_by:
-            rows.write.save(folder, self.format, mode, **options)
-            return
-        # Rebalancing gathers each partition into few files, and splits a large one over several tasks.
-        with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            writer = rows.hint("rebalance", *self.partition_by).write
-            writer.save(folder, self.format, mode, list(self.partition_by), **options)
+        rows.write.save(folder, self.format, mode, **options, **SPLITTABLE)
 
-    def _partition_folders(self, spark: SparkSession, values: Iterable[str | None]) -> list[str]:
-        stored = self.stored_partitions(spark).intersection(values)
-        return sorted(f"{self.path}/{self.partition_by[0]}={value or NULL_PARTITION}" for value in stored)
+    def _folder_name(self, value: str | None) -> str:
+        return f"{self.partition_by[0]}={value or NULL_PARTITION}"
 
 
 @dataclass(frozen=True)
@@ -165,8 +229,8 @@ class Lakehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Lakehouse:
-        """An empty lakehouse in the session's working space."""
-        return cls(new_folder(spark, "lake"))
+        """An empty lakehouse in the session's working space, which lasts until the application ends."""
+        return cls(folder_until_exit(spark, "lake"))
 
     def table(self, name: str, schema: StructType | str | None = None, *partition_by: str) -> Table:
         catalog_name = f"{self.database}.{name}" if self.database else None
@@ -201,3 +265,8 @@ def in_partitions(column: str, values: Collection[str | None]) -> Column:
     """Whether the date ``column`` is one of these ``partition_values``."""
     is_named = F.col(column).isin([F.lit(value).cast("date") for value in values if value])
     return is_named | F.col(column).isNull() if None in values else is_named
+
+
+def _visible(names: Iterable[str]) -> set[str]:
+    """The names that Spark's readers do not skip."""
+    return {name for name in names if not name.startswith(("_", "."))}

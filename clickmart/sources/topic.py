@@ -38,7 +38,8 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    ``options`` go to the connector as they are. A replayed batch is sent again; the Silver load removes the repeats.
+    ``options`` go to the connector as they are. Delivery is at least once: a replayed batch is sent again. Silver
+    keeps one copy of each event, but the blacklists count deliveries, so a resent batch can push a user over a limit.
     """
 
     servers: str

@@ -1,7 +1,7 @@
 """Maintaining the funnel fact, and matching carts with purchases, from the event stream.
 
 Both results are as large as the events themselves, so they live in tables by date rather than in streaming
-state. A batch rewrites only the dates that it touches, however old they are.
+state. A batch rewrites only the dates that it touches, however old they are, and shuffles only the rows of its keys.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from clickmart.functions.events import has_time, is_type, of_type
 from clickmart.functions.times import DAY, seconds_between, utc_date
 from clickmart.gold.facts import funnel_steps
 from clickmart.gold.upserts import merge_funnel
+from clickmart.operators.joins import screen_by_keys
 from clickmart.schemas import CART, PURCHASE
+from clickmart.sources.merge import merge_into
 from clickmart.sources.streams import Batch, start_batches
 from clickmart.sources.tables import Lakehouse, Table, partition_values
 
@@ -75,11 +77,13 @@ def match_carts(days: DataFrame) -> DataFrame:
 
 
 def start_cart_conversion(events: DataFrame, lake: Lakehouse, every: str | None = None) -> StreamingQuery:
-    """After each batch, match anew the dates that it touches. A cart may well arrive after its purchase."""
+    """After each batch, match its users and products anew. A cart may well arrive after its purchase."""
 
     def store(days: DataFrame, batch: Batch) -> None:
         cart_days_table(lake).append(days)
-        touched = cart_days_table(lake).read_partitions(days.sparkSession, partition_values(days, "cart_date"))
-        conversions_table(lake).replace_partitions(match_carts(touched))
+        spark, dates, keys = days.sparkSession, partition_values(days, "cart_date"), days.select(*_PAIR, "cart_date")
+        # Both tables pass the same screen, so the matches replace exactly the stored rows that it lets through.
+        touched, _ = screen_by_keys(cart_days_table(lake).read_partitions(spark, dates), keys)
+        merge_into(spark, conversions_table(lake), lambda _: match_carts(touched), dates, keys=keys)
 
     return start_batches(cart_days(events), store, lake.checkpoint("cart_conversion"), every)

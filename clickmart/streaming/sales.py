@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmart.functions.events import count_type, has_time, is_type, sales_value
+from clickmart.functions.events import count_type, has_time, is_type, of_type, sales_value
 from clickmart.functions.times import HOUR, time_slot, utc_month
 from clickmart.operators.ranking import top_k
 from clickmart.schemas import CART, PURCHASE, VIEW
 from clickmart.sources.merge import merge_into
-from clickmart.sources.streams import Batch, start_updates
+from clickmart.sources.streams import Batch, running_groups, start_updates
 from clickmart.sources.tables import Lakehouse, Table, partition_values
 
 _HOUR_KEY = ["hour_start", "main_category"]
@@ -29,41 +29,33 @@ def trending_table(lake: Lakehouse) -> Table:
     return lake.table("trending_products", schema, "month")
 
 
-def hourly_sales(events: DataFrame) -> DataFrame:
-    """The figures of each hour and category. Orders are exact: each is counted when it is first seen there."""
-    hour_start = F.timestamp_seconds(time_slot("event_time", HOUR) * HOUR)
-    hourly = events.where(has_time()).withColumn("hour_start", hour_start)
-    new_orders = (
-        hourly.where(is_type(PURCHASE))
-        .select(*_HOUR_KEY, F.col("user_session").alias("order"))
-        .dropna(subset=["order"])
-        .dropDuplicates()
-    )
-    return (
-        hourly.select(*_HOUR_KEY, "event_type", "price")
-        .unionByName(new_orders, allowMissingColumns=True)
-        .groupBy(*_HOUR_KEY)
-        .agg(
-            count_type(VIEW).alias("views"),
-            count_type(CART).alias("carts"),
-            count_type(PURCHASE).alias("purchases"),
-            sales_value().alias("gmv"),
-            F.count("order").alias("order_count"),
-        )
-    )
-
-
 def start_hourly_sales(events: DataFrame, lake: Lakehouse, every: str | None = None) -> StreamingQuery:
-    """After each batch, replace the stored hours that it changed."""
+    """After each batch, bring the stored hours that it changed up to date.
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            return stored.join(changed, _HOUR_KEY, "left_anti").unionByName(changed)
+    One streaming aggregate holds a row of running figures for each hour and category, and a row for each order there,
+    which is counted in the batch that first sees it. Every task sums its rows first, so no session can overload one.
+    """
+    key = [*_HOUR_KEY, "month"]
+    figures = {"views": count_type(VIEW), "carts": count_type(CART), "purchases": count_type(PURCHASE)}
+    figures["gmv"] = sales_value()
 
-        merge_into(changed.sparkSession, hourly_sales_table(lake), merge, partition_values(changed, "month"))
+    def store(changed: DataFrame, batch: Batch) -> None:
+        is_order = F.isnotnull("order")
+        updates = changed.withColumns({"order_count": (is_order & F.col("is_new")).cast("bigint"), "is_total": ~is_order})
 
-    hours = hourly_sales(events).withColumn("month", utc_month("hour_start"))
-    return start_updates(hours, store, lake.checkpoint("hourly_sales"), every)
+        def merge(stored: DataFrame) -> DataFrame:
+            latest = (F.coalesce(F.max(F.when(F.col("is_total"), F.col(name))), F.max(name)).alias(name) for name in figures)
+            both = stored.unionByName(updates, allowMissingColumns=True)
+            return both.groupBy(*key).agg(*latest, F.sum("order_count").alias("order_count"))
+
+        months = partition_values(changed, "month")
+        merge_into(changed.sparkSession, hourly_sales_table(lake), merge, months, batch, changed.select(*_HOUR_KEY))
+
+    hour_start, no_order = F.timestamp_seconds(time_slot("event_time", HOUR) * HOUR), F.lit(None).cast("string")
+    orders = F.array_distinct(F.array(no_order, of_type(PURCHASE, "user_session")))
+    hourly = events.where(has_time()).withColumn("hour_start", hour_start).withColumn("order", F.explode(orders))
+    running = running_groups(hourly, [*_HOUR_KEY, "order"], *(value.alias(name) for name, value in figures.items()))
+    return start_updates(running.withColumn("month", utc_month("hour_start")), store, lake.checkpoint("hourly_sales"), every)
 
 
 def start_trending_products(

@@ -73,8 +73,8 @@ def merge_visits(events: DataFrame, batch: Batch, lake: Lakehouse, max_pause_sec
     spark, table = events.sparkSession, visits_table(lake)
     finish_interrupted_merge(spark, table)
     with cached(fragments(events, max_pause_seconds)) as new:
-        dates = _dates_within_reach(new, table, max_pause_seconds)
-        merge_into(spark, table, lambda stored: unite(stored.unionByName(new), max_pause_seconds), dates, batch)
+        dates, users = _dates_within_reach(new, table, max_pause_seconds), new.select("user_id")
+        merge_into(spark, table, lambda stored: unite(stored.unionByName(new), max_pause_seconds), dates, batch, users)
 
 
 def start_user_visits(

@@ -52,7 +52,7 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     This cuts the lineage in a way that outlives any executor, and tells the planner the true size.
     """
     spark = rows.sparkSession
-    folder = f"{within or _folder_until_exit(spark)}/{uuid.uuid4().hex}"
+    folder = f"{within or folder_until_exit(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.options(**SPLITTABLE).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -67,9 +67,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _folder_until_exit(spark: SparkSession) -> str:
+def folder_until_exit(spark: SparkSession, label: str) -> str:
     """Make a new folder in the working space, which Hadoop removes when the application ends."""
-    folder = new_folder(spark, "step")
+    folder = new_folder(spark, label)
     system, path = Files(spark).resolve(folder)
     system.mkdirs(path)
     system.deleteOnExit(path)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import joins
 from clickmart.session import build_session
 from clickmart.sources.tables import Lakehouse
 from tests.archives import write_awkward_archive, write_empty_archive
+from tests.compare import assert_rows
+from tests.rows import write_archive
 
 
 @pytest.fixture(scope="session")
@@ -32,8 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+    """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1. Tests that need it are skipped without it."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +50,22 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_archive(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Runs a query, with any further arguments, on an archive of the rows given by table name."""
+
+    def run_query(query: Callable[..., DataFrame], *arguments: object, **tables: list) -> DataFrame:
+        return query(spark, write_archive(tmp_path_factory.mktemp("archive"), **tables), *arguments)
+
+    return run_query
+
+
+@pytest.fixture
+def check(answer: Callable[..., DataFrame]) -> Callable[..., None]:
+    """Asserts that a query gives the expected rows for some clean events."""
+    return lambda query, events, expected: assert_rows(answer(query, typed_events=events), expected)
+
+
 @pytest.fixture
 def lake(tmp_path) -> Lakehouse:
     """An empty lakehouse."""
@@ -58,6 +76,7 @@ def lake(tmp_path) -> Lakehouse:
 def without_broadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make a few rows take the way of large data: no lookup fits a broadcast, and a few dozen rows make a key hot."""
     monkeypatch.setattr(joins, "HOT_ROWS", 20)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 STOPPED = "stopped by the test"
 
@@ -29,6 +31,12 @@ def stopped(owner: object, step: str, after: bool = False, on_call: int = 1) ->
         yield
 
 
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """``rows`` and one more task, the last, which fails."""
+    failure = F.raise_error(F.concat(F.lit(STOPPED), F.col("id")))
+    return rows.union(rows.sparkSession.range(1, numPartitions=1).select(*(failure.cast(kind) for _, kind in rows.dtypes)))
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The files under ``folder`` that a reader sees. Spark never uses a file name twice."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

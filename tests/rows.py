@@ -9,15 +9,24 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickmart.schemas import BRONZE_EVENT, EVENT_FIELDS, TYPED_EVENT
+from clickmart.schemas import BRONZE_EVENT, EVENT_FIELDS, FILE_LINE, TOPIC_RECORD, TYPED_EVENT
 
 # A Monday. All times in the tests are UTC.
 START = dt.datetime(2024, 1, 1)
 
+ARCHIVE_TABLES = {
+    "export_lines": FILE_LINE,
+    "topic_records": TOPIC_RECORD,
+    "inbox_lines": FILE_LINE,
+    "bronze_events": BRONZE_EVENT,
+    "typed_events": TYPED_EVENT,
+}
+
 Row = Mapping[str, object] | Sequence[object]
 
 
@@ -58,6 +67,12 @@ def event(event_type: str | None = "view", event_time: dt.datetime | None = STAR
     return raw(event_type) | typed | values
 
 
+def sale(days: float | None, user: str = "u", price: float = 2.5, **values: object) -> dict:
+    """A purchase so many days after the start, in a session of its own."""
+    time = None if days is None else at(days=days)
+    return event("purchase", time, user_id=user, price=price, user_session=f"{user} {days}") | values
+
+
 def csv_line(row: Mapping[str, object]) -> str:
     """A ``raw`` row as a line of an export."""
     text = io.StringIO()
@@ -78,6 +93,13 @@ def arrow_table(rows: Iterable[Row], schema: str) -> pa.Table:
     return pa.Table.from_pylist(named, layout)
 
 
+def write_archive(folder: Path, **tables: Iterable[Row]) -> str:
+    """An archive with the rows given by table name. Its other tables are empty."""
+    for name, schema in ARCHIVE_TABLES.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, rows: Iterable[Row], schema: str) -> DataFrame:
     """Rows, given by name or by position, as a DataFrame."""
     return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 
 from clickmart import cli
+from clickmart.config import BlacklistRules
 from clickmart.silver.jobs import silver_table
+from clickmart.sources.tables import MissingTableError
 from tests.compare import assert_rows
-from tests.rows import at, csv_line, day, raw, write_export, written
+from tests.rows import at, csv_line, day, event, raw, write_archive, write_export, written
 
 
 @pytest.fixture
@@ -111,6 +113,27 @@ def test_incremental_platform_takes_each_event_once(run, report, tmp_path):
     assert_rows(report("aov --lake @lake"), [(7.5, 3, 2.5)])
 
 
+@pytest.mark.parametrize("command", ["bronze --inbox @inbox", "silver-rebuild", "silver-stream", "gold-rebuild", "aov"])
+def test_missing_input_is_an_error(run, command):
+    with pytest.raises(MissingTableError):
+        run(f"{command} --lake @lake")
+
+
+def test_model_trains_on_the_dates_that_it_is_given(report, tmp_path):
+    carts = [event("cart", at(days=400 + n % 2), user_session=str(n), price=n + 1.0) for n in range(40)]
+    write_archive(tmp_path, typed_events=[*carts, *(cart | {"event_type": "purchase"} for cart in carts[20:])])
+    scored = report(f"query cart_purchase_propensity --data {tmp_path} --set training_end={day(401)}")
+    assert [row.purchased for row in scored.orderBy("probability").collect()] == [False] * 10 + [True] * 10
+
+
+def test_settings_reach_arguments_and_the_fields_of_rules():
+    query = cli.archive_queries()["silver_incremental_runs"]
+    given = ["load_starts=2024-01-01,2024-01-03", "max_blind_carts=7", "max_clicks_per_session=1.5"]
+    assert cli.query_arguments(query, given) == {"load_starts": [day(0), day(2)], "rules": BlacklistRules(1.5, 7)}
+    with pytest.raises(ValueError, match="no setting 'speed'"):
+        cli.query_arguments(query, ["speed=1"])
+
+
 def test_list_describes_every_query(capsys):
     cli.main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -6,11 +6,12 @@ import pytest
 
 from clickmart.config import SegmentRules
 from clickmart.gold import dimensions, facts, star, upserts
+from clickmart.silver.jobs import silver_table
 from clickmart.sources.archive import typed_events
 from clickmart.sources.replay import split_loads
-from clickmart.sources.tables import Lakehouse, Table, ValidationError
+from clickmart.sources.tables import Lakehouse, MissingTableError, Table, ValidationError
 from tests.compare import assert_rows, rows_of
-from tests.failures import changed_folders, stopped
+from tests.failures import STOPPED, changed_folders, failing_midway, stopped
 from tests.rows import at, day, event, event_frame
 
 
@@ -81,6 +82,29 @@ def test_rerun_replaces_the_star_and_other_events_leave_a_row_of_zeros(spark, la
     )
 
 
+def test_star_refuses_a_silver_that_was_never_finished_and_keeps_its_rows(spark, lake):
+    events = event_frame(spark, [event("purchase")])
+    with pytest.raises(MissingTableError):
+        star.stored_star(spark, lake)
+    star.build_star(events, lake)
+    with pytest.raises(Exception, match=STOPPED):
+        silver_table(lake).overwrite(failing_midway(events))
+    with pytest.raises(MissingTableError):
+        star.rebuild_star(spark, silver_table(lake), lake)
+    assert_rows(star.control_totals(star.stored_star(spark, lake)).select("row_count"), [(1,)] * 6)
+
+
+def test_order_that_spans_loads_counts_once_even_across_a_stop(spark, lake):
+    first = event_frame(spark, [event("purchase"), event("purchase", user_id="idle")])
+    second = event_frame(spark, [event("purchase", at(days=2), user_session=session) for session in ("s", "t", None)])
+    upserts.resegment_buyers(first, 1, lake)
+    with stopped(Table, "append_once"):
+        upserts.resegment_buyers(second, 2, lake)
+    upserts.resegment_buyers(second, 2, lake)
+    stored = upserts.segment_table(lake).read(spark).select("user_id", "recency", "frequency", "monetary")
+    assert_rows(stored, [("u", 0, 2, 10.0), ("idle", 2, 1, 2.5)])
+
+
 def test_key_check_names_missing_and_repeated_keys(spark, lake):
     tables = star.build_star(event_frame(spark, [event(), event(event_time=None)]), lake)
     broken = {"dim_user": tables["dim_user"].union(tables["dim_user"]), "dim_date": tables["dim_date"].dropna()}
@@ -102,7 +126,7 @@ def test_only_an_earlier_purchase_changes_a_user_even_across_a_stop(spark, lake)
     first = event_frame(spark, [*orders("moved", 1, 1), *orders("stays", 1, 1), event(user_id="browses")])
     second = event_frame(spark, [*orders("moved", 2, 1), *orders("stays", 1, 1), *orders("browses", None, 1)])
     upserts.upsert_users(first, 1, lake)
-    with stopped(Table, "overwrite", on_call=2):
+    with stopped(Table, "replace_partitions", after=True):
         upserts.upsert_users(second, 2, lake)
     upserts.upsert_users(second, 2, lake)
     expected = [("moved", day(-2), 1, 2), ("stays", day(-1), 1, 1), ("browses", None, 1, 1)]

@@ -10,7 +10,9 @@ from clickmart.config import BlacklistRules
 from clickmart.ingest.jobs import bronze_table
 from clickmart.schemas import SILVER_COLUMNS
 from clickmart.silver import blacklists, incremental, jobs, reports
+from clickmart.sources.streams import catch_up
 from clickmart.sources.tables import Lakehouse, Table
+from clickmart.workspace import materialize
 from tests.compare import assert_rows, rows_of
 from tests.failures import changed_folders, data_files, stopped
 from tests.rows import START, at, event, event_frame, raw, raw_frame, written
@@ -27,10 +29,10 @@ def deliver(spark, lake) -> Callable[..., None]:
     return lambda *rows: bronze_table(lake).append(raw_frame(spark, rows).coalesce(1))
 
 
-def stream_once(spark, lake, horizon: str | None = None) -> bool:
+def stream_once(spark, lake) -> bool:
     bronze = bronze_table(lake)
     entries = jobs.refresh_blacklists(bronze.read(spark), lake)
-    return jobs.stream_silver(bronze.stream(spark), entries, bronze.read(spark), lake, horizon)
+    return jobs.stream_silver(bronze.stream(spark), entries, bronze.read(spark), lake)
 
 
 def load_once(spark, lake) -> bool:
@@ -63,7 +65,8 @@ def test_lists_begin_strictly_above_their_limits(spark):
     expected = [("bot", "", 101.0), ("bot", "mostly no session", 101.0), ("spam", "", 51.0)]
     activity = blacklists.activity(bronze)
     assert_rows(blacklists.list_entries(bronze), expected)
-    assert_rows(blacklists.as_entries(blacklists.bots(activity), blacklists.spam(activity)), expected)
+    assert_rows(blacklists.bots(activity).select("user_id", "clicks_per_session"), [row[1:] for row in expected[:2]])
+    assert_rows(blacklists.spam(activity).select("user_session", "count_carts"), [("", 51)])
 
 
 def test_limits_are_settings(spark):
@@ -148,27 +151,25 @@ def test_stream_takes_bronze_from_any_catalog_table(spark, lake):
     assert_rows(silver(spark, lake, "event_type"), [("view",), ("cart",)])
 
 
-def test_horizon_drops_latecomers_and_keeps_events_without_a_time(spark, lake, deliver):
-    deliver(raw(event_time=written(at(days=10))))
-    stream_once(spark, lake, "2 days")
-    deliver(*(raw(event_time=written(at(days=days))) for days in (9, 10)))
-    stream_once(spark, lake, "2 days")
-    deliver(raw(), raw(event_time=None))
-    stream_once(spark, lake, "2 days")
-    assert_rows(silver(spark, lake, "event_time"), [(at(days=9),), (at(days=10),), (None,)])
+def test_stream_keeps_an_unseen_event_however_late_it_comes(spark, lake, deliver):
+    for load in ([at(days=900)], [at(days=899), at(days=900)], [START, None]):
+        deliver(*(raw(event_time=time and written(time)) for time in load))
+        stream_once(spark, lake)
+    assert_rows(silver(spark, lake, "event_time"), [(START,), (at(days=899),), (at(days=900),), (None,)])
 
 
 def test_continuous_load_judges_each_batch_on_all_rows_so_far(spark, lake):
     bronze = bronze_table(lake)
     loads = [many(60), many(60, "cart"), [raw("purchase", user_session="second"), raw()]]
     for load_numbers in ([0, 1], [2]):
-        query = incremental.start_continuous_load(bronze.stream(spark), lake, every="50 milliseconds")
+        query, watch = incremental.start_continuous_load(bronze.stream(spark), lake, every="50 milliseconds")
         try:
             for number in load_numbers:
                 bronze.append_once(raw_frame(spark, loads[number]), f"load-{number}")
-                query.processAllAvailable()
+                catch_up(query)
         finally:
             query.stop()
+            watch.stop()
     stored = incremental.dated_silver_table(lake).read(spark)
     assert_rows(stored.select("event_type", "run_no"), [("view", 1), ("purchase", 3)])
 
@@ -207,7 +208,7 @@ def test_reconciliation_is_in_month_order_and_keeps_null_months_apart(spark):
 def test_quarantine_holds_all_copies_but_the_one_that_silver_keeps(spark, lake):
     rows = [*many(40, category_code="z"), raw(category_code="a", price="2.50"), raw(price="3"), raw(price="free")]
     bronze = raw_frame(spark, rows).repartition(4)
-    removed = reports.removed_rows(bronze, jobs.refresh_blacklists(bronze, lake))
+    removed = reports.removed_rows(materialize(reports.judged_rows(bronze, jobs.refresh_blacklists(bronze, lake))))
     assert_rows(
         removed.groupBy("outcome", "category_code").count(), [("duplicate", "z", 40), ("bad_price", "skin.cream", 1)]
     )

@@ -56,7 +56,7 @@ def test_table_is_right_although_a_stored_batch_is_replayed(spark, lake, awkward
     assert_matches_sql(table(lake).read(spark).drop("month", "cart_date", "end_date"), statement, awkward)
 
 
-@pytest.mark.parametrize(("step", "on_call"), [("append_once", 2), ("overwrite", 4)])
+@pytest.mark.parametrize(("step", "on_call"), [("append_once", 2), ("replace_partitions", 2)])
 def test_blacklists_are_right_although_the_second_load_is_replayed(spark, lake, awkward, step, on_call):
     with replayed(bronze_events(spark, awkward), [day(0), day(31)]) as (bronze, arrivals):
         with stopped(Table, step, after=True, on_call=on_call):

@@ -7,16 +7,17 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickmart import workspace
 from clickmart.session import default_settings
 from clickmart.sources.files import Files
-from clickmart.sources.merge import merge_into
+from clickmart.sources.merge import finish_interrupted_merge, merge_into
 from clickmart.sources.streams import Batch
-from clickmart.sources.tables import Table
+from clickmart.sources.tables import MissingTableError, Table
 from tests.compare import assert_rows
-from tests.failures import changed_folders, data_files, stopped
+from tests.failures import STOPPED, changed_folders, data_files, failing_midway, stopped
 from tests.rows import day, frame
 
 COUNTS = "n int, date date"
@@ -44,6 +45,39 @@ def test_overwrite_leaves_no_old_partition(spark, dated):
         assert_rows(dated.overwrite(frame(spark, [(9, day(5))], COUNTS)), [(9, day(5))])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["date"]])
+def test_write_that_fails_midway_leaves_the_old_rows(spark, lake, partition_by):
+    table, rows = lake.table("counts", COUNTS, *partition_by), frame(spark, STORED, COUNTS)
+    table.overwrite(rows)
+    with pytest.raises(Exception, match=STOPPED):
+        table.overwrite(failing_midway(plus_ten(rows)))
+    with pytest.raises(Exception, match=STOPPED):
+        merge_into(spark, table, lambda stored: failing_midway(plus_ten(stored)))
+    finish_interrupted_merge(spark, table)
+    assert_rows(table.required(spark).read(spark), STORED)
+    assert_rows(table.overwrite(rows.limit(0)), [])
+
+
+def test_table_is_missing_until_a_write_has_finished_be_it_without_rows(spark, lake):
+    table, rows = lake.table("counts", COUNTS), frame(spark, STORED, COUNTS)
+    with pytest.raises(MissingTableError):
+        table.required(spark)
+    with pytest.raises(Exception, match=STOPPED):
+        table.overwrite(failing_midway(rows))
+    with pytest.raises(MissingTableError):
+        table.required(spark)
+    table.overwrite(rows.limit(0))
+    assert table.required(spark).read(spark).isEmpty()
+
+
+def test_overwrite_replaces_appended_batches_and_files_from_other_writers(spark, lake):
+    table, rows = lake.table("counts", COUNTS), frame(spark, STORED, COUNTS)
+    rows.write.parquet(table.path)
+    assert_rows(table.overwrite(table.read(spark).where("n = 1")), STORED[:1])
+    table.append_once(rows, "first")
+    assert_rows(table.overwrite(rows.where("n = 2")), STORED[1:2])
+
+
 def test_partitions_are_read_alone(spark, dated):
     rows = dated.read_partitions(spark, ["2024-01-01", None, "1999-01-01"])
     assert_rows(rows, [(1, day(0)), (3, None)])
@@ -86,27 +120,48 @@ def test_merge_rewrites_only_its_partitions_and_may_empty_one(spark, dated):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step", "after"),
-    [(Files, "write_note", False), (Table, "replace_partitions", False), (Table, "replace_partitions", True)],
+    ("owner", "step", "after", "on_call"),
+    [
+        *((Files, "write_bytes", False, call) for call in (1, 2, 3)),
+        *((Table, "replace_partitions", after, 1) for after in (False, True)),
+    ],
 )
-def test_merge_counts_once_wherever_it_was_stopped(spark, dated, owner, step, after):
+def test_merge_counts_once_wherever_it_was_stopped(spark, dated, owner, step, after, on_call):
+    def merge_second_batch():
+        dates = ["2024-01-01", "2024-01-03", None]
+        merge_into(spark, dated, lambda stored: plus_ten(stored.where("n <> 4")), dates, Batch("stream", 1))
+
+    dated.append(frame(spark, [(4, day(2))], COUNTS))
     merge_into(spark, dated, plus_ten, [None], Batch("stream", 0))
-    with stopped(owner, step, after):
-        merge_into(spark, dated, plus_ten, ["2024-01-01", None], Batch("stream", 1))
+    with stopped(owner, step, after, on_call):
+        merge_second_batch()
     for _ in range(2):
-        merge_into(spark, dated, plus_ten, ["2024-01-01", None], Batch("stream", 1))
+        merge_second_batch()
     assert_rows(dated.read(spark), [(11, day(0)), (2, day(1)), (23, None)])
 
 
-def test_staging_folder_that_was_half_cleared_is_not_published_again(spark, dated):
-    merge_into(spark, dated, plus_ten)
-    staging = Path(f"{dated.path}.staging")
-    for file in (*data_files(staging), staging / "_PUBLISHED"):
-        file.unlink()
-    merge_into(spark, dated, plus_ten)
+def test_merge_that_was_killed_between_two_swaps_is_finished(spark, dated, tmp_path):
+    with stopped(Table, "replace_partitions"):
+        merge_into(spark, dated, plus_ten, batch=Batch("stream", 0))
+    # What a killed commit leaves: one folder swapped, one only taken away, and one not yet touched.
+    table, staging = Path(dated.path), Path(dated.path, ".spark-staging-killed")
+    plus_ten(dated.read(spark)).write.parquet(str(staging), partitionBy="date")
+    for folder in ("date=2024-01-01", "date=2024-01-02"):
+        (table / folder).rename(tmp_path / folder)
+    (staging / "date=2024-01-01").rename(table / "date=2024-01-01")
+    for number in (0, 1):
+        merge_into(spark, dated, plus_ten, batch=Batch("stream", number))
     assert_rows(dated.read(spark), [(n + 20, date) for n, date in STORED])
 
 
+def test_merge_writes_once_and_is_given_only_the_rows_of_its_keys(spark, dated, monkeypatch):
+    save, writes = DataFrameWriter.save, []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *given, **options: writes.append(save(*given, **options)))
+    merge_into(spark, dated, plus_ten, keys=frame(spark, [(None,)], "date date"))
+    assert len(writes) == 1
+    assert_rows(dated.read(spark), [*STORED[:2], (13, None)])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_tables_are_kept_current_in_the_catalog(spark, lake, file_format):
     database = f"shop_{file_format}"
