@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.events import count_type, has_time, sum_or_zero
 from clickmart.functions.money import cents
-from clickmart.functions.times import month_label, utc_date
+from clickmart.functions.times import month_label
 from clickmart.gold.facts import latest_date, purchases
 from clickmart.operators.ranking import running_totals, top_k
+from clickmart.operators.sequences import runs_of, time_chunk, with_next
 from clickmart.schemas import PURCHASE, VIEW
+from clickmart.workspace import materialize
 
 # A product is in the first class whose percentage of revenue the products ahead of it have not yet reached.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -110,36 +112,64 @@ def restock_gaps(events: DataFrame) -> DataFrame:
 def price_responses(events: DataFrame) -> DataFrame:
     """Each change of a product's price, with its views and purchases while the old and the new price held.
 
-    A day belongs to the price of its last event, the highest if tied. ``conversion_change`` is the purchases per
-    view under the new price minus those under the old one.
+    Every event counts under its own price, however briefly that held; of events at one instant the cheaper come first.
+    ``conversion_change`` is the purchases per view under the new price minus those under the old one.
     """
-    sums = [F.sum(name).alias(name) for name in ("views", "purchases")]
-    days = (
+    figures, chunk = ["price", "views", "purchases"], time_chunk("event_time")
+    instants = (
         events.where(has_time())
-        .groupBy("product_id", utc_date("event_time").alias("day"), "price")
-        .agg(F.max("event_time").alias("at"), count_type(VIEW).alias("views"), count_type(PURCHASE).alias("purchases"))
-        .groupBy("product_id", "day")
-        .agg(F.max(F.struct("at", "price"))["price"].alias("price"), *sums)
-    )
-    by_day = Window.partitionBy("product_id").orderBy("day")
-    periods = (
-        days.withColumn("is_change", F.col("price") != F.lag("price").over(by_day))
-        .withColumn("period", F.count_if("is_change").over(by_day))
-        .groupBy("product_id", "period", "price")
-        .agg(F.min("day").alias("day"), *sums)
+        .groupBy("product_id", "event_time", "price")
+        .agg(count_type(VIEW).alias("views"), count_type(PURCHASE).alias("purchases"))
     )
+    periods = materialize(runs_of(instants, ["product_id"], "event_time", chunk, "price", ["views", "purchases"]))
     before, after = (F.try_divide(f"purchases_{side}", f"views_{side}") for side in ("before", "after"))
     return (
-        periods.select(
+        with_next(periods, ["product_id"], ["event_time", *figures], chunk)
+        .where(F.col("next").isNotNull())
+        .select(
             "product_id",
-            F.col("day").alias("changed_on"),
-            *(F.lag(name).over(by_day).alias(f"{name}_before") for name in ("price", "views", "purchases")),
-            *(F.col(name).alias(f"{name}_after") for name in ("price", "views", "purchases")),
+            F.col("next.event_time").alias("changed_at"),
+            *(F.col(name).alias(f"{name}_before") for name in figures),
+            *(F.col("next")[name].alias(f"{name}_after") for name in figures),
         )
-        .dropna(subset=["price_before"])
         .withColumn("conversion_change", after - before)
     )
 
 
+def sales_drivers(events: DataFrame) -> DataFrame:
+    """Each brand's change in sales from month to month, split into new products, lost products, volume and price.
+
+    Volume is a product's change in units at its earlier mean price, and price is the rest of its change. All amounts
+    are whole cents, and add up exactly: sales = previous + new + volume + price - lost.
+    """
+    monthly = materialize(
+        purchases(events.where(has_time()))
+        .groupBy(F.trunc("date_key", "month").alias("month"), "brand", "product_id")
+        .agg(_gmv_cents(), F.count("*").alias("units"))
+    )
+    earlier = monthly.withColumn("month", F.add_months("month", 1))
+    earlier = earlier.withColumnsRenamed({"gmv_cents": "previous_cents", "units": "previous_units"})
+    sales, previous, previous_units = F.col("gmv_cents"), F.col("previous_cents"), F.col("previous_units")
+    # In whole numbers throughout, so that halves are rounded away from zero exactly.
+    moved = (F.col("units") - previous_units).cast("decimal(19, 0)") * previous
+    half = F.when(moved < 0, -previous_units).otherwise(previous_units)
+    volume = F.call_function("div", 2 * moved + half, 2 * previous_units)
+    parts = {
+        "gmv_cents": sales,
+        "previous_cents": previous,
+        "new_cents": F.when(previous.isNull(), sales),
+        "lost_cents": F.when(sales.isNull(), previous),
+        "volume_cents": volume,
+        "price_cents": sales - previous - volume,
+    }
+    first, last = (monthly.agg(end("month")).scalar() for end in (F.min, F.max))
+    return (
+        monthly.join(earlier, ["month", "brand", "product_id"], "full")
+        .where((F.col("month") > first) & (F.col("month") <= last))
+        .groupBy(month_label("month").alias("month_year"), "brand")
+        .agg(*(sum_or_zero(value).alias(name) for name, value in parts.items()))
+    )
+
+
 def _gmv_cents() -> Column:
     return F.sum(cents(F.col("price"))).alias("gmv_cents")

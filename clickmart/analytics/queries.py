@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.analytics import baskets, customers, paths, products, sessions
+from clickmart.analytics import baskets, customers, lookalikes, paths, products, sessions
+from clickmart.config import SegmentRules
 from clickmart.sources.archive import typed_events
 from clickmart.sources.tables import Lakehouse
 
@@ -59,6 +60,16 @@ def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_responses(typed_events(spark, data_dir))
 
 
+def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each brand's sales moved from month to month: volume, price, new products or products no longer sold."""
+    return products.sales_drivers(typed_events(spark, data_dir))
+
+
+def wholesale_lookalikes(spark: SparkSession, data_dir: str, rules: SegmentRules = SegmentRules()) -> DataFrame:
+    """Prospects for the sales team: shoppers who are no VIPs, each with the VIP whose products are most like theirs."""
+    return lookalikes.closest_vips(typed_events(spark, data_dir), rules)
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the session fact, a grain that the daily funnel cannot give."""
     return Lakehouse.fresh(spark).table("fact_session").overwrite(sessions.summaries(typed_events(spark, data_dir)))

@@ -1,6 +1,7 @@
 """What the analyses return, stated in DuckDB SQL for the tests. Clarity comes before speed here."""
 
 from clickmart.functions.sql import FUNNEL_TOTALS, TYPED_EVENTS
+from clickmart.gold.sql import segments_of
 
 # The events that can be placed in a session's timeline, as "step".
 _STEPS = f"""{TYPED_EVENTS},
@@ -112,18 +113,53 @@ FROM ranked"""
 
 PRICE_RESPONSES = f"""
 WITH {TYPED_EVENTS},
-closing AS (
-    SELECT product_id, date_key, first(price ORDER BY event_time DESC, price DESC) AS price
-    FROM event WHERE event_time IS NOT NULL GROUP BY ALL),
-change AS (FROM closing QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY date_key)),
+placed AS (
+    SELECT *, dense_rank() OVER (PARTITION BY product_id ORDER BY event_time, price)
+              - dense_rank() OVER (PARTITION BY product_id, price ORDER BY event_time) AS period
+    FROM event WHERE event_time IS NOT NULL),
 held AS (
-    SELECT c.product_id, c.date_key AS changed_on, c.price, {FUNNEL_TOTALS}
-    FROM event AS e ASOF JOIN change AS c ON e.product_id = c.product_id AND e.date_key >= c.date_key GROUP BY 1, 2, 3)
-SELECT product_id, changed_on, lag(price) OVER days AS price_before, lag(views) OVER days AS views_before,
-       lag(purchases) OVER days AS purchases_before, price AS price_after, views AS views_after,
+    SELECT product_id, min(event_time) AS changed_at, price, {FUNNEL_TOTALS}
+    FROM placed GROUP BY product_id, price, period)
+SELECT product_id, changed_at, lag(price) OVER periods AS price_before, lag(views) OVER periods AS views_before,
+       lag(purchases) OVER periods AS purchases_before, price AS price_after, views AS views_after,
        purchases AS purchases_after,
        purchases / nullif(views, 0) - purchases_before / nullif(views_before, 0) AS conversion_change
-FROM held WINDOW days AS (PARTITION BY product_id ORDER BY changed_on) QUALIFY price_before IS NOT NULL"""
+FROM held WINDOW periods AS (PARTITION BY product_id ORDER BY changed_at, price) QUALIFY price_before IS NOT NULL"""
+
+SALES_DRIVERS = f"""
+WITH {TYPED_EVENTS},
+side AS (
+    SELECT date_trunc('month', date_key) + to_months(shift) AS month, brand, product_id, shift = 1 AS is_earlier, cents
+    FROM sale, (VALUES (0), (1)) AS shifts(shift)),
+product AS (
+    SELECT strftime(month, '%Y-%m') AS month_year, brand,
+           count(*) FILTER (NOT is_earlier) AS units, coalesce(sum(cents) FILTER (NOT is_earlier), 0) AS sales,
+           count(*) FILTER (is_earlier) AS old_units, coalesce(sum(cents) FILTER (is_earlier), 0) AS old_sales,
+           CASE WHEN units > 0 AND old_units > 0 THEN round((units - old_units) * old_sales / old_units) END AS volume
+    FROM side GROUP BY month, brand, product_id)
+SELECT month_year, brand, CAST(sum(sales) AS BIGINT) AS gmv_cents, CAST(sum(old_sales) AS BIGINT) AS previous_cents,
+       CAST(sum(if(old_units = 0, sales, 0)) AS BIGINT) AS new_cents,
+       CAST(sum(if(units = 0, old_sales, 0)) AS BIGINT) AS lost_cents,
+       CAST(coalesce(sum(volume), 0) AS BIGINT) AS volume_cents,
+       CAST(coalesce(sum(sales - old_sales - volume), 0) AS BIGINT) AS price_cents
+FROM product
+WHERE month_year > (SELECT min(month_year) FROM sale) AND month_year <= (SELECT max(month_year) FROM sale)
+GROUP BY ALL"""
+
+CLOSEST_VIPS = f"""
+WITH {TYPED_EVENTS},
+vip AS (SELECT user_id FROM ({segments_of("event")}) WHERE customer_segment = 'VIP'),
+taken AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS size, user_id IN (FROM vip) AS is_vip
+    FROM (SELECT DISTINCT user_id, product_id FROM event WHERE event_type IN ('cart', 'purchase'))),
+pair AS (
+    SELECT p.user_id, v.user_id AS vip_id, count(*) AS shared_products,
+           count(*) / (p.size + v.size - count(*)) AS similarity
+    FROM taken AS p JOIN taken AS v USING (product_id)
+    WHERE v.is_vip AND NOT p.is_vip GROUP BY p.user_id, v.user_id, p.size, v.size)
+SELECT *, count(*) OVER (PARTITION BY user_id) AS matching_vips
+FROM pair WHERE shared_products >= 3 AND similarity >= 0.1
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, vip_id) = 1"""
 
 SESSION_SUMMARIES = f"""
 WITH {TYPED_EVENTS}

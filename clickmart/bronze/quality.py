@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,30 +109,29 @@ def lateness(bronze: DataFrame, late_after_seconds: int = DAY) -> DataFrame:
     )
 
 
-def load_volumes(bronze: DataFrame, weeks: int = 4, tolerance: float = 2) -> DataFrame:
-    """The rows loaded on each day against the median of the same weekday in the ``weeks`` before.
+def load_volumes(bronze: DataFrame, as_of: dt.date, weeks: int = 4, tolerance: float = 2) -> DataFrame:
+    """The rows loaded on each day from the first load through ``as_of``, against what is usual for that weekday.
 
-    ``status`` is "low" or "high" beyond a factor of ``tolerance``, and "new" while there is nothing to compare with.
-    A day on which nothing was loaded is the one that matters most, so the calendar has no gaps.
+    Usual is the median of the last ``weeks`` such weekdays that had a load, so no outage ever becomes the norm.
+    ``status`` is "stalled" for a day without rows, "low" or "high" beyond a factor of ``tolerance``, and "new" while
+    there is nothing to compare with.
     """
-    # One row per day, which bounds this unpartitioned window.
-    until_next_load = F.datediff(F.lead("day").over(Window.orderBy("day")), "day")
-    calendar = (
-        bronze.groupBy(utc_date("loaded_at").alias("day"))
-        .count()
-        .withColumn("span", F.coalesce(until_next_load, F.lit(1)))
-        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-        .select(
-            F.date_add("day", F.col("days_on")).alias("load_date"),
-            F.when(F.col("days_on") == 0, F.col("count")).otherwise(0).alias("row_count"),
-        )
-    )
-    weeks_before = Window.partitionBy(F.dayofweek("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
     rows, usual = F.col("row_count"), F.col("usual_rows")
+    loaded = bronze.groupBy(utc_date("loaded_at").alias("load_date")).count().where(F.col("load_date") <= as_of)
+    calendar = loaded.agg(F.explode(F.sequence(F.min("load_date"), F.lit(as_of))).alias("load_date"))
+    # One row per day, which bounds these seven windows.
+    weekday = Window.partitionBy(F.dayofweek("load_date")).orderBy("load_date")
+    medians = loaded.withColumn("median", F.percentile("count", 0.5).over(weekday.rowsBetween(1 - weeks, 0)))
+    last_median = F.last("median", ignorenulls=True).over(weekday.rowsBetween(Window.unboundedPreceding, -1))
     status = (
-        F.when(usual.isNull(), "new")
+        F.when(rows == 0, "stalled")
+        .when(usual.isNull(), "new")
         .when(rows * tolerance < usual, "low")
         .when(rows > usual * tolerance, "high")
         .otherwise("normal")
     )
-    return calendar.withColumn("usual_rows", F.percentile(rows, 0.5).over(weeks_before)).withColumn("status", status)
+    return (
+        calendar.join(medians, "load_date", "left")
+        .select("load_date", F.zeroifnull("count").alias("row_count"), last_median.alias("usual_rows"))
+        .withColumn("status", status)
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.bronze import abuse, compaction, quality
@@ -30,9 +32,13 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lateness(bronze_events(spark, data_dir))
 
 
-def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's load against what is usual for its weekday, to notice a stalled feed or a flood of repeats."""
-    return quality.load_volumes(bronze_events(spark, data_dir))
+def load_volume_alerts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each day's load against what is usual for its weekday, to notice a stalled feed or a flood of repeats.
+
+    The report runs through ``as_of``, by default yesterday in UTC: the last day that is complete.
+    """
+    yesterday = dt.datetime.now(dt.UTC).date() - dt.timedelta(days=1)
+    return quality.load_volumes(bronze_events(spark, data_dir), as_of or yesterday)
 
 
 def burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,15 +47,20 @@ FROM placed GROUP BY event_date"""
 VOLUME_PER_LOAD_DATE = f"""
 WITH {DELIVERIES},
 loaded AS (SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS n FROM delivery GROUP BY 1),
+yesterday AS (SELECT CAST({utc("now()")} AS DATE) - 1),
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY)) AS DATE) AS load_date
+    SELECT CAST(unnest(generate_series(min(load_date), (FROM yesterday), INTERVAL 1 DAY)) AS DATE) AS load_date
     FROM loaded),
-daily AS (SELECT load_date, coalesce(n, 0) AS row_count FROM calendar LEFT JOIN loaded USING (load_date))
-SELECT d.*, median(earlier.row_count) AS usual_rows,
-       CASE WHEN usual_rows IS NULL THEN 'new' WHEN 2 * d.row_count < usual_rows THEN 'low'
-            WHEN d.row_count > 2 * usual_rows THEN 'high' ELSE 'normal' END AS status
-FROM daily AS d LEFT JOIN daily AS earlier ON d.load_date - earlier.load_date IN (7, 14, 21, 28)
-GROUP BY d.load_date, d.row_count"""
+daily AS (SELECT load_date, coalesce(n, 0) AS row_count FROM calendar LEFT JOIN loaded USING (load_date)),
+compared AS (
+    SELECT d.*, n
+    FROM daily AS d LEFT JOIN loaded AS e ON e.load_date < d.load_date AND isodow(e.load_date) = isodow(d.load_date)
+    QUALIFY row_number() OVER (PARTITION BY d.load_date ORDER BY e.load_date DESC) <= 4)
+SELECT load_date, row_count, median(n) AS usual_rows,
+       CASE WHEN row_count = 0 THEN 'stalled' WHEN usual_rows IS NULL THEN 'new'
+            WHEN 2 * row_count < usual_rows THEN 'low' WHEN row_count > 2 * usual_rows THEN 'high'
+            ELSE 'normal' END AS status
+FROM compared GROUP BY load_date, row_count"""
 
 BURSTS = f"""
 WITH {DELIVERIES},

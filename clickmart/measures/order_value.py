@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.events import has_session, is_type, of_type, sum_or_zero
+from clickmart.functions.events import count_type, has_session, is_type, of_type, sum_or_zero
 from clickmart.functions.money import cents
 from clickmart.functions.times import month_label
 from clickmart.gold.facts import purchases
-from clickmart.schemas import CART, PURCHASE
+from clickmart.schemas import CART, PURCHASE, REMOVE
 
 DRILL_PATH = ("year", "quarter", "month", "main_category", "brand")
 SHIPPING_THRESHOLDS_CENTS = (1000, 1500, 2000, 2500, 3000, 4000, 5000)
@@ -89,15 +89,20 @@ def shipping_thresholds(
 def checkout_rates(events: DataFrame, thresholds_cents: Sequence[int] = SHIPPING_THRESHOLDS_CENTS) -> DataFrame:
     """Sessions with a cart, grouped by the highest threshold that their cart reaches, and how many of them buy.
 
-    If shipping costs drive small carts away, the lowest bands convert worst. ``unbought_cents`` is the value
-    carted by the sessions that bought nothing.
+    A cart is worth the items that were added and not removed again, each at the mean price at which its product was
+    added; one that was emptied is no cart. If shipping costs drive small carts away, the lowest bands convert worst.
+    ``unbought_cents`` is the value of the carts whose session bought nothing.
     """
-    value, bought = F.col("cart_cents"), F.col("bought")
+    value, bought, added = F.col("cart_cents"), F.col("bought"), count_type(CART)
     band = F.greatest(F.lit(0), *(F.when(value >= threshold, threshold) for threshold in thresholds_cents))
+    left = added - count_type(REMOVE)
+    left_cents = F.when(left > 0, F.floor(F.sum(cents(of_type(CART, "price"))) * left / added))
     return (
-        events.where(has_session() & F.col("event_type").isin(CART, PURCHASE))
+        events.where(has_session() & F.col("event_type").isin(CART, REMOVE, PURCHASE))
+        .groupBy("user_session", "product_id")
+        .agg(left_cents.alias("cart_cents"), F.bool_or(is_type(PURCHASE)).alias("bought"))
         .groupBy("user_session")
-        .agg(F.sum(cents(of_type(CART, "price"))).alias("cart_cents"), F.bool_or(is_type(PURCHASE)).alias("bought"))
+        .agg(F.sum(value).alias("cart_cents"), F.bool_or(bought).alias("bought"))
         .where(value.isNotNull())
         .groupBy(band.alias("from_cents"))
         .agg(

@@ -42,6 +42,31 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk:
     return linked.where(~on_border).unionByName(borders)
 
 
+def runs_of(
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: str, summed: Sequence[str]
+) -> DataFrame:
+    """One row for each unbroken run of a key's rows with one ``value``: its first ``order`` and its ``summed`` columns.
+
+    The rows of a key must differ in ``order`` or in ``value``, which breaks ties and must not be null.
+    """
+
+    def merged(parts: DataFrame, within: Sequence[str], may_continue: Column) -> DataFrame:
+        in_order = Window.partitionBy(*within).orderBy(order, value)
+        continues = may_continue & F.lag(value).over(in_order).eqNullSafe(F.col(value))
+        return (
+            parts.withColumn("_opens", ~continues)
+            .withColumn("_run", F.count_if("_opens").over(in_order))
+            .groupBy(*within, "_run", value)
+            .agg(F.min(order).alias(order), *(F.sum(name).alias(name) for name in summed))
+        )
+
+    in_chunks = merged(rows.withColumn("_chunk", chunk), [*keys, "_chunk"], F.lit(True))
+    is_first, is_last = F.col("_run") == 1, F.col("_run") == F.max("_run").over(Window.partitionBy(*keys, "_chunk"))
+    marked, columns = in_chunks.withColumn("_on_border", is_first | is_last), [*keys, order, value, *summed]
+    across = merged(marked.where("_on_border"), keys, is_first)
+    return marked.where(~F.col("_on_border")).select(*columns).union(across.select(*columns))
+
+
 def running_max(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, value: str, result: str) -> DataFrame:
     """Add ``result``: the greatest ``value`` of the key up to and including each row.
 

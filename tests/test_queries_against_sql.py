@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -91,6 +92,8 @@ STATEMENTS = {
     analytics.brand_sales_trend: analytics_sql.BRAND_TREND,
     analytics.product_abc_classes: analytics_sql.ABC_CLASSES,
     analytics.price_change_response: analytics_sql.PRICE_RESPONSES,
+    analytics.sales_change_drivers: analytics_sql.SALES_DRIVERS,
+    analytics.wholesale_lookalikes: analytics_sql.CLOSEST_VIPS,
     analytics.session_summary: analytics_sql.SESSION_SUMMARIES,
     analytics.ordered_session_funnel: analytics_sql.STRICT_FUNNEL,
     analytics.cart_abandonment: analytics_sql.CART_OUTCOMES,
@@ -112,19 +115,24 @@ STATEMENTS = {
     plans.exports_to_gold: plans_sql.FUNNEL_FROM_EXPORTS,
     plans.topic_to_gold: plans_sql.SEGMENTS_FROM_TOPIC,
     plans.bronze_to_gold: plans_sql.DAILY_SALES_FROM_BRONZE,
+    plans.inbox_to_catalog: plans_sql.CATALOG_TOTALS,
+    plans.inactive_user_erasure: plans_sql.ERASURE_LOG,
 }
 ARCHIVES = ("sample", "awkward", "empty")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark: SparkSession, data_root, awkward, empty) -> Iterator[dict[tuple, Future]]:
+def comparisons(request, spark: SparkSession, awkward, empty) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, run several at a time: on so few rows, a query mostly waits for its next job."""
-    folders = {"sample": f"{data_root}/sf0.01", "awkward": awkward, "empty": empty}
+    folders = {"awkward": awkward, "empty": empty}
+    if data_root := os.environ.get("TEST_DATA_DIR"):
+        folders["sample"] = f"{data_root}/sf0.01"
 
     def compare(query, archive: str) -> None:
         assert_matches_sql(query(spark.newSession(), folders[archive]), STATEMENTS[query], folders[archive])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [case for case in selected if case["archive"] in folders]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["query"], case["archive"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
@@ -133,4 +141,6 @@ def comparisons(request, spark: SparkSession, data_root, awkward, empty) -> Iter
 @pytest.mark.parametrize("archive", ARCHIVES)
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(comparisons, query, archive):
+    if (query, archive) not in comparisons:
+        pytest.skip("TEST_DATA_DIR is not set")
     comparisons[query, archive].result()
