@@ -7,6 +7,8 @@ the input. Larger baskets are not expanded. Two facts give their exact contribut
   between classes, and since ties go to the smallest item, only the first few items of a class can win.
 * The largest basket of a class need not be searched. A companion found nowhere else shares that basket
   alone, so again only its first few items can win. For all other candidates, one lookup settles it.
+
+A class counts its overlaps within its own task and passes on only its best, so no table of pairs is ever stored.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators.joins import lookup_join
+from clickmart.operators.joins import fits_broadcast, lookup_join
 from clickmart.operators.ranking import top_k
 from clickmart.session import shuffle_partitions
 from clickmart.workspace import materialize
@@ -53,55 +55,64 @@ def _add_large(ordinary: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Exact counts for the ``ordinary`` companions and for all that could beat them through large baskets."""
     keep = k + 1  # an item may be among the first of its own class
     classes = materialize(_classes(members))
-    overlaps = materialize(_overlaps_outside_largest(members, classes))
-
-    def plus_large(candidates: DataFrame) -> DataFrame:
-        companion_classes = classes.select(F.col("item").alias("companion"), F.col("class").alias("other_class"))
-        in_largest = members.select(
-            F.col("basket").alias("largest"), F.col("item").alias("companion"), F.lit(1).alias("in_largest")
-        )
-        return (
-            candidates.join(companion_classes, "companion", "left")
-            .join(overlaps, ["class", "other_class"], "left")
-            .join(in_largest, ["largest", "companion"], "left")
-            .withColumn("shared", F.col("shared") + F.zeroifnull("overlap") + F.zeroifnull("in_largest"))
-        )
+    placed = materialize(
+        members.join(classes, "item").groupBy("basket", "class", "largest").agg(F.min("item").alias("first_item"))
+    )
 
     def first_items(rows: DataFrame, group: str, name: str) -> DataFrame:
         return top_k(rows, [group], ["item"], keep).select(F.col(group).alias(name), F.col("item").alias("companion"))
 
-    homes = classes.select("class", "largest").distinct()
-    from_largest = homes.join(first_items(members, "basket", "largest"), "largest")
-    from_others = homes.join(overlaps, "class").join(first_items(classes, "class", "other_class"), "other_class")
-    contenders = from_largest.unionByName(from_others.select(*from_largest.columns)).distinct()
-    counted = plus_large(contenders.withColumn("shared", F.lit(0)))
-    best = top_k(counted, ["class"], [F.desc("shared"), "companion"], keep)
-    winners = lookup_join(classes, materialize(best.select("class", "companion")), "class")
-    candidates = (
-        ordinary.unionByName(winners.select("item", "companion", F.lit(0).alias("shared")))
-        .where(F.col("item") != F.col("companion"))
-        .groupBy("item", "companion")
-        .agg(F.max("shared").alias("shared"))
-    )
-    return plus_large(candidates.join(classes, "item", "left")).select("item", "companion", "shared")
+    # One basket is too low a count for a companion that shares more, but then that one is among the closest or beaten.
+    homes = classes.select("class", "largest", F.lit(1).cast("bigint").alias("shared")).distinct()
+    from_largest = homes.join(first_items(members, "basket", "largest"), "largest").drop("largest")
+    from_others = _closest_classes(placed, keep).join(first_items(classes, "class", "other_class"), "other_class")
+    contenders = _highest(from_largest.unionByName(from_others.drop("other_class")), "class")
+    best = materialize(top_k(contenders, ["class"], [F.desc("shared"), "companion"], keep))
+    winners = lookup_join(classes, best, "class").select("item", "companion", "shared")
+    counted = _plus_large(ordinary, classes, placed).unionByName(winners.where(F.col("item") != F.col("companion")))
+    return _highest(counted, "item")
+
+
+def _highest(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key, "companion").agg(F.max("shared").alias("shared"))
 
 
 def _classes(members: DataFrame) -> DataFrame:
-    """Each item's largest basket, and a 128-bit fingerprint of its set of large baskets."""
+    """Each item's largest basket, its number of large baskets, and a 128-bit fingerprint of their set."""
     halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "basket"))) for seed in (1, 2)]
     return members.groupBy("item").agg(
-        F.concat_ws("-", *halves).alias("class"), F.max(F.struct("size", "basket"))["basket"].alias("largest")
+        F.concat_ws("-", *halves).alias("class"),
+        F.max(F.struct("size", "basket"))["basket"].alias("largest"),
+        F.count("*").alias("baskets"),
     )
 
 
-def _overlaps_outside_largest(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """How many baskets a class shares with another, not counting its own largest."""
-    placed = materialize(members.join(classes, "item").select("basket", "class", "largest").distinct())
+def _closest_classes(placed: DataFrame, keep: int) -> DataFrame:
+    """(class, other_class, shared): of the classes that one meets outside its largest basket, the ``keep`` best."""
     # Few rows cause much work here, so they are spread by class rather than left to meet in the task of their basket.
-    tasks = shuffle_partitions(members.sparkSession)
-    searching = placed.where(F.col("basket") != F.col("largest")).repartition(tasks, "class")
-    return (
-        lookup_join(searching, placed.select("basket", F.col("class").alias("other_class")), "basket")
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("overlap"))
+    searching = placed.where(F.col("basket") != F.col("largest")).drop("first_item")
+    searching = searching.repartition(shuffle_partitions(placed.sparkSession), "class")
+    others = placed.select("basket", F.col("class").alias("other_class"), "first_item")
+    in_largest = others.select(F.col("basket").alias("largest"), "other_class", F.lit(1).alias("in_largest"))
+    is_small = fits_broadcast(others)
+    overlaps = (
+        lookup_join(searching, others, "basket", is_small=is_small)
+        .groupBy("class", "largest", "other_class", "first_item")
+        .count()
+        .join(F.broadcast(in_largest) if is_small else in_largest, ["largest", "other_class"], "left")
+        .withColumn("shared", F.col("count") + F.zeroifnull("in_largest"))
+    )
+    return top_k(overlaps, ["class"], [F.desc("shared"), "first_item"], keep).select("class", "other_class", "shared")
+
+
+def _plus_large(ordinary: DataFrame, classes: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add to each pair's count the large baskets that hold both, looked for among those of the one that has fewer."""
+    ranked = classes.select("item", F.struct("baskets", "class").alias("own"))
+    sides = ordinary.join(ranked, "item").join(ranked.toDF("companion", "other"), "companion")
+    in_both = (
+        sides.withColumns({"class": F.least("own", "other")["class"], "wider": F.greatest("own", "other")["class"]})
+        .join(placed.select("class", "basket"), "class")
+        .join(placed.select(F.col("class").alias("wider"), "basket"), ["wider", "basket"], "left_semi")
+        .select("item", "companion", F.lit(1).alias("shared"))
     )
+    return ordinary.unionByName(in_both).groupBy("item", "companion").agg(F.sum("shared").alias("shared"))

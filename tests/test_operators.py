@@ -5,17 +5,19 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, pairwise, permutations
+from itertools import accumulate, groupby, pairwise, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickmart.operators import joins
+from clickmart.operators import cooccurrence, joins
 from clickmart.operators.cooccurrence import top_companions
 from clickmart.operators.graphs import connected_components, propagate
 from clickmart.operators.ranking import exact_quantiles, running_totals, top_k
-from clickmart.operators.sequences import running_max, with_next
+from clickmart.operators.sequences import running_max, runs_of, with_next
+from clickmart.workspace import materialize
 from tests.compare import assert_rows, rows_of
 from tests.rows import frame
 
@@ -119,6 +121,15 @@ def test_chunked_sequences_equal_one_window_per_key(spark, chunk_size):
     assert_rows(running_max(rows, ["key"], "place", chunk, "value", "peak"), rows_of(peaks))
 
 
+@pytest.mark.parametrize("chunk_size", [1, 7, 1_000])
+def test_runs_are_the_same_however_they_are_chunked(spark, chunk_size):
+    pick = random.Random(5)
+    rows = sorted((pick.choice("aab"), place, pick.choice([1, 1, 1, 2, 3]), 1) for place in range(200))
+    runs = (list(run) for _, run in groupby(rows, lambda row: (row[0], row[2])))
+    placed, chunk = frame(spark, rows, "key string, place int, value int, n int"), F.floor(F.col("place") / chunk_size)
+    assert_rows(runs_of(placed, ["key"], "place", chunk, "value", ["n"]), [(*run[0][:3], len(run)) for run in runs])
+
+
 def test_propagate_equals_repeated_multiplication_around_a_hub(spark, without_broadcast):
     pick = random.Random(4)
     links = [(pick.choice([0, pick.randrange(30)]), pick.randrange(30), pick.random()) for _ in range(150)]
@@ -154,3 +165,23 @@ def test_top_companions_equal_a_count_of_all_pairs(spark, ordinary_size):
         ranked[item].append((item, companion, count, len(ranked[item]) + 1))
     items = frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item string")
     assert_rows(top_companions(items, 3, ordinary_size), [row for rows in ranked.values() for row in rows[:3]])
+
+
+def test_top_companions_store_no_pairs_of_overlapping_wholesale_baskets(spark, monkeypatch):
+    holds = np.random.default_rng(1).permuted(np.tile(np.arange(2_000) < 1_000, (20, 1)), axis=1)
+    stored = []
+    monkeypatch.setattr(cooccurrence, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    found = top_companions(frame(spark, np.argwhere(holds).tolist(), "basket int, item int"), 3)
+    shared = holds.T.astype(float) @ holds
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :3].tolist()
+    expected = [(a, b, int(shared[a, b]), rank) for a, row in enumerate(best) for rank, b in enumerate(row, 1)]
+    assert_rows(found, expected)
+    assert max(rows.count() for rows in stored) <= holds.sum()
+
+
+def test_nothing_is_broadcast_in_a_session_that_has_turned_broadcasts_off(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    suspects, strangers = joins.screen(session.range(9), {"id": session.range(1)})
+    assert (joins.fits_broadcast(suspects), suspects.count(), strangers.count()) == (False, 9, 0)
