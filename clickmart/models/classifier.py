@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,10 +17,11 @@ PRIOR_EXAMPLES = 10
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
     """Learn the boolean ``outcome`` from non-null ``features``; return its probability as an expression.
 
-    ``examples`` are read twice. Unless they show both outcomes, the answer is their smoothed rate.
+    ``examples`` are read twice. Unless they show both outcomes, the caller is warned and gets their smoothed rate.
     """
     total, positive = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positive in (0, total):
+        warnings.warn(f"Nothing to train on: {positive} of {total} examples are {outcome}.", stacklevel=2)
         return F.lit((positive + 1) / (total + 2))
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"), F.col(outcome).cast("double").alias("label")

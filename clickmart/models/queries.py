@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmart.config import BlacklistRules, SegmentRules
 from clickmart.functions.times import utc_midnight
-from clickmart.models import anomalies, buyers, forecast, propensity, recommendations
+from clickmart.models import anomalies, buyers, forecast, propensity, recommendations, value
 from clickmart.sources.archive import bronze_events, typed_events
 
 # Models learn from the events before this UTC date, unless the caller names another.
@@ -26,6 +26,14 @@ def buyer_churn_scores(spark: SparkSession, data_dir: str, rules: SegmentRules =
     return buyers.churn_scores(typed_events(spark, data_dir), rules)
 
 
+def buyer_value_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date | None = None) -> DataFrame:
+    """What each buyer was expected to spend in the 30 days after a cutoff, and what they did spend.
+
+    The cutoff is 30 days before the latest event. Name the latest date instead to look into the future.
+    """
+    return value.spend_forecast(typed_events(spark, data_dir), cutoff)
+
+
 def cart_purchase_propensity(
     spark: SparkSession, data_dir: str, training_end: dt.date = DEFAULT_TRAINING_END
 ) -> DataFrame:

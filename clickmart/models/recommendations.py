@@ -1,94 +1,84 @@
-"""Item-to-item recommendations.
+"""Recommendations from each shopper's taste for categories.
 
-Two products are alike if shoppers take up one right after the other. A product's score for a user is its
-likeness to the products they have, plus a prior from its popularity. All products that are like none of
-theirs score by popularity alone, so the best of the whole catalogue are found without scoring all of it.
+A product's score is the chance that it is the next one a user takes up. The user picks a category as they have so far,
+or, the less is known of them, as everyone does, and within it a product by its popularity. So the order within a
+category is the same for all users, and so is the order of all products outside a user's categories. The best of the
+whole catalogue are therefore among the heads of those lists, and nothing else needs to be scored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import warnings
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.events import has_time
 from clickmart.operators.joins import lookup_join
 from clickmart.operators.ranking import global_rank, top_k
-from clickmart.operators.sequences import time_chunk, with_next
 from clickmart.schemas import CART, PURCHASE
 from clickmart.session import shuffle_partitions
 from clickmart.workspace import materialize
 
-# Popularity weighs as much as this many products of a user's own history.
-POPULARITY_WEIGHT = 2
-# Taken off each count of successions and added to each product's exposure, so that one coincidence means little.
-DISCOUNT = 0.75
+# Everyone's taste weighs as much as this many products of a user's own history.
+POPULARITY_WEIGHT = 20
+# Added to the users of each category, so that a product is not favoured merely because its category is tiny.
 PRIOR_EXPOSURE = 50
-# Taken off each likeness, down to zero. A product's likenesses add up to less than 1, so few stay above zero.
-SHRINKAGE = 0.004
 
 _RANKS_PER_BLOCK = 1_000
 
 
 def recommend(events: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best-scoring products that each user has neither carted nor bought in ``events``."""
-    owned = materialize(
-        events.where(has_time() & F.col("event_type").isin(CART, PURCHASE))
-        .groupBy("user_id", "product_id")
-        .agg(F.min("event_time").alias("since"))
-    )
-    users = owned.groupBy("product_id").agg(F.count("*").alias("users"))
-    catalogue = materialize(global_rank(users, [F.desc("users"), "product_id"], "popularity_rank"))
-    alike = materialize(_likeness(owned, catalogue))
-    # A null likeness marks a product that the user already has.
-    offers = (
-        lookup_join(owned, alike, "product_id")
-        .select("user_id", F.col("other").alias("product_id"), "likeness", "users")
-        .union(_popular_offers(owned, catalogue, count).select("user_id", "product_id", F.lit(0.0), "users"))
-        .union(owned.select("user_id", "product_id", F.lit(None), F.lit(None)))
+    taken = events.where(has_time() & F.col("event_type").isin(CART, PURCHASE))
+    owned = materialize(taken.select("user_id", "product_id").distinct())
+    if owned.isEmpty():
+        warnings.warn("There is no cart or purchase to learn from; nothing is recommended.", stacklevel=2)
+    catalogue = _catalogue(taken, owned)
+    shelves = materialize(
+        catalogue.groupBy("category").agg(
+            F.min("shelf_rank").alias("first"), F.max("shelf_rank").alias("last"), F.sum("users").alias("exposure")
+        )
     )
-    prior = POPULARITY_WEIGHT * F.try_divide("users", catalogue.agg(F.sum("users")).scalar())
+    tastes = materialize(lookup_join(owned, catalogue, "product_id").groupBy("user_id", "category").count())
+
+    # Each list is followed far enough that ``count`` products remain without the user's own.
+    depth = F.col("count") + count
+    on_shelves = _ranks(lookup_join(tastes, shelves, "category"), F.least(F.col("first") + depth - 1, "last"), "shelf_rank")
+    habits = tastes.groupBy("user_id").agg(F.sum("count").alias("count")).withColumn("first", F.lit(1))
+    taste = F.col("count") / (F.col("exposure") + PRIOR_EXPOSURE)
+    in_categories = lookup_join(on_shelves, catalogue, "shelf_rank").withColumn("taste", taste)
+    popular = lookup_join(_ranks(habits, depth, "shop_rank"), catalogue, "shop_rank").withColumn("taste", F.lit(0.0))
+
+    offer = ["user_id", "product_id", "users", "taste"]
+    common_taste = F.try_divide(F.lit(POPULARITY_WEIGHT), catalogue.agg(F.sum("users")).scalar())
     scored = (
-        offers.groupBy("user_id", "product_id")
-        .agg(
-            F.sum("likeness").alias("likeness"),
-            F.max("users").alias("users"),
-            F.every(F.isnotnull("likeness")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("user_id", "product_id", (F.col("likeness") + prior).alias("score"))
+        in_categories.select(*offer)
+        .union(popular.select(*offer))
+        .groupBy("user_id", "product_id")
+        .agg(F.max("users").alias("users"), F.max("taste").alias("taste"))
+        .join(owned, ["user_id", "product_id"], "left_anti")
+        .withColumn("score", F.col("users") * (F.col("taste") + common_taste))
     )
     best = top_k(scored, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
-def _likeness(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The model: (product_id, other, likeness), with the number of ``users`` who have the other product."""
-    earlier, later = F.col("product_id"), F.col("next.product_id")
-    both_ways = (F.struct(a.alias("product_id"), b.alias("other")) for a, b in ((earlier, later), (later, earlier)))
-    successions = (
-        with_next(owned, ["user_id"], ["since", "product_id"], time_chunk("since"))
-        .where(later.isNotNull())
-        .select(F.inline(F.array(*both_ways)))
-        .groupBy("product_id", "other")
-        .count()
-    )
-    likeness = (F.col("count") - DISCOUNT) / (2 * F.col("users") + PRIOR_EXPOSURE) - SHRINKAGE
-    pairs = materialize(
-        lookup_join(materialize(successions), catalogue, "product_id")
-        .select("product_id", "other", likeness.alias("likeness"))
-        .where(F.col("likeness") > 0)
-    )
-    return lookup_join(pairs, catalogue.select(F.col("product_id").alias("other"), "users"), "other")
+def _catalogue(taken: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each product's users and latest category, with its place by popularity in the shop and on its category's shelf."""
+    latest = F.max(F.when(F.col("category_id") != "", F.struct("event_time", "category_id")))["category_id"]
+    categories = taken.groupBy("product_id").agg(F.coalesce(latest, F.lit("")).alias("category"))
+    products = owned.groupBy("product_id").agg(F.count("*").alias("users")).join(categories, "product_id")
+    by_popularity = [F.desc("users"), "product_id"]
+    in_shop = global_rank(materialize(products), by_popularity, "shop_rank")
+    return materialize(global_rank(in_shop, ["category", *by_popularity], "shelf_rank"))
 
 
-def _popular_offers(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the most popular products that ``count`` remain without their own."""
-    first, depth = F.col("first"), F.col("depth")
-    ranks = (
-        owned.groupBy("user_id")
-        .agg((F.count("*") + count).alias("depth"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
-        .repartition(shuffle_partitions(owned.sparkSession), "user_id", "first")
-        .withColumn("popularity_rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, depth))))
+def _ranks(lists: DataFrame, last: Column, name: str) -> DataFrame:
+    """A row for each rank from the column ``first`` to ``last``. A long list is spread over tasks in blocks."""
+    start = F.col("start")
+    return (
+        lists.withColumn("start", F.explode(F.sequence("first", last, F.lit(_RANKS_PER_BLOCK))))
+        .repartition(shuffle_partitions(lists.sparkSession), "user_id", "start")
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + _RANKS_PER_BLOCK - 1, last))))
     )
-    return lookup_join(ranks, catalogue, "popularity_rank")

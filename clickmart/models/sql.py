@@ -16,6 +16,13 @@ SELECT user_id, CAST((FROM cutoff) - max(date_key) AS INTEGER) AS recency,
        user_id NOT IN (SELECT user_id FROM sale WHERE date_key > (FROM cutoff)) AS churned
 FROM sale WHERE date_key <= (FROM cutoff) GROUP BY user_id"""
 
+SPEND_AROUND_CUTOFF = f"""
+WITH {TYPED_EVENTS}
+SELECT user_id, calc_date - 30 AS cutoff_date,
+       coalesce(sum(price) FILTER (date_key BETWEEN calc_date - 59 AND calc_date - 30), 0) AS recent_spend,
+       coalesce(sum(price) FILTER (date_key > calc_date - 30), 0) AS actual_spend
+FROM sale, latest GROUP BY user_id, calc_date HAVING min(date_key) <= cutoff_date"""
+
 SCORED_CART_SESSIONS = f"""
 WITH {TYPED_EVENTS}
 SELECT user_session, count(*) AS carts, sum(price) AS cart_value,

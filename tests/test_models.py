@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.times import utc_midnight
-from clickmart.models import anomalies, buyers, forecast, propensity, queries, recommendations, sql
+from clickmart.models import anomalies, buyers, forecast, propensity, queries, recommendations, sql, value
 from clickmart.sources.archive import typed_events
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import at, day, event, event_frame, raw, raw_frame, written
@@ -23,6 +23,7 @@ from tests.rows import at, day, event, event_frame, raw, raw_frame, written
 MODELS = {
     queries.buyer_clusters: (["user_id"], "cluster_id"),
     queries.buyer_churn_scores: (["user_id"], "churn_probability"),
+    queries.buyer_value_forecast: (["user_id"], "predicted_spend"),
     queries.cart_purchase_propensity: (["user_session"], "probability"),
     queries.product_recommendations: (["user_id", "product_id"], "score"),
     queries.daily_sales_forecast: (["brand", "main_category", "date_key"], "forecast_gmv"),
@@ -59,6 +60,7 @@ def test_model_copes_with_awkward_data_and_with_none(spark, awkward, empty, mode
     [
         pytest.param(queries.buyer_clusters, sql.CLUSTERED_BUYERS, id="clusters"),
         pytest.param(queries.buyer_churn_scores, sql.BUYERS_AT_CUTOFF, id="churn"),
+        pytest.param(queries.buyer_value_forecast, sql.SPEND_AROUND_CUTOFF, id="value"),
         pytest.param(queries.cart_purchase_propensity, sql.SCORED_CART_SESSIONS, id="propensity"),
         pytest.param(queries.product_recommendations, sql.RECOMMENDED_RANKS, id="recommendations"),
         pytest.param(queries.daily_sales_forecast, sql.SALES_ON_TEST_DAYS, id="forecast"),
@@ -144,11 +146,58 @@ def test_recommendations_are_new_and_hit_more_often_than_bestsellers(spark, samp
 
 def test_recommendations_follow_taste_and_run_out_with_the_catalogue(spark):
     baskets = [["gel", "lamp"]] * 20 + [["soap"]] * 21 + [["gel"], ["gel", "lamp", "soap"]]
-    carts = [event("cart", user_id=str(n), product_id=item) for n, basket in enumerate(baskets) for item in basket]
+    categories = {"gel": "nails", "lamp": "nails", "soap": "bath"}
+    carts = [
+        event("cart", user_id=str(n), product_id=item, category_id=categories[item])
+        for n, basket in enumerate(baskets)
+        for item in basket
+    ]
     offers = recommendations.recommend(event_frame(spark, carts)).where(F.col("user_id").isin("41", "42"))
     assert_rows(offers.drop("score"), [("41", 1, "lamp"), ("41", 2, "soap")])
 
 
+def test_recommendations_equal_a_scoring_of_the_whole_catalogue(spark):
+    pick = random.Random(2)
+    owned = {(str(pick.randrange(30) // pick.choice([1, 30])), int(pick.expovariate(0.05))) for _ in range(400)}
+    users, exposure = Counter(product for _, product in owned), Counter(product % 5 for _, product in owned)
+    tastes = Counter((user, product % 5) for user, product in owned)
+
+    def score(user: str, product: int) -> float:
+        taste = tastes[user, product % 5] / (exposure[product % 5] + recommendations.PRIOR_EXPOSURE)
+        return users[product] * (taste + recommendations.POPULARITY_WEIGHT / len(owned))
+
+    expected = []
+    for user in {user for user, _ in owned}:
+        best = sorted((-score(user, product), str(product)) for product in users if (user, product) not in owned)
+        expected += [(user, rank, product, -cost) for rank, (cost, product) in enumerate(best[:3], 1)]
+    carts = [event("cart", user_id=user, product_id=str(product), category_id=str(product % 5)) for user, product in owned]
+    assert_rows(recommendations.recommend(event_frame(spark, carts), 3), expected)
+
+
+def test_spend_forecast_adds_up_ranks_and_beats_the_last_period(spark, sample):
+    rows = table(queries.buyer_value_forecast(spark, sample))
+    assert 0.65 <= rows.predicted_spend.sum() / rows.actual_spend.sum() <= 1.35
+    error, naive_error = ((guess - rows.actual_spend).abs().sum() for guess in (rows.predicted_spend, rows.recent_spend))
+    assert error <= 0.9 * naive_error
+    assert area_under_roc(rows.actual_spend > 0, rows.predicted_spend) >= 0.75
+
+
+def test_spend_forecast_sees_nothing_after_its_cutoff(spark):
+    history = [event("purchase", at(days=-days), user_id=str(n)) for n in range(30) for days in range(3 * n, 90, 20)]
+    later = [event("purchase", at(days=days), user_id="7", price=99.0) for days in (1, 30, 31)]
+    quiet, busy = (value.spend_forecast(event_frame(spark, events), day(0)) for events in (history, history + later))
+    assert_rows(busy.drop("actual_spend"), rows_of(quiet.drop("actual_spend")))
+    assert_rows(busy.where("actual_spend > 0").drop("predicted_spend"), [("7", day(0), 2.5, 198.0)])
+
+
+def test_models_warn_when_there_is_nothing_to_train_on(spark):
+    events = event_frame(spark, [event("cart"), event("purchase"), event(event_time=at(days=30))])
+    with pytest.warns(UserWarning, match="Nothing to train on"):
+        assert_rows(value.spend_forecast(events), [("u", day(0), 2.5, 0.0, 1.25)])
+    with pytest.warns(UserWarning, match="Nothing to train on"):
+        propensity.purchase_propensity(events, day(0))
+
+
 def test_forecast_is_no_worse_than_the_training_mean(spark, sample):
     rows = table(queries.daily_sales_forecast(spark, sample))
     sales = table(typed_events(spark, sample).where("event_type = 'purchase' AND event_time IS NOT NULL"))
