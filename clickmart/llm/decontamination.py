@@ -109,7 +109,8 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _candidates(texts: DataFrame, items: Stored, matching: Matching, steps: Steps) -> DataFrame:
     """(key, item, start, length): the words at which an item would start, going by a window within the radius."""
-    shortest, longest = max(1, items.measures["shortest"]), max(1, items.measures["longest"])
+    # The narrowest windows must fit the least that a quotation can leave of the shortest item.
+    shortest, longest = max(1, int(items.measures["shortest"] * matching.threshold)), max(1, items.measures["longest"])
     stride = max(1, min(matching.stride, shortest - _NARROWEST_STRIDED + 1))
     narrowest = max(width for width in WINDOW_WIDTHS if width + stride - 1 <= shortest)
     widths = [width for width in WINDOW_WIDTHS if narrowest <= width <= longest - stride + 1]
