@@ -8,7 +8,7 @@ there, exactly as many words as the item has are compared with it by weighted sh
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -58,8 +58,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, unchanged, that ``flag_contaminated`` does not flag."""
-    is_clean = spare_name()
-    judged = annotate(docs, document_key(), _quotes(docs, benchmark, matching), lambda entry: {is_clean: entry.isNull()})
+    is_clean, quotes = spare_name(), _quotes(docs, benchmark, matching)
+    judged = annotate(docs, document_key(), quotes, lambda entry: {is_clean: entry.isNull()})
     return judged.where(is_clean).drop(is_clean)
 
 
@@ -70,7 +70,8 @@ def _quotes(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Stored
     with job_steps(docs.sparkSession, "decontamination") as steps:
         items = steps.store(_weighted_items(benchmark, matching), shortest=F.min("length"), longest=F.max("length"))
         places = _candidates(texts, items, matching, steps)
-        suspects = steps.store(places.groupBy("key").agg(F.collect_set(F.struct("item", "start", "length")).alias("places")))
+        place = F.struct("item", "start", "length")
+        suspects = steps.store(places.groupBy("key").agg(F.collect_set(place).alias("places")))
         passages = (
             texts.join(suspects.lookup(), "key")
             .select("key", "places", _words().alias("words"))
@@ -121,8 +122,8 @@ def _candidates(texts: DataFrame, items: Stored, matching: Matching, steps: Step
     index = steps.store(
         window_fingerprints(items.rows.select("item", "length", "words"), widths, 1)
         .where(width.isin(*classes) & (F.col("start") + width <= length))
-        .select("item", "length", F.col("start").alias("offset"), "fingerprint", block_keys(matching.radius).alias("block"))
-        .withColumnRenamed("fingerprint", "wanted")
+        .select("item", "length", "start", "fingerprint", block_keys(matching.radius).alias("block"))
+        .withColumnsRenamed({"start": "offset", "fingerprint": "wanted"})
     )
     windows = window_fingerprints(texts.select("key", _words().alias("words")), widths, stride)
     probes = windows.select("key", "start", "fingerprint", block_keys(matching.radius).alias("block"))
@@ -152,14 +153,16 @@ def _words() -> Column:
 def _shingles(matching: Matching) -> Column:
     """The distinct shingles of the column ``words``."""
     firsts = F.sequence(F.lit(1), F.greatest(F.array_size("words") - matching.shingle_words + 1, F.lit(1)))
-    return F.array_distinct(F.transform(firsts, lambda at: F.array_join(F.slice("words", at, matching.shingle_words), " ")))
+    return F.array_distinct(
+        F.transform(firsts, lambda at: F.array_join(F.slice("words", at, matching.shingle_words), " "))
+    )
 
 
 def _similarity(weights: Column, shingles: Column) -> Column:
     """The weighted Jaccard similarity of an item and a passage."""
     present = F.map_from_arrays(shingles, F.array_repeat(F.lit(1.0), F.size(shingles)))
 
-    def total(weigh) -> Column:
+    def total(weigh: Callable[[Column, Column], Column]) -> Column:
         terms = F.map_values(F.map_zip_with(weights, present, lambda _, weight, seen: weigh(weight, seen)))
         return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 

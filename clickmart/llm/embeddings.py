@@ -83,7 +83,8 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
         linked = steps.store_counts(
             points.rows.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
             .join(roots.lookup(), "id", "left")
-            .select("point", F.col("copies").alias("count"), n_links.alias("links"), F.coalesce("root", "id").alias("root"))
+            .withColumns({"count": F.col("copies"), "links": n_links, "root": F.coalesce("root", "id")})
+            .select("point", "count", "links", "root")
             .where(F.col("links") > 0)
         )
         # Rows without a point have nothing to look up, and would all meet in one task.
@@ -148,7 +149,7 @@ def _is_comparable() -> Column:
 
 
 def _pairs_at(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    """Pairs of a vector from ``units`` and one at exactly ``cosine`` from it, in a direction that the data varies in."""
+    """Pairs of one of ``units`` and a vector at exactly ``cosine`` from it, in a direction in which they vary."""
     ones, first, second = random.choice(units, (3, _TRIAL_PAIRS))
     aside = first - second + random.normal(scale=0.1 / math.sqrt(units.shape[1]), size=ones.shape)
     aside -= ones * (aside * ones).sum(axis=1, keepdims=True)

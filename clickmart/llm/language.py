@@ -127,7 +127,8 @@ def keep_identified(
         return docs.where(_has_letter())
     name = spare_name()
     wanted = F.col(name)["lang_pred"].isin(list(model.languages if languages is None else languages))
-    return docs.withColumn(name, _prediction(docs, model)).where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
+    is_confident = F.col(name)["score"] >= min_score
+    return docs.withColumn(name, _prediction(docs, model)).where(wanted & is_confident).drop(name)
 
 
 def count_grams(text: str) -> Sparse:

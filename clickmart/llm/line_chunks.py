@@ -44,7 +44,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         suspects = steps.store(join_counted(chunks, repeated, "digest").drop("count")).rows
         firsts = suspects.groupBy("digest", "content").agg(F.min(F.struct("key", "start")).alias("first"))
         later = suspects.join(firsts.select("first.*"), ["key", "start"], "left_anti")
-        cuts = steps.keep(later.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("cuts")))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "stop")))
+        cuts = steps.keep(later.groupBy("key").agg(in_order.alias("cuts")))
     return annotate(docs, document_key(), cuts, lambda entry: _without(entry["cuts"]))
 
 
@@ -59,7 +60,8 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
     def chunk(stop: Column, number: Column) -> Column:
         start = F.zeroifnull(F.get(stops, number - 1))
-        return F.struct(start.alias("start"), stop.alias("stop"), F.slice(lines, start + 1, stop - start).alias("lines"))
+        own_lines = F.slice(lines, start + 1, stop - start)
+        return F.struct(start.alias("start"), stop.alias("stop"), own_lines.alias("lines"))
 
     return (
         docs.select(document_key().alias("key"), _lines().alias("lines"))
@@ -81,10 +83,11 @@ def _without(cuts: Column) -> dict[str, Column]:
 
     # The array of one element binds the lines to a name, so that the text is split once and not for every cut.
     shortened = F.array_join(F.transform(F.array(_lines()), remaining)[0], "\n")
+    lost_lines = F.aggregate(cuts, F.lit(0), lambda lost, cut: lost + cut["stop"] - cut["start"])
     return {
         "text": F.when(cuts.isNull(), F.col("text")).otherwise(shortened),
         "n_chunks_removed": F.zeroifnull(F.array_size(cuts)),
-        "n_lines_removed": F.zeroifnull(F.aggregate(cuts, F.lit(0), lambda lost, cut: lost + cut["stop"] - cut["start"])),
+        "n_lines_removed": F.zeroifnull(lost_lines),
     }
 
 

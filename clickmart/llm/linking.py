@@ -64,7 +64,8 @@ def block_of(member: str, blocks: Column) -> Column:
 def tiles_of(block: Column, partners: Column) -> Column:
     """A row for each tile in which ``block`` meets one of the first ``partners`` blocks. Both blocks name it alike."""
     numbers = F.sequence(F.lit(0).cast("bigint"), partners - 1)
-    return F.explode(F.transform(numbers, lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)))
+    tiles = F.transform(numbers, lambda other: F.shiftleft(F.least(block, other), 32) + F.greatest(block, other))
+    return F.explode(tiles)
 
 
 def spanning_roots(size: int, links: Links) -> np.ndarray:
@@ -115,7 +116,8 @@ def _blocks(payload_bytes: Column) -> Column:
 def _forests(tiled: DataFrame, linker: Callable[[Sequence], Links]) -> DataFrame:
     """The forest of each tile. ``loose_bytes`` is the size of a member that does not reach its group's leader."""
     rows = tiled.select("group", "tile", "id", "payload", "leader")
-    return map_groups(rows, ["group", "tile"], partial(_forest, linker), "group long, id long, root long, loose_bytes int")
+    fields = "group long, id long, root long, loose_bytes int"
+    return map_groups(rows, ["group", "tile"], partial(_forest, linker), fields)
 
 
 def _forest(linker: Callable, key: tuple, ids: Sequence, payloads: Sequence, leaders: Sequence) -> Iterator[tuple]:

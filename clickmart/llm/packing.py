@@ -108,7 +108,9 @@ def _cut_pieces(vocabulary: str, capacity: int, end_id: int, texts: pa.Array) ->
     return sources, [numbers, starts, lengths, packed]
 
 
-def _pack_levels(items: DataFrame, count: int, capacity: int, full: float, task_items: int, steps: Steps) -> list[Stored]:
+def _pack_levels(
+    items: DataFrame, count: int, capacity: int, full: float, task_items: int, steps: Steps
+) -> list[Stored]:
     """For each level, (key, bin, offset, fill) of its items. A bin is named after its first item."""
     levels, partitions = [], max(1, math.ceil(count / task_items))
     is_open = (F.col("key") == F.col("bin")) & (F.col("fill") < full)

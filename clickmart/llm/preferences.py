@@ -35,7 +35,7 @@ def format_preferences(
     """Pair two tables of (conv_id, turn, role, text) by ``conv_id``, and render each pair.
 
     The columns are conv_id, part, prompt_turns, prompt, chosen, chosen_mask, rejected and rejected_mask. A mask lists
-    the (start, stop) character ranges of its completion that are trained on. So that no row or task must hold an endless
+    the (start, stop) character ranges of its completion that are trained on. So that no task must hold an endless
     conversation, each ``part_turns`` turn numbers make a ``part`` of their own; the parts' texts join up in order.
 
     Turns are ordered by number, null first, and ties by role and text. Repeated rows count once. A null role or text is
@@ -77,7 +77,8 @@ def _turns(rows: DataFrame, side: str, part_turns: int) -> DataFrame:
 
 def _compared_parts(turns: DataFrame) -> DataFrame:
     """Both sides' turns in each part, and as ``fork`` how many of them agree before one differs; null if none does."""
-    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))["said"].alias(side) for side in SIDES)
+    own_turns = {side: F.when(F.col("side") == side, F.col("turn")) for side in SIDES}
+    sides = (F.sort_array(F.collect_set(turn))["said"].alias(side) for side, turn in own_turns.items())
     agreements = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
     fork = F.nullif(F.array_position(agreements, False), F.lit(0)).cast("int") - 1
     return turns.groupBy("key", "part").agg(*sides).withColumn("fork", fork)
@@ -85,7 +86,8 @@ def _compared_parts(turns: DataFrame) -> DataFrame:
 
 def _rendered(turns: str, template: ChatTemplate) -> Column:
     opening, separator, closing = map(F.lit, (template.opening, template.separator, template.closing))
-    return F.array_join(F.transform(turns, lambda turn: F.concat(opening, turn["role"], separator, turn["text"], closing)), "")
+    written = F.transform(turns, lambda turn: F.concat(opening, turn["role"], separator, turn["text"], closing))
+    return F.array_join(written, "")
 
 
 def _mask(turns: str, template: ChatTemplate) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from clickmart.operators import joins
-from clickmart.session import default_settings, shuffle_partitions
+from clickmart.session import allows_broadcasts, default_settings, shuffle_partitions
 from clickmart.workspace import materialize, temporary_folder
 
 _ROW_BYTES = 48
@@ -41,8 +41,7 @@ class Stored:
     @property
     def is_small(self) -> bool:
         """Whether the rows fit a broadcast. Nothing fits if the session has turned broadcasts off."""
-        allowed = not self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return allowed and self.size <= joins.BROADCAST_LIMIT_BYTES
+        return allows_broadcasts(self.rows.sparkSession) and self.size <= joins.BROADCAST_LIMIT_BYTES
 
     def lookup(self, *columns: Column | str) -> DataFrame:
         """The rows, or some ``columns`` of them, as the side of a join that is broadcast if it is small."""

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmart.sources.files import Files
-from clickmart.workspace import shared_root
+from clickmart.workspace import folder_until_exit
 
 # How much text is worked on at once. A longer text is taken alone.
 SLICE_BYTES = 4 << 20
@@ -66,7 +66,9 @@ def text_function(spark: SparkSession, function: Callable[..., Iterable[tuple]],
     return F.arrow_udf(run, schema).asNondeterministic()
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[..., Iterable[tuple]], fields: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[..., Iterable[tuple]], fields: str
+) -> DataFrame:
     """The rows of ``fields`` that ``function`` yields for each group, which the caller must have bounded in size.
 
     ``function`` takes the tuple of the group's keys, and a tuple of values for each other column. Groups are cut from
@@ -111,12 +113,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        system, path = Files(spark).resolve(f"{shared_root(spark)}/clickmart/library-{uuid.uuid4().hex}.zip")
-        stream = system.create(path)
-        try:
-            stream.write(packed.getvalue())
-        finally:
-            stream.close()
-        system.deleteOnExit(path)
+        location = f"{folder_until_exit(spark, 'library')}/clickmart-{uuid.uuid4().hex}.zip"
+        Files(spark).write_bytes(location, packed.getvalue())
+        system, path = Files(spark).resolve(location)
         context.addPyFile(system.makeQualified(path).toString())
         _shipped_to.add(context.applicationId)

@@ -42,7 +42,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     return with_fields(docs, counted, ["token_tree", "n_tokens"])
 
 
-def apply_edits(docs: DataFrame, edits: Column, tree: Column | None = None, tokenizer_path: str | None = None) -> DataFrame:
+def apply_edits(
+    docs: DataFrame, edits: Column, tree: Column | None = None, tokenizer_path: str | None = None
+) -> DataFrame:
     """Edit each ``text``, and bring its ``token_tree`` and ``n_tokens`` up to date.
 
     ``edits`` is an array of (start, length, replacement) in characters from 0, each of which refers to the text as
@@ -107,7 +109,7 @@ class TokenTree:
         self.stale.discard(leaf)
 
     def balanced(self) -> TokenTree:
-        """This tree, or if edits have overgrown a leaf, one in which the stale leaves are cut anew. Nothing is encoded."""
+        """This tree, or if edits have overgrown a leaf, one in which the stale leaves are cut anew."""
         if all(len(self.segments[leaf]) <= _OVERGROWN_CHARS for leaf in self.stale):
             return self
         segments, counts, stale = [], [], set()
