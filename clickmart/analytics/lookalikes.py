@@ -29,9 +29,12 @@ def closest_vips(
     def needed(size: Column) -> Column:
         return F.greatest(F.lit(min_shared), F.ceil(size * min_percent / 100))
 
-    taken = materialize(events.where(F.col("event_type").isin(CART, PURCHASE)).select("user_id", "product_id").distinct())
+    chosen = events.where(F.col("event_type").isin(CART, PURCHASE))
+    taken = materialize(chosen.select("user_id", "product_id").distinct())
     shoppers = materialize(_shoppers(taken, rfm_segmentation(events, rules)).where(F.col("size") >= min_shared))
-    firsts = shoppers.groupBy("range", "size", "is_vip").agg(F.min("user_id").alias("user_id"), F.count("*").alias("users"))
+    firsts = shoppers.groupBy("range", "size", "is_vip").agg(
+        F.min("user_id").alias("user_id"), F.count("*").alias("users")
+    )
     ranges = materialize(lookup_join(taken, materialize(firsts), "user_id"))
 
     size, vip_size, shared = F.col("size"), F.col("vip_size"), F.col("shared")

@@ -57,7 +57,7 @@ def build_star(events: DataFrame, lake: Lakehouse, rules: SegmentRules = Segment
 
 
 def rebuild_star(spark: SparkSession, silver: Table, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> Star:
-    """``build_star`` from a stored table. One that is missing or was never finished is an error, and changes nothing."""
+    """``build_star`` from a stored table. A missing or unfinished one is an error, and changes nothing."""
     return build_star(silver.required(spark).read(spark), lake, rules)
 
 

@@ -38,7 +38,8 @@ line AS (
     SELECT user_session, {FUNNEL_TOTALS}, carts - count(*) FILTER (event_type = 'remove_from_cart') AS remaining,
            sum(cents) FILTER (event_type = 'cart') * remaining // carts AS worth
     FROM event WHERE user_session <> '' GROUP BY user_session, product_id),
-cart AS (SELECT sum(worth) FILTER (remaining > 0) AS worth, sum(purchases) > 0 AS bought FROM line GROUP BY user_session)
+cart AS (
+    SELECT sum(worth) FILTER (remaining > 0) AS worth, sum(purchases) > 0 AS bought FROM line GROUP BY user_session)
 SELECT list_max(list_filter([0, 1000, 1500, 2000, 2500, 3000, 4000, 5000], lambda t: t <= worth)) AS from_cents,
        count(*) AS cart_sessions, count(*) FILTER (bought) AS buying_sessions,
        buying_sessions / cart_sessions AS checkout_rate,

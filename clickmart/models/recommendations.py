@@ -44,7 +44,8 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
 
     # Each list is followed far enough that ``count`` products remain without the user's own.
     depth = F.col("count") + count
-    on_shelves = _ranks(lookup_join(tastes, shelves, "category"), F.least(F.col("first") + depth - 1, "last"), "shelf_rank")
+    shelf_end = F.least(F.col("first") + depth - 1, "last")
+    on_shelves = _ranks(lookup_join(tastes, shelves, "category"), shelf_end, "shelf_rank")
     habits = tastes.groupBy("user_id").agg(F.sum("count").alias("count")).withColumn("first", F.lit(1))
     taste = F.col("count") / (F.col("exposure") + PRIOR_EXPOSURE)
     in_categories = lookup_join(on_shelves, catalogue, "shelf_rank").withColumn("taste", taste)
@@ -65,7 +66,7 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _catalogue(taken: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each product's users and latest category, with its place by popularity in the shop and on its category's shelf."""
+    """Each product's users and latest category, with its rank in the whole shop and on its category's shelf."""
     latest = F.max(F.when(F.col("category_id") != "", F.struct("event_time", "category_id")))["category_id"]
     categories = taken.groupBy("product_id").agg(F.coalesce(latest, F.lit("")).alias("category"))
     products = owned.groupBy("product_id").agg(F.count("*").alias("users")).join(categories, "product_id")

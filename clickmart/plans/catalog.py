@@ -68,7 +68,9 @@ def load_catalog(
     replace_gold(spark, layout, segment_rules)
 
 
-def append_bronze(spark: SparkSession, inbox: str, layout: CatalogLayout, limits: IngestLimits = IngestLimits()) -> None:
+def append_bronze(
+    spark: SparkSession, inbox: str, layout: CatalogLayout, limits: IngestLimits = IngestLimits()
+) -> None:
     """Append the lines of each new inbox file to the Bronze table, once and unchanged."""
     decoded = decode_lines(stream_inbox(spark, inbox, limits.inbox_files_per_batch))
     writer = decoded.select("event.*", F.current_timestamp().alias("loaded_at")).writeStream.trigger(availableNow=True)

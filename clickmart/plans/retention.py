@@ -37,9 +37,9 @@ def erase_inactive_users(
 ) -> DataFrame:
     """Erase the users last loaded over ``retention_days`` before the latest load, and return the whole erasure log.
 
-    Their rows leave Bronze, Silver and the list of bots, and the star is rebuilt and checked. All other rows stay as they
-    are, and the blacklists are not judged again. A lakehouse that streams maintain is refused: rewritten files would be
-    delivered again, and the users would live on in the streams' state.
+    Their rows leave Bronze, Silver and the list of bots, and the star is rebuilt and checked. All other rows stay as
+    they are, and the blacklists are not judged again. A lakehouse that streams maintain is refused: rewritten files
+    would be delivered again, and the users would live on in the streams' state.
     """
     bronze, silver = bronze_table(lake).required(spark), silver_table(lake).required(spark)
     lake.claim(spark, "silver", "rebuild")

@@ -1,8 +1,8 @@
 """The shop's CSV exports: files with a header line, and then one event of nine fields per line.
 
 An export too large for one writer may be stored in pieces, each in a folder
-``export=<digest of its name>/first_line=<n>``. The table ``_names`` beside them maps the digests back, so the lines keep
-the name, of any length and letters, and the numbers of the whole.
+``export=<digest of its name>/first_line=<n>``. The table ``_names`` beside them maps the digests back, so the lines
+keep the name, of any length and letters, and the numbers of the whole.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def stream_exports(spark: SparkSession, folder: str, events_per_batch: int) -> D
 
 
 def number_lines(batch: DataFrame, folder: str) -> DataFrame:
-    """A micro-batch of ``stream_exports`` over ``folder``, whose splits are fixed, as (file_name, line_no, line_text)."""
+    """A micro-batch of the exports in ``folder``, whose splits are fixed, as (file_name, line_no, line_text)."""
     lines = _in_read_order(batch)
     # One row per file block of a batch, whose size the stream limits.
     return _number(lines, F.broadcast(_block_shifts(lines, folder)))

@@ -43,7 +43,8 @@ def merge_into(
         return
     stored = table.read(spark) if partitions is None else table.read_partitions(spark, partitions)
     witnesses = table.witnesses(spark, partitions)
-    touched, untouched = screen_by_keys(stored, keys) if keys is not None and any(witnesses.values()) else (stored, None)
+    can_screen = keys is not None and any(witnesses.values())
+    touched, untouched = screen_by_keys(stored, keys) if can_screen else (stored, None)
     note = {"batch": batch, "witnesses": witnesses, "leftovers": sorted(_staging_folders(spark, table))}
     Files(spark).write_bytes(f"{table.path}/_merging", json.dumps(note).encode())
     table.replace_partitions(merge(touched).select(*stored.columns), untouched)

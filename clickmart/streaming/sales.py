@@ -35,18 +35,25 @@ def start_hourly_sales(events: DataFrame, lake: Lakehouse, every: str | None = N
     One streaming aggregate holds a row of running figures for each hour and category, and a row for each order there,
     which is counted in the batch that first sees it. Every task sums its rows first, so no session can overload one.
     """
-    key = [*_HOUR_KEY, "month"]
-    figures = {"views": count_type(VIEW), "carts": count_type(CART), "purchases": count_type(PURCHASE)}
-    figures["gmv"] = sales_value()
+    figures = {
+        "views": count_type(VIEW),
+        "carts": count_type(CART),
+        "purchases": count_type(PURCHASE),
+        "gmv": sales_value(),
+    }
 
     def store(changed: DataFrame, batch: Batch) -> None:
-        is_order = F.isnotnull("order")
-        updates = changed.withColumns({"order_count": (is_order & F.col("is_new")).cast("bigint"), "is_total": ~is_order})
+        is_total = F.isnull("order")
+        updates = changed.withColumns({"is_total": is_total, "order_count": (~is_total & F.col("is_new")).cast("long")})
 
         def merge(stored: DataFrame) -> DataFrame:
-            latest = (F.coalesce(F.max(F.when(F.col("is_total"), F.col(name))), F.max(name)).alias(name) for name in figures)
-            both = stored.unionByName(updates, allowMissingColumns=True)
-            return both.groupBy(*key).agg(*latest, F.sum("order_count").alias("order_count"))
+            latest = (F.coalesce(F.max(F.when(F.col("is_total"), F.col(name))), F.max(name)) for name in figures)
+            return (
+                stored.unionByName(updates, allowMissingColumns=True)
+                .groupBy(*_HOUR_KEY, "month")
+                .agg(*latest, F.sum("order_count"))
+                .toDF(*_HOUR_KEY, "month", *figures, "order_count")
+            )
 
         months = partition_values(changed, "month")
         merge_into(changed.sparkSession, hourly_sales_table(lake), merge, months, batch, changed.select(*_HOUR_KEY))
@@ -55,7 +62,8 @@ def start_hourly_sales(events: DataFrame, lake: Lakehouse, every: str | None = N
     orders = F.array_distinct(F.array(no_order, of_type(PURCHASE, "user_session")))
     hourly = events.where(has_time()).withColumn("hour_start", hour_start).withColumn("order", F.explode(orders))
     running = running_groups(hourly, [*_HOUR_KEY, "order"], *(value.alias(name) for name, value in figures.items()))
-    return start_updates(running.withColumn("month", utc_month("hour_start")), store, lake.checkpoint("hourly_sales"), every)
+    by_month = running.withColumn("month", utc_month("hour_start"))
+    return start_updates(by_month, store, lake.checkpoint("hourly_sales"), every)
 
 
 def start_trending_products(

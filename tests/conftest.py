@@ -34,7 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1. Tests that need it are skipped without it."""
+    """The folder of the sample archives sf0.001, sf0.01 and sf0.1. Tests that need it are skipped without it."""
     return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
 
 

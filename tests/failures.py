@@ -34,7 +34,8 @@ def stopped(owner: object, step: str, after: bool = False, on_call: int = 1) ->
 def failing_midway(rows: DataFrame) -> DataFrame:
     """``rows`` and one more task, the last, which fails."""
     failure = F.raise_error(F.concat(F.lit(STOPPED), F.col("id")))
-    return rows.union(rows.sparkSession.range(1, numPartitions=1).select(*(failure.cast(kind) for _, kind in rows.dtypes)))
+    last_task = rows.sparkSession.range(1, numPartitions=1)
+    return rows.union(last_task.select(*(failure.cast(kind) for _, kind in rows.dtypes)))
 
 
 def data_files(folder: str | Path) -> set[Path]:

@@ -42,7 +42,11 @@ def test_buyer_who_has_not_had_time_to_return_does_not_lower_the_curve(check):
 
 def test_buyer_is_new_for_all_of_their_first_date(check):
     events = [sale(0), sale(0.999, price=5), sale(1, user_session=None)]
-    check(queries.new_vs_returning_sales, events, [(day(0), "new", 1, 2, 7.5, 3.75), (day(1), "returning", 1, 0, 2.5, None)])
+    check(
+        queries.new_vs_returning_sales,
+        events,
+        [(day(0), "new", 1, 2, 7.5, 3.75), (day(1), "returning", 1, 0, 2.5, None)],
+    )
 
 
 def test_user_is_active_for_exactly_seven_and_thirty_days(check):
@@ -82,7 +86,9 @@ def test_classes_change_at_exactly_80_and_95_percent(check):
 
 
 def test_sale_within_one_day_is_two_price_changes(check):
-    events = [event("view", at(minutes=minutes), price=price) for minutes, price in [(0, 10), (1, 5), (2, 10), (300, 10)]]
+    events = [
+        event("view", at(minutes=minutes), price=price) for minutes, price in [(0, 10), (1, 5), (2, 10), (300, 10)]
+    ]
     expected = [("p", at(minutes=1), 10.0, 1, 0, 5.0, 1, 1, 1.0), ("p", at(minutes=2), 5.0, 1, 1, 10.0, 2, 0, -1.0)]
     check(queries.price_change_response, [*events, event("purchase", at(minutes=1), price=5)], expected)
 
@@ -185,7 +191,9 @@ def test_purchase_is_in_reach_for_exactly_ten_steps(check):
 
 
 def test_sixth_of_tied_partners_is_left_out(answer):
-    partners = answer(queries.bought_together, typed_events=baskets("abcdefg", "agg", "b", "z")).where("product_id = 'a'")
+    partners = answer(queries.bought_together, typed_events=baskets("abcdefg", "agg", "b", "z")).where(
+        "product_id = 'a'"
+    )
     tied = [("a", rank, partner, 1, 0.5, 2.0) for rank, partner in enumerate("cde", 3)]
     assert_rows(partners, [("a", 1, "g", 2, 1.0, 2.0), ("a", 2, "b", 1, 0.5, 1.0), *tied])
 

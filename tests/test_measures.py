@@ -15,14 +15,20 @@ def test_drilldown_counts_an_order_under_each_of_its_brands(check):
 
 def test_exact_cube_counts_an_order_once(check):
     figures = [("a", 4.0, 1, 1, 4.0), ("b", 6.0, 1, 1, 6.0), (None, 10.0, 1, 1, 10.0)]
-    expected = [(month, category, *rest) for month in ("unknown", None) for category in ("skin", None) for rest in figures]
+    expected = [
+        (month, category, *rest) for month in ("unknown", None) for category in ("skin", None) for rest in figures
+    ]
     check(queries.aov_exact_cube, [sale(None, price=4, brand="a"), sale(None, price=6, brand="b")], expected)
 
 
 def test_order_is_near_a_threshold_from_exactly_80_percent(check):
     events = [sale(days, price=price) for days, price in enumerate([7.99, 8, 9.99, 10])]
     unreached = [(threshold, 0, 0.0, 0, 0) for threshold in (1500, 2000, 2500, 3000, 4000, 5000)]
-    check(queries.free_shipping_thresholds, [*events, sale(9, price=99, user_session="")], [(1000, 1, 0.25, 2, 201), *unreached])
+    check(
+        queries.free_shipping_thresholds,
+        [*events, sale(9, price=99, user_session="")],
+        [(1000, 1, 0.25, 2, 201), *unreached],
+    )
 
 
 def test_cart_is_worth_what_was_not_removed(check):
@@ -42,7 +48,11 @@ def test_cart_is_worth_what_was_not_removed(check):
 
 def test_rates_take_exact_types_and_may_exceed_one(check):
     events = [*map(event, ["view", "cart", "cart", "View", "cart "]), sale(None)]
-    expected = [("2024-01", 1, 2, 0, 2.0, 0.0, 0.0), ("unknown", 0, 0, 1, None, None, None), ("all", 1, 2, 1, 2.0, 0.5, 1.0)]
+    expected = [
+        ("2024-01", 1, 2, 0, 2.0, 0.0, 0.0),
+        ("unknown", 0, 0, 1, None, None, None),
+        ("all", 1, 2, 1, 2.0, 0.5, 1.0),
+    ]
     check(queries.funnel_rates, events, expected)
 
 
@@ -54,7 +64,11 @@ def test_funnel_is_cut_by_the_current_brand_and_by_dated_purchases(check):
 
 def test_affinity_sets_a_segment_against_the_whole_shop(check):
     events = [sale(0, "new", 3, brand="a"), sale(0, "new", 1, brand="b"), sale(-61, "gone", 4, brand="b")]
-    expected = [("Newbie", "a", 1, 3.0, 0.75, 2.0), ("Newbie", "b", 1, 1.0, 0.25, 0.4), ("Churning", "b", 1, 4.0, 1.0, 1.6)]
+    expected = [
+        ("Newbie", "a", 1, 3.0, 0.75, 2.0),
+        ("Newbie", "b", 1, 1.0, 0.25, 0.4),
+        ("Churning", "b", 1, 4.0, 1.0, 1.6),
+    ]
     check(queries.segment_brand_mix, events, expected)
 
 
@@ -62,7 +76,11 @@ def test_leads_spend_above_50_and_ties_go_to_the_smaller_text(check):
     events = [sale(days, user, 20, brand=brand) for user in "ba" for days, brand in enumerate("zyx")]
     events += [sale(days, "exactly 50", price) for days, price in enumerate([20, 20, 10])]
     events += [sale(days, "top", 20, brand=brand) for days, brand in [(0, "z"), (0, "z"), (1, "y"), (None, "x")]]
-    expected = [("top", 1, day(1), 3, 80.0, 4 / 3, "z"), ("a", 2, day(2), 3, 60.0, 1.0, "x"), ("b", 3, day(2), 3, 60.0, 1.0, "x")]
+    expected = [
+        ("top", 1, day(1), 3, 80.0, 4 / 3, "z"),
+        ("a", 2, day(2), 3, 60.0, 1.0, "x"),
+        ("b", 3, day(2), 3, 60.0, 1.0, "x"),
+    ]
     check(queries.wholesale_leads, events, expected)
 
 

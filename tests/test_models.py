@@ -170,14 +170,18 @@ def test_recommendations_equal_a_scoring_of_the_whole_catalogue(spark):
     for user in {user for user, _ in owned}:
         best = sorted((-score(user, product), str(product)) for product in users if (user, product) not in owned)
         expected += [(user, rank, product, -cost) for rank, (cost, product) in enumerate(best[:3], 1)]
-    carts = [event("cart", user_id=user, product_id=str(product), category_id=str(product % 5)) for user, product in owned]
+    carts = [
+        event("cart", user_id=user, product_id=str(product), category_id=str(product % 5)) for user, product in owned
+    ]
     assert_rows(recommendations.recommend(event_frame(spark, carts), 3), expected)
 
 
 def test_spend_forecast_adds_up_ranks_and_beats_the_last_period(spark, sample):
     rows = table(queries.buyer_value_forecast(spark, sample))
     assert 0.65 <= rows.predicted_spend.sum() / rows.actual_spend.sum() <= 1.35
-    error, naive_error = ((guess - rows.actual_spend).abs().sum() for guess in (rows.predicted_spend, rows.recent_spend))
+    error, naive_error = (
+        (guess - rows.actual_spend).abs().sum() for guess in (rows.predicted_spend, rows.recent_spend)
+    )
     assert error <= 0.9 * naive_error
     assert area_under_roc(rows.actual_spend > 0, rows.predicted_spend) >= 0.75
 

@@ -27,7 +27,10 @@ def filled(spark, lake):
     """A rebuilt lakehouse whose Bronze came in two batches, with users on both sides of the retention period."""
     old, recent = {"loaded_at": at(days=-90, seconds=-1)}, {"loaded_at": at(days=-90)}
     batches = {
-        "first": [*(raw(kind, user_id="gone", **old) for kind in ("view", "view", "purchase")), raw(user_id="stays", **old)],
+        "first": [
+            *(raw(kind, user_id="gone", **old) for kind in ("view", "view", "purchase")),
+            raw(user_id="stays", **old),
+        ],
         "second": [*[raw(user_id="", **old)] * 101, raw("cart", user_id="stays", **recent), raw(user_id=None)],
     }
     for name, rows in batches.items():
@@ -71,7 +74,9 @@ def test_erasure_gives_the_same_tables_and_log_after_stops_and_reruns(spark, fil
     for _ in range(2):
         assert_rows(retention.erase_inactive_users(spark, filled), ERASED)
     assert_rows(bronze_table(filled).read(spark).select("user_id"), [("stays",), ("stays",), (None,)])
-    assert_rows(silver_table(filled).read(spark).select("user_id", "event_type"), [("stays", "view"), ("stays", "cart")])
+    assert_rows(
+        silver_table(filled).read(spark).select("user_id", "event_type"), [("stays", "view"), ("stays", "cart")]
+    )
     tables = stored_star(spark, filled)
     assert_rows(tables["fact_user_funnel"], [(day(0), "p", "stays", 1, 1, 0)])
     assert tables["fact_daily_performance"].isEmpty() and blacklist_table(filled).read(spark).isEmpty()

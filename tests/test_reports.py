@@ -46,12 +46,28 @@ def test_burst_begins_at_101_events_in_a_second(answer):
     def second(session: str, seconds: int, count: int) -> list[dict]:
         return [raw(user_session=session, event_time=written(at(seconds=seconds)))] * count
 
-    rows = [*second("calm", 0, 100), *second("calm", 1, 100), *second("", 0, 100), *second("", 1, 101), *second("", 2, 101)]
+    rows = [
+        *second("calm", 0, 100),
+        *second("calm", 1, 100),
+        *second("", 0, 100),
+        *second("", 1, 101),
+        *second("", 2, 101),
+    ]
     assert_rows(answer(bronze.burst_sessions, bronze_events=rows), [("", at(seconds=1), 101, 2, 302)])
 
 
 def test_accounts_are_linked_through_chains_but_not_through_blanks(answer):
-    visits = [("b", "1"), ("a", "1"), ("a", "2"), *[("c", "2")] * 101, ("d", ""), ("e", ""), ("", "1"), ("", "3"), ("f", "3")]
+    visits = [
+        ("b", "1"),
+        ("a", "1"),
+        ("a", "2"),
+        *[("c", "2")] * 101,
+        ("d", ""),
+        ("e", ""),
+        ("", "1"),
+        ("", "3"),
+        ("f", "3"),
+    ]
     rings = answer(bronze.linked_accounts, bronze_events=[raw(user_id=user, user_session=key) for user, key in visits])
     assert_rows(rings, [("a", "a", 3, False, 1), ("b", "a", 3, False, 1), ("c", "a", 3, True, 1)])
 
@@ -65,13 +81,22 @@ def test_impact_separates_the_overlap_of_both_lists(answer):
 
 def test_sweep_lists_a_key_only_under_the_limits_that_it_exceeds(answer):
     rows = [raw(user_id="busy")] * 50 + [raw("cart", user_id=None, user_session="blind")] * 25 + [raw()] * 25
-    nothing = [(name, limit, 0, 0, 0.0) for name, lowest in [("bot", 50), ("spam", 25)] for limit in (lowest, 2 * lowest, 4 * lowest)]
+    nothing = [
+        (name, limit, 0, 0, 0.0)
+        for name, lowest in [("bot", 50), ("spam", 25)]
+        for limit in (lowest, 2 * lowest, 4 * lowest)
+    ]
     sweep = answer(silver.blacklist_limit_sweep, bronze_events=rows)
     assert_rows(sweep, [("bot", 25, 1, 50, 0.5), ("spam", 10, 1, 25, 0.25), *nothing])
 
 
 def test_user_is_listed_by_the_101st_event_and_cleared_by_a_second_session(answer):
-    rows = [*[raw()] * 100, raw(loaded_at=at(days=1)), raw(loaded_at=at(days=2)), raw(user_session="t", loaded_at=at(days=3))]
+    rows = [
+        *[raw()] * 100,
+        raw(loaded_at=at(days=1)),
+        raw(loaded_at=at(days=2)),
+        raw(user_session="t", loaded_at=at(days=3)),
+    ]
     expected = [("bot", "u", day(1), "listed", 101.0, 100), ("bot", "u", day(3), "cleared", None, 102)]
     assert_rows(answer(silver.blacklist_changes, bronze_events=rows), expected)
 
@@ -80,7 +105,9 @@ def test_drift_goes_by_the_last_top_level_member_of_the_exact_name(answer):
     texts = ['{"price": "7", "price": 7}', '{"price": 7.5}', '{"Price": {"price": "7"}}', '{"price": "cut']
     lines = [(f"{number}.json", 1, text) for number, text in enumerate(texts)]
     drift = answer(ingest.inbox_schema_drift, inbox_lines=lines).where("lower(member_name) = 'price'")
-    assert_rows(drift, [("price", "number", True, 2, 2), ("price", "missing", True, 1, 1), ("Price", "object", False, 1, 1)])
+    assert_rows(
+        drift, [("price", "number", True, 2, 2), ("price", "missing", True, 1, 1), ("Price", "object", False, 1, 1)]
+    )
 
 
 def test_order_breaks_only_within_a_partition_and_not_on_equal_times(answer):
@@ -92,14 +119,21 @@ def test_order_breaks_only_within_a_partition_and_not_on_equal_times(answer):
 
 
 def test_balance_shows_holes_and_gives_no_share_to_missing_keys(answer):
-    records = [(0, 5, START, b"a", b"12"), (0, 6, START, None, None), (0, 9, START, None, b"3"), (1, 0, START, None, b"")]
+    records = [
+        (0, 5, START, b"a", b"12"),
+        (0, 6, START, None, None),
+        (0, 9, START, None, b"3"),
+        (1, 0, START, None, b""),
+    ]
     balance = answer(ingest.topic_partition_balance, topic_records=records)
     assert_rows(balance, [(0, 3, 5, 9, 2, 3, 1 / 3, 1.5), (1, 1, 0, 0, 0, 0, 0.0, 0.5)])
 
 
 def test_state_that_returns_is_a_new_version_and_a_day_goes_by_its_last_event(answer):
     prices = [(0, 9), (0.5, 1), (1, 1), (3, 1), (3, 2), (5, 1)]
-    history = answer(gold.product_history, typed_events=[event("view", at(days=days), price=price) for days, price in prices])
+    history = answer(
+        gold.product_history, typed_events=[event("view", at(days=days), price=price) for days, price in prices]
+    )
     expected = [(1, 1.0, day(0), day(3)), (2, 2.0, day(3), day(5)), (3, 1.0, day(5), None)]
     assert_rows(history.select("version_no", "price", "valid_from", "valid_to"), expected)
 
@@ -107,5 +141,8 @@ def test_state_that_returns_is_a_new_version_and_a_day_goes_by_its_last_event(an
 def test_null_sub_category_is_a_variant_of_its_own(answer):
     events = [*(event("view", at(days=days)) for days in range(3)), event("view", None, sub_category=None)]
     conflicts = answer(gold.product_attribute_conflicts, typed_events=[*events, event(product_id="steady")])
-    expected = [("p", "skin", "cream", "acme", 3, 0.75, START, at(days=2)), ("p", "skin", None, "acme", 1, 0.25, None, None)]
+    expected = [
+        ("p", "skin", "cream", "acme", 3, 0.75, START, at(days=2)),
+        ("p", "skin", None, "acme", 1, 0.25, None, None),
+    ]
     assert_rows(conflicts, expected)
