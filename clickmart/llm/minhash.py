@@ -22,6 +22,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def remove_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblan
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, as ascending 64-bit hashes."""
-    words, codes, bounds = split_words(texts)
+    words, codes, bounds = split_words(pc.ascii_lower(texts))
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in words), np.uint64, len(words))[codes]
     runs = [hashes]
     for extra in range(1, shingle_words):

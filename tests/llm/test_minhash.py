@@ -37,22 +37,8 @@ def test_groups_equal_those_of_all_pairs_when_they_outgrow_a_block(spark, monkey
     while len(chain) < 30:
         chain.append(reworded(pick, chain[-1], 3))
     texts = [*(reworded(pick, original, pick.randrange(7)) for _ in range(90)), *[original] * 40, *chain]
-    texts += [
-        None,
-        None,
-        "",
-        " \t",
-        "One",
-        "ONE\n",
-        "É",
-        "é",
-        "a b",
-        "a b",
-        "a\vB",
-        "a b c d e",
-        "a b c d e f",
-        "a b c d",
-    ]
+    texts += [None, None, "", " \t", "One", "ONE\n", "É", "é"]
+    texts += ["a\xa0b", "a b", "a\vB", "a b c d e", "a b c d e f", "a b c d"]
     texts += [long := prose(pick, 60_000), f"{long[: len(long) // 2]} {prose(pick, 30_000)}", f"new start {long}"]
     pick.shuffle(texts)
     found = near_duplicate_groups(documents(spark, enumerate(texts)), Resemblance(shingle_words=2))

@@ -27,7 +27,8 @@ def count_gapless_sequences(packed, capacity: int) -> int:
 
 def test_sequences_hold_exactly_the_ids_of_the_documents(spark, tokenizer_path):
     pick, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_path)
-    texts = [None, "", " \n", "a " * 63, "a " * 64, "It's ΟΔΟΣ é ́<|endoftext|>!\x1c 💄\r\n", prose(pick, 9_000)]
+    awkward = "It's ΟΔΟΣ\xa0é \N{COMBINING ACUTE ACCENT}<|endoftext|>!\x1c 💄\r\n"
+    texts = [None, "", " \n", "a " * 63, "a " * 64, awkward, prose(pick, 9_000)]
     rows = [*enumerate([*texts, *(prose(pick, pick.randrange(40)) for _ in range(60))]), (None, "no id"), (1, "")]
     expected = []
     for doc_id, text in rows:

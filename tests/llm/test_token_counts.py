@@ -13,26 +13,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import assert_columns_survive, documents, prose
 from tests.rows import frame
 
-PIECES = [
-    " ",
-    " ",
-    " ",
-    "\n",
-    "\t",
-    " ",
-    "\x1c",
-    "'s",
-    "'",
-    "word",
-    "ing",
-    "Σ",
-    "e",
-    "́",
-    "12",
-    "!",
-    "💄",
-    "<|endoftext|>",
-]
+PIECES = [*"   \n\t\xa0\x1c'Σe\N{COMBINING ACUTE ACCENT}!💄", "'s", "word", "ing", "12", "<|endoftext|>"]
 
 
 def test_stored_trees_follow_two_waves_of_edits_exactly(spark, tokenizer_path):
@@ -51,9 +32,8 @@ def test_stored_trees_follow_two_waves_of_edits_exactly(spark, tokenizer_path):
         for doc_id, text in enumerate(texts):
             edits = []
             for _ in range(pick.randrange(12)):
-                start, length, new = pick.randrange(len(text) + 3), pick.choice(
-                    [0, 1, 1, 2, 300]
-                ), noise(0, 1, 1, 2, 300)
+                start, length = pick.randrange(len(text) + 3), pick.choice([0, 1, 1, 2, 300])
+                new = noise(0, 1, 1, 2, 300)
                 text = text[:start] + new + text[start + length :]
                 edits.append((start, length, new))
             waves.append((doc_id, edits))
