@@ -66,7 +66,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matchin
 def _quotes(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Stored:
     """(key, quotes) of the contaminated documents."""
     texts = docs.select(document_key().alias("key"), "text")
-    start, similarity = F.col("start"), F.col("similarity")
+    similarity = F.col("similarity")
     with job_steps(docs.sparkSession, "decontamination") as steps:
         items = steps.store(_weighted_items(benchmark, matching), shortest=F.min("length"), longest=F.max("length"))
         places = _candidates(texts, items, matching, steps)
@@ -76,8 +76,8 @@ def _quotes(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Stored
             texts.join(suspects.lookup(), "key")
             .select("key", "places", _words().alias("words"))
             .select("key", "words", F.inline("places"))
-            .withColumn("first_word", F.greatest(start, F.lit(0)))
-            .withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("length") + F.least(start, F.lit(0))))
+            .withColumn("first_word", F.greatest(F.least("start", F.size("words") - F.col("length")), F.lit(0)))
+            .withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("length")))
             .select("key", "item", "first_word", _shingles(matching).alias("shingles"))
         )
         compared = joins.lookup_join(passages, items.rows.drop("words"), "item", "inner", places, items.is_small)
