@@ -110,7 +110,7 @@ def permute_below(values: np.ndarray, limits: np.ndarray, keys: np.ndarray) -> n
     arbitrary finite domains", 2002). So a shard of any size is permuted without being gathered in one task.
     """
     values, pending = values.astype(np.uint64), np.arange(len(values))
-    half_bits = np.maximum(4, (np.frexp(limits)[1] + 1) // 2).astype(np.uint64)
+    half_bits = np.maximum(2, (np.frexp(limits)[1] + 1) // 2).astype(np.uint64)
     while len(pending):
         bits, key = half_bits[pending], keys[pending]
         mask = (1 << bits) - 1
