@@ -15,13 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm.steps import spare_name, with_fields
+from clickmart.llm.steps import job_steps, join_counted, spare_name, with_fields
 from clickmart.llm.tasks import map_texts, text_function
-from clickmart.operators.ranking import top_k
-from clickmart.session import default_settings
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -29,7 +27,7 @@ BUCKET_BITS = 18
 
 _STRETCH_CHARS = 1 << 20
 _CALIBRATE_EVERY = 5
-_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SPARE_DRAWS = 20
 _TEMPERATURES = np.geomspace(0.05, 20, 241)
 # The 32-bit golden-ratio constant of multiplicative hashing.
 _SPREAD = np.uint32(0x9E3779B1)
@@ -195,13 +193,17 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[tuple[str, ...], n
     """The languages, and the label and n-gram counts of each sampled text."""
     lang, draw = F.col("lang").cast("string").alias("lang"), F.xxhash64(F.lit(training.seed), "text").alias("draw")
     usable = labelled.select(lang, draw, "text").where(F.col("lang").isNotNull() & _has_letter())
-    # Each task passes on only its lowest draws of each language. The languages then take turns.
-    turns = top_k(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], training.sample_rows, "turn")
-    with default_settings(labelled.sparkSession, {_GROUP_LIMIT: str(training.sample_rows)}):
-        chosen = turns.orderBy("turn", "lang").limit(training.sample_rows).drop("turn").toArrow()
-    picked = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(chosen)), ["lang", "draw"]).distinct()
-    texts = picked.withColumn("text", F.make_valid_utf8("text"))
-    sample = sorted(map_texts(texts, _packed_counts, "counts binary").collect())
+    with job_steps(labelled.sparkSession, "language") as steps:
+        draws = steps.store(usable.select("lang", "draw").distinct()).rows
+        sizes = steps.store_counts(draws.groupBy("lang").count())
+        # Each language is thinned to well over its share, and then the languages take turns.
+        share = training.sample_rows / max(sizes.count, 1)
+        thinned = join_counted(draws, sizes, "lang").where(F.pmod("draw", "count") < 2 * share + _SPARE_DRAWS)
+        turns = thinned.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        chosen = steps.store(turns.orderBy("turn", "lang").limit(training.sample_rows).select("lang", "draw"))
+        picked = usable.join(chosen.lookup(), ["lang", "draw"]).distinct()
+        texts = picked.withColumn("text", F.make_valid_utf8("text"))
+        sample = sorted(steps.store(map_texts(texts, _packed_counts, "counts binary")).rows.toLocalIterator())
     languages, labels = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
     return tuple(languages), labels, [Sparse(*np.frombuffer(row.counts, np.int32).reshape(2, -1)) for row in sample]
 
