@@ -100,7 +100,7 @@ def _repeated_starts(pieces: DataFrame, length: int, anchor_bytes: int, steps: S
     marked = join_counted(distinct.rows, crowded, "anchor", "left")
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, math.ceil(distinct.size / SHARD_BYTES)))).alias("shard")
-    dealt = marked.where(F.col("load").isNull()).select(shard, "digest", "text", "copies")
+    dealt = marked.where(F.col("load").isNull()).select(shard, "anchor", "digest", "text", "copies")
     found = map_groups(dealt, ["shard"], partial(_search_shard, length), "digest binary, count long, start int, stop int")
     if crowded.count:
         # A passage in countless settings. Longer anchors reach further into the settings, and in the end are the strings.
@@ -144,9 +144,19 @@ def _runs_of_texts(length: int, anchor_bytes: int, texts: pa.Array) -> tuple[np.
     return np.repeat(sources, [runs.shape[1] for runs in found]), np.hstack(found)
 
 
-def _search_shard(length: int, _: tuple, digests: Sequence, segments: Sequence, copies: Sequence) -> Iterator[tuple]:
-    for segment, start, stop in repeats_in_shard(segments, copies, length):
-        yield digests[segment], copies[segment], start, stop
+def _search_shard(length: int, _: tuple, *columns: Sequence) -> Iterator[tuple]:
+    """(digest, copies, start, stop) of the repeats. An anchor whose segments all have copies leaves nothing to find."""
+    anchors, digests, segments, copies = columns
+    in_doubt = {anchor for anchor, count in zip(anchors, copies) if count == 1}
+    searched = []
+    for at, anchor in enumerate(anchors):
+        if anchor in in_doubt:
+            searched.append(at)
+        else:
+            yield digests[at], copies[at], 0, len(segments[at]) - length + 1
+    if searched:
+        found = repeats_in_shard([segments[at] for at in searched], [copies[at] for at in searched], length)
+        yield from ((digests[searched[place]], copies[searched[place]], start, stop) for place, start, stop in found)
 
 
 @cache
