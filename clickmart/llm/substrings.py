@@ -101,9 +101,10 @@ def _repeated_starts(pieces: DataFrame, length: int, anchor_bytes: int, steps: S
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, math.ceil(distinct.size / SHARD_BYTES)))).alias("shard")
     dealt = marked.where(F.col("load").isNull()).select(shard, "anchor", "digest", "text", "copies")
-    found = map_groups(dealt, ["shard"], partial(_search_shard, length), "digest binary, count long, start int, stop int")
+    fields = "digest binary, count long, start int, stop int"
+    found = map_groups(dealt, ["shard"], partial(_search_shard, length), fields)
     if crowded.count:
-        # A passage in countless settings. Longer anchors reach further into the settings, and in the end are the strings.
+        # A passage in countless settings. Longer anchors reach into those, and at last are the strings themselves.
         key = F.struct("digest", "copies").alias("key")
         again = marked.where(F.col("load").isNotNull()).select(key, "text", "copies")
         longer = length - (length - anchor_bytes) // _NARROWING
