@@ -1,6 +1,6 @@
 """Recommendations from each shopper's taste for categories.
 
-A product's score is the chance that it is the next one a user takes up. The user picks a category as they have so far,
+A product scores by the chance that it is the next one a user takes up. The user picks a category as they have so far,
 or, the less is known of them, as everyone does, and within it a product by its popularity. So the order within a
 category is the same for all users, and so is the order of all products outside a user's categories. The best of the
 whole catalogue are therefore among the heads of those lists, and nothing else needs to be scored.
@@ -22,8 +22,6 @@ from clickmart.workspace import materialize
 
 # Everyone's taste weighs as much as this many products of a user's own history.
 POPULARITY_WEIGHT = 20
-# Added to the users of each category, so that a product is not favoured merely because its category is tiny.
-PRIOR_EXPOSURE = 50
 
 _RANKS_PER_BLOCK = 1_000
 
@@ -47,7 +45,7 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
     shelf_end = F.least(F.col("first") + depth - 1, "last")
     on_shelves = _ranks(lookup_join(tastes, shelves, "category"), shelf_end, "shelf_rank")
     habits = tastes.groupBy("user_id").agg(F.sum("count").alias("count")).withColumn("first", F.lit(1))
-    taste = F.col("count") / (F.col("exposure") + PRIOR_EXPOSURE)
+    taste = F.col("count") / F.col("exposure")
     in_categories = lookup_join(on_shelves, catalogue, "shelf_rank").withColumn("taste", taste)
     popular = lookup_join(_ranks(habits, depth, "shop_rank"), catalogue, "shop_rank").withColumn("taste", F.lit(0.0))
 

@@ -163,7 +163,7 @@ def test_recommendations_equal_a_scoring_of_the_whole_catalogue(spark):
     tastes = Counter((user, product % 5) for user, product in owned)
 
     def score(user: str, product: int) -> float:
-        taste = tastes[user, product % 5] / (exposure[product % 5] + recommendations.PRIOR_EXPOSURE)
+        taste = tastes[user, product % 5] / exposure[product % 5]
         return users[product] * (taste + recommendations.POPULARITY_WEIGHT / len(owned))
 
     expected = []
