@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 class Words(NamedTuple):
     """The words of some texts: text ``i`` is ``distinct[code]`` for the ``codes[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -24,8 +24,7 @@ def split_words(texts: pa.Array) -> Words:
     codes, bounds = encoded.indices.to_numpy(), offsets(pc.list_value_length(pieces).to_numpy())
     # White space at either end of a text leaves an empty piece.
     blanks = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(distinct, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds))
+    return Words(encoded.dictionary, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds))
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

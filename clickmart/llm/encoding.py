@@ -5,20 +5,19 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickmart.llm.arrays import offsets, ranges, split_words
+from clickmart.llm.arrays import offsets, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# The most words that a Python worker remembers, at some 130 bytes each, and the longest of them.
-REMEMBERED_WORDS = 680_000
-_LONGEST_REMEMBERED = 40
+# What the words that a Python worker remembers may take, with their ids.
+REMEMBERED_BYTES = 24 << 20
 _TEXTS_PER_CALL = 2048
 
 
@@ -49,44 +48,47 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._known = pa.table({"word": pa.array([], pa.large_string()), "ids": self._encode([])})
         probe = " It's one,\ttwo\r\n\n3 4\v-\f-  é "
-        self._by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
+        self._by_word = self._encode([probe]).values == self._encode(probe.split()).values
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the bounds of each text among them. A null text has none."""
         units, codes, bounds = self._units(texts)
-        sizes = _id_counts(units)
-        lengths = sizes[codes]
-        places = ranges(offsets(sizes)[codes], lengths)
-        return np.frombuffer(b"".join(units), np.uint32)[places], offsets(lengths)[bounds]
+        in_order = units.take(codes)
+        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[bounds].astype(np.int64)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each of ``texts``."""
         units, codes, bounds = self._units(texts)
-        return np.diff(offsets(_id_counts(units)[codes])[bounds])
+        return np.diff(offsets(units.value_lengths().to_numpy()[codes])[bounds])
 
-    def _units(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The packed ids of the distinct words or texts, the sequence of those, and the bounds of each text in it."""
+    def _units(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The ids of the distinct words or of the texts, the sequence of those, and the bounds of each text in it."""
         if not self._by_word:
             return self._encode(texts.fill_null("").to_pylist()), np.arange(len(texts)), np.arange(len(texts) + 1)
-        words, codes, bounds = split_words(texts)
-        units = list(map(self._remembered.get, words))
-        missing = [at for at, unit in enumerate(units) if unit is None]
-        if len(self._remembered) + len(missing) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the older ones are the ones to keep.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS * 3 // 4))
-        for at, unit in zip(missing, self._encode([words[at] for at in missing])):
-            units[at] = unit
-            if len(words[at]) <= _LONGEST_REMEMBERED:
-                self._remembered[words[at]] = unit
-        return units, codes, bounds
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        batches = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-        return [array("I", encoding.ids).tobytes() for batch in batches for encoding in batch]
-
-
-def _id_counts(units: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(len, units), np.int64, len(units)) // 4
+        words, codes, bounds = split_words(texts.cast(pa.large_string()))
+        # The remembered words are looked up among the present ones, which are the fewer to build a hash table of.
+        places = pc.index_in(self._known["word"], words)
+        met = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), met)
+        fresh = self._encode(words.take(missing).to_numpy(zero_copy_only=False).tolist())
+        units = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, fresh])
+        self._remember(pa.table({"word": words.take(missing), "ids": fresh}))
+        return units, np.argsort(np.concatenate([met, missing]))[codes], bounds
+
+    def _remember(self, fresh: pa.Table) -> None:
+        """Add words. When they take too much, the newer ones are forgotten, as the frequent ones were met early."""
+        self._known = pa.concat_tables([self._known, fresh]) if len(fresh) else self._known
+        while self._known.get_total_buffer_size() > REMEMBERED_BYTES:
+            batches = self._known.to_batches()
+            self._known = pa.Table.from_batches(batches[: len(batches) * 3 // 4], self._known.schema)
+
+    def _encode(self, texts: list[str]) -> pa.ListArray:
+        ids, bounds = array("I"), array("i", [0])
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(bounds), np.array(ids))

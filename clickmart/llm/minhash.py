@@ -105,7 +105,8 @@ def remove_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblan
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, as ascending 64-bit hashes."""
     words, codes, bounds = split_words(pc.ascii_lower(texts))
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in words), np.uint64, len(words))[codes]
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))[codes]
     runs = [hashes]
     for extra in range(1, shingle_words):
         runs.append(scramble(runs[-1][:-1]) + hashes[extra:])

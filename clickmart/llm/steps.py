@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
+from clickmart.llm.tasks import SLICE_BYTES
 from clickmart.operators import joins
 from clickmart.session import allows_broadcasts, default_settings, shuffle_partitions
 from clickmart.workspace import materialize, temporary_folder
@@ -26,6 +27,8 @@ _STEP_SETTINGS = {
     # Once a step is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch lies outside the heap in the JVM and again in Python, which takes no more than this at once anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 7 // 8),
 }
 
 

@@ -101,6 +101,8 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, used + SLICE_BYTES, side="right")))
         yield slice(start, stop)
         start = stop
+    # A worker lives on from job to job, and Arrow would keep the most memory that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def ship_library(spark: SparkSession) -> None:
