@@ -30,15 +30,13 @@ def compact(bronze: DataFrame, lake: Lakehouse, max_rows_per_file: int = ROWS_PE
 
 def inventory(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Rows, users, latest load and files of each date in the compacted copy."""
-    return (
-        compacted_table(lake)
-        .read(spark)
-        .withColumn("file", F.col("_metadata.file_name"))
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("user_id").alias("users"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            F.count_distinct("file").alias("file_count"),
-        )
+    stored = compacted_table(lake).read(spark)
+    # Two distinct counts in one aggregate would triple the rows. Counting the files reads no column.
+    files = stored.groupBy("event_date").agg(F.count_distinct("_metadata.file_name").alias("file_count"))
+    contents = stored.groupBy("event_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("users"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
+    both = contents.unionByName(files, allowMissingColumns=True)
+    return both.groupBy("event_date").agg(*(F.max(name).alias(name) for name in both.drop("event_date").columns))
