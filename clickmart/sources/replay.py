@@ -66,7 +66,8 @@ def replayed(events: DataFrame, load_starts: Sequence[dt.date]) -> Iterator[tupl
             if files.exists(f"{waiting}/load_no={load_no}"):
                 files.move(f"{waiting}/load_no={load_no}", f"{feed.path}/load-{load_no}")
             else:
-                feed.append(events.limit(0))  # an empty load is a batch too, which keeps later ones in step
+                # An empty load is a batch too, which keeps later ones in step.
+                feed.append_once(events.limit(0), f"load-{load_no}")
             return load_no
 
         yield feed, map(arrive, range(1, len(load_starts) + 2))

@@ -16,7 +16,7 @@ from clickmart.sources.streams import drain
 from clickmart.sources.tables import Table
 from clickmart.streaming import blacklists, dedup, funnel, sales, sql, visits
 from tests.compare import assert_matches_sql, assert_rows
-from tests.failures import changed_folders, stopped
+from tests.failures import changed_folders, data_files, stopped
 from tests.rows import at, day, event, frame, raw, written
 
 
@@ -71,6 +71,7 @@ def test_replay_lets_loads_arrive_one_by_one(spark, starts, counts):
     events = frame(spark, [raw(loaded_at=time) for time in (at(days=2), at(), at(seconds=-1))], BRONZE_EVENT)
     with replayed(events, starts) as (table, arrivals):
         assert [table.read(spark).count() for _ in arrivals] == counts
+        assert len({file.parent for file in data_files(table.path)}) == len(counts)
 
 
 def test_later_rows_clear_blacklist_entries(lake, feed):
