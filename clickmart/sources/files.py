@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,6 +30,20 @@ class Files:
         system, path = self.resolve(folder)
         return {status.getPath().getName() for status in system.listStatus(path)} if system.exists(path) else set()
 
+    def data_entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """The name of each entry of ``folder`` that Spark's readers do not skip, and whether it is a file.
+
+        Entries are fetched from the JVM one by one, so the first of a large folder comes cheap.
+        """
+        system, path = self.resolve(folder)
+        for status in system.listStatus(path) if system.exists(path) else ():
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                yield name, status.isFile()
+
+    def first_data_entry(self, folder: str) -> str | None:
+        """The name of one of the ``data_entries``; None if there is none."""
+        return next((name for name, _ in self.data_entries(folder)), None)
+
     def make_folder(self, folder: str) -> None:
         system, path = self.resolve(folder)
         system.mkdirs(path)

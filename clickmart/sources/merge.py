@@ -41,6 +41,8 @@ def merge_into(
         return
     if partitions is not None and not partitions:
         return
+    if not table.partition_by and table.has_loose_files(spark):
+        table.overwrite(table.read(spark))
     stored = table.read(spark) if partitions is None else table.read_partitions(spark, partitions)
     witnesses = table.witnesses(spark, partitions)
     can_screen = keys is not None and any(witnesses.values())

@@ -1,7 +1,7 @@
 """Stored tables: plain folders of files that any Spark reader understands.
 
-Rows are only ever replaced by Spark's dynamic partition overwrite, which writes out of sight and swaps folders once all
-tasks have succeeded. So a write that fails leaves the old rows. A table without partitions is written as a single one.
+Rows are replaced by Spark's dynamic partition overwrite, which writes out of sight and swaps folders once all tasks
+have succeeded. So a write that fails leaves the old rows. A table without partitions is written as a single one.
 """
 
 from __future__ import annotations
@@ -55,8 +55,8 @@ class Table:
 
     def required(self, spark: SparkSession) -> Table:
         """This table, if a job has ever finished writing it, be it without a row. Else ``MissingTableError``."""
-        names = Files(spark).names_in(self.path)
-        if "_SUCCESS" not in names and not _visible(names):
+        files = Files(spark)
+        if not files.exists(f"{self.path}/_SUCCESS") and not files.first_data_entry(self.path):
             raise MissingTableError(f"There is no finished table at {self.path}")
         return self
 
@@ -86,6 +86,10 @@ class Table:
         values = (name.removeprefix(prefix) for name in Files(spark).names_in(self.path) if name.startswith(prefix))
         return {None if value == NULL_PARTITION else value for value in values}
 
+    def has_loose_files(self, spark: SparkSession) -> bool:
+        """Whether some files lie in no subfolder, as those of another writer may."""
+        return any(is_file for _, is_file in Files(spark).data_entries(self.path))
+
     def stream(self, spark: SparkSession, **options: object) -> DataFrame:
         """The table as a stream that delivers each file once. ``options`` are those of Spark's file source."""
         Files(spark).make_folder(self.path)
@@ -95,10 +99,11 @@ class Table:
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return the stored rows. If the write fails, the old rows stay."""
         spark, typed = rows.sparkSession, replace(self, schema=rows.schema)
-        if any(name.startswith("part-") for name in Files(spark).names_in(self.path)):
-            # Files that lie in no partition can only be replaced in place, so the new rows are made safe first.
+        if self.has_loose_files(spark):
+            # Such files can only be replaced in place, so the new rows are made safe first.
             with temporary_folder(spark, "overwrite") as folder:
-                self._save_parts(self.gathered(materialize(rows, folder)), "overwrite", partitionOverwriteMode="static")
+                safe = self._gathered(materialize(rows, folder))
+                self._save_parts(safe, "overwrite", partitionOverwriteMode="static")
         else:
             old = self.witnesses(spark)
             self.replace_partitions(rows)
@@ -109,7 +114,7 @@ class Table:
         """Add rows. Calling this twice adds them twice."""
         # All jobs are attempt 0 by default, and would commit the files that a killed one left under that number.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._save_parts(self.gathered(rows), "append", **own_attempt)
+        self._save_parts(self._gathered(rows), "append", **own_attempt)
 
     def append_once(self, rows: DataFrame, batch_name: str) -> bool:
         """Add rows to an unpartitioned table, unless a batch of that name is there already. Tells if it was new.
@@ -135,30 +140,28 @@ class Table:
 
         ``beside`` are stored rows to carry over. They already lie by partition, and are not shuffled.
         """
-        written = self.gathered(rows) if beside is None else beside.unionByName(self.gathered(rows))
+        written = self._gathered(rows) if beside is None else beside.unionByName(self._gathered(rows))
         self._save_parts(written, "overwrite", partitionOverwriteMode="dynamic")
         self.declare(rows.sparkSession)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with each partition in few tasks, and so in few files. A large one is split over several."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
     def witnesses(self, spark: SparkSession, values: Iterable[str | None] | None = None) -> dict[str, str | None]:
         """For the folders of some partitions, or for all, the name of one file in each; None where there is none yet.
 
         Spark never uses a file name twice, so these tell later which folders have been replaced.
         """
         files = Files(spark)
-        every_folder = _visible(files.names_in(self.path)) | (set() if self.partition_by else {_WHOLE_FOLDER})
-        folders = every_folder if values is None else map(self._folder_name, values)
-        return {folder: min(_visible(files.names_in(f"{self.path}/{folder}")), default=None) for folder in folders}
+        if values is None:
+            folders = [name for name, _ in files.data_entries(self.path)] + [_WHOLE_FOLDER] * (not self.partition_by)
+        else:
+            folders = map(self._folder_name, values)
+        return {folder: files.first_data_entry(f"{self.path}/{folder}") for folder in folders}
 
     def unchanged(self, spark: SparkSession, witnesses: Mapping[str, str | None]) -> list[str]:
         """The folders that are still as they were when their ``witnesses`` were taken."""
         files = Files(spark)
 
         def is_unchanged(folder: str, witness: str | None) -> bool:
-            return files.exists(f"{folder}/{witness}") if witness else not _visible(files.names_in(folder))
+            return files.exists(f"{folder}/{witness}") if witness else not files.first_data_entry(folder)
 
         return [name for name, witness in witnesses.items() if is_unchanged(f"{self.path}/{name}", witness)]
 
@@ -198,6 +201,10 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.load(folders).select(*schema.names)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with each partition in few tasks, and so in few files. A large one is split over several."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _save_parts(self, rows: DataFrame, mode: str, **options: object) -> None:
         if self.partition_by:
             with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
@@ -265,8 +272,3 @@ def in_partitions(column: str, values: Collection[str | None]) -> Column:
     """Whether the date ``column`` is one of these ``partition_values``."""
     is_named = F.col(column).isin([F.lit(value).cast("date") for value in values if value])
     return is_named | F.col(column).isNull() if None in values else is_named
-
-
-def _visible(names: Iterable[str]) -> set[str]:
-    """The names that Spark's readers do not skip."""
-    return {name for name in names if not name.startswith(("_", "."))}

@@ -11,7 +11,7 @@ from clickmart.analytics import queries as analytics
 from clickmart.bronze import queries as bronze
 from clickmart.gold import dimensions, facts
 from clickmart.measures import queries as measures
-from clickmart.silver import blacklists, cleaning, jobs
+from clickmart.silver import blacklists, cleaning, jobs, reports
 from clickmart.silver import queries as silver
 from clickmart.sources import archive
 from clickmart.sources.topic import decode_records, readable
@@ -66,6 +66,12 @@ def test_mart_takes_one_narrow_scan_and_one_shuffle(spark, awkward, plan_of, bui
     assert (columns_read(plan), steps(plan, "Exchange")) == ([columns], 1)
 
 
+def test_drop_reasons_scan_bronze_once_besides_the_lists(spark, awkward, lake, plan_of):
+    events = archive.bronze_events(spark, awkward)
+    plan = plan_of(reports.judged_rows(events, jobs.refresh_blacklists(events, lake)))
+    assert (sum("price" in columns for columns in columns_read(plan)), steps(plan, "Exchange")) == (1, 0)
+
+
 def test_purchase_filter_reaches_the_scan(spark, awkward, plan_of):
     assert "EqualTo(event_type,purchase)" in plan_of(facts.daily_performance(archive.typed_events(spark, awkward)))
 

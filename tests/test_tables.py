@@ -6,6 +6,7 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from clickmart.sources.streams import Batch
 from clickmart.sources.tables import MissingTableError, Table
 from tests.compare import assert_rows
 from tests.failures import STOPPED, changed_folders, data_files, failing_midway, stopped
-from tests.rows import day, frame
+from tests.rows import arrow_table, day, frame
 
 COUNTS = "n int, date date"
 STORED = [(1, day(0)), (2, day(1)), (3, None)]
@@ -78,6 +79,14 @@ def test_overwrite_replaces_appended_batches_and_files_from_other_writers(spark,
     assert_rows(table.overwrite(rows.where("n = 2")), STORED[1:2])
 
 
+def test_merge_takes_over_a_table_from_another_writer(spark, lake):
+    table = lake.table("counts", COUNTS)
+    Path(table.path).mkdir(parents=True)
+    pq.write_table(arrow_table(STORED, COUNTS), f"{table.path}/theirs.parquet")
+    merge_into(spark, table, plus_ten)
+    assert_rows(table.read(spark), [(n + 10, date) for n, date in STORED])
+
+
 def test_partitions_are_read_alone(spark, dated):
     rows = dated.read_partitions(spark, ["2024-01-01", None, "1999-01-01"])
     assert_rows(rows, [(1, day(0)), (3, None)])
