@@ -14,6 +14,7 @@ The documents that matches connect are then compared on their full shingle sets,
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -24,13 +25,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.llm.arrays import offsets, ranges, scramble, split_words
 from clickmart.llm.linking import Links, link_groups, smallest_reachable
 from clickmart.llm.steps import Steps, annotate, job_steps, join_counted, spare_name
 from clickmart.llm.tasks import map_texts
+from clickmart.operators.joins import HotKeys
 
 _SHINGLES_AT_ONCE = 2048
 _SKETCH = "n_shingles long, digest binary, postings array<long>, tags binary"
@@ -152,11 +154,16 @@ def _set_copies_aside(sketches: DataFrame, steps: Steps) -> tuple[DataFrame, Dat
 def _prefix_lists(sketches: DataFrame, needed: int, steps: Steps) -> DataFrame:
     """(group, id, payload): the lists in which two or more prefixes meet, with each member's tags."""
     postings = sketches.select("id", F.explode("postings").alias("list"))
-    lengths = steps.store_counts(postings.groupBy("list").count().where(F.col("count") > 1))
+    # Lists are measured where their postings meet. One that would overload a task stays put and counts as endless.
+    is_hot = F.col("list").isin(list(HotKeys.of(postings, "list").values))
+    measured = postings.where(~is_hot).withColumn("count", F.count("*").over(Window.partitionBy("list")))
+    endless = postings.where(is_hot).withColumn("count", F.lit(sys.maxsize))
     # Lists of one are a document's shortest, and lead nowhere. Of the others, all but the needed - 1 longest remain.
     shared = F.col("shared")
     prefixes = steps.store(
-        join_counted(postings, lengths, "list")
+        measured.where(F.col("count") > 1)
+        .union(endless)
+        .repartition("id")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "list")))["list"].alias("shared"))
         .select("id", F.explode(F.slice(shared, 1, F.greatest(F.size(shared) - needed + 1, F.lit(0)))).alias("list"))
