@@ -31,7 +31,10 @@ def window_fingerprints(rows: DataFrame, widths: Sequence[int], stride: int) ->
     for counted, width in pairwise([0, *sorted(widths)]):
         counter.add([f"coalesce(get(hashes, start + {place}), 0L)" for place in range(counted, width)])
         windows.append(counter.at_least(width // 2 + 1))
-    for layer in counter.layers:
+    loads, *adders = counter.layers
+    # A generator begins a new method of compiled code. Loads and adders in one would be too long for the JIT compiler.
+    started = started.selectExpr("*", *loads).withColumn("start", F.explode(F.array("start")))
+    for layer in adders:
         started = started.selectExpr("*", *layer)
     sized = started.select(*carried, "start", F.posexplode(F.array(*map(F.expr, windows))).alias("size", "fingerprint"))
     return sized.select(*carried, "start", F.lit(sorted(widths))[F.col("size")].alias("width"), "fingerprint")
