@@ -18,7 +18,7 @@ _BITS = 64
 
 
 def window_fingerprints(rows: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
-    """Replace the array ``words`` with a row (start, width, fingerprint) for each of ``widths`` at every ``stride`` words.
+    """Replace the array ``words`` with (start, width, fingerprint) for each of ``widths``, every ``stride`` words.
 
     A window that reaches past the last word has blank votes for the rest.
     """

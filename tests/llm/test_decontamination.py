@@ -54,6 +54,12 @@ def test_fingerprint_is_the_majority_of_each_bit(spark):
     assert_rows(window_fingerprints(rows, WINDOW_WIDTHS, 3), expected)
 
 
+def test_circuit_stays_below_the_size_at_which_the_jvm_stops_compiling(spark, capsys):
+    rows = spark.range(9).selectExpr("id", "array(string(id)) AS words")
+    window_fingerprints(rows, WINDOW_WIDTHS, 4).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_fingerprints_within_the_radius_share_a_block(spark):
     pick = random.Random(2)
     flips = [(n, sum(1 << bit for bit in pick.sample(range(64), 4)) - (1 << 63), 5) for n in range(300)]
