@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.llm.steps import job_steps, join_counted, spare_name, with_fields
-from clickmart.llm.tasks import map_texts, text_function
+from clickmart.llm.tasks import map_texts, ship_library, text_function, text_slices
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -78,13 +78,15 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the whole ``text`` and the ``lang`` of at most ``training.sample_rows`` documents.
+    """Learn from the whole ``text`` and the ``lang`` of the labelled documents.
 
-    Rows with a null language or without a letter are ignored, and copies count once. The sample is drawn by a hash
-    of the text, so the model does not depend on the order or the partitions of the rows. With nothing to learn from,
-    the caller is warned and the model answers ``und``.
+    The document frequencies are counted over all of them. The weights are fitted on at most ``training.sample_rows``
+    distinct ones, drawn by a hash of the text, so the model does not depend on the order or the partitions of the rows.
+    Rows with a null language or without a letter are ignored. With nothing to learn from, the caller is warned and the
+    model answers ``und``.
     """
-    languages, labels, counts = _sample(labelled, training)
+    usable = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & _has_letter())
+    languages, labels, counts = _sample(usable, training)
     if not languages:
         warnings.warn("No labelled text to learn languages from; every prediction will be 'und'.", stacklevel=2)
     held = np.zeros(len(labels), bool)
@@ -92,10 +94,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
         held[np.flatnonzero(labels == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
     learned, unseen = ([counts[at] for at in np.flatnonzero(chosen)] for chosen in (~held, held))
 
-    holders = np.zeros(1 << BUCKET_BITS)
-    for grams in learned:
-        holders[grams.buckets] += 1
-    idf = (np.log((1 + len(learned)) / (1 + holders)) + 1).astype(np.float32)
+    idf = inverse_frequencies(usable)
     weights = follow_the_leader([tf_idf(grams, idf) for grams in learned], labels[~held], len(languages), training)
     logits = np.array([tf_idf(grams, idf).values @ weights[grams.buckets] for grams in unseen])
 
@@ -129,6 +128,20 @@ def keep_identified(
     return docs.withColumn(name, _prediction(docs, model)).where(wanted & is_confident).drop(name)
 
 
+def inverse_frequencies(docs: DataFrame) -> np.ndarray:
+    """The smoothed inverse document frequency of each bucket, over every row of ``docs`` that has a ``text``.
+
+    Each task adds up its own texts, so it shuffles no more than one count per bucket.
+    """
+    ship_library(docs.sparkSession)
+    texts = docs.select(F.make_valid_utf8("text").alias("text")).dropna()
+    with job_steps(docs.sparkSession, "language"):
+        totals = texts.mapInArrow(_count_holders, "bucket long, texts long").groupBy("bucket").sum("texts").toArrow()
+    holders = np.bincount(*(column.to_numpy() for column in totals.columns), minlength=1 << BUCKET_BITS)
+    # Every text holds the space that pads it, so the fullest bucket tells how many there are.
+    return (np.log((1 + holders.max()) / (1 + holders)) + 1).astype(np.float32)
+
+
 def count_grams(text: str) -> Sparse:
     """Count the hashed n-grams, of one to ``LONGEST_GRAM`` characters, of the lower-cased text between two spaces."""
     padded = f" {text.lower()} ".replace("\n", " ")
@@ -191,8 +204,7 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def _sample(labelled: DataFrame, training: Training) -> tuple[tuple[str, ...], np.ndarray, list[Sparse]]:
     """The languages, and the label and n-gram counts of each sampled text."""
-    lang, draw = F.col("lang").cast("string").alias("lang"), F.xxhash64(F.lit(training.seed), "text").alias("draw")
-    usable = labelled.select(lang, draw, "text").where(F.col("lang").isNotNull() & _has_letter())
+    usable = labelled.select("lang", F.xxhash64(F.lit(training.seed), "text").alias("draw"), "text")
     with job_steps(labelled.sparkSession, "language") as steps:
         draws = steps.store(usable.select("lang", "draw").distinct()).rows
         sizes = steps.store_counts(draws.groupBy("lang").count())
@@ -208,6 +220,15 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[tuple[str, ...], n
     return tuple(languages), labels, [Sparse(*np.frombuffer(row.counts, np.int32).reshape(2, -1)) for row in sample]
 
 
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    holders = np.zeros(1 << BUCKET_BITS, np.int64)
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            for text in batch["text"][part].to_pylist():
+                holders[count_grams(text).buckets] += 1
+    yield pa.record_batch({"bucket": np.flatnonzero(holders), "texts": holders[holders > 0]})
+
+
 def _packed_counts(texts: pa.Array) -> tuple[np.ndarray, list]:
     return np.arange(len(texts)), [[np.array(count_grams(text), np.int32).tobytes() for text in texts.to_pylist()]]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -58,6 +59,14 @@ def test_model_does_not_depend_on_the_order_of_the_rows(labelled, model):
     assert np.array_equal(again.weights, model.weights) and again.temperature == model.temperature
 
 
+def test_document_frequencies_cover_all_labelled_rows_and_not_only_the_sample(labelled, model):
+    texts = [text for text, lang in rows_of(labelled) if lang in SYLLABLES]
+    holders = Counter(bucket for text in texts for bucket in language.count_grams(text).buckets.tolist())
+    counts = np.array([holders[bucket] for bucket in range(len(model.idf))])
+    assert len(texts) == 1010
+    assert np.allclose(model.idf, np.log(1011 / (1 + counts)) + 1)
+
+
 def test_stronger_l1_penalty_leaves_fewer_weights(labelled, model):
     assert 1 < len(fit_language_model(labelled, Training(sample_rows=90, l1=0.2)).weights) < len(model.weights) / 2
 
