@@ -36,11 +36,22 @@ def users(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(first_purchase.alias("first_purchase_date"))
 
 
+def funnel_users(funnel: DataFrame) -> DataFrame:
+    """The same rows as ``users``, from the funnel fact."""
+    bought_on = F.when(F.col("total_purchases") > 0, F.col("date_key"))
+    return funnel.groupBy("user_id").agg(F.min(bought_on).alias("first_purchase_date"))
+
+
 def dates(events: DataFrame) -> DataFrame:
     """The calendar attributes of each date with an event. Events without a time share a null date."""
+    return calendar(events.select(utc_date("event_time").alias("date_key")))
+
+
+def calendar(fact: DataFrame) -> DataFrame:
+    """The calendar attributes of each ``date_key`` of a fact."""
     day_of_week = F.dayofweek("date_key")
     return (
-        events.select(utc_date("event_time").alias("date_key"))
+        fact.select("date_key")
         .distinct()
         .select(
             "date_key",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +31,33 @@ TABLES = {
 }
 
 
-def star_of(events: DataFrame, rules: SegmentRules = SegmentRules()) -> Star:
-    """The six tables that ``events`` give, by name."""
-    return {
-        "dim_product": dimensions.products(events),
-        "dim_user": dimensions.users(events),
-        "dim_date": dimensions.dates(events),
-        "fact_daily_performance": facts.daily_performance(events),
-        "fact_user_funnel": facts.user_funnel(events),
-        "fact_rfm_segmentation": facts.rfm_segmentation(events, rules),
-    }
+def write_star(
+    events: DataFrame, store: Callable[[str, DataFrame], DataFrame], rules: SegmentRules = SegmentRules()
+) -> Star:
+    """Pass the six tables of ``events`` by name to ``store``, which returns the stored rows, and check their keys.
+
+    The users, the dates and the latest date follow from the stored funnel fact. So the events are scanned twice, and
+    twice more for their purchases alone.
+    """
+
+    def store_all(**tables: DataFrame) -> dict[str, DataFrame]:
+        writes = [partial(store, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(events.sparkSession, writes)))
+
+    star = store_all(
+        dim_product=dimensions.products(events),
+        fact_daily_performance=facts.daily_performance(events),
+        fact_user_funnel=facts.user_funnel(events),
+    )
+    funnel = star["fact_user_funnel"]
+    buyers = facts.buyer_totals(facts.buyer_orders(events), funnel.agg(F.max("date_key")).scalar())
+    star |= store_all(
+        dim_user=dimensions.funnel_users(funnel),
+        dim_date=dimensions.calendar(funnel),
+        fact_rfm_segmentation=facts.segment_buyers(buyers, rules),
+    )
+    check_keys(star)
+    return {name: star[name] for name in TABLES}
 
 
 def build_star(events: DataFrame, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> Star:
@@ -49,11 +66,7 @@ def build_star(events: DataFrame, lake: Lakehouse, rules: SegmentRules = Segment
     A table whose write fails keeps its old rows, and the error reaches the caller.
     """
     lake.claim(events.sparkSession, "gold", "rebuild")
-    tables = star_of(events, rules)
-    writes = [partial(lake.table(name).overwrite, rows) for name, rows in tables.items()]
-    star = dict(zip(tables, run_together(events.sparkSession, writes)))
-    check_keys(star)
-    return star
+    return write_star(events, lambda name, rows: lake.table(name).overwrite(rows), rules)
 
 
 def rebuild_star(spark: SparkSession, silver: Table, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> Star:

@@ -101,13 +101,12 @@ def append_silver(spark: SparkSession, layout: CatalogLayout, rules: BlacklistRu
 
 def replace_gold(spark: SparkSession, layout: CatalogLayout, rules: SegmentRules = SegmentRules()) -> None:
     """Overwrite the six star tables from the Silver table, and check their keys."""
-    tables = star.star_of(spark.read.table(layout.silver_events), rules)
 
-    def save(name: str) -> None:
-        tables[name].write.saveAsTable(f"{layout.gold}.{name}", layout.format, "overwrite")
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.saveAsTable(f"{layout.gold}.{name}", layout.format, "overwrite")
+        return spark.read.table(f"{layout.gold}.{name}")
 
-    run_together(spark, [partial(save, name) for name in tables])
-    star.check_keys(_named_star(spark, layout))
+    star.write_star(spark.read.table(layout.silver_events), save, rules)
 
 
 def table_totals(spark: SparkSession, layout: CatalogLayout) -> DataFrame:

@@ -82,6 +82,20 @@ def test_rerun_replaces_the_star_and_other_events_leave_a_row_of_zeros(spark, la
     )
 
 
+def test_users_dates_and_latest_date_follow_from_the_stored_funnel(spark, lake, awkward):
+    events, read_by = typed_events(spark, awkward), {}
+
+    def store(name, rows):
+        read_by[name] = set(rows.inputFiles())
+        return lake.table(name).overwrite(rows)
+
+    tables = star.write_star(events, store)
+    assert read_by["dim_user"] == read_by["dim_date"] == set(tables["fact_user_funnel"].inputFiles())
+    assert_rows(tables["dim_user"], rows_of(dimensions.users(events)))
+    assert_rows(tables["dim_date"], rows_of(dimensions.dates(events)))
+    assert_rows(tables["fact_rfm_segmentation"], rows_of(facts.rfm_segmentation(events)))
+
+
 def test_star_refuses_a_silver_that_was_never_finished_and_keeps_its_rows(spark, lake):
     events = event_frame(spark, [event("purchase")])
     with pytest.raises(MissingTableError):
