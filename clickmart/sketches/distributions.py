@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +13,14 @@ from pyspark.sql import functions as F
 from clickmart.functions.events import has_time
 from clickmart.functions.times import month_label
 from clickmart.measures.order_value import orders
-from clickmart.session import cores
 
 ORDER_VALUE_PERCENTS = (25, 50, 75, 90, 99)
 TRAFFIC_KEYS = ("user_id", "user_session", "product_id")
 
+# The shape of a count-min sketch: its rows, and its counters for each one that can be heavy.
+_SKETCH_DEPTH = 2
+_COUNTERS_PER_HEAVY = 40
+
 
 def order_value_quantiles(
     events: DataFrame, percents: Sequence[int] = ORDER_VALUE_PERCENTS, accuracy: int = 2_000
@@ -33,15 +39,12 @@ def order_value_quantiles(
 def heavy_hitters(rows: DataFrame, columns: Sequence[str] = TRAFFIC_KEYS, one_row_in: int = 200) -> DataFrame:
     """The values that fill at least one in ``one_row_in`` of a text column's non-null rows, with their counts.
 
-    One pass with a fixed number of Misra-Gries counters names candidates and misses no heavy value. A second
-    pass counts only those, which removes the false ones and makes the counts exact.
+    One pass fills a count-min sketch, in which all counters of a heavy value are heavy (Cormode and Muthukrishnan,
+    2005). A second pass counts only such values, which removes the false ones and makes the counts exact.
     """
-    # The counters of all tasks meet in one, so their number must follow the cluster's size and not the table's.
-    tasks = 2 * cores(rows.sparkSession)
-    candidates = rows.coalesce(tasks).stat.freqItems(list(columns), 1 / (2 * one_row_in)).first()
+    candidates = _candidates(rows, columns, one_row_in)
 
-    def tally(column: str, values: Sequence[str | None]) -> Column:
-        is_candidate = F.col(column).isin([value for value in values if value is not None])
+    def tally(column: str, is_candidate: Column) -> Column:
         return F.struct(
             F.lit(column).alias("column_name"),
             F.when(is_candidate, F.col(column)).alias("key_value"),
@@ -56,3 +59,23 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str] = TRAFFIC_KEYS, one_ro
         .withColumn("total_rows", F.sum("events_estimate").over(Window.partitionBy("column_name")))
         .where(F.col("key_value").isNotNull() & (F.col("events_estimate") * one_row_in >= F.col("total_rows")))
     )
+
+
+def _candidates(rows: DataFrame, columns: Sequence[str], one_row_in: int) -> list[Column]:
+    """For each column, whether its value may be heavy.
+
+    The counters are an ordinary aggregate, so the scan keeps its own tasks and the merge is spread too. At most
+    ``one_row_in`` counters of each row of a sketch are heavy, and only those are collected.
+    """
+    lines = list(product(columns, range(_SKETCH_DEPTH)))
+    width = _COUNTERS_PER_HEAVY * one_row_in
+
+    def counter(column: str, depth: int) -> Column:
+        place = F.pmod(F.xxhash64(F.lit(depth), column), F.lit(width))
+        return F.when(F.isnotnull(column), lines.index((column, depth)) * width + place)
+
+    counts = rows.select(F.explode(F.array(*(counter(*line) for line in lines))).alias("counter")).groupBy("counter")
+    total = F.sum("count").over(Window.partitionBy(F.floor(F.col("counter") / width)))
+    full = counts.count().dropna().withColumn("total", total).where(F.col("count") * one_row_in >= F.col("total"))
+    heavy = [row.counter for row in full.collect()]
+    return [reduce(and_, (counter(column, depth).isin(heavy) for depth in range(_SKETCH_DEPTH))) for column in columns]

@@ -7,8 +7,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from clickmart.sketches import distinct, queries, sql
-from tests.compare import assert_matches_sql, rows_of, run_sql
+from clickmart.sketches import distinct, distributions, queries, sql
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.rows import event, event_frame
 
 
@@ -55,3 +55,11 @@ def test_quantiles_are_real_orders_close_to_their_position(spark, folder):
 
 def test_heavy_hitters_are_exact(spark, folder):
     assert_matches_sql(queries.approx_heavy_hitters(spark, folder), sql.HEAVY_VALUES, folder)
+
+
+@pytest.mark.parametrize("counters", [1, 40])
+def test_value_is_heavy_from_exactly_its_share_on_however_crowded_the_sketch(spark, monkeypatch, counters):
+    monkeypatch.setattr(distributions, "_COUNTERS_PER_HEAVY", counters)
+    value = "CASE WHEN id < 100 THEN '' WHEN id < 199 THEN 'one short' WHEN id < 1000 THEN string(id) END AS key"
+    rows = spark.range(1500, numPartitions=20).selectExpr(value, "string(NULL) AS unfilled")
+    assert_rows(distributions.heavy_hitters(rows, ["key", "unfilled"], one_row_in=10), [("key", "", 100, 1000)])
