@@ -11,6 +11,7 @@ from clickmart.functions.times import utc_date, utc_month
 from clickmart.gold.facts import VIP, current_buyers, customer_segment, purchases, rfm_segmentation
 from clickmart.measures.funnel import TOTALS, funnel_totals, step_rates
 from clickmart.operators.ranking import global_rank, top_k
+from clickmart.workspace import materialize
 
 VISITOR = "Visitor"
 NO_SEGMENT = "None"
@@ -38,14 +39,17 @@ def conversion(funnel: DataFrame, segments: DataFrame) -> DataFrame:
 def brand_mix(events: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """Each brand's share of each segment's spend; ``affinity`` is that share over the brand's share of all spend."""
     spend = purchases(events).groupBy("user_id", "brand").agg(F.sum("price").alias("gmv"))
-    segment_share = F.try_divide("gmv", F.sum("gmv").over(Window.partitionBy("customer_segment")))
-    all_spend = purchases(events).agg(F.sum("price")).scalar()
-    brand_share = F.try_divide(F.sum("gmv").over(Window.partitionBy("brand")), all_spend)
-    return (
+    mix = materialize(
         spend.join(rfm_segmentation(events, rules), "user_id")
         .groupBy("customer_segment", "brand")
         .agg(F.count("*").alias("buyers"), F.sum("gmv").alias("gmv"))
-        .withColumn("segment_share", segment_share)
+    )
+    # There are four segments.
+    per_segment = F.broadcast(mix.groupBy("customer_segment").agg(F.sum("gmv").alias("segment_gmv")))
+    brand_share = F.try_divide(F.sum("gmv").over(Window.partitionBy("brand")), mix.agg(F.sum("gmv")).scalar())
+    return (
+        mix.join(per_segment, "customer_segment")
+        .select(*mix.columns, F.try_divide("gmv", "segment_gmv").alias("segment_share"))
         .withColumn("affinity", F.try_divide("segment_share", brand_share))
     )
 
