@@ -17,24 +17,31 @@ def traceable(events: DataFrame, *event_types: str) -> DataFrame:
 
 def summaries(events: DataFrame) -> DataFrame:
     """One row per session: when it ran, who and what was in it, its funnel counts and its sales."""
-    started, ended = F.min("event_time"), F.max("event_time")
+    started, ended, in_session = F.min("event_time"), F.max("event_time"), events.where(has_session())
     counted = {"views": VIEW, "carts": CART, "removals": REMOVE, "purchases": PURCHASE}
-    return (
-        events.where(has_session())
-        .groupBy("user_session")
-        .agg(
-            started.alias("started_at"),
-            ended.alias("ended_at"),
-            whole_seconds_between(started, ended).alias("duration_seconds"),
-            F.count("*").alias("events"),
-            F.count_distinct("user_id").alias("users"),
-            F.count_distinct("product_id").alias("products"),
-            *(count_type(event_type).alias(name) for name, event_type in counted.items()),
-            sales_value().alias("gmv"),
-        )
+    totals = in_session.groupBy("user_session").agg(
+        started.alias("started_at"),
+        ended.alias("ended_at"),
+        whole_seconds_between(started, ended).alias("duration_seconds"),
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        *(count_type(event_type).alias(name) for name, event_type in counted.items()),
+        sales_value().alias("gmv"),
+    )
+    return totals.join(products_per_session(in_session), "user_session").select(
+        "user_session", "started_at", "ended_at", "duration_seconds", "events", "users", "products", *counted, "gmv"
     )
 
 
+def products_per_session(events: DataFrame) -> DataFrame:
+    """The number of distinct ``products`` in each session.
+
+    Beside another distinct count, Spark would triple every event. Apart, the two share their partitioning and are
+    joined without a further shuffle.
+    """
+    return events.groupBy("user_session").agg(F.count_distinct("product_id").alias("products"))
+
+
 def strict_funnel(events: DataFrame) -> DataFrame:
     """Per date: products first viewed in a session, and how many were then carted and then bought in it.
 

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.analytics.sessions import products_per_session
 from clickmart.config import BlacklistRules
 from clickmart.functions.events import count_type
 from clickmart.functions.times import parse_event_time, seconds_between
@@ -40,12 +41,13 @@ def session_signals(bronze: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             (F.count("*") / minutes).alias("events_per_minute"),
-            F.count_distinct("product_id").alias("products"),
             F.count_distinct("user_id").alias("users"),
             F.greatest(carts - views - bought, F.lit(0)).alias("blind_carts"),
             (views / (1 + carts + bought)).alias("idle_views"),
             F.bool_or(F.col("is_bot") | F.col("is_spam")).alias("is_listed"),
         )
+        .join(products_per_session(bronze), "user_session")
+        .select("user_session", *SIGNALS, "is_listed")
     )
 
 

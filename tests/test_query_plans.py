@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from clickmart.analytics import queries as analytics
+from clickmart.analytics import sessions
 from clickmart.bronze import queries as bronze
 from clickmart.gold import dimensions, facts
 from clickmart.measures import queries as measures
+from clickmart.models import anomalies
 from clickmart.silver import blacklists, cleaning, jobs, reports
 from clickmart.silver import queries as silver
 from clickmart.sources import archive
@@ -72,6 +74,12 @@ def test_drop_reasons_scan_bronze_once_besides_the_lists(spark, awkward, lake, p
     assert (sum("price" in columns for columns in columns_read(plan)), steps(plan, "Exchange")) == (1, 0)
 
 
+def test_users_and_products_of_sessions_are_counted_without_copying_the_events(spark, awkward, lake, plan_of):
+    raw = archive.bronze_events(spark, awkward)
+    assert steps(plan_of(sessions.summaries(archive.typed_events(spark, awkward))), "Expand") == 0
+    assert steps(plan_of(anomalies.session_signals(raw, jobs.refresh_blacklists(raw, lake))), "Expand") == 0
+
+
 def test_purchase_filter_reaches_the_scan(spark, awkward, plan_of):
     assert "EqualTo(event_type,purchase)" in plan_of(facts.daily_performance(archive.typed_events(spark, awkward)))
 
