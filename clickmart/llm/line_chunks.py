@@ -1,8 +1,9 @@
 """Removing repeated runs of lines, found by content-defined chunking. Built-in functions only.
 
-A chunk ends after a line where a rolling hash of the last few lines is a multiple of the mean chunk length, as
-Muthitacharoen, Chen and Mazières do for bytes ("A low-bandwidth network file system", 2001). The borders depend on
-nothing but those lines, so a passage is cut in the same places wherever it stands.
+A chunk ends after a line where a rolling hash of the last few lines is a multiple of a fixed number, unless that would
+leave a chunk too short, as Muthitacharoen, Chen and Mazières do for bytes ("A low-bandwidth network file system",
+2001). The hash depends on nothing but those lines, so wherever the copies of a passage stand, they are cut in the same
+places from their first common border to their last.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from clickmart.llm.steps import annotate, document_key, job_steps, join_counted
 
 @dataclass(frozen=True)
 class Chunking:
-    """The hash rolls over ``window_lines``, chunks average ``mean_lines``, and are removable from ``min_lines`` on.
+    """The hash rolls over ``window_lines``, and proposes a border after one line in ``mean_lines``.
 
-    Blank lines do not count towards ``min_lines``.
+    A border needs ``min_lines`` since the last one and as many before the end of the text. Blank lines do not count.
     """
 
     window_lines: int = 2
@@ -36,6 +37,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     and ``n_lines_removed``. Null and empty texts stay as they are, and a text that loses all lines becomes empty. Rows
     that are equal in id and text are one document and get the same result. Columns with the two names are replaced,
     and all others are kept.
+
+    Every line of a text of ``min_lines`` or more lies in a chunk, so a later copy of such a text loses all its lines.
     """
     chunks = line_chunks(docs, chunking).withColumn("digest", F.xxhash64("content"))
     with job_steps(docs.sparkSession, "line-chunks") as steps:
@@ -50,29 +53,51 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """(key, start, stop, content) of every removable chunk: the lines from ``start`` up to ``stop``, counted from 0."""
+    """(key, start, stop, content) of every chunk: the lines from ``start`` up to ``stop``, counted from 0.
+
+    The chunks of a text cover it whole. A text of fewer than ``min_lines`` is no run of lines, and has none.
+    """
     lines, hashes, stops = F.col("lines"), F.col("hashes"), F.col("stops")
 
-    def ends_chunk(stop: Column) -> Column:
+    def proposes_border(stop: Column) -> Column:
         recent = (_rotated(F.zeroifnull(F.get(hashes, stop - 1 - age)), age) for age in range(chunking.window_lines))
         rolling = reduce(lambda left, right: left.bitwiseXOR(right), recent)
-        return (F.pmod(rolling, F.lit(chunking.mean_lines)) == 0) | (stop == F.size(hashes))
+        return F.pmod(rolling, F.lit(chunking.mean_lines)) == 0
 
     def chunk(stop: Column, number: Column) -> Column:
         start = F.zeroifnull(F.get(stops, number - 1))
         own_lines = F.slice(lines, start + 1, stop - start)
         return F.struct(start.alias("start"), stop.alias("stop"), own_lines.alias("lines"))
 
+    proposed = F.transform(F.sequence(F.lit(1), F.array_size(hashes)), proposes_border)
     return (
         docs.select(document_key().alias("key"), _lines().alias("lines"))
+        .where(F.array_size(F.filter(lines, _is_filled)) >= chunking.min_lines)
         .withColumn("hashes", F.transform(lines, lambda line: F.xxhash64(line)))
-        .withColumn("stops", F.filter(F.sequence(F.lit(1), F.array_size(hashes)), ends_chunk))
+        .withColumn("stops", _stops(lines, proposed, chunking.min_lines))
         .select("key", F.inline(F.transform(stops, chunk)))
-        .where(F.size(F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != "")) >= chunking.min_lines)
         .select("key", "start", "stop", F.array_join(lines, "\n").cast("binary").alias("content"))
     )
 
 
+def _stops(lines: Column, proposed: Column, min_lines: int) -> Column:
+    """Where chunks end: after the last line, and after each ``proposed`` one that leaves ``min_lines`` on both sides.
+
+    Each border depends on the one before. A fold would copy its array of borders at every step, so a regular expression
+    walks once over an outline of the text instead: "x" for a line that is not blank, and after every line "?" if a
+    border is proposed or else "-". It turns the "?" that it accepts into "|".
+    """
+
+    def outlined(line: Column, is_proposed: Column) -> Column:
+        return F.concat(F.when(_is_filled(line), "x").otherwise(""), F.when(is_proposed, "?").otherwise("-"))
+
+    enough = f"(?:[^x]*+x){{{min_lines}}}"
+    outline = F.array_join(F.zip_with(lines, proposed, outlined), "")
+    accepted = F.regexp_replace(outline, rf"\G({enough}[^?]*+)\?(?={enough})", "$1|")
+    endings = F.regexp_extract_all(F.regexp_replace(accepted, ".$", "|"), F.lit("[^x]"), 0)
+    return F.array_compact(F.transform(endings, lambda ending, number: F.when(ending == "|", number + 1)))
+
+
 def _without(cuts: Column) -> dict[str, Column]:
     """The text without the ascending line ranges ``cuts``, and how much they hold."""
     starts = F.concat(F.array(F.lit(0)), cuts["stop"])
@@ -95,5 +120,9 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _is_filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickmart.llm import line_chunks
@@ -15,7 +16,12 @@ from tests.rows import frame
 WHOLE_TEXTS = Chunking(mean_lines=10**9)
 
 
-def test_result_equals_a_walk_over_the_corpus(spark, without_broadcast):
+def filled(lines) -> int:
+    return sum(bool(line.strip()) for line in lines)
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_result_equals_a_walk_over_the_corpus(spark, without_broadcast, min_lines):
     pick = random.Random(1)
     stock = ["", " ", "é", "e", "line\r", *(prose(pick, 2) for _ in range(7))]
     texts = ["\n".join(pick.choices(stock, k=pick.randrange(30)) + stock * (n % 3 == 0)) for n in range(90)]
@@ -23,21 +29,33 @@ def test_result_equals_a_walk_over_the_corpus(spark, without_broadcast):
     seen, expected = set(), []
     for doc_id, text in enumerate(texts):
         lines, chunks, kept, previous = text.split("\n"), [[]], [], 0
-        for line in lines:
+        for stop, line in enumerate(lines, 1):
             chunks[-1].append(line)
-            if (hashes[line] ^ (previous << 1 | previous >> 63)) % 4 == 0:
+            has_room = min(filled(chunks[-1]), filled(lines[stop:])) >= min_lines
+            if has_room and (hashes[line] ^ (previous << 1 | previous >> 63)) % 4 == 0:
                 chunks.append([])
             previous = hashes[line] % 2**64
         for chunk in map(tuple, chunks):
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
+            if chunk not in seen or filled(lines) < min_lines:
                 kept += chunk
             seen.add(chunk)
         expected.append((doc_id, "\n".join(kept), len(lines) - len(kept)))
-    found = remove_repeated_chunks(documents(spark, enumerate(texts)), Chunking(mean_lines=4))
+    found = remove_repeated_chunks(documents(spark, enumerate(texts)), Chunking(mean_lines=4, min_lines=min_lines))
     assert sum(removed for *_, removed in expected) > 100
     assert_rows(found.select("doc_id", "text", "n_lines_removed"), expected)
 
 
+def test_exact_copy_of_several_lines_loses_every_line(spark):
+    pick = random.Random(3)
+    layouts = [("\n", ""), ("\n", "\n"), ("\n\n", ""), ("\r\n \r\n", "\n\n\n")]
+    texts = [edge + gap.join(prose(pick, 5) for _ in range(n)) + edge for n in range(2, 22) for gap, edge in layouts]
+    texts.append("\n".join(map(str, range(100_000))))
+    found = remove_repeated_chunks(documents(spark, enumerate(texts * 2)))
+    firsts = [(doc_id, len(text), 0) for doc_id, text in enumerate(texts)]
+    copies = [(doc_id, 0, text.count("\n") + 1) for doc_id, text in enumerate(texts, len(texts))]
+    assert_rows(found.select("doc_id", F.length("text"), "n_lines_removed"), firsts + copies)
+
+
 def test_passage_is_found_however_far_it_is_shifted(spark):
     pick = random.Random(2)
     passage = [prose(pick, 5) for _ in range(60)]
