@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from clickmart.workspace import materialize
 from tests.compare import rows_of
-from tests.llm.corpus import SYLLABLES, assert_columns_survive, prose, with_clashing_columns
+from tests.llm.corpus import SYLLABLES, assert_columns_survive, documents, prose, reworded, with_clashing_columns
 from tests.rows import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string"
@@ -38,6 +38,31 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path, token
     assert {doc_id for (doc_id,) in rows_of(packed.select("doc_id"))} == sizes.keys()
 
 
+def deduplicated(spark, folder, texts: list[str]) -> dict[int, str]:
+    """What both deduplicating stages leave of ``texts``, by their place in the list."""
+    docs = documents(spark, enumerate(texts))
+    for stage in (corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents):
+        docs = materialize(stage(spark, docs, str(folder)))
+    return dict(rows_of(docs.select("doc_id", "text")))
+
+
+def test_exact_and_near_copies_of_several_lines_are_dropped(spark, tmp_path):
+    pick = random.Random(2)
+    originals = ["\n".join(prose(pick, 100) for _ in range(lines)) for lines in range(2, 14)]
+    near = ["\n".join(reworded(pick, line, 1) for line in text.split("\n")) for text in originals]
+    assert deduplicated(spark, tmp_path, originals * 3 + near * 2) == dict(enumerate(originals))
+
+
+def test_near_copy_with_one_edit_keeps_only_the_edited_chunk(spark, tmp_path):
+    pick = random.Random(3)
+    originals = ["\n".join(prose(pick, 20) for _ in range(60)) for _ in range(8)]
+    near = [f"{text} kana" for text in originals]
+    kept = deduplicated(spark, tmp_path, originals + near)
+    assert [kept[doc_id] for doc_id in range(len(originals))] == originals
+    for doc_id, text in enumerate(near, len(originals)):
+        assert text.endswith(f"\n{kept[doc_id]}") and len(kept[doc_id]) < len(text) / 3
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path, tokenizer_dir):
     for name, columns in [("documents", DOCUMENTS), ("benchmark", "item_id bigint, text string")]:
         frame(spark, [], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
