@@ -83,6 +83,18 @@ def test_quotes_equal_those_of_every_window_with_the_index_in_parts(spark, monke
     assert_rows(listed_quotes(flag_contaminated(documents(spark, docs), benchmark(spark, items))), expected)
 
 
+def test_changed_quotation_needs_eight_ninths_of_the_shingles(spark):
+    pick = random.Random(5)
+    short, long = (prose(pick, words).split() for words in (48, 49))
+    passages = [[*item[:24], "changed", *item[25:]] for item in (short, long)] + [long[:43], long[:44]]
+    texts = [" ".join([prose(pick, 20), *passage, prose(pick, 20)]) for passage in passages]
+    texts += [" ".join(long[:39]), " ".join(long[:40])]
+    # The shortest item sets the narrowest window; the third makes it narrow enough for half of the others.
+    items = benchmark(spark, enumerate([" ".join(short), " ".join(long), prose(pick, 20)]))
+    flagged = flag_contaminated(documents(spark, enumerate(texts)), items)
+    assert_rows(listed_quotes(flagged), [(1, 1, 0.8), (3, 1, 0.8), (5, 1, 0.8)])
+
+
 def test_stock_phrase_of_several_items_weighs_less(spark):
     stock = "which of the following is true"
     items = [(1, f"{stock} of cats"), (2, f"{stock} about dogs"), (3, f"{stock} of cats")]
