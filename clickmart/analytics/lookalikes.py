@@ -1,21 +1,30 @@
 """Matching shoppers with the VIPs whose choice of products is most like theirs.
 
-The search is exact without pairing all who share a bestseller. Users with the same range are searched once. And since a
-match needs a known number of shared products, it must show among a prospect's rarest ones; the most popular are only
-looked up for the pairs found there (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins", 2006).
+The pairs that share a bestseller grow with the square of the users, so no pair ever becomes a row. Users with the same
+range are searched once. The ranges of both sides are dealt into blocks, and each block of prospects meets each block of
+VIPs in a *tile* of bounded size. A tile counts all its overlaps exactly, and passes on one row per matching prospect.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.config import SegmentRules
 from clickmart.gold.facts import VIP, rfm_segmentation
 from clickmart.operators.joins import lookup_join
 from clickmart.schemas import CART, PURCHASE
+from clickmart.session import cores
 from clickmart.workspace import materialize
 
+# The sizes of the ranges in an average block add up to no more than this.
+BLOCK_PRODUCTS = 2_000_000
+
 
 def closest_vips(
     events: DataFrame, rules: SegmentRules = SegmentRules(), min_shared: int = 3, min_percent: int = 10
@@ -25,49 +34,21 @@ def closest_vips(
     A user's range is the products that they carted or bought. Two ranges match if they share ``min_shared`` products
     and ``min_percent`` of all products in either. Ties go to the smallest id.
     """
-
-    def needed(size: Column) -> Column:
-        return F.greatest(F.lit(min_shared), F.ceil(size * min_percent / 100))
-
     chosen = events.where(F.col("event_type").isin(CART, PURCHASE))
     taken = materialize(chosen.select("user_id", "product_id").distinct())
     shoppers = materialize(_shoppers(taken, rfm_segmentation(events, rules)).where(F.col("size") >= min_shared))
     firsts = shoppers.groupBy("range", "size", "is_vip").agg(
         F.min("user_id").alias("user_id"), F.count("*").alias("users")
     )
-    ranges = materialize(lookup_join(taken, materialize(firsts), "user_id"))
-
-    size, vip_size, shared = F.col("size"), F.col("vip_size"), F.col("shared")
-    offered = ranges.where("is_vip").select("product_id", "user_id", "size", "users")
-    offered = offered.toDF("product_id", "vip_id", "vip_size", "vips")
-    holders = materialize(offered.groupBy("product_id").count())
-    # A range is a set of products, so the catalogue bounds this window however busy a user is.
-    place = F.row_number().over(Window.partitionBy("range").orderBy(F.desc("count"), "product_id"))
-    wanted = materialize(
-        lookup_join(ranges.where(~F.col("is_vip")), holders, "product_id").select(
-            "range", "size", "product_id", (place >= needed(size)).alias("is_rare")
-        )
+    # A range is a set of products, so the catalogue bounds its list however busy a user is.
+    ranges = materialize(
+        lookup_join(taken, materialize(firsts), "user_id")
+        .groupBy(*firsts.columns)
+        .agg(F.collect_list("product_id").alias("products"))
     )
-
-    def is_match(common: Column) -> Column:
-        return common >= needed(size + vip_size - common)
-
-    pair = ["range", "size", "vip_id", "vip_size", "vips"]
-    candidates = materialize(
-        lookup_join(wanted.where("is_rare"), offered, "product_id")
-        .where(is_match(F.least(size, vip_size)))
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared"))
-        .where(is_match(shared + needed(size) - 1))
-    )
-    popular = candidates.join(wanted.where(~F.col("is_rare")).select("range", "product_id"), "range")
-    also_shared = popular.join(offered, ["vip_id", "product_id"], "left_semi").select(*pair, F.lit(1).alias("shared"))
-    closeness = F.struct((-shared / (size + vip_size - shared)).alias("distance"), "vip_id", "shared")
+    closeness = F.struct((-F.col("similarity")).alias("distance"), "vip_id", "shared")
     matches = (
-        candidates.unionByName(also_shared)
-        .groupBy(*pair)
-        .agg(F.sum(shared).alias("shared"))
-        .where(is_match(shared))
+        _match_in_tiles(_tiled(ranges), min_shared, min_percent)
         .groupBy("range")
         .agg(F.min(closeness).alias("best"), F.sum("vips").alias("matching_vips"))
     )
@@ -86,3 +67,56 @@ def _shoppers(taken: DataFrame, segments: DataFrame) -> DataFrame:
     vips = segments.where(F.col("customer_segment") == VIP).select("user_id", F.lit(True).alias("is_vip"))
     sized = taken.groupBy("user_id").agg(F.count("*").alias("size"), F.concat_ws("-", *halves).alias("range"))
     return sized.join(vips, "user_id", "left").fillna({"is_vip": False})
+
+
+def _tiled(ranges: DataFrame) -> DataFrame:
+    """Each of ``ranges`` in every ``tile`` of its block, with a task for each tile."""
+    is_vip = F.col("is_vip")
+    totals = ranges.agg(*(F.sum(F.when(side, F.col("size"))) for side in (~is_vip, is_vip))).first()
+    fewest = math.ceil(math.sqrt(cores(ranges.sparkSession)))
+    height, width = (max(fewest, math.ceil((total or 0) / BLOCK_PRODUCTS)) for total in totals)
+
+    def blocks(count: int, is_own_side: Column) -> Column:
+        own = F.array(F.pmod(F.hash("range"), F.lit(count)))
+        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.lit(count - 1))))
+
+    return (
+        ranges.withColumn("row", blocks(height, ~is_vip))
+        .withColumn("column", blocks(width, is_vip))
+        .select(*ranges.columns, (F.col("row") * width + F.col("column")).alias("tile"))
+        .repartitionById(height * width, "tile")
+    )
+
+
+def _match_in_tiles(tiled: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
+    """(range, vip_id, shared, similarity, vips): a prospect's closest VIP in each tile, and all its matches there."""
+
+    # A local function travels with the tasks, so the executors need not have this library.
+    def match(tile: pa.Table) -> pa.Table:
+        vips, prospects = tile.filter(tile["is_vip"]).sort_by("user_id"), tile.filter(pc.invert(tile["is_vip"]))
+        offered, wanted = (side["products"].combine_chunks() for side in (vips, prospects))
+        products = offered.flatten().dictionary_encode()
+        codes = products.indices.to_numpy()
+        # The VIPs of each product. The last list is empty, and stands for the products that no VIP has.
+        holders = np.split(offered.value_parent_indices().to_numpy()[np.argsort(codes)], np.cumsum(np.bincount(codes)))
+        asked = pc.index_in(wanted.flatten(), products.dictionary).fill_null(-1).to_numpy()
+        wishes = np.split(asked, np.cumsum(wanted.value_lengths().to_numpy()))
+        vip_sizes, vip_users = vips["size"].to_numpy(), vips["users"].to_numpy()
+
+        closest, common, matching = np.zeros((3, len(prospects)), np.int64)
+        similarity = np.zeros(len(prospects))
+        for at, (size, wish) in enumerate(zip(prospects["size"].to_pylist(), wishes)):
+            counts = np.bincount(np.concatenate([holders[code] for code in (-1, *wish.tolist())]))
+            near = np.flatnonzero(counts >= max(min_shared, 1))
+            shared = counts[near]
+            either = size + vip_sizes[near] - shared
+            matching[at] = vip_users[near[100 * shared >= min_percent * either]].sum()
+            if matching[at]:
+                best = np.argmax(shared / either)
+                closest[at], common[at], similarity[at] = near[best], shared[best], shared[best] / either[best]
+        found = np.flatnonzero(matching)
+        ids = {"range": prospects["range"].take(found), "vip_id": vips["user_id"].take(closest[found])}
+        return pa.table(ids | {"shared": common[found], "similarity": similarity[found], "vips": matching[found]})
+
+    fields = "range string, vip_id string, shared bigint, similarity double, vips bigint"
+    return tiled.groupBy("tile").applyInArrow(match, fields)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from clickmart.analytics import queries
+import random
+
+from clickmart.analytics import lookalikes, queries
+from clickmart.workspace import materialize
 from tests.compare import assert_rows
 from tests.rows import START, at, day, event, sale
 
@@ -120,6 +123,39 @@ def test_lookalike_needs_three_products_and_a_tenth_of_both_ranges(check):
     check(queries.wholesale_lookalikes, [*events, *carts("same", [*"abc"])], expected)
 
 
+def test_lookalikes_who_all_share_bestsellers_are_not_stored_in_pairs(check, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(lookalikes, "materialize", store)
+    vips, prospects = ([f"{side}{n}" for n in range(40)] for side in "vp")
+    events = [sale(days, vip, 20, product_id=product) for vip in vips for days, product in enumerate([*"abc", vip])]
+    events += [event("cart", user_id=user, product_id=product) for user in prospects for product in [*"abc", user]]
+    check(queries.wholesale_lookalikes, events, [(user, "v0", 3, 0.6, 40) for user in prospects])
+    assert max(rows.count() for rows in stored) <= len(events)
+
+
+def test_lookalikes_over_many_tiles_equal_a_comparison_of_all_pairs(check, monkeypatch):
+    monkeypatch.setattr(lookalikes, "BLOCK_PRODUCTS", 60)
+    pick = random.Random(1)
+    vips, prospects = (
+        {f"{side}{n}": set(map(str, pick.sample(range(40), pick.choice([3, 5, 8, 30])))) for n in range(25)}
+        for side in "vp"
+    )
+    vips["é"], prospects["twin"], prospects["stranger"] = vips["v0"], prospects["p0"], set("xyz")
+    expected = []
+    for user, own in prospects.items():
+        pairs = [(-len(own & held) / len(own | held), vip, len(own & held)) for vip, held in vips.items()]
+        matches = sorted(pair for pair in pairs if pair[0] <= -0.1 and pair[2] >= 3)
+        expected += [(user, vip, shared, -distance, len(matches)) for distance, vip, shared in matches[:1]]
+    events = [sale(n % 3, vip, 20, product_id=product) for vip, held in vips.items() for n, product in enumerate(held)]
+    events += [event("cart", user_id=user, product_id=product) for user, own in prospects.items() for product in own]
+    check(queries.wholesale_lookalikes, events, expected)
+
+
 def test_session_summary_counts_rows_without_a_time(check):
     events = [*steps("s", ("view", 0), ("cart", 1.5), ("remove_from_cart", 61.9)), event("purchase", None, user_id="")]
     events += [event("wishlist", None, user_session=session) for session in ("undated", "", None)]
