@@ -8,12 +8,13 @@ whole catalogue are therefore among the heads of those lists, and nothing else n
 
 from __future__ import annotations
 
+import math
 import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.events import has_time
+from clickmart.functions.events import has_time, sum_or_zero
 from clickmart.operators.joins import lookup_join
 from clickmart.operators.ranking import global_rank, top_k
 from clickmart.schemas import CART, PURCHASE
@@ -22,6 +23,8 @@ from clickmart.workspace import materialize
 
 # Everyone's taste weighs as much as this many products of a user's own history.
 POPULARITY_WEIGHT = 20
+# A task scores at most about this many candidates, which it holds in memory at once.
+CANDIDATES_PER_TASK = 1_000_000
 
 _RANKS_PER_BLOCK = 1_000
 
@@ -42,6 +45,9 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
 
     # Each list is followed far enough that ``count`` products remain without the user's own.
     depth = F.col("count") + count
+    # Candidates pack so well that Spark, which goes by shuffled bytes, would give a task far too many of them.
+    most_candidates = 2 * tastes.agg(sum_or_zero(depth)).first()[0]
+    tasks = max(shuffle_partitions(events.sparkSession), math.ceil(most_candidates / CANDIDATES_PER_TASK))
     shelf_end = F.least(F.col("first") + depth - 1, "last")
     on_shelves = _ranks(lookup_join(tastes, shelves, "category"), shelf_end, "shelf_rank")
     habits = tastes.groupBy("user_id").agg(F.sum("count").alias("count")).withColumn("first", F.lit(1))
@@ -54,9 +60,10 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
     scored = (
         in_categories.select(*offer)
         .union(popular.select(*offer))
+        .repartition(tasks, "user_id", "product_id")
         .groupBy("user_id", "product_id")
         .agg(F.max("users").alias("users"), F.max("taste").alias("taste"))
-        .join(owned, ["user_id", "product_id"], "left_anti")
+        .join(owned.hint("shuffle_hash"), ["user_id", "product_id"], "left_anti")
         .withColumn("score", F.col("users") * (F.col("taste") + common_taste))
     )
     best = top_k(scored, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")

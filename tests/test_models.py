@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -176,6 +177,18 @@ def test_recommendations_equal_a_scoring_of_the_whole_catalogue(spark):
     assert_rows(recommendations.recommend(event_frame(spark, carts), 3), expected)
 
 
+def test_more_candidates_are_scored_by_more_tasks_to_the_same_result(spark, monkeypatch, capsys):
+    carts = [event("cart", user_id=str(n), product_id=str(n % 20)) for n in range(60)]
+    expected = rows_of(recommendations.recommend(event_frame(spark, carts)))
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 100)
+    offers = recommendations.recommend(event_frame(spark, carts))
+    offers.explain()
+    tasks = re.findall(r"hashpartitioning\(user_id#\d+, product_id#\d+, (\d+)\)", capsys.readouterr().out)
+    # Each of the 60 users has two lists of 11 candidates.
+    assert set(tasks) == {"14"}
+    assert_rows(offers, expected)
+
+
 def test_spend_forecast_adds_up_ranks_and_beats_the_last_period(spark, sample):
     rows = table(queries.buyer_value_forecast(spark, sample))
     assert 0.65 <= rows.predicted_spend.sum() / rows.actual_spend.sum() <= 1.35
