@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,6 +23,22 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_BYTES = 24 << 20
 _TEXTS_PER_CALL = 2048
 
+# How the tokenizers of the CLIP family prepare a text for their model.
+_CLIP_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_CLIP_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _CLIP_PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# A plain word is one that these steps only put in lower case and cut into runs of letters, digits and runs of signs.
+_SIGNS = re.escape('!"#$%&()*+,-./:;=?@[]_{}')
+_PLAIN_WORD = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ0-9{_SIGNS}]+")
+_PLAIN_PIECE = re.compile(f"[a-zß-öø-ÿ]+|[0-9]|[{_SIGNS}]+")
+
 
 def read_vocabulary(path: str | None = None) -> str:
     """The definition in a tokenizer file; by default that of ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``.
@@ -39,7 +58,8 @@ class Encoder:
     """Gives the ids that the tokenizer gives to whole texts, without added special tokens.
 
     A tokenizer that drops white space encodes every word alone. For such a one each distinct word is encoded once
-    and remembered, which is several times faster, as most words of a corpus are repeats.
+    and remembered, which is several times faster, as most words of a corpus are repeats. Where its way of preparing a
+    text is known, plain words go straight to its model, which spares tracking the position of every character.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -48,6 +68,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = _plain_spelling(self._tokenizer, json.loads(vocabulary))
         self._known = pa.table({"word": pa.array([], pa.large_string()), "ids": self._encode([])})
         probe = " It's one,\ttwo\r\n\n3 4\v-\f-  é "
         self._by_word = self._encode([probe]).values == self._encode(probe.split()).values
@@ -87,8 +108,30 @@ class Encoder:
     def _encode(self, texts: list[str]) -> pa.ListArray:
         ids, bounds = array("I"), array("i", [0])
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
+            for encoded in self._encode_each(texts[start : start + _TEXTS_PER_CALL]):
+                ids.fromlist(encoded)
                 bounds.append(len(ids))
         return pa.ListArray.from_arrays(np.array(bounds), np.array(ids))
+
+    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
+        spelling, tokenize = self._spelling, self._tokenizer.model.tokenize
+        plain = [bool(spelling and _PLAIN_WORD.fullmatch(text)) for text in texts]
+        others = [text for text, is_plain in zip(texts, plain) if not is_plain]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for text, is_plain in zip(texts, plain):
+            if is_plain:
+                pieces = _PLAIN_PIECE.findall(text.lower())
+                yield [token.id for piece in pieces for token in tokenize(piece.translate(spelling))]
+            else:
+                yield next(encodings).ids
+
+
+def _plain_spelling(tokenizer: Tokenizer, definition: dict) -> dict[int, str]:
+    """How the model spells each character of plain words; empty if they must pass through the whole tokenizer."""
+    is_known = (
+        definition.get("normalizer") == {"type": "Sequence", "normalizers": _CLIP_NORMALIZERS}
+        and definition.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": _CLIP_PRE_TOKENIZERS}
+        and not any(_PLAIN_WORD.fullmatch(added["content"]) for added in definition.get("added_tokens", []))
+    )
+    characters = filter(_PLAIN_PIECE.match, map(chr, range(256))) if is_known else []
+    return {ord(character): tokenizer.pre_tokenizer.pre_tokenize_str(character)[0][0] for character in characters}
