@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from clickmart.config import SegmentRules
 from clickmart.functions.events import sum_or_zero
 from clickmart.gold import dimensions, facts, upserts
 from clickmart.operators.joins import lookup_join
-from clickmart.session import run_together
+from clickmart.schemas import OPAQUE_IDS
+from clickmart.session import MANY_GROUPS, default_settings, run_together
 from clickmart.sources.streams import Batch, start_batches
 from clickmart.sources.tables import Lakehouse, Table, ValidationError
 
@@ -65,8 +67,13 @@ def build_star(events: DataFrame, lake: Lakehouse, rules: SegmentRules = Segment
 
     A table whose write fails keeps its old rows, and the error reaches the caller.
     """
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return replace(lake.table(name), plain_columns=OPAQUE_IDS).overwrite(rows)
+
     lake.claim(events.sparkSession, "gold", "rebuild")
-    return write_star(events, lambda name, rows: lake.table(name).overwrite(rows), rules)
+    with default_settings(events.sparkSession, MANY_GROUPS):
+        return write_star(events, store, rules)
 
 
 def rebuild_star(spark: SparkSession, silver: Table, lake: Lakehouse, rules: SegmentRules = SegmentRules()) -> Star:

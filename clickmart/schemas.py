@@ -24,6 +24,9 @@ EVENT_FIELDS = (
 # Cleaned rows that agree in these columns are one event.
 EVENT_KEY = ("event_time", "event_type", "product_id", "category_id", "brand", "price", "user_id", "user_session")
 
+# Columns with very many values, whose order means nothing.
+OPAQUE_IDS = ("product_id", "user_id", "user_session")
+
 PRODUCT_ATTRIBUTES = ("main_category", "sub_category", "brand")
 
 SILVER_TYPES = {

@@ -36,10 +36,12 @@ def defects(price: Column) -> dict[str, Column]:
     }
 
 
-def valid_events(raw: DataFrame) -> DataFrame:
-    """The raw rows that have none of the ``defects``, in the Silver layout."""
-    identified = raw.dropna(subset=["user_id", "product_id"])
-    return identified.select(*typed_columns().values()).where(F.col("price") > 0)
+def valid_events(raw: DataFrame, *carried: Column) -> DataFrame:
+    """The raw rows that have none of the ``defects``, in the Silver layout, beside the ``carried`` columns."""
+    valid = raw.dropna(subset=["user_id", "product_id"]).where(parse_price(F.col("price")) > 0)
+    # The prices that are left need no second look at their spelling.
+    columns = typed_columns() | {"price": F.col("price").try_cast("float").alias("price")}
+    return valid.select(*columns.values(), *carried)
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -59,3 +61,36 @@ def clean_events(raw: DataFrame, entries: DataFrame, profile: DataFrame | None =
     The lists come first, so that a row dropped as a bot's is not remembered and may be delivered again.
     """
     return distinct_events(valid_events(without_listed(raw, entries, profile)))
+
+
+def ranked_categories(raw: DataFrame) -> DataFrame:
+    """Each category code with its two levels, and a ``category_rank`` that sorts as they do. Store them before use."""
+    main_category, sub_category = category_levels(F.col("category_code"))
+    return (
+        raw.select(_category_code())
+        .distinct()
+        .withColumns({"main_category": main_category, "sub_category": sub_category})
+        .orderBy("main_category", "sub_category", "category_code")
+        .withColumn("category_rank", F.monotonically_increasing_id())
+    )
+
+
+def clean_events_by_rank(raw: DataFrame, entries: DataFrame, categories: DataFrame) -> DataFrame:
+    """The ``clean_events`` of a batch whose stored ``ranked_categories`` fit a broadcast.
+
+    To keep the smallest of some texts, Spark sorts all events on both sides of the shuffle. A number needs no sort.
+    """
+    ranks, levels = categories.select("category_code", "category_rank"), categories.drop("category_code")
+    return (
+        valid_events(without_listed(raw, entries), _category_code())
+        .join(F.broadcast(ranks), "category_code")
+        .groupBy(*EVENT_KEY)
+        .agg(F.min("category_rank").alias("category_rank"))
+        .join(F.broadcast(levels), "category_rank")
+        .select(*SILVER_COLUMNS)
+    )
+
+
+def _category_code() -> Column:
+    """The raw code as a join key. Null and "" stand for the same category."""
+    return F.coalesce("category_code", F.lit("")).alias("category_code")

@@ -5,14 +5,19 @@ A lakehouse uses one of these, or the loads of ``clickmart.silver.incremental``,
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import BlacklistRules
-from clickmart.schemas import SILVER_EVENT, SILVER_TABLE
+from clickmart.operators.joins import fits_broadcast
+from clickmart.schemas import OPAQUE_IDS, SILVER_EVENT, SILVER_TABLE
+from clickmart.session import MANY_GROUPS, default_settings, run_together
 from clickmart.silver.blacklists import LIST_ENTRY, list_entries
-from clickmart.silver.cleaning import clean_events
+from clickmart.silver.cleaning import clean_events, clean_events_by_rank, ranked_categories
 from clickmart.sources.streams import drain, start_first_seen
 from clickmart.sources.tables import Lakehouse, Table
+from clickmart.workspace import materialize, temporary_folder
 
 
 def silver_table(lake: Lakehouse) -> Table:
@@ -38,8 +43,16 @@ def refresh_blacklists(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules
 
 def rebuild_silver(bronze: DataFrame, lake: Lakehouse, rules: BlacklistRules = BlacklistRules()) -> DataFrame:
     """Replace Silver with the clean form of all of ``bronze``. The order of arrival plays no part."""
-    lake.claim(bronze.sparkSession, "silver", "rebuild")
-    return silver_table(lake).overwrite(clean_events(bronze, refresh_blacklists(bronze, lake, rules)))
+    spark, silver = bronze.sparkSession, replace(silver_table(lake), plain_columns=OPAQUE_IDS)
+    lake.claim(spark, "silver", "rebuild")
+    with temporary_folder(spark, "categories") as folder, default_settings(spark, MANY_GROUPS):
+        entries, categories = run_together(
+            spark,
+            [lambda: refresh_blacklists(bronze, lake, rules), lambda: materialize(ranked_categories(bronze), folder)],
+        )
+        if fits_broadcast(categories):
+            return silver.overwrite(clean_events_by_rank(bronze, entries, categories))
+        return silver.overwrite(clean_events(bronze, entries))
 
 
 def stream_silver(bronze_stream: DataFrame, entries: DataFrame, profile: DataFrame, lake: Lakehouse) -> bool:

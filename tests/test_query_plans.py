@@ -16,6 +16,7 @@ from clickmart.models import anomalies
 from clickmart.silver import blacklists, cleaning, jobs, reports
 from clickmart.silver import queries as silver
 from clickmart.sources import archive
+from clickmart.sources.tables import Table
 from clickmart.sources.topic import decode_records, readable
 from tests.compare import assert_matches_sql
 from tests.test_queries_against_sql import STATEMENTS
@@ -55,6 +56,19 @@ def test_cleaning_shuffles_once_and_merges_copies_before_that(spark, awkward, la
     assert "partial_min" in plan
 
 
+def test_rebuild_merges_copies_without_sorting_the_events(spark, awkward, lake, plan_of, monkeypatch):
+    overwrite, plans = Table.overwrite, {}
+
+    def explained(table: Table, rows: DataFrame) -> DataFrame:
+        plans[table.path] = plan_of(rows)
+        return overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", explained)
+    jobs.rebuild_silver(archive.bronze_events(spark, awkward), lake)
+    plan = plans[jobs.silver_table(lake).path]
+    assert (steps(plan, "Exchange"), steps(plan, "Sort"), steps(plan, "HashAggregate")) == (1, 0, 2)
+
+
 @pytest.mark.parametrize(
     ("build", "columns"),
     [

@@ -95,6 +95,23 @@ def test_rebuild_types_fills_validates_and_merges(spark, lake):
     )
 
 
+@pytest.mark.parametrize("codes_fit_broadcast", [True, False])
+def test_rebuild_keeps_the_smallest_levels_rather_than_the_smallest_code(spark, lake, request, codes_fit_broadcast):
+    if not codes_fit_broadcast:
+        request.getfixturevalue("without_broadcast")
+    codes_by_kept = {
+        ("a", "z"): ["a-b.a", "a.z", "a b"],
+        ("b", None): ["b.", "b", "b.a"],
+        ("c", "d"): ["c.d.z", "c.d-", "c.d.a"],
+        ("accessories", "other"): ["b", None, ""],
+        ("z", "a"): ["é.a", "z.a"],
+    }
+    bronze = [raw(product_id=kept[0], category_code=code) for kept, codes in codes_by_kept.items() for code in codes]
+    stored = jobs.rebuild_silver(raw_frame(spark, bronze), lake)
+    expected = [(main, main, sub) for main, sub in codes_by_kept]
+    assert_rows(stored.select("product_id", "main_category", "sub_category"), expected)
+
+
 @pytest.mark.parametrize("run", [stream_once, load_once])
 def test_runs_remember_events_and_are_not_retroactive(spark, lake, deliver, run):
     deliver(raw(event_time=None), raw(user_id="turns bot"))

@@ -215,3 +215,11 @@ def test_default_settings_yield_to_the_session_and_are_undone(spark):
     with default_settings(spark, {chosen: "99", open_one: "99"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_one)) == ("8", "99")
     assert spark.conf.get(open_one, None) is None
+
+
+def test_only_plain_columns_go_without_dictionary_and_statistics(spark, lake):
+    table, rows = replace(lake.table("visits"), plain_columns=("user_id",)), [("u", "acme")] * 50
+    assert_rows(table.overwrite(frame(spark, rows, "user_id string, brand string").coalesce(1)), rows)
+    (file,) = data_files(table.path)
+    columns = map(pq.read_metadata(file).row_group(0).column, range(2))
+    assert [(column.has_dictionary_page, column.is_stats_set) for column in columns] == [(False, False), (True, True)]
