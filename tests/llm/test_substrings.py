@@ -71,6 +71,15 @@ def test_removed_bytes_equal_those_of_a_count_of_all_strings(spark, monkeypatch,
     assert_columns_survive(found)
 
 
+def test_report_judges_a_passage_by_its_bytes_and_gives_the_size_of_the_input(spark, tmp_path):
+    # Made up for the test: two passages of 80 words, one of them a byte short of the limit.
+    long, short = ("".join(f"{mark}{n:03} " for n in range(80))[:size] for mark, size in (("a", 400), ("b", 399)))
+    texts = [f"{edge}{passage}{edge}" for passage in (long, short) for edge in "<>"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_substrings(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert_rows(report, [(0, 402, 400), (1, 402, 400), (2, 401, 0), (3, 401, 0)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
